@@ -1,0 +1,54 @@
+"""Running a NumPy function on each of many groups of bounded size."""
+
+from collections.abc import Callable, Mapping
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# A group's columns by name. In a result, a scalar fills its column and NaN stands for null.
+Columns = Mapping[str, Any]
+
+
+def per_group(groups: GroupedData, function: Callable[[Columns], Columns], ddl: str) -> DataFrame:
+    """The rows that `function` makes of each group, under the schema that `ddl` spells."""
+    schema = StructType.fromDDL(ddl)
+    fields = to_arrow_schema(schema)
+    return groups.applyInArrow(lambda rows: _table(function(_columns(rows)), fields), schema)
+
+
+def per_cogroup(
+    groups: PandasCogroupedOps, function: Callable[[Columns, Columns], Columns], ddl: str
+) -> DataFrame:
+    """The rows that `function` makes of each left group and its match, which may be empty."""
+    schema = StructType.fromDDL(ddl)
+    fields = to_arrow_schema(schema)
+
+    def apply(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not left.num_rows:
+            return fields.empty_table()
+        return _table(function(_columns(left), _columns(right)), fields)
+
+    return groups.applyInArrow(apply, schema)
+
+
+def sorted_by(columns: Columns, name: str) -> Columns:
+    """The group in the order of one column, so that sums do not depend on the order of arrival."""
+    order = np.argsort(columns[name], kind="stable")
+    return {key: values[order] for key, values in columns.items()}
+
+
+def _columns(rows: pa.Table) -> Columns:
+    return {name: rows[name].to_numpy() for name in rows.column_names}
+
+
+def _table(columns: Columns, fields: pa.Schema) -> pa.Table:
+    values = [columns[name] for name in fields.names]
+    length = next((len(column) for column in values if not np.isscalar(column)), 1)
+    filled = [np.full(length, column) if np.isscalar(column) else column for column in values]
+    arrays = [pa.array(column, kind, from_pandas=True) for column, kind in zip(filled, fields.types)]
+    return pa.table(arrays, schema=fields)

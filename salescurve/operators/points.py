@@ -1,0 +1,181 @@
+"""Training points laid out so that no task ever holds more than one block of them.
+
+Each request's points are numbered in a fixed order and cut into blocks. The usual request is one
+block and is solved where it lies. The blocks of a larger one are each reduced to triangular factors
+of fixed size, which merge in a tree. Both ways run the same arithmetic in a fixed order, so a
+result never depends on the input order, the partitioning or the other requests.
+"""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
+
+import numpy as np
+from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
+
+from salescurve.functions.least_squares import design_matrix, factor_of
+from salescurve.operators.grouped import Columns, per_group, sorted_by
+from salescurve.sources.scratch import materialize
+
+BLOCK_ROWS = 50_000
+
+# Blocks merged by one task.
+_MERGE_WIDTH = 8
+
+# Designs up to this height are used as they are, which is cheaper than factoring them.
+_SHORT_DESIGN_ROWS = 256
+
+_REQUEST_COLUMNS = ("request_id", "points", "x_low", "x_high")
+
+
+@dataclass(frozen=True)
+class TrainingPoints:
+    """The points of many requests.
+
+    Attributes:
+        rows: `request_id`, `campaign`, `days_left`, `x` and `y`; the row's `ordinal` and `block`;
+            and the request's number of `points` and range of x, from `x_low` to `x_high`.
+        block_rows: the size of a block, which may run over by one curve to keep that curve whole.
+        most_blocks: the number of blocks in the largest request.
+        tasks: the number of tasks that share the fitting.
+    """
+
+    rows: DataFrame
+    block_rows: int
+    most_blocks: int
+    tasks: int
+
+    @classmethod
+    def arrange(cls, training: DataFrame, block_rows: int = BLOCK_ROWS) -> Self:
+        """Number each request's rows from 0, by descending campaign name and `days_left`.
+
+        Ordinals are a curve's offset plus a row number within that curve, so no window spans a
+        whole training set. The range of x always covers 0 to 1, where forecasts are read off.
+        """
+        curve = ["request_id", "campaign"]
+        by_name = Window.partitionBy("request_id").orderBy(F.desc("campaign"))
+        whole = by_name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        layout = (
+            training.groupBy(*curve)
+            .agg(F.count("*").alias("size"), F.min("x").alias("low"), F.max("x").alias("high"))
+            .select(
+                *curve,
+                (F.sum("size").over(by_name) - F.col("size")).alias("offset"),
+                F.sum("size").over(whole).alias("points"),
+                F.least(F.min("low").over(whole), F.lit(0.0)).alias("x_low"),
+                F.greatest(F.max("high").over(whole), F.lit(1.0)).alias("x_high"),
+            )
+        )
+        within = F.row_number().over(Window.partitionBy(*curve).orderBy(F.desc("days_left")))
+        rows = materialize(
+            training.select(*curve, "days_left", "x", "y")
+            .join(layout, curve)
+            .withColumn("ordinal", F.col("offset") + within - 1)
+            .withColumn("block", F.floor(F.col("offset") / block_rows))
+            .drop("offset")
+        )
+        count, largest = rows.agg(F.count("*"), F.max("points")).first()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(count / BLOCK_ROWS / 10))
+        return cls(rows, block_rows, math.ceil((largest or 1) / block_rows), tasks)
+
+    def with_rows(self, rows: DataFrame) -> Self:
+        """The same layout over a filtered or widened version of `rows`."""
+        return replace(self, rows=rows)
+
+    def blocks(self, *columns: str) -> GroupedData:
+        """The rows grouped by block.
+
+        The number of tasks is stated, as Spark would size them by bytes and not by arithmetic.
+        """
+        return (
+            self.rows.select(*_REQUEST_COLUMNS, "block", "ordinal", "x", "y", *columns)
+            .repartition(self.tasks, "request_id", "block")
+            .groupBy("request_id", "block")
+        )
+
+    def solve(
+        self,
+        designs: Callable[[Columns], Iterable[np.ndarray]],
+        finish: Callable[[Columns, Iterator[np.ndarray]], Columns],
+        ddl: str,
+        carried: Sequence[str] = (),
+    ) -> DataFrame:
+        """Reduce each request to a few matrices and compute its result rows from them.
+
+        Args:
+            designs: gives a block's share of each matrix, the same number for every block.
+            finish: gives the result from the request's own values and its whole matrices, any of
+                which may have been replaced by its factor.
+            ddl: the columns that `finish` gives. The request's own values come before them.
+            carried: further columns of `rows` that are constant within a request.
+        """
+        own = [*_REQUEST_COLUMNS, *carried]
+        ddl = f"{self.rows.select(*own).schema.toDDL()}, {ddl}"
+
+        def result(group: Columns, matrices: Iterable[np.ndarray]) -> Columns:
+            request = {name: group[name][0] for name in own}
+            return request | finish(request, iter(matrices))
+
+        def solve_block(block: Columns) -> Columns:
+            return result(block, map(_shortened, designs(sorted_by(block, "ordinal"))))
+
+        if self.most_blocks == 1:
+            return per_group(self.blocks(*carried), solve_block, ddl)
+        small = self.with_rows(self.rows.where(F.col("points") <= self.block_rows))
+        factors = self.block_factors(designs, carried)
+        for _ in range(math.ceil(math.log(self.most_blocks, _MERGE_WIDTH)) - 1):
+            factors = _merge_neighbours(factors)
+        return per_group(small.blocks(*carried), solve_block, ddl).unionByName(
+            per_group(factors.groupBy("request_id"), lambda last: result(last, _merged(last)), ddl)
+        )
+
+    def block_factors(
+        self, designs: Callable[[Columns], Iterable[np.ndarray]], carried: Sequence[str] = ()
+    ) -> DataFrame:
+        """One row of packed `factors` per block, for the requests larger than one block."""
+        kept = self.rows.select(*_REQUEST_COLUMNS, *carried, "block").schema
+        large = self.with_rows(self.rows.where(F.col("points") > self.block_rows))
+
+        def reduce_block(block: Columns) -> Columns:
+            factors = [factor_of(design) for design in designs(sorted_by(block, "ordinal"))]
+            return {name: block[name][0] for name in kept.names} | {"factors": [pack(factors)]}
+
+        ddl = f"{kept.toDDL()}, factors array<binary>"
+        return per_group(large.blocks(*carried), reduce_block, ddl)
+
+
+def block_design(block: Columns, degree: int) -> np.ndarray:
+    """The design of a block's rows, with x scaled by its request's range."""
+    unit_x = (block["x"] - block["x_low"]) / (block["x_high"] - block["x_low"])
+    return design_matrix(unit_x, block["y"], degree)
+
+
+def pack(factors: Iterable[np.ndarray]) -> list[bytes]:
+    """Square factors as the value of a `factors` column."""
+    return [factor.tobytes() for factor in factors]
+
+
+def unpack(packed: Iterable[bytes]) -> np.ndarray:
+    """The stack of square factors in a value of a `factors` column."""
+    flat = np.stack([np.frombuffer(factor) for factor in packed])
+    return flat.reshape(len(flat), math.isqrt(flat.shape[1]), -1)
+
+
+def _shortened(design: np.ndarray) -> np.ndarray:
+    return design if len(design) <= _SHORT_DESIGN_ROWS else factor_of(design)
+
+
+def _merged(group: Columns) -> np.ndarray:
+    return factor_of(*map(unpack, sorted_by(group, "block")["factors"]))
+
+
+def _merge_neighbours(factors: DataFrame) -> DataFrame:
+    def merge(group: Columns) -> Columns:
+        first = {name: values[0] for name, values in group.items()}
+        return first | {"block": first["parent"], "factors": [pack(_merged(group))]}
+
+    parents = factors.withColumn("parent", F.floor(F.col("block") / _MERGE_WIDTH))
+    return per_group(parents.groupBy("request_id", "parent"), merge, factors.schema.toDDL())

@@ -1,0 +1,29 @@
+"""Numbering rows in sorted order without a window, for groups that may be of any size."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salescurve.sources.scratch import materialize
+
+# `monotonically_increasing_id` keeps a row's number within its partition in this many low bits.
+_ROW_BITS = 33
+
+
+def with_rank(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `rank`, each row's number from 0 in the `order` of columns that together are unique.
+
+    Spark sorts the rows into ranges of even size. Only each range's row count is fetched.
+    """
+    ranges = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("range_no", F.spark_partition_id())
+        .withColumn("rank", F.monotonically_increasing_id() % (1 << _ROW_BITS))
+    )
+    sizes = dict(ranges.groupBy("range_no").count().collect())
+    starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=0)
+    start = F.get(F.lit(list(starts)), F.col("range_no"))
+    return ranges.withColumn("rank", start + F.col("rank")).drop("range_no")
