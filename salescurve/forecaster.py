@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescurve.operators import estimates
+from salescurve.operators.blocks import BLOCK_ROWS, TrainingBlocks
 from salescurve.operators.curves import build_curves, run_sales
-from salescurve.operators.points import BLOCK_ROWS, TrainingPoints
-from salescurve.operators.regression import fit_polynomials
+from salescurve.operators.regression import fit_degree
 from salescurve.operators.requests import (
+    as_series,
     drop_latest_day,
-    listed_points,
-    mark_latest_day,
+    listed_series,
     named_campaigns,
     rejection_reason,
     validate_requests,
@@ -47,11 +47,11 @@ class Forecaster:
         space: SearchSpace = SearchSpace(),
         block_rows: int = BLOCK_ROWS,
     ) -> None:
-        self.curves = materialize(mark_latest_day(curves))
+        self.series = materialize(as_series(curves, feature, label))
         self.requests = requests
         self.space = space
         self.block_rows = block_rows
-        self.training = drop_latest_day(listed_points(requests, self.curves, feature, label))
+        self.training = drop_latest_day(listed_series(requests, self.series))
 
     @classmethod
     def from_feeds(
@@ -69,7 +69,7 @@ class Forecaster:
     @cached_property
     def validated(self) -> DataFrame:
         """All requests with their status, their target's figures and their membership source."""
-        validated = validate_requests(self.requests, self.curves, self.training)
+        validated = validate_requests(self.requests, self.series, self.training)
         return materialize(estimates.with_membership_source(validated).drop("training"))
 
     def accepted(self, membership: bool = False) -> DataFrame:
@@ -84,22 +84,26 @@ class Forecaster:
 
     @property
     def accepted_training(self) -> DataFrame:
-        """The training rows of the accepted requests."""
+        """The training series of the accepted requests."""
         return self.training.join(self.accepted(), "request_id", "semi")
 
     @cached_property
-    def points(self) -> TrainingPoints:
-        """The accepted training rows, laid out for fitting."""
-        return TrainingPoints.arrange(self.accepted_training, self.block_rows)
+    def blocks(self) -> TrainingBlocks:
+        """The accepted training series, laid out for fitting."""
+        return TrainingBlocks.arrange(self.accepted_training, self.block_rows)
 
     @cached_property
     def models(self) -> DataFrame:
         """One model per accepted request: the degree that wins its search, refitted."""
-        return materialize(refit(self.points, search(self.points, self.space)))
+        return materialize(refit(self.blocks, search(self.blocks, self.space)))
 
     def models_of_degree(self, degree: int) -> DataFrame:
         """One model of the given degree per accepted request, fitted to all its rows."""
-        return fit_polynomials(self.points, F.lit(degree))
+        return fit_degree(self.blocks, degree)
+
+    def member_requests(self) -> DataFrame:
+        """The requests accepted with membership sales, each with its source's `members`."""
+        return estimates.attach_members(self.accepted(membership=True), self.series)
 
     def plain(self, models: DataFrame | None = None, uplift: int = 0) -> DataFrame:
         """Forecast progress and tickets without membership sales.
@@ -108,20 +112,15 @@ class Forecaster:
             models: stored or fixed-degree models to use in place of a search.
             uplift: tickets that a planned closing push adds.
         """
-        return _in_tickets(self._progress(models, membership=False), uplift)
+        return _in_tickets(self._progress(self.accepted(), models), uplift)
 
     def with_membership(self, models: DataFrame | None = None, uplift: int = 0) -> DataFrame:
         """Forecast tickets as `plain` does, and add membership sales on top."""
-        days = self.membership_on(self._progress(models, membership=True))
-        return estimates.overlay_membership(_in_tickets(days, uplift))
-
-    def membership_on(self, days: DataFrame) -> DataFrame:
-        """Add each forecast day's `member_tickets`."""
-        return estimates.fill_membership(estimates.attach_membership(days, self.curves))
+        days = estimates.look_up_membership(self._progress(self.member_requests(), models))
+        return estimates.overlay_membership(_in_tickets(estimates.fill_membership(days), uplift))
 
-    def _progress(self, models: DataFrame | None, membership: bool) -> DataFrame:
-        models = self.models if models is None else models
-        return estimates.predict_progress(self.accepted(membership), models)
+    def _progress(self, requests: DataFrame, models: DataFrame | None) -> DataFrame:
+        return estimates.predict_progress(requests, self.models if models is None else models)
 
 
 def _in_tickets(days: DataFrame, uplift: int) -> DataFrame:

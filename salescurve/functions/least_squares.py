@@ -1,4 +1,4 @@
-"""The linear algebra that one task does on one block of training rows.
+"""Polynomial least squares on one block of training rows.
 
 A *design* holds the Chebyshev terms of x, from degree 0 up, and then y. These span the same
 polynomials as plain powers but stay well conditioned at high degrees. Least squares depends only on
@@ -8,7 +8,7 @@ factor are the factor of each lower degree, so one factorisation serves all degr
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -17,19 +17,13 @@ from numpy.polynomial.chebyshev import chebvander
 # A fit is shaky once the singular values of its terms differ by more than this ratio.
 SHAKY_CONDITION = 1e4
 
-# A line counts as undetermined, not merely shaky, only beyond this ratio.
-_SINGULAR_CONDITION = 1e7
-
 # Labels whose spread is at most this share of their size are constant but for rounding.
 _CONSTANT_SPREAD = 1e-13
 
-# Constant labels count as predicted if the error is at most this.
-_EXACT_ERROR = 1e-9
-
 
-def design_matrix(unit_x: np.ndarray, y: np.ndarray, degree: int) -> np.ndarray:
-    """The design of points whose x has been scaled to lie between 0 and 1."""
-    return np.ascontiguousarray(np.column_stack([chebvander(2 * unit_x - 1, degree), y]))
+def design_matrix(x: np.ndarray, y: np.ndarray, degree: int) -> np.ndarray:
+    """The design of points whose x lies between -1 and 1."""
+    return np.column_stack([chebvander(x, degree), y])
 
 
 def factor_of(*designs: np.ndarray) -> np.ndarray:
@@ -40,9 +34,9 @@ def factor_of(*designs: np.ndarray) -> np.ndarray:
 
 
 def all_but_one(factors: Sequence[np.ndarray], shared: np.ndarray) -> list[np.ndarray]:
-    """For each factor, the factor of `shared` and all the others, in linear time."""
+    """For each design or factor, the factor of `shared` and all the others, in linear time."""
     before = accumulate(factors[:-1], factor_of, initial=shared)
-    after = list(accumulate(factors[:0:-1], factor_of, initial=np.zeros_like(shared)))
+    after = list(accumulate(factors[:0:-1], factor_of, initial=shared[:0]))
     return [factor_of(head, tail) for head, tail in zip(before, reversed(after))]
 
 
@@ -56,8 +50,17 @@ def squared_errors(factor: np.ndarray) -> np.ndarray:
     return np.cumsum(factor[:0:-1, -1] ** 2)[::-1]
 
 
+def prediction_errors(factor: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+    """The sum of squared errors of each degree from 0 up on another design; NaN if it is shaky."""
+    terms = first_shaky_degree(factor)
+    fits = np.cumsum(np.linalg.inv(factor[:terms, :terms]) * factor[:terms, -1], axis=1)
+    errors = np.full(len(factor) - 1, np.nan)
+    errors[:terms] = ((unseen[:, :terms] @ fits - unseen[:, -1:]) ** 2).sum(axis=0)
+    return errors
+
+
 def first_shaky_degree(factor: np.ndarray) -> int:
-    """The lowest degree whose fit is shaky, as all higher ones then are; one too many if none is."""
+    """The lowest shaky degree, above which all are shaky; one past the last if there is none."""
 
     def is_shaky(degree: int) -> bool:
         values = np.linalg.svd(factor[: degree + 1, : degree + 1], compute_uv=False)
@@ -66,83 +69,6 @@ def first_shaky_degree(factor: np.ndarray) -> int:
     return bisect_left(range(len(factor) - 1), True, key=is_shaky)
 
 
-def label_spread(design: np.ndarray) -> np.ndarray:
-    """The sum of squares of y about its mean; exactly 0 for constant labels."""
-    ones, y = design[..., 0], design[..., -1]
-    centred = y - ones * (np.vecdot(ones, y) / np.vecdot(ones, ones))[..., None]
-    spread = np.vecdot(centred, centred)
-    return np.where(spread > _CONSTANT_SPREAD**2 * np.vecdot(y, y), spread, 0.0)
-
-
-def r_squared(fits: np.ndarray, designs: np.ndarray) -> np.ndarray:
-    """The R-squared of several fits on each design; 1 or 0 where its labels are constant."""
-    residuals = fits @ designs[..., :-1].mT
-    residuals -= designs[..., -1:].mT
-    errors = np.vecdot(residuals, residuals)
-    spread = label_spread(designs)[:, None]
-    rows = np.vecdot(designs[..., 0], designs[..., 0])[:, None]
-    on_constant = np.where(errors <= _EXACT_ERROR**2 * rows, 1.0, 0.0)
-    return np.where(spread > 0, 1 - errors / np.where(spread > 0, spread, 1), on_constant)
-
-
-def held_out_scores(whole: np.ndarray, holdouts: Sequence[np.ndarray]) -> np.ndarray:
-    """Fit every degree from 1 up to `whole` less each held-out design, and score it there.
-
-    `holdouts` are equally long stacks of designs; the result is indexed by stack, design and degree.
-    A fit that is not unique scores NaN, and so does one above degree 1 that is provably shaky.
-    """
-    moments = _moments(whole) - np.concatenate([_moments(stack) for stack in holdouts])
-    with np.errstate(all="ignore"):
-        fits, condition = _nested_fits(np.ascontiguousarray(moments.T))
-        scores = np.stack(list(map(r_squared, np.split(fits[:, 1:], len(holdouts)), holdouts)))
-    worst = np.maximum.accumulate(condition[:, 1:], axis=-1).reshape(scores.shape)
-    limit = np.where(np.arange(scores.shape[-1]) == 0, _SINGULAR_CONDITION, SHAKY_CONDITION)
-    return np.where(worst <= limit, scores, np.nan)
-
-
-def _moments(design: np.ndarray) -> np.ndarray:
-    """Row sums of y times each term, then of the terms up to twice the design's degree."""
-    low, by_top, by_label = np.moveaxis(design[..., [0, -2, -1]].mT @ design[..., :-1], -2, 0)
-    return np.concatenate([by_label, low, 2 * by_top[..., 1:] - low[..., -2::-1]], axis=-1)
-
-
-def _nested_fits(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each degree's coefficients, and a lower bound of its condition, per column of `moments`.
-
-    Each degree adds one orthogonal polynomial to the fit of the degree before.
-    """
-    terms, splits = (len(moments) + 1) // 3, moments.shape[1]
-    by_label, by_term = moments[:terms], moments[terms:]
-    fit = np.zeros((terms, splits))
-    fits, condition = np.empty((splits, terms, terms)), np.empty((splits, terms))
-    for degree, (polynomial, norm) in enumerate(_orthogonal_polynomials(by_term)):
-        weight = np.einsum("ts,ts->s", polynomial, by_label[: degree + 1]) / norm
-        fit[: degree + 1] += weight * polynomial
-        fits[:, degree] = fit.T
-        condition[:, degree] = by_term[0] * np.einsum("ts,ts->s", polynomial, polynomial) / norm
-    return fits, np.sqrt(condition)
-
-
-def _orthogonal_polynomials(by_term: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The coefficients and squared norm of each polynomial orthogonal over the summed rows.
-
-    This is the modified Chebyshev algorithm (Gautschi, 1982), a three-term recurrence that takes
-    quadratic time for all degrees. `sums` are the row sums of the current polynomial times each
-    term from its own degree up.
-    """
-    previous, previous_sums = np.ones_like(by_term[:1]), by_term
-    yield previous, by_term[0]
-    mean = by_term[1] / by_term[0]
-    current = np.stack([-mean, previous[0]])
-    sums = (by_term[2:] + by_term[:-2]) / 2 - mean * by_term[1:-1]
-    yield current, sums[0]
-    while len(sums) > 1:
-        back = sums[0] / previous_sums[0] * (2 if len(previous) == 1 else 1)
-        centre = (sums[1] - back * previous_sums[1]) / sums[0]
-        following = np.concatenate([np.zeros_like(current[:1]), current])
-        following[1] += current[0]
-        following[:-1] -= centre * current
-        following[:-2] += current[1:] - back * previous
-        following_sums = sums[2:] + sums[:-2] - centre * sums[1:-1] - back * previous_sums[2:-2]
-        previous, current, previous_sums, sums = current, following, sums, following_sums
-        yield current, sums[0]
+def varies(spread: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Whether labels differ, given their sums of squares about their mean and about 0."""
+    return spread > _CONSTANT_SPREAD**2 * squares

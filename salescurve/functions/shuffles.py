@@ -6,7 +6,7 @@ listed: a Feistel network with cycle walking (Black and Rogaway, 2002) computes
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -14,23 +14,31 @@ LISTED_ROWS = 100_000
 _FEISTEL_STEPS = 8
 
 
-def shuffled_places(ordinals: np.ndarray, rows: int, seeds: Iterable[int]) -> Iterator[np.ndarray]:
-    """For each seed, the places from 0 that the rows numbered `ordinals` take among all `rows`."""
-    random = np.random.RandomState()
-    for seed in seeds:
+def shuffled_places(ordinals: np.ndarray, rows: int, seeds: Sequence[int]) -> np.ndarray:
+    """The places, from 0, that the rows numbered `ordinals` take; one column per seed."""
+    places = np.empty((len(ordinals), len(seeds)), dtype=np.int64)
+    random = np.random.RandomState(0)
+    for column, seed in enumerate(seeds):
         random.seed(seed)
         if rows <= LISTED_ROWS:
-            yield np.argsort(random.permutation(rows))[ordinals]
+            places[:, column] = random.permutation(rows).argsort()[ordinals]
         else:
-            yield _feistel(ordinals, rows, random, backwards=False)
+            places[:, column] = _feistel(ordinals, rows, random, backwards=False)
+    return places
 
 
-def first_in_shuffle(rows: int, seed: int) -> int:
-    """The ordinal of the row that takes place 0."""
-    random = np.random.RandomState(seed)
-    if rows <= LISTED_ROWS:
-        return int(random.permutation(rows)[0])
-    return int(_feistel(np.zeros(1), rows, random, backwards=True)[0])
+def first_in_shuffles(rows: int, seeds: np.ndarray) -> np.ndarray:
+    """For each seed, the ordinal of the row that takes place 0."""
+    distinct, index = np.unique(seeds, return_inverse=True)
+    firsts = np.empty(len(distinct), dtype=np.int64)
+    random = np.random.RandomState(0)
+    for slot, seed in enumerate(distinct):
+        random.seed(seed)
+        if rows <= LISTED_ROWS:
+            firsts[slot] = random.permutation(rows)[0]
+        else:
+            firsts[slot] = _feistel(np.zeros(1), rows, random, backwards=True)[0]
+    return firsts[index]
 
 
 def _feistel(

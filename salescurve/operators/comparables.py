@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescurve.operators.catalog import products_by_name
-from salescurve.operators.grouped import Columns, per_cogroup, per_group
+from salescurve.operators.numpy_tasks import Values, per_cogroup, per_group
 from salescurve.operators.ranking import with_rank
 from salescurve.sources.scratch import materialize
 
@@ -93,7 +93,7 @@ def _envelopes(finished: DataFrame) -> DataFrame:
     """Per shelf, the `low` and `high` progress that any of its curves shows within each span."""
     edges = np.arange(_SPANS + 1) / _SPANS
 
-    def envelope(shelf: Columns) -> Columns:
+    def envelope(shelf: Values) -> Values:
         curves = list(zip(shelf["elapsed"], shelf["progress"]))
         at_edges = np.array([_progress_at(edges, *curve) for curve in curves])
         low, high = at_edges.min(axis=0), at_edges.max(axis=0)
@@ -123,7 +123,7 @@ def _compare(visitors: DataFrame, finished: DataFrame, places: int) -> DataFrame
     """Each visitor's nearest `places` curves on the shelf it visits."""
     task = [*SHELF, "batch"]
 
-    def leaders(guests: Columns, shelf: Columns) -> Columns:
+    def leaders(guests: Values, shelf: Values) -> Values:
         days = np.array([len(curve) for curve in guests["elapsed"]])
         elapsed, progress = np.concatenate(guests["elapsed"]), np.concatenate(guests["progress"])
         squares = [

@@ -136,13 +136,17 @@ def edition_growth(curves: DataFrame, editions: DataFrame) -> DataFrame:
 
 def pace(requests: DataFrame, training: DataFrame) -> DataFrame:
     """Each validated request's latest progress against its other training campaigns' at that stage."""
-    targets = requests.select("request_id", "campaign", "latest.elapsed", "latest.progress_base")
+    targets = requests.select(
+        "request_id",
+        "campaign",
+        F.col("latest.x").alias("elapsed"),
+        F.col("latest.y").alias("progress_base"),
+    )
+    by_then = F.filter("days", lambda day: day["x"] <= F.col("elapsed"))
     peers = (
         training.where(~F.col("is_target"))
-        .join(targets.select("request_id", F.col("elapsed").alias("stage")), "request_id")
-        .where(F.col("elapsed") <= F.col("stage"))
-        .groupBy("request_id", "campaign")
-        .agg(F.max_by("progress_base", "elapsed").alias("value"))
+        .join(targets.select("request_id", "elapsed"), "request_id")
+        .withColumn("value", F.try_element_at(by_then, F.lit(-1))["y"])
         .groupBy("request_id")
         .agg(
             F.count("*").alias("peers"),

@@ -91,13 +91,7 @@ def build_curves(sales: DataFrame, keep_late: bool = False) -> DataFrame:
     return with_progress(with_elapsed(with_running_totals(fold_late_sales(sales, keep_late))))
 
 
-def curve_ends(curves: DataFrame) -> DataFrame:
-    """One row per curve: its length, horizon, whether it has members, and its `latest` point."""
-    latest = F.struct("days_left", "cum_total", "progress_base", "elapsed")
-    return curves.groupBy("run_name", "campaign").agg(
-        F.max("campaign_id").alias("campaign_id"),
-        F.count("*").alias("curve_rows"),
-        F.max("days_left").alias("horizon"),
-        F.bool_or(F.col("member_tickets") != 0).alias("has_members"),
-        F.min_by(latest, "days_left").alias("latest"),
-    )
+def latest_points(curves: DataFrame) -> DataFrame:
+    """The most recent row of each curve."""
+    is_latest = F.lead("days_left").over(along_curve()).isNull()
+    return curves.withColumn("is_latest", is_latest).where("is_latest").drop("is_latest")

@@ -10,6 +10,7 @@ from salescurve.functions.dates import campaign_day_key, days_before
 from salescurve.functions.measures import elapsed_share, or_zero
 from salescurve.functions.polynomials import MODEL_COLUMNS, model_value
 from salescurve.rules import FINAL_DAYS
+from salescurve.session import shuffle_partitions
 
 
 def along_forecast() -> WindowSpec:
@@ -22,9 +23,13 @@ def forecast_days(requests: DataFrame) -> DataFrame:
 
     A curve's day 1 is instead the day before the close. Adds `elapsed`, `forecast_date` and
     `campaign_day_id`.
+
+    Requests are spread over tasks while they are one row each. The windows that follow then need no
+    shuffle, and the number of tasks is stated because Spark cannot foresee how the rows multiply.
     """
     return (
-        requests.withColumn("days_left", F.explode(F.sequence("horizon", F.lit(1), F.lit(-1))))
+        requests.repartition(shuffle_partitions(requests.sparkSession), "request_id")
+        .withColumn("days_left", F.explode(F.sequence("horizon", F.lit(1), F.lit(-1))))
         .withColumn("elapsed", elapsed_share(F.col("horizon"), F.col("days_left")))
         .withColumn("forecast_date", days_before("draw_date", F.col("days_left") - 1))
         .withColumn("campaign_day_id", campaign_day_key("forecast_date", F.col("campaign_id")))
@@ -74,15 +79,16 @@ def with_membership_source(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"source_campaign": source, "from_donor": ~F.col("has_members")})
 
 
-def attach_membership(days: DataFrame, curves: DataFrame) -> DataFrame:
-    """Add the source's unscaled `member_tickets` at the same `days_left`; null where it has none."""
-    key = ["run_name", "source_campaign", "days_left"]
-    series = (
-        curves.where(F.col("member_tickets") != 0)
-        .withColumnRenamed("campaign", "source_campaign")
-        .select(*key, "member_tickets")
-    )
-    return days.join(series, key, "left")
+def attach_members(requests: DataFrame, series: DataFrame) -> DataFrame:
+    """Add the `members` of each request's source campaign; null if that has no curve."""
+    sources = series.select("run_name", F.col("campaign").alias("source_campaign"), "members")
+    return requests.join(sources, ["run_name", "source_campaign"], "left")
+
+
+def look_up_membership(days: DataFrame) -> DataFrame:
+    """Turn `members` into the unscaled `member_tickets` at the same `days_left`, or null."""
+    tickets = F.try_element_at("members", F.col("days_left"))
+    return days.withColumn("member_tickets", tickets).drop("members")
 
 
 def fill_membership(days: DataFrame) -> DataFrame:

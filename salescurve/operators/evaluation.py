@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from salescurve.functions.measures import or_zero
 from salescurve.functions.polynomials import MODEL_COLUMNS, model_value
-from salescurve.operators.points import BLOCK_ROWS, TrainingPoints
+from salescurve.operators.blocks import BLOCK_ROWS, TrainingBlocks
 from salescurve.operators.ranking import with_rank
-from salescurve.operators.requests import has_enough_points, training_sizes
+from salescurve.operators.requests import training_sizes
 from salescurve.operators.search import SearchSpace, refit, search
 from salescurve.sources.scratch import materialize
 
@@ -15,11 +15,14 @@ from salescurve.sources.scratch import materialize
 STAGES = 10
 
 
-def predict_points(rows: DataFrame, models: DataFrame) -> DataFrame:
+def predict_points(training: DataFrame, models: DataFrame) -> DataFrame:
     """The points of the requests that have a model, with its columns and its `predicted` y."""
-    points = rows.select("request_id", "campaign", "days_left", "x", "y")
-    predicted = points.join(models, "request_id").withColumn("predicted", model_value(F.col("x")))
-    return predicted.drop(*MODEL_COLUMNS)
+    return (
+        training.join(models, "request_id")
+        .select(*models.columns, "campaign", F.inline("days"))
+        .withColumn("predicted", model_value(F.col("x")))
+        .drop(*MODEL_COLUMNS)
+    )
 
 
 def backtest(
@@ -31,19 +34,27 @@ def backtest(
     """
     past = training.where(~F.col("is_target"))
     latest = F.max_by("campaign", F.struct("close_date", "campaign_id")).alias("test_campaign")
-    hidden = (F.col("campaign") == F.col("test_campaign")) & (F.col("x") > hide_after)
-    rows = materialize(
+
+    def is_hidden(day: Column) -> Column:
+        return (F.col("campaign") == F.col("test_campaign")) & (day["x"] > hide_after)
+
+    divided = materialize(
         past.join(materialize(past.groupBy("request_id").agg(latest)), "request_id").select(
-            "request_id", "campaign", "days_left", "x", "y", hidden.alias("hidden")
+            "request_id",
+            "campaign",
+            F.filter("days", lambda day: ~is_hidden(day)).alias("seen"),
+            F.filter("days", is_hidden).alias("unseen"),
         )
     )
-    seen, unseen = rows.where(~F.col("hidden")), rows.where("hidden")
-    testable = training_sizes(seen).where(has_enough_points()).join(unseen, "request_id", "semi")
-    points = TrainingPoints.arrange(
-        seen.join(materialize(testable), "request_id", "semi"), block_rows
+    seen, unseen = (
+        divided.where(F.size(part) > 0).select("request_id", "campaign", F.col(part).alias("days"))
+        for part in ("seen", "unseen")
     )
+    testable = training_sizes(seen).where("has_enough").join(unseen, "request_id", "semi")
+    seen = seen.join(materialize(testable), "request_id", "semi")
+    blocks = TrainingBlocks.arrange(seen, block_rows)
     return (
-        predict_points(unseen, refit(points, search(points, space)))
+        predict_points(unseen, refit(blocks, search(blocks, space)))
         .groupBy("request_id", F.col("campaign").alias("test_campaign"))
         .agg(
             F.max("points").alias("train_rows"),

@@ -46,7 +46,7 @@ def outlooks(forecast: DataFrame) -> DataFrame:
     final = F.min_by("est_cum_tickets", "days_left")
     sold_out = F.col("est_cum_tickets") >= F.col("issue_size")
     return forecast.groupBy("request_id", "campaign", "issue_size", "horizon").agg(
-        F.max("latest.cum_total").alias("sold_so_far"),
+        F.max("sold_so_far").alias("sold_so_far"),
         final.alias("est_final_tickets"),
         F.try_divide(final, "issue_size").alias("est_final_share"),
         F.min(F.when(sold_out, F.col("forecast_date"))).alias("sellout_date"),

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescurve.operators.grouped import Columns, per_group, sorted_by
+from salescurve.operators.numpy_tasks import Values, per_group, sorted_by
 from salescurve.operators.ranking import with_rank
 from salescurve.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def _z_order_keys(vector: Column, orders: int) -> Column:
     return keys(vector)
 
 
-def _search_block(block: Columns, places: int) -> Columns:
+def _search_block(block: Values, places: int) -> Values:
     block = sorted_by(block, "campaign_id")
     ids, points = block["campaign_id"], np.stack(block["vector"])
     places = min(places, len(ids) - 1)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescurve.operators.estimates import forecast_days
-from salescurve.operators.grouped import Columns, per_group, sorted_by
+from salescurve.operators.numpy_tasks import Values, per_group, sorted_by
+from salescurve.operators.requests import as_points
 
 
 def monotone_progress(requests: DataFrame, training: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def monotone_progress(requests: DataFrame, training: DataFrame) -> DataFrame:
     bounds what one task receives, however many campaigns a request lists.
     """
 
-    def fit(request: Columns) -> Columns:
+    def fit(request: Values) -> Values:
         request = sorted_by(request, "x")
         horizon = request["horizon"][0]
         levels = _pool_adjacent_violators(request["y_total"], request["weight"])
@@ -28,7 +29,8 @@ def monotone_progress(requests: DataFrame, training: DataFrame) -> DataFrame:
         }
 
     pooled = (
-        training.groupBy("request_id", "x")
+        as_points(training)
+        .groupBy("request_id", "x")
         .agg(F.sum("y").alias("y_total"), F.count("*").alias("weight"))
         .join(requests.select("request_id", "horizon"), "request_id")
     )

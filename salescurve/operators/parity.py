@@ -1,0 +1,97 @@
+"""The model search in the arithmetic of single-machine tools, for signing off a move from them.
+
+Such tools expand x into plain powers and take the smallest solution that fits, ignoring singular
+values below a cutoff. Up to about degree 12 that is the least-squares polynomial. Beyond, the
+powers are no longer independent in double precision, and the fit comes out smoother than its degree.
+The holdouts are the same in either arithmetic.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+from numpy.polynomial import Chebyshev, Polynomial
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salescurve.functions.holdouts import r_squared
+from salescurve.functions.least_squares import factor_of
+from salescurve.functions.shuffles import first_in_shuffles
+from salescurve.operators.blocks import TrainingBlocks, ordinals
+from salescurve.operators.numpy_tasks import Values
+from salescurve.operators.search import SearchSpace, held_out_points
+from salescurve.sources.scratch import materialize
+
+
+def power_basis_models(blocks: TrainingBlocks, space: SearchSpace) -> DataFrame:
+    """Search and refit every request on plain powers; the models come in the usual stored form."""
+
+    def split_factors(block: Values) -> np.ndarray:
+        design = _powers(block, space.max_degree)
+        splits = held_out_points(block, space).T
+        return np.array([(factor_of(design[~out]), factor_of(design[out])) for out in splits])
+
+    def choose(request: Values, factors: np.ndarray) -> Values:
+        rounds = np.split(factors, len(space.fractions))
+        scores = space.rounds_run(r_squared(np.stack(list(_errors(each)))) for each in rounds)
+        _, seed, degree = np.unravel_index([np.nanargmax(scores)], scores.shape)
+        left_out = first_in_shuffles(request["points"], seed + 1)
+        return {"degree": degree + 1, "left_out_ordinal": left_out}
+
+    def refit_factor(block: Values) -> np.ndarray:
+        kept = ordinals(block) != block["left_out_ordinal"]
+        return factor_of(_powers(block, block["degree"])[kept])
+
+    def refit(request: Values, factor: np.ndarray) -> Values:
+        fit = Polynomial(_smallest_fits(factor[None], request["degree"])[0])
+        stored = Chebyshev.interpolate(fit, fit.degree(), [request["x_low"], request["x_high"]])
+        return {"coefficients": [stored.coef]}
+
+    choice = ["degree", "left_out_ordinal"]
+    choices = blocks.solve(split_factors, factor_of, choose, "degree long, left_out_ordinal long")
+    chosen = blocks.joined(materialize(choices.select("request_id", *choice)), ["request_id"])
+    return chosen.solve(refit_factor, factor_of, refit, "coefficients array<double>", choice)
+
+
+def compare_forecasts(legacy: DataFrame, current: DataFrame, tolerance: float) -> DataFrame:
+    """Two forecasts side by side; a day `agrees` if they are within `tolerance` tickets."""
+    former = legacy.select(
+        "request_id",
+        "days_left",
+        F.col("degree").alias("legacy_degree"),
+        F.col("est_cum_tickets").alias("legacy_cum_tickets"),
+        F.col("est_daily_tickets").alias("legacy_daily_tickets"),
+    )
+    kept = ("campaign", "forecast_date", "degree", "est_cum_tickets", "est_daily_tickets")
+    return (
+        current.select("request_id", "days_left", *kept)
+        .join(former, ["request_id", "days_left"])
+        .withColumn("difference", F.col("est_cum_tickets") - F.col("legacy_cum_tickets"))
+        .withColumn("agrees", F.abs("difference") <= tolerance)
+    )
+
+
+def _powers(block: Values, degree: int) -> np.ndarray:
+    return np.column_stack([np.vander(block["x"], degree + 1, increasing=True), block["y"]])
+
+
+def _smallest_fits(factors: np.ndarray, degree: int) -> np.ndarray:
+    """Each factor's intercept and smallest slopes. Below its first row a factor is centred."""
+    powers = slice(1, degree + 1)
+    cutoff = np.maximum(factors[:, 0, 0] ** 2, degree + 1) * np.finfo(float).eps
+    left, values, right = np.linalg.svd(factors[:, powers, powers])
+    kept = np.where(values > cutoff[:, None] * values[:, :1], values, np.inf)
+    slopes = np.vecmat(np.vecmat(factors[:, powers, -1], left) / kept, right)
+    intercept = (factors[:, 0, -1] - np.vecdot(factors[:, 0, powers], slopes)) / factors[:, 0, 0]
+    return np.column_stack([intercept, slopes])
+
+
+def _errors(factors: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of `split_errors`, from each split's training and held-out factor."""
+    training, testing = factors[:, 0], factors[:, 1]
+    labels = testing[..., -1]
+    yield testing[:, 0, 0] ** 2
+    yield np.vecdot(labels, labels)
+    yield np.vecdot(labels[:, 1:], labels[:, 1:])
+    for degree in range(factors.shape[-1] - 1):
+        residuals = np.matvec(testing[..., : degree + 1], _smallest_fits(training, degree)) - labels
+        yield np.vecdot(residuals, residuals)

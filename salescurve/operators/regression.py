@@ -1,122 +1,111 @@
 """Least-squares polynomials for all requests at once: with intercept, unweighted, unpenalised."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescurve.functions.least_squares import (
-    all_but_one,
-    coefficients_of,
-    factor_of,
-    first_shaky_degree,
-    label_spread,
-    squared_errors,
-)
-from salescurve.operators.grouped import Columns, per_cogroup, per_group, sorted_by
-from salescurve.operators.points import TrainingPoints, block_design, pack, unpack
+from salescurve.functions import least_squares
+from salescurve.functions.least_squares import all_but_one, factor_of
+from salescurve.operators.blocks import TrainingBlocks, centred_x, ordinals, pack, unpack
+from salescurve.operators.numpy_tasks import Values, per_group, sorted_by
 from salescurve.rules import MAX_DEGREE
 
 
-def fit_polynomials(
-    points: TrainingPoints, degree: Column, carried: Sequence[str] = ()
-) -> DataFrame:
-    """One model per request, with its `degree`, its `fit_rows` and its `rmse` on them.
+def fit_degree(blocks: TrainingBlocks, degree: int) -> DataFrame:
+    """One model of the same degree per request, over all its points."""
+    if degree < 0:
+        raise ValueError("the degree cannot be negative")
+    rows = blocks.rows.withColumn("degree", F.lit(degree).cast("long"))
+    return _fit(replace(blocks, rows=rows), ["degree"])
+
+
+def fit_chosen(blocks: TrainingBlocks, choices: DataFrame) -> DataFrame:
+    """One model per row of `choices`: of its `degree`, without the point at `left_out_ordinal`."""
+    carried = [name for name in choices.columns if name != "request_id"]
+    return _fit(blocks.joined(choices, ["request_id"]), carried)
 
-    `degree` and the `carried` columns of the points must be constant within a request.
-    """
 
-    def fit(request: Columns, designs: Iterator[np.ndarray]) -> Columns:
-        factor = factor_of(*designs)
-        rows = round(factor[0, 0] ** 2)
-        coefficients = coefficients_of(factor)
-        residuals = factor @ np.append(coefficients, -1)
-        rmse = np.sqrt(residuals @ residuals / rows)
+def _fit(blocks: TrainingBlocks, carried: Sequence[str]) -> DataFrame:
+    """Models with their `coefficients`, their number of `fit_rows` and their `rmse` on those."""
+
+    def summarise(block: Values) -> np.ndarray:
+        kept = ordinals(block) != block.get("left_out_ordinal", -1)
+        return factor_of(_design(block, block["degree"])[kept])
+
+    def finish(request: Values, factor: np.ndarray) -> Values:
+        rows = request["points"] - ("left_out_ordinal" in request)
+        coefficients = least_squares.coefficients_of(factor)
+        rmse = np.linalg.norm(factor @ np.append(coefficients, -1)) / np.sqrt(rows)
         return {"fit_rows": rows, "rmse": rmse, "coefficients": [coefficients]}
 
-    return points.with_rows(points.rows.withColumn("degree", degree.cast("long"))).solve(
-        lambda block: [block_design(block, block["degree"][0])],
-        fit,
-        "fit_rows long, rmse double, coefficients array<double>",
-        carried=["degree", *carried],
-    )
+    ddl = "fit_rows long, rmse double, coefficients array<double>"
+    return blocks.solve(summarise, factor_of, finish, ddl, carried)
 
 
-def degree_profile(points: TrainingPoints, max_degree: int = MAX_DEGREE) -> DataFrame:
+def degree_profile(blocks: TrainingBlocks, max_degree: int = MAX_DEGREE) -> DataFrame:
     """How well each degree fits a request's whole training set; `shaky` fits get no figures."""
     degrees = np.arange(1, max_degree + 1)
 
-    def profile(request: Columns, designs: Iterator[np.ndarray]) -> Columns:
-        factor = factor_of(*designs)
-        shaky = degrees >= first_shaky_degree(factor)
-        errors = np.where(shaky, np.nan, squared_errors(factor)[1:])
+    def finish(request: Values, factor: np.ndarray) -> Values:
+        shaky = degrees >= least_squares.first_shaky_degree(factor)
+        spread, *errors = least_squares.squared_errors(factor)
+        errors = np.where(shaky, np.nan, errors)
+        varies = least_squares.varies(spread, factor[:, -1] @ factor[:, -1])
         return {
             "degree": degrees,
             "shaky": shaky,
             "rmse": np.sqrt(errors / request["points"]),
-            "r2": 1 - errors / (label_spread(factor) or np.nan),
+            "r2": 1 - errors / (spread if varies else np.nan),
         }
 
-    return points.solve(
-        lambda block: [block_design(block, max_degree)],
-        profile,
-        "degree long, shaky boolean, rmse double, r2 double",
-    )
+    ddl = "degree long, shaky boolean, rmse double, r2 double"
+    return blocks.solve(lambda block: factor_of(_design(block, max_degree)), factor_of, finish, ddl)
 
 
-def cross_validate(points: TrainingPoints, max_degree: int = MAX_DEGREE) -> DataFrame:
+def cross_validate(blocks: TrainingBlocks, max_degree: int = MAX_DEGREE) -> DataFrame:
     """Each degree's `cv_rmse` when every campaign in turn is predicted from the others.
 
     It is null if any of the degree's fits is shaky. Requests with one campaign have no rows. Each
-    block scores its own campaigns, and knows the rest of its request by a single factor.
+    block scores its own campaigns, and knows the `rest` of its request by a single factor.
     """
 
-    def score_block(block: Columns, rest: Columns) -> Columns:
-        block = sorted_by(block, "ordinal")
-        starts = np.flatnonzero(block["campaign"][1:] != block["campaign"][:-1]) + 1
-        folds = np.split(block_design(block, max_degree), starts)
-        outside = factor_of(folds[0][:0], *(unpack(packed)[0] for packed in rest["factors"]))
-        return {
-            "request_id": block["request_id"][0],
-            "points": block["points"][0],
-            "folds": len(folds),
-            "degree": np.arange(1, max_degree + 1),
-            "errors": sum(map(_prediction_errors, all_but_one(folds, outside), folds)),
-        }
+    def score_block(block: Values) -> Values:
+        design = _design(block, max_degree)
+        folds = np.split(design, np.cumsum(block["sizes"])[:-1])
+        rest = design[:0] if block["whole"] else unpack(block["rest"])
+        errors = sum(map(least_squares.prediction_errors, all_but_one(folds, rest), folds))
+        return block | {"folds": len(folds), "degree": np.arange(max_degree + 1), "errors": errors}
 
-    rest = _other_blocks(points, max_degree).repartition(points.tasks, "request_id", "block")
-    scored = per_cogroup(
-        points.blocks("campaign").cogroup(rest.groupBy("request_id", "block")),
+    if blocks.most_blocks > 1:
+        blocks = blocks.joined(_other_blocks(blocks, max_degree), ["request_id", "block"], "left")
+    scored = blocks.map(
         score_block,
         "request_id long, points long, folds long, degree long, errors double",
+        sizes=F.transform("curves", lambda curve: F.size(curve["days"])),
     )
     rmse = F.when(F.count("errors") == F.count("*"), F.sqrt(F.sum("errors") / F.max("points")))
     return (
-        scored.groupBy("request_id", "degree")
+        scored.where(F.col("degree") > 0)
+        .groupBy("request_id", "degree")
         .agg(F.sum("folds").alias("folds"), rmse.alias("cv_rmse"))
         .where(F.col("folds") > 1)
     )
 
 
-def _other_blocks(points: TrainingPoints, degree: int) -> DataFrame:
-    """For each block of a large request, the factor of all its other blocks."""
+def _other_blocks(blocks: TrainingBlocks, degree: int) -> DataFrame:
+    """For each block of a request that has several, the factor of all the `rest`."""
 
-    def others(request: Columns) -> Columns:
+    def others(request: Values) -> Values:
         request = sorted_by(request, "block")
-        factors = [unpack(packed)[0] for packed in request["factors"]]
-        rest = all_but_one(factors, np.zeros_like(factors[0]))
-        return request | {"factors": [pack([factor]) for factor in rest]}
-
-    factors = points.block_factors(lambda block: [block_design(block, degree)])
-    ddl = "request_id long, block long, factors array<binary>"
-    return per_group(factors.groupBy("request_id"), others, ddl)
-
-
-def _prediction_errors(factor: np.ndarray, unseen: np.ndarray) -> np.ndarray:
-    """The squared error on `unseen` of each degree from 1 up fitted to `factor`; NaN if shaky."""
-    terms = first_shaky_degree(factor)
-    fits = np.cumsum(np.linalg.inv(factor[:terms, :terms]) * factor[:terms, -1], axis=1)
-    errors = np.full(len(factor) - 1, np.nan)
-    errors[:terms] = ((unseen[:, :terms] @ fits - unseen[:, -1:]) ** 2).sum(axis=0)
-    return errors[1:]
+        factors = [unpack(summary) for summary in request["summary"]]
+        return request | {"rest": [pack(rest) for rest in all_but_one(factors, factors[0][:0])]}
+
+    factors = blocks.block_summaries(lambda block: factor_of(_design(block, degree)))
+    return per_group(factors.groupBy("request_id"), others, "request_id long, block long, rest binary")
+
+
+def _design(block: Values, degree: int) -> np.ndarray:
+    return least_squares.design_matrix(centred_x(block), block["y"], degree)

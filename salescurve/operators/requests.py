@@ -1,11 +1,15 @@
-"""Forecast requests: what each one learns from, and whether it can be served."""
+"""Forecast requests: what each one learns from, and whether it can be served.
 
-from pyspark.sql import Column, DataFrame, Window
+Requests meet curves as `series`, with one row per curve and its days in a list that the calendar
+bounds. Joins and shuffles then move one row where they would otherwise move a hundred.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescurve.functions.dates import day_first_date
 from salescurve.functions.measures import or_zero
-from salescurve.operators.curves import CURVE, curve_ends
+from salescurve.operators.curves import CURVE
 from salescurve.rules import RUN_FEEDS
 
 # The least that a training set must hold to leave both a holdout and a determined fit.
@@ -19,16 +23,25 @@ def named_campaigns(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", F.explode(names).alias("campaign"))
 
 
-def mark_latest_day(curves: DataFrame) -> DataFrame:
-    """Add `is_latest`, true on the most recent row of each curve."""
-    latest = F.min("days_left").over(Window.partitionBy(*CURVE))
-    return curves.withColumn("is_latest", F.col("days_left") == latest)
+def as_series(curves: DataFrame, feature: str, label: str) -> DataFrame:
+    """One row per curve, with its tickets `sold_so_far` and two collections.
+
+    `days` lists its `days_left`, `x` and `y` from the earliest day on, and `members` maps
+    `days_left` to the membership tickets of the days that had any.
+    """
+    day = F.struct(
+        "days_left", F.col(feature).cast("double").alias("x"), F.col(label).cast("double").alias("y")
+    )
+    member_day = F.when(F.col("member_tickets") != 0, F.struct("days_left", "member_tickets"))
+    return curves.groupBy(*CURVE, "campaign", "close_date").agg(
+        F.sort_array(F.collect_list(day), asc=False).alias("days"),
+        F.map_from_entries(F.collect_list(member_day)).alias("members"),
+        F.sum("tickets").alias("sold_so_far"),
+    )
 
 
-def listed_points(
-    requests: DataFrame, curves: DataFrame, feature: str = "elapsed", label: str = "progress_base"
-) -> DataFrame:
-    """Every curve row of every campaign in each request's `training` list, as `x` and `y`.
+def listed_series(requests: DataFrame, series: DataFrame) -> DataFrame:
+    """The `days` of every campaign in each request's `training` list.
 
     Repeated, null and unknown names add nothing. `is_target` marks the request's own campaign.
     """
@@ -38,67 +51,74 @@ def listed_points(
         F.col("campaign").alias("target"),
         F.explode(F.array_distinct("training")).alias("campaign"),
     )
-    return (
-        listed.join(curves, ["run_name", "campaign"])
-        .withColumns(
-            {
-                "x": F.col(feature).cast("double"),
-                "y": F.col(label).cast("double"),
-                "is_target": F.col("campaign") == F.col("target"),
-            }
-        )
-        .drop("target")
+    is_target = (F.col("campaign") == F.col("target")).alias("is_target")
+    return listed.join(series, ["run_name", "campaign"]).select(
+        "request_id", "campaign", "campaign_id", "close_date", is_target, "days"
     )
 
 
-def drop_latest_day(points: DataFrame) -> DataFrame:
+def drop_latest_day(listed: DataFrame) -> DataFrame:
     """Leave out the target's latest day, whose sales are still coming in."""
-    return points.where(~(F.col("is_target") & F.col("is_latest")))
+    kept = F.size("days") - F.col("is_target").cast("int")
+    return listed.where(kept > 0).withColumn("days", F.slice("days", 1, kept))
+
+
+def as_points(training: DataFrame) -> DataFrame:
+    """Training series as one row per request, campaign and day."""
+    return training.select("request_id", "campaign", F.inline("days"))
 
 
 def training_sizes(training: DataFrame) -> DataFrame:
-    """Per request, its `training_rows`, its `distinct_x` and its `null_points`."""
+    """Per request, its `training_rows`, and whether it `has_nulls` and `has_enough` for a search."""
+    rows = F.sum(F.size("days"))
+    some_x = F.slice(F.array_distinct("days.x"), 1, MIN_DISTINCT_X)
+    distinct_x = F.size(F.array_distinct(F.flatten(F.collect_set(some_x))))
+    is_null = F.exists("days", lambda day: day["x"].isNull() | day["y"].isNull())
     return training.groupBy("request_id").agg(
-        F.count("*").alias("training_rows"),
-        F.count_distinct("x").alias("distinct_x"),
-        F.count_if(F.col("x").isNull() | F.col("y").isNull()).alias("null_points"),
+        rows.alias("training_rows"),
+        F.bool_or(is_null).alias("has_nulls"),
+        ((rows >= MIN_TRAINING_ROWS) & (distinct_x >= MIN_DISTINCT_X)).alias("has_enough"),
     )
 
 
-def has_enough_points() -> Column:
-    """Whether the `training_sizes` in a row allow a model search."""
-    enough_rows = or_zero("training_rows") >= MIN_TRAINING_ROWS
-    return enough_rows & (or_zero("distinct_x") >= MIN_DISTINCT_X)
-
-
-def validate_requests(requests: DataFrame, curves: DataFrame, training: DataFrame) -> DataFrame:
-    """Each request with its parsed `draw_date`, its target's `curve_ends` and a `status`.
+def validate_requests(requests: DataFrame, series: DataFrame, training: DataFrame) -> DataFrame:
+    """Each request with its parsed `draw_date`, its target's figures and a `status`.
 
     The status is 'ok' or the first fault found. `lacks_donor` rules out only forecasts with
     membership sales: the target has none and the list is too short to borrow them from.
     """
+    targets = series.select(
+        "run_name",
+        "campaign",
+        "campaign_id",
+        "sold_so_far",
+        F.size("days").alias("target_rows"),
+        F.element_at("days", 1)["days_left"].alias("horizon"),
+        F.element_at("days", -1).alias("latest"),
+        (F.size("members") > 0).alias("has_members"),
+    )
     status = (
         F.when(~F.col("run_name").isin(*RUN_FEEDS), "unknown_run")
         .when(F.col("draw_date").isNull(), "bad_draw_date")
         .when(F.col("target_rows") < 2, "short_target")
-        .when(F.col("null_points") > 0, "null_point")
-        .when(~has_enough_points(), "few_points")
-        .otherwise("ok")
+        .when(F.col("has_nulls"), "null_point")
+        .when(F.col("has_enough"), "ok")
+        .otherwise("few_points")
     )
+    lacks_donor = ~F.col("has_members") & (F.size("training") < 2)
     return (
-        requests.join(curve_ends(curves), ["run_name", "campaign"], "left")
+        requests.join(targets, ["run_name", "campaign"], "left")
         .join(training_sizes(training), "request_id", "left")
         .withColumns(
             {
                 "draw_date": day_first_date(F.col("draw_date")),
-                "target_rows": or_zero("curve_rows"),
+                "target_rows": or_zero("target_rows").cast("long"),
                 "training_rows": or_zero("training_rows"),
                 "has_members": F.coalesce("has_members", F.lit(False)),
             }
         )
-        .withColumn("status", status)
-        .withColumn("lacks_donor", ~F.col("has_members") & (F.size("training") < 2))
-        .drop("curve_rows", "distinct_x", "null_points")
+        .withColumns({"status": status, "lacks_donor": lacks_donor})
+        .drop("has_nulls", "has_enough")
     )
 
 

@@ -4,10 +4,8 @@ A candidate is a round, which fixes the size of the holdout, a seed, which fixes
 degree. Since the luckiest holdout wins, the winning score overstates accuracy; see `backtest`.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
-from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -15,11 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescurve import rules
-from salescurve.functions.least_squares import held_out_scores
-from salescurve.functions.shuffles import first_in_shuffle, shuffled_places
-from salescurve.operators.grouped import Columns, per_group
-from salescurve.operators.points import TrainingPoints, block_design
-from salescurve.operators.regression import fit_polynomials
+from salescurve.functions.holdouts import r_squared, split_errors, split_moments
+from salescurve.functions.shuffles import first_in_shuffles, shuffled_places
+from salescurve.operators.blocks import TrainingBlocks, centred_x, ordinals, per_point, unpack
+from salescurve.operators.numpy_tasks import Values
+from salescurve.operators.regression import fit_chosen
 
 # Scores are ranked in steps of one over this, so that rounding noise cannot break a tie.
 _SCORE_STEPS = 1e10
@@ -51,37 +49,43 @@ class SearchSpace:
         """The same search, cut short after one round."""
         return replace(self, fractions=self.fractions[:1])
 
+    def holdout_sizes(self, points: int) -> np.ndarray:
+        """The rows that each round holds out, rounded up in double precision: 0.14 of 50 is 8."""
+        return np.ceil(np.multiply(self.fractions, points)).astype(int)
 
-def shuffle_positions(points: TrainingPoints, seeds: int = rules.SEEDS) -> DataFrame:
+    def is_reached(self, scores: np.ndarray) -> bool:
+        """Whether any of the scores ends the search."""
+        return bool((scores >= self.target_r2).any())
+
+    def rounds_run(self, scores_by_round: Iterable[np.ndarray]) -> np.ndarray:
+        """The scores of the rounds up to the one that ends the search; later ones are not read."""
+        run = []
+        for scores in scores_by_round:
+            run.append(scores)
+            if self.is_reached(scores):
+                break
+        return np.stack(run)
+
+
+def shuffle_positions(blocks: TrainingBlocks, seeds: int = rules.SEEDS) -> DataFrame:
     """Each point's `positions`, from 1, in the shuffles of the seeds 1 to `seeds`.
 
     A holdout of fraction f is the first ceil(f * `points`) positions. A shuffle depends only on
     the seed and on which rows the request has.
     """
 
-    def place(block: Columns) -> Columns:
-        places = shuffled_places(block["ordinal"], block["points"][0], range(1, seeds + 1))
-        return block | {"positions": list(np.column_stack(list(places)).astype(np.int32) + 1)}
+    def place(block: Values) -> Values:
+        places = shuffled_places(ordinals(block), block["points"], range(1, seeds + 1))
+        return block | {"positions": list(places.astype(np.int32) + 1)}
 
+    names = F.transform("curves", lambda c: F.array_repeat(c["campaign"], F.size(c["days"])))
     ddl = "request_id long, campaign string, days_left long, points long, positions array<int>"
-    return per_group(points.blocks("campaign", "days_left"), place, ddl)
+    return blocks.map(place, ddl, campaign=F.flatten(names), days_left=per_point("days_left"))
 
 
-def score_candidates(points: TrainingPoints, space: SearchSpace) -> DataFrame:
+def score_candidates(blocks: TrainingBlocks, space: SearchSpace) -> DataFrame:
     """Every candidate of the rounds run with its `r2`, which is null for an unreliable fit."""
-    return _within_rounds_run(_scored(points, space, lambda s: np.ones(s.shape, bool)), space)
-
-
-def leading_candidates(points: TrainingPoints, space: SearchSpace, places: int) -> DataFrame:
-    """The best `places` candidates of each round, which is all that a ranking needs."""
-
-    def leaders(scores: np.ndarray) -> np.ndarray:
-        order = np.argsort(-np.rint(scores * _SCORE_STEPS), axis=1, kind="stable")
-        chosen = np.zeros_like(scores, dtype=bool)
-        np.put_along_axis(chosen, order[:, :places], True, axis=1)
-        return chosen
-
-    return _scored(points, space, leaders)
+    return _scored(blocks, space, lambda scores: np.arange(len(scores)))
 
 
 def rank_candidates(scores: DataFrame, places: int) -> DataFrame:
@@ -97,66 +101,76 @@ def rank_candidates(scores: DataFrame, places: int) -> DataFrame:
     )
 
 
-def search(points: TrainingPoints, space: SearchSpace, places: int = 1) -> DataFrame:
+def search(blocks: TrainingBlocks, space: SearchSpace, places: int = 1) -> DataFrame:
     """Run the whole search and give each request's best `places` candidates."""
-    leaders = leading_candidates(points, space, places)
-    return rank_candidates(_within_rounds_run(leaders, space), places)
 
+    def leaders(scores: np.ndarray) -> np.ndarray:
+        """Only these can place, so the other candidates need not leave their task."""
+        merit = np.nan_to_num(np.rint(scores * _SCORE_STEPS), nan=-np.inf)
+        cut = min(places, len(merit))
+        close = np.flatnonzero(merit >= np.partition(merit, -cut)[-cut])
+        return close[np.argsort(-merit[close], kind="stable")[:places]]
 
-def refit(points: TrainingPoints, winners: DataFrame) -> DataFrame:
-    """Fit each winner's degree to all rows but the first of its shuffle, at `left_out_ordinal`."""
-    chosen = winners.select(
-        "request_id", "seed", "degree", "left_out_ordinal", F.col("r2").alias("selection_r2")
-    )
-    rows = points.rows.join(chosen, "request_id")
-    kept = points.with_rows(rows.where(F.col("ordinal") != F.col("left_out_ordinal")))
-    return fit_polynomials(kept, F.col("degree"), ["seed", "left_out_ordinal", "selection_r2"])
+    return rank_candidates(_scored(blocks, space, leaders), places)
 
 
-def holdout_masks(block: Columns, space: SearchSpace) -> Iterator[np.ndarray]:
-    """Which of a block's rows each round and, within it, each seed holds out."""
-    rows = block["points"][0]
-    shuffles = list(shuffled_places(block["ordinal"], rows, range(1, space.seeds + 1)))
-    for fraction in space.fractions:
-        for places in shuffles:
-            yield places < math.ceil(fraction * rows)
+def refit(blocks: TrainingBlocks, winners: DataFrame) -> DataFrame:
+    """Fit each winner's degree to all points but the first of its shuffle."""
+    score = F.col("r2").alias("selection_r2")
+    choices = winners.select("request_id", "seed", "degree", "left_out_ordinal", score)
+    return fit_chosen(blocks, choices)
 
 
-def _within_rounds_run(scores: DataFrame, space: SearchSpace) -> DataFrame:
-    """Keep the `rounds_run`: all rounds up to the first in which a score reaches the target."""
-    good_round = F.when(F.col("r2") >= space.target_r2, F.col("round_no"))
-    first_good = F.min(good_round).over(Window.partitionBy("request_id"))
-    run = scores.withColumn("rounds_run", F.coalesce(first_good, F.lit(len(space.fractions))))
-    return run.where(F.col("round_no") <= F.col("rounds_run"))
+def held_out_points(block: Values, space: SearchSpace) -> np.ndarray:
+    """Whether each point of a block is held out, with a column per round and, within it, seed."""
+    places = shuffled_places(ordinals(block), block["points"], range(1, space.seeds + 1))
+    return np.hstack([places < size for size in space.holdout_sizes(block["points"])])
 
 
 def _scored(
-    points: TrainingPoints, space: SearchSpace, choose: Callable[[np.ndarray], np.ndarray]
+    blocks: TrainingBlocks, space: SearchSpace, choose: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """Score all candidates and emit those that `choose` marks in a table of one row per round."""
-
-    def designs(block: Columns) -> Iterator[np.ndarray]:
-        whole = block_design(block, space.max_degree)
-        yield whole
-        yield from (whole[mask] for mask in holdout_masks(block, space))
-
-    def finish(request: Columns, matrices: Iterator[np.ndarray]) -> Columns:
-        whole, holdouts = next(matrices), map(np.stack, batched(matrices, space.seeds))
-        scores = held_out_scores(whole, [next(holdouts)])
-        # Many searches end with the first round. The others are cheapest done all at once.
-        if len(space.fractions) > 1 and not (scores >= space.target_r2).any():
-            scores = np.concatenate([scores, held_out_scores(whole, list(holdouts))])
-        chosen = choose(scores.reshape(len(scores), -1)).reshape(scores.shape)
-        rounds, seeds, degrees = np.nonzero(chosen)
-        first_rows = {seed: first_in_shuffle(request["points"], seed + 1) for seed in set(seeds)}
+    """Score the candidates of the `rounds_run`, and emit those whose indexes `choose` gives."""
+
+    def inputs(block: Values) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # Shifting y changes no score, and makes constant labels exactly 0.
+        return centred_x(block), block["y"] - block["y_low"], held_out_points(block, space)
+
+    def errors_of(block: Values) -> np.ndarray:
+        x, y, held_out = inputs(block)
+        if not block["whole"]:
+            return split_errors(x, y, held_out, unpack(block["moments"]))
+        # Many searches end with the first round. The other rounds are cheapest done all at once.
+        errors = []
+        for splits in np.hsplit(held_out, [space.seeds]):
+            if splits.size and not any(space.is_reached(r_squared(done)) for done in errors):
+                moments = split_moments(x, y, splits, space.max_degree)
+                errors.append(split_errors(x, y, splits, moments))
+        return np.hstack(errors)
+
+    def finish(request: Values, errors: np.ndarray) -> Values:
+        scores = space.rounds_run(r_squared(errors).reshape(-1, space.seeds, space.max_degree))
+        rounds, seeds, degrees = np.unravel_index(choose(scores.ravel()), scores.shape)
         return {
             "round_no": rounds + 1,
             "seed": seeds + 1,
             "degree": degrees + 1,
-            "r2": scores[chosen],
-            "test_rows": np.ceil(np.take(space.fractions, rounds) * request["points"]).astype(int),
-            "left_out_ordinal": [first_rows[seed] for seed in seeds],
+            "r2": scores[rounds, seeds, degrees],
+            "rounds_run": len(scores),
+            "test_rows": space.holdout_sizes(request["points"])[rounds],
+            "left_out_ordinal": first_in_shuffles(request["points"], seeds + 1),
         }
 
-    ddl = "round_no long, seed long, degree long, r2 double, test_rows long, left_out_ordinal long"
-    return points.solve(designs, finish, ddl)
+    if blocks.most_blocks > 1:
+        totals = blocks.merged_summaries(lambda b: split_moments(*inputs(b), space.max_degree), _add)
+        moments = totals.select("request_id", F.col("summary").alias("moments"))
+        blocks = blocks.joined(moments, ["request_id"], "left")
+    ddl = (
+        "round_no long, seed long, degree long, r2 double,"
+        " rounds_run long, test_rows long, left_out_ordinal long"
+    )
+    return blocks.solve(errors_of, _add, finish, ddl)
+
+
+def _add(*summaries: np.ndarray) -> np.ndarray:
+    return sum(summaries)

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescurve.session import shuffle_partitions
 from salescurve.sources.scratch import materialize
 
 
@@ -21,9 +22,8 @@ def cluster_shapes(vectors: DataFrame, clusters: int = 4, starts: int = 5) -> Da
         "campaign_id", "campaign", F.transform("vector", lambda value: value / final).alias("shape")
     )
     # K-means draws its starts partition by partition, so a fixed layout makes it repeatable.
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shapes = materialize(
-        shapes.repartition(partitions, "campaign_id")
+        shapes.repartition(shuffle_partitions(vectors.sparkSession), "campaign_id")
         .sortWithinPartitions("campaign_id")
         .withColumn("features", array_to_vector("shape"))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescurve.operators import estimates, evaluation
+from salescurve.operators import estimates, evaluation, parity
 from salescurve.operators.monotone import monotone_progress
 from salescurve.operators.search import SearchSpace
 from salescurve.plans.models import MODEL_TABLE, forecaster_for
@@ -23,8 +23,8 @@ def forecast_calendar(spark: SparkSession, source: Location) -> DataFrame:
 
 def membership_series(spark: SparkSession, source: Location) -> DataFrame:
     """The membership sales on each forecast day: the target's own, or else its donor's."""
-    forecaster = forecaster_for(Inputs(spark, source))
-    days = forecaster.membership_on(estimates.forecast_days(forecaster.accepted(membership=True)))
+    days = estimates.forecast_days(forecaster_for(Inputs(spark, source)).member_requests())
+    days = estimates.fill_membership(estimates.look_up_membership(days))
     return days.select("request_id", "days_left", "source_campaign", "from_donor", "member_tickets")
 
 
@@ -99,7 +99,7 @@ def forecast_bands(
 ) -> DataFrame:
     """A low and a high estimate around each plain forecast, from its training residuals."""
     forecaster = forecaster_for(Inputs(spark, source), space=space)
-    predicted = evaluation.predict_points(forecaster.points.rows, forecaster.models)
+    predicted = evaluation.predict_points(forecaster.training, forecaster.models)
     return evaluation.with_bands(forecaster.plain(), predicted).select(
         "request_id",
         "days_left",
@@ -114,7 +114,19 @@ def forecast_bands(
 def monotone_forecast(spark: SparkSession, source: Location) -> DataFrame:
     """Forecast without membership sales from a curve that never falls."""
     forecaster = forecaster_for(Inputs(spark, source))
-    days = monotone_progress(forecaster.accepted(), forecaster.training)
+    days = monotone_progress(forecaster.accepted(), forecaster.accepted_training)
     return estimates.with_daily_estimates(estimates.scale_to_tickets(days)).select(
         "request_id", "campaign", "days_left", "forecast_date", "est_progress", *_TICKETS
     )
+
+
+def legacy_forecast_parity(
+    spark: SparkSession,
+    source: Location,
+    tolerance: float = 1e-3,
+    space: SearchSpace = SearchSpace(),
+) -> DataFrame:
+    """Each forecast as single-machine arithmetic gives it, beside ours, to sign off a migration."""
+    forecaster = forecaster_for(Inputs(spark, source), space=space)
+    legacy = forecaster.with_membership(parity.power_basis_models(forecaster.blocks, space))
+    return parity.compare_forecasts(legacy, forecaster.with_membership(), tolerance)

@@ -8,10 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salescurve.forecaster import Forecaster
 from salescurve.functions.dates import month_start
 from salescurve.operators.curves import CURVE, build_curves, run_sales
 from salescurve.operators.purchases import digital_sales, raffle_purchases
+from salescurve.operators.search import SearchSpace
+from salescurve.plans.sales import usable_catalog
+from salescurve.rules import RUN_FEEDS
+from salescurve.sources.inputs import Inputs, Location
 from salescurve.sources.keyed_table import KeyedTable
+from salescurve.sources.outputs import Destination, outputs_at
 from salescurve.sources.schemas import (
     CURVES,
     DATE,
@@ -128,3 +134,50 @@ class ForecastHistory:
         change = F.col("est_cum_tickets") - F.lag("est_cum_tickets").over(by_run)
         follows = run_no - F.lag(run_no).over(by_run) == 1
         return self._table.read().withColumn("revision", F.when(follows, change))
+
+
+def refresh_digital_extract(
+    spark: SparkSession,
+    source: Location,
+    destination: Destination,
+    load_no: int,
+    first_day: date | None = None,
+) -> DataFrame:
+    """Recompute the stored digital extract from a first day on, leaving older days as they are."""
+    extract = StoredDigitalExtract(spark, outputs_at(spark, destination).subfolder("digital_days"))
+    extract.load(Inputs(spark, source).table("purchases"), load_no, first_day)
+    return extract.read()
+
+
+def merge_feed_delivery(
+    spark: SparkSession, source: Location, destination: Destination, delivery: int
+) -> DataFrame:
+    """Merge the feeds at the source, as one numbered delivery, into the stored national curves."""
+    inputs = Inputs(spark, source)
+    curves = StoredCurves(spark, outputs_at(spark, destination).subfolder("national_curves"))
+    curves.merge(inputs.feed_lines(), usable_catalog(inputs), delivery)
+    return curves.read()
+
+
+def record_forecast(
+    spark: SparkSession,
+    source: Location,
+    destination: Destination,
+    run_date: date,
+    run: str = "digital",
+    space: SearchSpace = SearchSpace(),
+) -> DataFrame:
+    """Add a run's forecast to its history under a run date, and show how estimates were revised."""
+    history = ForecastHistory(spark, outputs_at(spark, destination).subfolder(f"{run}_history"))
+    history.store(forecast_as_of(Inputs(spark, source), run, run_date, space), run_date)
+    return history.read()
+
+
+def forecast_as_of(
+    inputs: Inputs, run: str, run_date: date, space: SearchSpace = SearchSpace()
+) -> DataFrame:
+    """A run's forecast from the feed lines not known to have been loaded after `run_date`."""
+    known = F.col("loaded_on").isNull() | (F.col("loaded_on") <= run_date)
+    lines, requests = inputs.feed_lines(RUN_FEEDS[run]).where(known), inputs.requests([run])
+    forecaster = Forecaster.from_feeds(lines, usable_catalog(inputs), requests, [run], space=space)
+    return forecaster.with_membership()

@@ -10,6 +10,7 @@ from salescurve.forecaster import Forecaster
 from salescurve.functions.polynomials import model_value
 from salescurve.operators import evaluation, regression, search
 from salescurve.operators.curves import feeds_of
+from salescurve.operators.requests import as_points
 from salescurve.operators.search import SearchSpace
 from salescurve.plans.sales import usable_catalog
 from salescurve.rules import MAX_DEGREE, RUN_FEEDS, SEEDS
@@ -36,21 +37,20 @@ def request_validation(spark: SparkSession, source: Location) -> DataFrame:
 
 def training_sets(spark: SparkSession, source: Location) -> DataFrame:
     """Each request's points: the curves it lists, less its target's latest, unfinished day."""
-    training = forecaster_for(Inputs(spark, source)).training
-    return training.select("request_id", "campaign", "days_left", "x", "y")
+    return as_points(forecaster_for(Inputs(spark, source)).training)
 
 
 def holdout_splits(spark: SparkSession, source: Location, seeds: int = SEEDS) -> DataFrame:
     """Each training point's position in each seed's shuffle; a holdout is the first positions."""
-    points = forecaster_for(Inputs(spark, source)).points
-    return search.shuffle_positions(points, seeds).drop("points")
+    blocks = forecaster_for(Inputs(spark, source)).blocks
+    return search.shuffle_positions(blocks, seeds).drop("points")
 
 
 def degree_fit_profile(
     spark: SparkSession, source: Location, max_degree: int = MAX_DEGREE
 ) -> DataFrame:
     """How each degree fits each whole training set, and where fits become unreliable."""
-    profile = regression.degree_profile(forecaster_for(Inputs(spark, source)).points, max_degree)
+    profile = regression.degree_profile(forecaster_for(Inputs(spark, source)).blocks, max_degree)
     return profile.select("request_id", "degree", "points", "shaky", "rmse", "r2")
 
 
@@ -58,8 +58,8 @@ def candidate_scores(
     spark: SparkSession, source: Location, space: SearchSpace = SearchSpace()
 ) -> DataFrame:
     """The held-out R-squared of every seed and degree in the first round of each search."""
-    points = forecaster_for(Inputs(spark, source)).points
-    scores = search.score_candidates(points, space.first_round())
+    blocks = forecaster_for(Inputs(spark, source)).blocks
+    scores = search.score_candidates(blocks, space.first_round())
     train_rows = (F.col("points") - F.col("test_rows")).alias("train_rows")
     return scores.select("request_id", "seed", "degree", train_rows, "test_rows", "r2")
 
@@ -68,7 +68,7 @@ def model_selection(
     spark: SparkSession, source: Location, space: SearchSpace = SearchSpace(), places: int = 3
 ) -> DataFrame:
     """The best candidates of each request's search, and the number of rounds that it ran."""
-    leaders = search.search(forecaster_for(Inputs(spark, source)).points, space, places)
+    leaders = search.search(forecaster_for(Inputs(spark, source)).blocks, space, places)
     return leaders.select("request_id", "place", "round_no", "seed", "degree", "r2", "rounds_run")
 
 
@@ -80,7 +80,7 @@ def fitted_models(
 ) -> DataFrame:
     """Search, refit and store one model per request, and describe the models as stored."""
     forecaster = forecaster_for(Inputs(spark, source), space=space)
-    left_out = forecaster.points.rows.select(
+    left_out = forecaster.blocks.points().select(
         "request_id",
         *(F.col(name).alias(f"left_out_{name}") for name in ("ordinal", "campaign", "days_left")),
     )
@@ -110,4 +110,4 @@ def degree_cross_validation(
     spark: SparkSession, source: Location, max_degree: int = MAX_DEGREE
 ) -> DataFrame:
     """How well each degree predicts whole campaigns that it was not fitted to."""
-    return regression.cross_validate(forecaster_for(Inputs(spark, source)).points, max_degree)
+    return regression.cross_validate(forecaster_for(Inputs(spark, source)).blocks, max_degree)

@@ -46,9 +46,8 @@ def membership_sources(spark: SparkSession, source: Location) -> DataFrame:
 
 def matched_members(spark: SparkSession, source: Location) -> DataFrame:
     """Each forecast day's membership sales; null on the days for which the source has none."""
-    forecaster = forecaster_for(Inputs(spark, source))
-    days = estimates.forecast_days(forecaster.accepted(membership=True))
-    return estimates.attach_membership(days, forecaster.curves).select(*_DAY, "member_tickets")
+    days = estimates.forecast_days(forecaster_for(Inputs(spark, source)).member_requests())
+    return estimates.look_up_membership(days).select(*_DAY, "member_tickets")
 
 
 def filled_members(spark: SparkSession, source: Location) -> DataFrame:

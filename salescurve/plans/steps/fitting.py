@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salescurve.functions.polynomials import MODEL_COLUMNS, polynomial_terms, r2_score
 from salescurve.operators import search
 from salescurve.operators.evaluation import predict_points
-from salescurve.operators.requests import listed_points
+from salescurve.operators.requests import as_points, listed_series
 from salescurve.operators.search import SearchSpace
 from salescurve.plans.models import forecaster_for
 from salescurve.rules import BASELINE_DEGREE, HOLDOUT_FRACTIONS
@@ -19,20 +19,19 @@ _CANDIDATE = ("round_no", "seed", "degree", "r2")
 def listed_rows(spark: SparkSession, source: Location) -> DataFrame:
     """All curve rows that each request lists, the target's latest day still among them."""
     forecaster = forecaster_for(Inputs(spark, source))
-    return listed_points(forecaster.requests, forecaster.curves).select(*_POINT, "x", "y")
+    return as_points(listed_series(forecaster.requests, forecaster.series))
 
 
 def target_rows(spark: SparkSession, source: Location) -> DataFrame:
     """The target's own training rows: its curve without the latest day."""
-    training = forecaster_for(Inputs(spark, source)).training
-    return training.where("is_target").select(*_POINT, "x", "y")
+    return as_points(forecaster_for(Inputs(spark, source)).training.where("is_target"))
 
 
 def held_out_rows(
     spark: SparkSession, source: Location, seed: int = 1, fraction: float = HOLDOUT_FRACTIONS[0]
 ) -> DataFrame:
     """Each training row's `position` in one seed's shuffle, and whether it is `held_out`."""
-    shuffled = search.shuffle_positions(forecaster_for(Inputs(spark, source)).points, seed)
+    shuffled = search.shuffle_positions(forecaster_for(Inputs(spark, source)).blocks, seed)
     position = F.element_at("positions", seed)
     held_out = position <= F.ceil(fraction * F.col("points"))
     return shuffled.select(*_POINT, position.alias("position"), held_out.alias("held_out"))
@@ -40,7 +39,7 @@ def held_out_rows(
 
 def point_terms(spark: SparkSession, source: Location, degree: int = BASELINE_DEGREE) -> DataFrame:
     """The Chebyshev terms by which a model of the given degree sees each training row."""
-    rows = forecaster_for(Inputs(spark, source)).points.rows
+    rows = forecaster_for(Inputs(spark, source)).blocks.points()
     return rows.select(*_POINT, "x", polynomial_terms(F.col("x"), degree).alias("terms"))
 
 
@@ -57,7 +56,7 @@ def baseline_values(
 ) -> DataFrame:
     """Each training row beside the value that the polynomial of the given degree has there."""
     forecaster = forecaster_for(Inputs(spark, source))
-    predicted = predict_points(forecaster.points.rows, forecaster.models_of_degree(degree))
+    predicted = predict_points(forecaster.training, forecaster.models_of_degree(degree))
     return predicted.select(*_POINT, "x", "y", "predicted")
 
 
@@ -73,7 +72,7 @@ def all_candidates(
     spark: SparkSession, source: Location, space: SearchSpace = SearchSpace()
 ) -> DataFrame:
     """The score of every seed and degree in every round that a request's search runs."""
-    scores = search.score_candidates(forecaster_for(Inputs(spark, source)).points, space)
+    scores = search.score_candidates(forecaster_for(Inputs(spark, source)).blocks, space)
     return scores.select("request_id", *_CANDIDATE)
 
 
@@ -81,14 +80,14 @@ def first_round_leaders(
     spark: SparkSession, source: Location, space: SearchSpace = SearchSpace(), places: int = 3
 ) -> DataFrame:
     """Each request's best candidates after the first round of its search."""
-    points = forecaster_for(Inputs(spark, source)).points
-    leaders = search.search(points, space.first_round(), places)
+    blocks = forecaster_for(Inputs(spark, source)).blocks
+    leaders = search.search(blocks, space.first_round(), places)
     return leaders.select("request_id", "place", *_CANDIDATE)
 
 
 def winners(spark: SparkSession, source: Location, space: SearchSpace = SearchSpace()) -> DataFrame:
     """The candidate that wins each request's search."""
-    best = search.search(forecaster_for(Inputs(spark, source)).points, space)
+    best = search.search(forecaster_for(Inputs(spark, source)).blocks, space)
     return best.select("request_id", *_CANDIDATE, "rounds_run")
 
 

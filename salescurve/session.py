@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark discard a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One forecast generates more classes than the default cache holds; streams repeat it per batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -24,3 +28,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is tuned to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

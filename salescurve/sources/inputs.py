@@ -70,12 +70,14 @@ class Inputs:
     spark: SparkSession
     location: Location
 
+    def source_of(self, name: str) -> Source:
+        """The source that holds one input table."""
+        source = self.location[name] if isinstance(self.location, Mapping) else self.location
+        return ParquetFolder(os.fspath(source)) if isinstance(source, str | os.PathLike) else source
+
     def table(self, name: str) -> DataFrame:
         """One input table under its declared schema."""
-        source = self.location[name] if isinstance(self.location, Mapping) else self.location
-        if isinstance(source, str | os.PathLike):
-            source = ParquetFolder(os.fspath(source))
-        return source.read(self.spark, name, INPUTS[name])
+        return self.source_of(name).read(self.spark, name, INPUTS[name])
 
     def feed_lines(self, feeds: Iterable[str] = FEEDS) -> DataFrame:
         """The lines of the given feeds, labelled by `feed`, with one `channel` column."""

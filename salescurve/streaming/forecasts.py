@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescurve.forecaster import Forecaster
-from salescurve.operators.curves import build_curves
+from salescurve.operators.curves import build_curves, latest_points
 from salescurve.operators.feeds import attach_catalog, daily_totals
-from salescurve.operators.requests import mark_latest_day, named_campaigns
+from salescurve.operators.requests import named_campaigns
 from salescurve.operators.search import SearchSpace
 from salescurve.plans.sales import usable_catalog
 from salescurve.rules import RUN_FEEDS
-from salescurve.sources.inputs import Inputs
+from salescurve.sources.inputs import Inputs, Location
 from salescurve.sources.keyed_table import BUCKETS, KeyedTable, hash_bucket
 from salescurve.sources.outputs import Destination, outputs_at
 from salescurve.sources.schemas import PROGRESS, REQUEST_FORECAST
 from salescurve.sources.scratch import materialize
-from salescurve.streaming.runner import Pace, ParquetStream, on_changes, run_streams
+from salescurve.streaming.runner import ArrivingInputs, Pace, on_changes, run_streams
 
 
 class _LiveCurves:
@@ -29,9 +29,9 @@ class _LiveCurves:
     """
 
     def __init__(
-        self, spark: SparkSession, source: str, run: str, folder: str, pace: Pace, buckets: int
+        self, spark: SparkSession, source: Location, run: str, folder: str, pace: Pace, buckets: int
     ) -> None:
-        self.days = daily_totals(Inputs(spark, ParquetStream(source, pace)).feed_lines(RUN_FEEDS[run]))
+        self.days = daily_totals(ArrivingInputs(spark, source, pace).feed_lines(RUN_FEEDS[run]))
         self.catalog = materialize(usable_catalog(Inputs(spark, source)))
         self._run = run
         by_campaign = hash_bucket("campaign_id", buckets=buckets)
@@ -50,7 +50,7 @@ class _LiveCurves:
 
 def stream_campaign_progress(
     spark: SparkSession,
-    source: str,
+    source: Location,
     destination: Destination = None,
     pace: Pace = Pace(),
     buckets: int = BUCKETS,
@@ -62,8 +62,7 @@ def stream_campaign_progress(
 
     def apply(changes: DataFrame) -> None:
         changed = live.take_in(changes)
-        latest = mark_latest_day(live.curves(changed)).where("is_latest")
-        table.replace(changed.select("campaign_id"), latest)
+        table.replace(changed.select("campaign_id"), latest_points(live.curves(changed)))
 
     run_streams(spark, {"table": on_changes(live.days, apply)}, folder, pace)
     return table.read()
@@ -71,7 +70,7 @@ def stream_campaign_progress(
 
 def stream_forecast_refresh(
     spark: SparkSession,
-    source: str,
+    source: Location,
     destination: Destination = None,
     pace: Pace = Pace(),
     buckets: int = BUCKETS,

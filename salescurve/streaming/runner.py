@@ -6,9 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from salescurve.sources.inputs import ParquetFolder
+from salescurve.sources.inputs import Inputs, ParquetFolder
 from salescurve.sources.keyed_table import KeyedTable
 from salescurve.sources.scratch import materialize
 
@@ -35,20 +34,21 @@ class Pace:
 
 
 @dataclass(frozen=True)
-class ParquetStream:
-    """The tables of a `ParquetFolder` as streams of the files that arrive in them."""
+class ArrivingInputs(Inputs):
+    """The input tables as streams of the files that arrive in their Parquet folders."""
 
-    path: str
     pace: Pace = Pace()
 
-    def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        # A declared schema alone would read a missing column as nulls.
-        ParquetFolder(self.path).read(spark, name, schema)
-        reader = spark.readStream.schema(schema)
+    def table(self, name: str) -> DataFrame:
+        source = self.source_of(name)
+        if not isinstance(source, ParquetFolder):
+            raise ValueError(f"{name} can be streamed only from a Parquet folder")
+        # A declared schema alone would read a missing column as nulls; the batch read rejects it.
+        reader = self.spark.readStream.schema(super().table(name).schema)
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.path}/{{{name}}}.parquet")
+        return reader.parquet(f"{source.path}/{{{name}}}.parquet")
 
 
 def on_changes(result: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:

@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 from salescurve.functions.dates import month_start
 from salescurve.operators import feeds, ledgers, purchases
 from salescurve.plans.extracts import extracted_editions
-from salescurve.sources.inputs import Inputs
+from salescurve.sources.inputs import Inputs, Location
 from salescurve.sources.keyed_table import BUCKETS, KeyedTable, hash_bucket
 from salescurve.sources.outputs import Destination, outputs_at
 from salescurve.sources.scratch import materialize
-from salescurve.streaming.runner import Pace, ParquetStream, keep_upserted, on_changes, run_streams
+from salescurve.streaming.runner import ArrivingInputs, Pace, keep_upserted, on_changes, run_streams
 
 
 def stream_daily_sales(
-    spark: SparkSession, source: str, destination: Destination = None, pace: Pace = Pace()
+    spark: SparkSession, source: Location, destination: Destination = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep daily tickets per campaign id current from both feeds, whatever the catalog says.
 
     Lines without an id or a readable date are appended to `quarantine` beside the table.
     """
     folder = outputs_at(spark, destination).subfolder("daily_sales")
-    lines = Inputs(spark, ParquetStream(source, pace)).feed_lines()
+    lines = ArrivingInputs(spark, source, pace).feed_lines()
     days = feeds.daily_totals(lines)
     table = KeyedTable(spark, folder, days.schema, month_start(F.col("sale_date")))
     quarantine = feeds.rejected_lines(lines).writeStream.format("parquet")
@@ -38,27 +38,27 @@ def stream_daily_sales(
 
 
 def stream_digital_sales(
-    spark: SparkSession, source: str, destination: Destination = None, pace: Pace = Pace()
+    spark: SparkSession, source: Location, destination: Destination = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the digital sales extract current from the stream of online purchases."""
     folder = outputs_at(spark, destination).subfolder("digital_sales")
-    arriving = Inputs(spark, ParquetStream(source, pace)).table("purchases")
+    arriving = ArrivingInputs(spark, source, pace).table("purchases")
     days = purchases.digital_sales(purchases.raffle_purchases(arriving))
     return keep_upserted(days, purchases.EDITION_DAY, month_start(F.col("sale_date")), folder, pace)
 
 
 def stream_hourly_purchases(
-    spark: SparkSession, source: str, destination: Destination = None, pace: Pace = Pace()
+    spark: SparkSession, source: Location, destination: Destination = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep hourly online sales current, counting a purchase that is delivered again only once."""
     folder = outputs_at(spark, destination).subfolder("hourly_purchases")
-    arriving = Inputs(spark, ParquetStream(source, pace)).table("purchases")
+    arriving = ArrivingInputs(spark, source, pace).table("purchases")
     hours = purchases.hourly_sales(purchases.raffle_purchases(arriving))
     return keep_upserted(hours, ["hour_start"], month_start(F.col("hour_start")), folder, pace)
 
 
 def stream_physical_sales(
-    spark: SparkSession, source: str, destination: Destination = None, pace: Pace = Pace()
+    spark: SparkSession, source: Location, destination: Destination = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep daily physical tickets and revenue current as receipts are booked in both ledgers.
 
@@ -67,21 +67,21 @@ def stream_physical_sales(
     folder = outputs_at(spark, destination).subfolder("physical_sales")
     standing = Inputs(spark, source)
     values = materialize(ledgers.ticket_values(extracted_editions(standing), standing.tickets()))
-    days = ledgers.paid_sales(Inputs(spark, ParquetStream(source, pace)).receipts(), values)
+    days = ledgers.paid_sales(ArrivingInputs(spark, source, pace).receipts(), values)
     key = ["ledger", "campaign", "sale_date"]
     return keep_upserted(days, key, month_start(F.col("sale_date")), folder, pace)
 
 
 def stream_unpaid_tickets(
     spark: SparkSession,
-    source: str,
+    source: Location,
     destination: Destination = None,
     pace: Pace = Pace(),
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep the list of sold tickets without a payment, as tickets and receipts arrive in any order."""
     folder = outputs_at(spark, destination).subfolder("unpaid_tickets")
-    arriving = Inputs(spark, ParquetStream(source, pace))
+    arriving = ArrivingInputs(spark, source, pace)
     states = ledgers.ticket_states(arriving.tickets(), arriving.receipts())
     sold = states.select(*ledgers.TICKET, "sold_rows", "receipts").where(F.col("sold_rows") > 0)
     by_draw = hash_bucket(*ledgers.DRAW, buckets=buckets)
