@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescurve.session import shuffle_partitions
@@ -22,32 +22,38 @@ def cluster_shapes(vectors: DataFrame, clusters: int = 4, starts: int = 5) -> Da
         "campaign_id", "campaign", F.transform("vector", lambda value: value / final).alias("shape")
     )
     # K-means draws its starts partition by partition, so a fixed layout makes it repeatable.
+    partitions = shuffle_partitions(vectors.sparkSession)
     shapes = materialize(
-        shapes.repartition(shuffle_partitions(vectors.sparkSession), "campaign_id")
-        .sortWithinPartitions("campaign_id")
-        .withColumn("features", array_to_vector("shape"))
+        shapes.repartition(partitions, "campaign_id").sortWithinPartitions("campaign_id")
     )
-    if shapes.isEmpty():
-        labelled = shapes.withColumn("prediction", F.lit(0))
-        return _described(labelled, [])
-    with ThreadPoolExecutor(starts) as pool:
-        runs = list(pool.map(lambda seed: _k_means(shapes, clusters, seed), range(starts)))
-    best = min(runs, key=lambda run: round(run.summary.trainingCost, 9))
-    return _described(best.transform(shapes), [centre.tolist() for centre in best.clusterCenters()])
+    centres = F.lit(_centres(shapes, clusters, starts)).cast("array<array<double>>")
+    labelled = (
+        shapes.withColumn("distances", F.transform(centres, _distance_from_shape))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("centre", F.array_position("distances", F.col("distance")))
+    )
+    firsts = labelled.groupBy("centre").agg(F.min("campaign_id").alias("first")).collect()
+    in_order = [row.centre for row in sorted(firsts, key=lambda row: row.first)]
+    cluster_no = F.array_position(F.lit(in_order).cast("array<long>"), F.col("centre"))
+    return labelled.select("campaign_id", "campaign", cluster_no.alias("cluster_no"), "distance")
+
 
+def _centres(shapes: DataFrame, clusters: int, starts: int) -> list[list[float]]:
+    """The converged cluster means, or the distinct shapes themselves if there are no more."""
+    few = shapes.select("shape").distinct().take(clusters + 1)
+    if len(few) <= clusters:
+        return [row.shape for row in few]
+    features = shapes.select(array_to_vector("shape").alias("features"))
 
-def _k_means(shapes: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    return KMeans(k=clusters, seed=seed, initSteps=clusters, tol=1e-12, maxIter=300).fit(shapes)
+    def run(seed: int) -> KMeansModel:
+        k_means = KMeans(k=clusters, seed=seed, initSteps=clusters, tol=1e-12, maxIter=300)
+        return k_means.fit(features)
+
+    with ThreadPoolExecutor(starts) as pool:
+        best = min(pool.map(run, range(starts)), key=lambda m: round(m.summary.trainingCost, 9))
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _described(labelled: DataFrame, centres: list[list[float]]) -> DataFrame:
-    firsts = labelled.groupBy("prediction").agg(F.min("campaign_id").alias("first"))
-    in_order = [row.prediction for row in firsts.orderBy("first").collect()]
-    centre = F.get(F.lit(centres).cast("array<array<double>>"), F.col("prediction"))
+def _distance_from_shape(centre: Column) -> Column:
     squares = F.zip_with("shape", centre, lambda own, mean: (own - mean) * (own - mean))
-    return labelled.select(
-        "campaign_id",
-        "campaign",
-        F.array_position(F.lit(in_order).cast("array<int>"), F.col("prediction")).alias("cluster_no"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)).alias("distance"),
-    )
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))

@@ -56,5 +56,5 @@ class Database:
         return conform(reader.load(), schema, table)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        options = {"fetchsize": "10000", **self.options, "url": self.url}
+        options = {"fetchsize": 10_000, "preferTimestampNTZ": True, **self.options, "url": self.url}
         return spark.read.format("jdbc").options(**options)

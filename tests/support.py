@@ -4,8 +4,10 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -104,6 +106,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, call: int) -> Iterator[None]:
+    """Raise `Stopped` in place of the given call, counted from 1, to a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*arguments: Any) -> Any:
+        if next(calls) == call:
+            raise Stopped
+        return original(*arguments)
+
+    with patch.object(owner, method, stopping):
+        yield
+
+
 def _shape(table: pa.Table) -> list[tuple]:
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 
