@@ -89,9 +89,3 @@ def with_progress(days: DataFrame) -> DataFrame:
 def build_curves(sales: DataFrame, keep_late: bool = False) -> DataFrame:
     """Curves from sales that carry `CURVE_ATTRIBUTES`, `days_left` and the ticket measures."""
     return with_progress(with_elapsed(with_running_totals(fold_late_sales(sales, keep_late))))
-
-
-def latest_points(curves: DataFrame) -> DataFrame:
-    """The most recent row of each curve."""
-    is_latest = F.lead("days_left").over(along_curve()).isNull()
-    return curves.withColumn("is_latest", is_latest).where("is_latest").drop("is_latest")

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescurve.functions.dates import month_start
-from salescurve.functions.measures import money, or_zero
+from salescurve.functions.measures import money, or_zero, totals
 from salescurve.rules import LEDGER_DRAW_COLUMNS, SOLD_STATUSES
 from salescurve.sources.scratch import materialize
 
 DRAW = ["ledger", "draw_no"]
 TICKET = [*DRAW, "ticket_no"]
+CAMPAIGN_DAY = ["ledger", "campaign", "sale_date"]
 
 
 def is_sold(statuses: Sequence[int] = SOLD_STATUSES) -> Column:
@@ -48,21 +49,25 @@ def receipt_pairings(
     A ticket with k receipts counts k times, and one with none counts once under a null time. A row
     without a ticket number counts 0.
 
-    The outer join is spelled as an inner join plus an anti join: Spark can split a ticket with very
-    many receipts over several tasks in the former, but not on the optional side of an outer join.
+    Paid and unpaid tickets are found by separate joins. Spark can split a ticket with very many
+    receipts over several tasks in an inner join, but not on the optional side of an outer one.
     """
-    sold = (
-        tickets.where(is_sold(statuses) & F.col("draw_no").isNotNull())
+    sold = tickets.where(is_sold(statuses) & F.col("draw_no").isNotNull())
+    unnumbered = sold.where(F.col("ticket_no").isNull()).select(*TICKET, "medium_id")
+    # With the null keys set aside, both joins read one and the same shuffle of the tickets.
+    numbered = _never_broadcast(
+        sold.where(F.col("ticket_no").isNotNull())
         .groupBy(*TICKET, "medium_id")
-        .agg(F.count("ticket_no").alias("pairings"))
+        .agg(F.count("*").alias("pairings"))
     )
-    payments = receipts.dropna(subset=TICKET)
-    paid = sold.join(payments, TICKET)
-    unpaid = sold.join(payments.select(*TICKET).distinct(), TICKET, "anti")
+    payments = receipts.select(*TICKET).distinct().withColumn("paid", F.lit(True))
+    paid = numbered.join(receipts, TICKET)
+    unpaid = numbered.join(payments, TICKET, "left").where(F.col("paid").isNull())
     return (
         paid.unionByName(unpaid, allowMissingColumns=True)
+        .unionByName(unnumbered, allowMissingColumns=True)
         .groupBy(*DRAW, "medium_id", "registered_at")
-        .agg(F.sum("pairings").alias("pairings"))
+        .agg(*totals("pairings"))
     )
 
 
@@ -104,12 +109,16 @@ def ticket_values(
     )
 
 
-def paid_sales(receipts: DataFrame, values: DataFrame) -> DataFrame:
-    """Total the `ticket_values` of a table or stream of receipts per ledger, campaign and day."""
-    return (
-        receipts.join(values, TICKET)
-        .groupBy("ledger", "campaign", F.col("registered_at").cast("date").alias("sale_date"))
-        .agg(F.sum("tickets").alias("tickets"), money(F.sum("revenue")).alias("revenue"))
+def valued_receipts(receipts: DataFrame, values: DataFrame) -> DataFrame:
+    """The receipts for sold tickets, each with its `sale_date` and its `ticket_values`."""
+    sale_date = F.col("registered_at").cast("date")
+    return receipts.join(_never_broadcast(values), TICKET).withColumn("sale_date", sale_date)
+
+
+def paid_days(sales: DataFrame) -> DataFrame:
+    """Total valued receipts, or earlier totals of them, per ledger, campaign and day."""
+    return sales.groupBy(*CAMPAIGN_DAY).agg(
+        F.sum("tickets").alias("tickets"), money(F.sum("revenue")).alias("revenue")
     )
 
 
@@ -230,3 +239,8 @@ def paid_ticket_estimates(receipts: DataFrame, precision_bits: int = 13) -> Data
         .withColumn("paid_tickets_to_date", F.theta_sketch_estimate(to_date))
         .drop("sketch")
     )
+
+
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """Ledger files compress so well that Spark would take millions of their rows for a small side."""
+    return rows.hint("merge")

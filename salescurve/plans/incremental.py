@@ -30,6 +30,8 @@ from salescurve.sources.schemas import (
 )
 from salescurve.sources.scratch import materialize
 
+_CAMPAIGN = ("campaign_id", "close_date")
+
 
 class StoredDigitalExtract:
     """The digital extract as a table whose recent days can be recomputed on their own."""
@@ -57,16 +59,14 @@ class StoredDigitalExtract:
         self._table.replace(materialize(days), rows)
 
 
-class StoredCurves:
-    """National curves that take in one feed delivery at a time.
+class DeliveredSales:
+    """The daily totals of each numbered feed delivery, from which any curve can be rebuilt.
 
-    Beside the curves it keeps each delivery's daily totals, late days included, so a campaign can
-    be rebuilt without its earlier lines. Both tables are partitioned by month of close, which
-    confines a delivery to the partitions of campaigns still selling. A corrected close date
-    therefore calls for a new folder.
+    The table is partitioned by month of close, which confines a delivery to the partitions of the
+    campaigns still selling. A corrected close date therefore calls for a new folder.
     """
 
-    _TOTALS = schema_of(
+    _SCHEMA = schema_of(
         campaign_id=LONG,
         run_name=TEXT,
         campaign=TEXT,
@@ -79,11 +79,30 @@ class StoredCurves:
         delivery=LONG,
     )
 
+    def __init__(self, spark: SparkSession, folder: str, run: str) -> None:
+        self._table = KeyedTable(spark, folder, self._SCHEMA, month_start(F.col("close_date")))
+        self._run = run
+
+    def take_in(self, lines: DataFrame, catalog: DataFrame, delivery: int) -> DataFrame:
+        """Store a delivery in place of any earlier copy, and return the campaigns it has sales of."""
+        sales = run_sales(lines, catalog, [self._run])
+        sales = materialize(sales.withColumn("delivery", F.lit(delivery).cast("long")))
+        campaigns = materialize(sales.select(*_CAMPAIGN, "campaign", "delivery").distinct())
+        self._table.replace(campaigns.select(*_CAMPAIGN, "delivery"), sales)
+        return campaigns
+
+    def of(self, campaigns: DataFrame) -> DataFrame:
+        """The sales of all deliveries for the given campaigns, as `build_curves` takes them."""
+        return self._table.rows_for(campaigns.select(*_CAMPAIGN)).repartition(*CURVE)
+
+
+class StoredCurves:
+    """National curves that take in one feed delivery at a time, without the earlier ones' lines."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        by_close = month_start(F.col("close_date"))
-        curves = extended(CURVES, last_delivery=LONG, close_date=DATE)
-        self._totals = KeyedTable(spark, f"{folder}/totals", self._TOTALS, by_close)
-        self._curves = KeyedTable(spark, f"{folder}/curves", curves, by_close)
+        schema = extended(CURVES, last_delivery=LONG, close_date=DATE)
+        self._curves = KeyedTable(spark, folder, schema, month_start(F.col("close_date")))
+        self._sales = DeliveredSales(spark, f"{folder}/sales", "national")
 
     def read(self) -> DataFrame:
         """The curves, each with the `last_delivery` that held a sale of its campaign."""
@@ -91,16 +110,10 @@ class StoredCurves:
 
     def merge(self, lines: DataFrame, catalog: DataFrame, delivery: int) -> None:
         """Take in the feed `lines` of one numbered delivery, and rebuild the campaigns in it."""
-        sales = run_sales(lines, catalog, ["national"])
-        sales = materialize(sales.withColumn("delivery", F.lit(delivery).cast("long")))
-        affected = materialize(sales.select("campaign_id", "close_date", "delivery").distinct())
-        self._totals.replace(affected, sales)
-
-        campaigns = affected.drop("delivery")
-        totals = self._totals.rows_for(campaigns)
-        latest = totals.groupBy(*CURVE).agg(F.max("delivery").alias("last_delivery"))
-        curves = build_curves(totals.repartition(*CURVE)).join(latest, CURVE)
-        self._curves.replace(campaigns, curves)
+        campaigns = self._sales.take_in(lines, catalog, delivery).select(*_CAMPAIGN)
+        sales = self._sales.of(campaigns)
+        latest = sales.groupBy(*CURVE).agg(F.max("delivery").alias("last_delivery"))
+        self._curves.replace(campaigns, build_curves(sales).join(latest, CURVE))
 
 
 class ForecastHistory:

@@ -138,17 +138,6 @@ PUBLISHED_FORECAST = schema_of(
 
 REQUEST_FORECAST = T.StructType([*schema_of(request_id=LONG), *PUBLISHED_FORECAST])
 
-PROGRESS = schema_of(
-    campaign_id=LONG,
-    campaign=TEXT,
-    horizon=LONG,
-    days_left=LONG,
-    cum_base=LONG,
-    cum_total=LONG,
-    progress_total=DOUBLE,
-    elapsed=DOUBLE,
-)
-
 
 def require_columns(found: Iterable[str], schema: T.StructType, origin: str) -> None:
     """Raise `MissingColumnsError`, naming `origin`, unless every declared column was found."""

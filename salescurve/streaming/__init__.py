@@ -1,6 +1,10 @@
 """Jobs that keep tables current as new input files arrive.
 
-No row is ever too late to count, so there are no watermarks and state is kept for every key, on
-disk. The streams emit each changed key's whole new value, which a `KeyedTable` stores in place of
-the old one; a batch replayed after a stop thus changes nothing twice.
+No row is ever too late to count, so there are no watermarks. A batch that is replayed after a stop
+changes nothing twice, in one of two ways:
+
+- Plain aggregations keep their state in Spark, on disk, and emit each changed key's whole new
+  value, which takes the place of the old one in the table.
+- Jobs that join to standing tables work batch by batch, where Spark can split a hot join key, and
+  store the number of the batch with what it added.
 """

@@ -8,64 +8,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescurve.forecaster import Forecaster
-from salescurve.operators.curves import build_curves, latest_points
+from salescurve.functions.dates import month_start
+from salescurve.operators import standings
+from salescurve.operators.curves import build_curves
 from salescurve.operators.feeds import attach_catalog, daily_totals
 from salescurve.operators.requests import named_campaigns
 from salescurve.operators.search import SearchSpace
+from salescurve.plans.incremental import DeliveredSales
 from salescurve.plans.sales import usable_catalog
 from salescurve.rules import RUN_FEEDS
 from salescurve.sources.inputs import Inputs, Location
 from salescurve.sources.keyed_table import BUCKETS, KeyedTable, hash_bucket
 from salescurve.sources.outputs import Destination, outputs_at
-from salescurve.sources.schemas import PROGRESS, REQUEST_FORECAST
+from salescurve.sources.schemas import REQUEST_FORECAST
 from salescurve.sources.scratch import materialize
-from salescurve.streaming.runner import ArrivingInputs, Pace, on_changes, run_streams
-
-
-class _LiveCurves:
-    """A run's daily totals as a stream and as a table, from which any curve can be rebuilt.
-
-    Lines are totalled before they meet the catalog, since a stream cannot split a hot join key.
-    """
-
-    def __init__(
-        self, spark: SparkSession, source: Location, run: str, folder: str, pace: Pace, buckets: int
-    ) -> None:
-        self.days = daily_totals(ArrivingInputs(spark, source, pace).feed_lines(RUN_FEEDS[run]))
-        self.catalog = materialize(usable_catalog(Inputs(spark, source)))
-        self._run = run
-        by_campaign = hash_bucket("campaign_id", buckets=buckets)
-        self._table = KeyedTable(spark, f"{folder}/days", self.days.schema, by_campaign)
-
-    def take_in(self, changes: DataFrame) -> DataFrame:
-        """Store changed days, and return the catalog rows of their campaigns."""
-        self._table.upsert(changes, ["campaign_id", "sale_date"])
-        return materialize(self.catalog.join(changes, "campaign_id", "semi"))
-
-    def curves(self, campaigns: DataFrame) -> DataFrame:
-        """The current curves of the given catalog rows."""
-        days = self._table.rows_for(campaigns.select("campaign_id")).repartition("campaign_id")
-        return build_curves(attach_catalog(days, campaigns).withColumn("run_name", F.lit(self._run)))
+from salescurve.streaming.runner import ArrivingInputs, Pace, keep_merged, run_streams
 
 
 def stream_campaign_progress(
-    spark: SparkSession,
-    source: Location,
-    destination: Destination = None,
-    pace: Pace = Pace(),
-    buckets: int = BUCKETS,
+    spark: SparkSession, source: Location, destination: Destination = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each campaign's latest point on its national curve current, in any order of arrival."""
-    folder = outputs_at(spark, destination).subfolder("campaign_progress")
-    live = _LiveCurves(spark, source, "national", folder, pace, buckets)
-    table = KeyedTable(spark, folder, PROGRESS, hash_bucket("campaign_id", buckets=buckets))
-
-    def apply(changes: DataFrame) -> None:
-        changed = live.take_in(changes)
-        table.replace(changed.select("campaign_id"), latest_points(live.curves(changed)))
-
-    run_streams(spark, {"table": on_changes(live.days, apply)}, folder, pace)
-    return table.read()
+    catalog = materialize(usable_catalog(Inputs(spark, source)))
+    stored = keep_merged(
+        ArrivingInputs(spark, source, pace).feed_lines(),
+        summarise=lambda lines: standings.of_days(attach_catalog(daily_totals(lines), catalog)),
+        merge=standings.merged,
+        key=["campaign_id", "close_date"],
+        partition=month_start(F.col("close_date")),
+        folder=outputs_at(spark, destination).subfolder("campaign_progress"),
+        pace=pace,
+    )
+    return standings.latest_points(stored)
 
 
 def stream_forecast_refresh(
@@ -82,18 +56,21 @@ def stream_forecast_refresh(
     A request that new sales make invalid loses its rows.
     """
     folder = outputs_at(spark, destination).subfolder(f"{run}_forecast_live")
-    live = _LiveCurves(spark, source, run, folder, pace, buckets)
-    requests = Inputs(spark, source).requests([run])
+    standing = Inputs(spark, source)
+    catalog, requests = materialize(usable_catalog(standing)), standing.requests([run])
+    sales = DeliveredSales(spark, f"{folder}/sales", run)
     table = KeyedTable(spark, folder, REQUEST_FORECAST, hash_bucket("request_id", buckets=buckets))
 
-    def apply(changes: DataFrame) -> None:
-        touched = named_campaigns(requests).join(live.take_in(changes), "campaign", "semi")
+    def refresh(lines: DataFrame, batch_no: int) -> None:
+        changed = sales.take_in(lines, catalog, batch_no)
+        touched = named_campaigns(requests).join(changed, "campaign", "semi")
         stale = materialize(requests.join(touched, "request_id", "semi"))
         if stale.isEmpty():
             return
-        needed = materialize(live.catalog.join(named_campaigns(stale), "campaign", "semi"))
-        forecast = Forecaster(live.curves(needed), stale, space=space).with_membership()
-        table.replace(stale.select("request_id"), forecast)
+        needed = materialize(catalog.join(named_campaigns(stale), "campaign", "semi"))
+        forecaster = Forecaster(build_curves(sales.of(needed)), stale, space=space)
+        table.replace(stale.select("request_id"), forecaster.with_membership())
 
-    run_streams(spark, {"table": on_changes(live.days, apply)}, folder, pace)
+    arriving = ArrivingInputs(spark, source, pace).feed_lines(RUN_FEEDS[run])
+    run_streams(spark, {"table": arriving.writeStream.foreachBatch(refresh)}, folder, pace)
     return table.read()

@@ -5,10 +5,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salescurve.sources.inputs import Inputs, ParquetFolder
 from salescurve.sources.keyed_table import KeyedTable
+from salescurve.sources.schemas import LONG, extended
 from salescurve.sources.scratch import materialize
 
 _STATE_SETTINGS = {
@@ -89,6 +91,35 @@ def keep_upserted(
     return table.read()
 
 
+def keep_merged(
+    arriving: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    partition: Column,
+    folder: str,
+    pace: Pace,
+) -> DataFrame:
+    """Fold a stream into a `KeyedTable` that is its own state, and return that once caught up.
+
+    `summarise` gives a batch's rows per `key`, and `merge` makes one such row of several. Rows are
+    stored with the last batch that changed them, by which a replayed batch is recognised.
+    """
+    spark = arriving.sparkSession
+    table = KeyedTable(spark, folder, extended(summarise(arriving).schema, batch_no=LONG), partition)
+
+    def take_in(batch: DataFrame, batch_no: int) -> None:
+        added = materialize(summarise(batch))
+        rows = materialize(table.rows_for(added.select(*key)))
+        if rows.where(F.col("batch_no") >= batch_no).isEmpty():
+            merged = merge(rows.drop("batch_no").unionByName(added))
+            rows = merged.withColumn("batch_no", F.lit(batch_no).cast("long"))
+        table.replace(added.select(*key), rows)
+
+    run_streams(spark, {"table": arriving.writeStream.foreachBatch(take_in)}, folder, pace)
+    return table.read().drop("batch_no")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply the settings that the session leaves open; a query copies them when it starts."""

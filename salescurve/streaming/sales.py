@@ -14,7 +14,14 @@ from salescurve.sources.inputs import Inputs, Location
 from salescurve.sources.keyed_table import BUCKETS, KeyedTable, hash_bucket
 from salescurve.sources.outputs import Destination, outputs_at
 from salescurve.sources.scratch import materialize
-from salescurve.streaming.runner import ArrivingInputs, Pace, keep_upserted, on_changes, run_streams
+from salescurve.streaming.runner import (
+    ArrivingInputs,
+    Pace,
+    keep_merged,
+    keep_upserted,
+    on_changes,
+    run_streams,
+)
 
 
 def stream_daily_sales(
@@ -64,12 +71,17 @@ def stream_physical_sales(
 
     Tickets and editions are read once, when the job starts.
     """
-    folder = outputs_at(spark, destination).subfolder("physical_sales")
     standing = Inputs(spark, source)
     values = materialize(ledgers.ticket_values(extracted_editions(standing), standing.tickets()))
-    days = ledgers.paid_sales(ArrivingInputs(spark, source, pace).receipts(), values)
-    key = ["ledger", "campaign", "sale_date"]
-    return keep_upserted(days, key, month_start(F.col("sale_date")), folder, pace)
+    return keep_merged(
+        ArrivingInputs(spark, source, pace).receipts(),
+        summarise=lambda receipts: ledgers.paid_days(ledgers.valued_receipts(receipts, values)),
+        merge=ledgers.paid_days,
+        key=ledgers.CAMPAIGN_DAY,
+        partition=month_start(F.col("sale_date")),
+        folder=outputs_at(spark, destination).subfolder("physical_sales"),
+        pace=pace,
+    )
 
 
 def stream_unpaid_tickets(
