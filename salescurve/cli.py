@@ -71,9 +71,9 @@ def build_parser() -> argparse.ArgumentParser:
             help="read one input table from another place",
         )
         command.add_argument(
-            "--jdbc-options", type=Path, metavar="FILE", help="JSON with user, password and the like"
+            "--jdbc-options", type=Path, metavar="FILE", help="JSON with user, password and so on"
         )
-        command.add_argument("--result", metavar="FOLDER", help="write the returned rows as Parquet")
+        command.add_argument("--result", metavar="FOLDER", help="a new folder for the result")
         for parameter in _own_parameters(job):
             _add_options(command, parameter)
     return parser
@@ -83,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job; without `--result`, show the first rows that it returns."""
     options = build_parser().parse_args(argv)
     job = jobs()[options.job]
-    arguments = {parameter.name: _argument(parameter, options) for parameter in _own_parameters(job)}
+    arguments = {own.name: _argument(own, options) for own in _own_parameters(job)}
     rows = job(build_session(f"salescurve {options.job}"), _location(options), **arguments)
     if options.result:
         rows.write.parquet(options.result)

@@ -39,5 +39,5 @@ def channel_split(membership_channel: str = MEMBERSHIP_CHANNEL) -> dict[str, Col
 
 
 def elapsed_share(horizon: Column, days_left: Column) -> Column:
-    """The share of a selling period gone: 0 on its first day, 1 on its last, null if they are one."""
+    """The share of a selling period gone, from 0 to 1; null for a period of one day."""
     return F.try_divide(horizon - days_left, horizon - 1)

@@ -10,26 +10,23 @@ from pyspark.sql import functions as F
 MODEL_COLUMNS = ("x_low", "x_high", "coefficients")
 
 
-def _centred(x: Column) -> Column:
-    return 2 * (x - F.col("x_low")) / (F.col("x_high") - F.col("x_low")) - 1
-
-
 def polynomial_terms(x: Column, degree: int) -> Column:
-    """The Chebyshev terms 0 to `degree` of an x that lies between `x_low` and `x_high`."""
-    angle = F.acos(_centred(x))
+    """The Chebyshev terms 0 to `degree` of an x that lies between 0 and 1."""
+    angle = F.acos(2 * x - 1)
     return F.array(*(F.cos(k * angle) for k in range(degree + 1)))
 
 
 def model_value(x: Column) -> Column:
-    """The value at `x` of the model in the same row, by Clenshaw's recurrence."""
-    u = _centred(x)
+    """The value at `x`, in or out of its range, of the model in the same row (Clenshaw, 1955)."""
+    u = 2 * (x - F.col("x_low")) / (F.col("x_high") - F.col("x_low")) - 1
 
     def step(state: Column, coefficient: Column) -> Column:
         last = coefficient + 2 * u * state["last"] - state["before"]
         return F.struct(last.alias("last"), state["last"].alias("before"))
 
     start = F.struct(F.lit(0.0).alias("last"), F.lit(0.0).alias("before"))
-    return F.aggregate(F.reverse("coefficients"), start, step, lambda s: s["last"] - u * s["before"])
+    highest_first = F.reverse("coefficients")
+    return F.aggregate(highest_first, start, step, lambda end: end["last"] - u * end["before"])
 
 
 def r2_score(actual: Column, predicted: Column) -> Column:

@@ -2,7 +2,7 @@
 
 The usual request is a single block and is solved where it lies. Each block of a larger one is
 reduced to a summary of fixed size, and the summaries merge in a tree. Points and blocks are always
-taken in one order, so a result never depends on the input order, the partitioning or other requests.
+taken in one order, so results do not depend on input order, partitioning or other requests.
 """
 
 import io
@@ -52,7 +52,7 @@ class TrainingBlocks:
     def arrange(cls, training: DataFrame, block_rows: int = BLOCK_ROWS) -> Self:
         """Line up each request's series by descending name, and cut after every `block_rows`.
 
-        Cuts fall between curves. The range of x always covers 0 to 1, where forecasts are read off.
+        Cuts fall between curves, so a block may run over by the length of one.
         """
         curve = ["request_id", "campaign"]
         by_name = Window.partitionBy("request_id").orderBy(F.desc("campaign"))
@@ -62,8 +62,8 @@ class TrainingBlocks:
             training.select(
                 *curve,
                 F.size("days").alias("size"),
-                F.least(F.array_min("days.x"), F.lit(0.0)).alias("x_low"),
-                F.greatest(F.array_max("days.x"), F.lit(1.0)).alias("x_high"),
+                F.array_min("days.x").alias("x_low"),
+                F.array_max("days.x").alias("x_high"),
                 F.array_min("days.y").alias("y_low"),
             )
             .withColumn("offset", F.sum("size").over(by_name) - F.col("size"))
@@ -175,9 +175,14 @@ def per_point(field: str) -> Column:
     return F.flatten("curves.days")[field]
 
 
-def centred_x(block: Values) -> np.ndarray:
-    """A block's x, mapped from its request's range onto -1 to 1."""
-    return 2 * (block["x"] - block["x_low"]) / (block["x_high"] - block["x_low"]) - 1
+def period_of(request: Values) -> tuple[float, float]:
+    """The range of x that covers a request's points and 0 to 1, where forecasts are read off."""
+    return min(request["x_low"], 0.0), max(request["x_high"], 1.0)
+
+
+def centred_x(block: Values, low: float, high: float) -> np.ndarray:
+    """A block's x, with the given range mapped onto -1 to 1."""
+    return 2 * (block["x"] - low) / (high - low) - 1
 
 
 def ordinals(block: Values) -> np.ndarray:

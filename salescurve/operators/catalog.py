@@ -57,7 +57,7 @@ def validate_campaigns(campaigns: DataFrame) -> DataFrame:
 
 
 def usable_rows(validated: DataFrame) -> DataFrame:
-    """The validated rows that sales may join, unique by id and by name, with `close_date` parsed."""
+    """The rows that sales may join, unique by id and by name, with `close_date` parsed."""
     usable = validated.where("usable").select(*CAMPAIGN_COLUMNS)
     return usable.withColumn("close_date", year_first_date(F.col("close_date")))
 

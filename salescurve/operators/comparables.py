@@ -2,7 +2,7 @@
 
 The answer is exact, yet a product with very many editions is never paired out. Its curves are
 sorted onto shelves of similar ones, and the envelope of a shelf bounds the distance to all of them.
-A campaign visits its most promising shelf, and then only those that could still hold a better match.
+A campaign visits its most promising shelf, and then only those that could hold a better match.
 One task compares one shelf of open curves with one of finished curves, and emits only the leaders.
 """
 

@@ -74,12 +74,13 @@ def progress_bands(resampled: DataFrame, accuracy: int = 1000) -> DataFrame:
     levels = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     quantiles = F.percentile_approx("progress_total", list(levels.values()), accuracy)
     return resampled.groupBy(F.year("close_date").cast("long").alias("close_year"), "pct").agg(
-        F.count("*").alias("campaigns"), *(quantiles[i].alias(name) for i, name in enumerate(levels))
+        F.count("*").alias("campaigns"),
+        *(quantiles[i].alias(name) for i, name in enumerate(levels)),
     )
 
 
 def milestones(curves: DataFrame, percentages: Sequence[int] = (25, 50, 75, 100)) -> DataFrame:
-    """The day on which each campaign first sold each percentage of its issue; null if it has not."""
+    """The day on which each campaign first sold each percentage of its issue, or null."""
 
     def first_reached(pct: int) -> Column:
         sold, issue = (F.col(name).cast("decimal(20,0)") for name in ("cum_total", "issue_size"))
@@ -135,7 +136,7 @@ def edition_growth(curves: DataFrame, editions: DataFrame) -> DataFrame:
 
 
 def pace(requests: DataFrame, training: DataFrame) -> DataFrame:
-    """Each validated request's latest progress against its other training campaigns' at that stage."""
+    """Each target's latest progress against that of its other training campaigns at that stage."""
     targets = requests.select(
         "request_id",
         "campaign",

@@ -1,4 +1,4 @@
-"""Sales curves: each campaign's cumulative sales as a share of its issue, counting down to its close.
+"""Sales curves: a campaign's cumulative sales as a share of its issue, counting down to its close.
 
 A curve is sparse, with one row per day that had a sale, and belongs to one `run_name`. Every window
 here sees one curve, so its size is bounded by the calendar and not by the number of sales.

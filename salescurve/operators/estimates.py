@@ -51,7 +51,8 @@ def scale_to_tickets(days: DataFrame) -> DataFrame:
 def add_uplift(days: DataFrame, amount: int, final_days: int = FINAL_DAYS) -> DataFrame:
     """Raise `est_cum_tickets` by `amount` on the final days, which raises the total just once."""
     uplift = F.when(F.col("days_left") <= final_days, amount).otherwise(0).cast("long")
-    return days.withColumns({"uplift": uplift, "est_cum_tickets": F.col("est_cum_tickets") + uplift})
+    raised = F.col("est_cum_tickets") + uplift
+    return days.withColumns({"uplift": uplift, "est_cum_tickets": raised})
 
 
 def with_daily_estimates(days: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def wrong_day_keys(lines: DataFrame) -> DataFrame:
 
 
 def load_profile(lines: DataFrame, usual_delay: int = 1) -> DataFrame:
-    """Volume, missing values and lines later than `usual_delay` days, per feed and day of loading."""
+    """Volume, missing values and lines later than `usual_delay` days, per feed and load date."""
     delay = days_between("sale_date", "loaded_on")
     return (
         parse_sale_dates(lines)

@@ -25,7 +25,8 @@ def predict_final_sales(
     period, and on where its product's training campaigns stood at half and at the end. Products
     keep their habits, so the latter tell a fast start from a strong campaign.
     """
-    products = products_by_name(editions).groupBy("campaign").agg(F.min("product_id").alias("product"))
+    product = F.min("product_id").alias("product")
+    products = products_by_name(editions).groupBy("campaign").agg(product)
     campaigns = materialize(
         vectors.join(products, "campaign", "left").select(
             "campaign_id",
@@ -48,7 +49,9 @@ def predict_final_sales(
         examples = campaigns.join(materialize(sums), "product", "left").withColumn(
             "features", array_to_vector(F.array("quarter_progress", "half_progress", *means))
         )
-        ridge = LinearRegression(labelCol="actual_final", predictionCol="est_final", regParam=penalty)
+        ridge = LinearRegression(
+            labelCol="actual_final", predictionCol="est_final", regParam=penalty
+        )
         predicted = ridge.fit(examples.where("trains")).transform(examples)
     return predicted.where(~F.col("trains")).select(
         "campaign_id", "campaign", "half_progress", "actual_final", "est_final"

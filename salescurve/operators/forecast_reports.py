@@ -42,7 +42,7 @@ def against_actuals(forecast: DataFrame, requests: DataFrame, sales_days: DataFr
 
 
 def outlooks(forecast: DataFrame) -> DataFrame:
-    """Per request, the final estimate, the first day it reaches the issue, and the days it falls."""
+    """Per request, the final estimate, the first day it reaches the issue, and its falling days."""
     final = F.min_by("est_cum_tickets", "days_left")
     sold_out = F.col("est_cum_tickets") >= F.col("issue_size")
     return forecast.groupBy("request_id", "campaign", "issue_size", "horizon").agg(

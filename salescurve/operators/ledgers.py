@@ -242,5 +242,5 @@ def paid_ticket_estimates(receipts: DataFrame, precision_bits: int = 13) -> Data
 
 
 def _never_broadcast(rows: DataFrame) -> DataFrame:
-    """Ledger files compress so well that Spark would take millions of their rows for a small side."""
+    """Ledger files compress so well that Spark would take millions of rows for a small side."""
     return rows.hint("merge")

@@ -2,7 +2,7 @@
 
 Such tools expand x into plain powers and take the smallest solution that fits, ignoring singular
 values below a cutoff. Up to about degree 12 that is the least-squares polynomial. Beyond, the
-powers are no longer independent in double precision, and the fit comes out smoother than its degree.
+powers are not independent in double precision, and the fit comes out smoother than its degree.
 The holdouts are the same in either arithmetic.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salescurve.functions.holdouts import r_squared
 from salescurve.functions.least_squares import factor_of
 from salescurve.functions.shuffles import first_in_shuffles
-from salescurve.operators.blocks import TrainingBlocks, ordinals
+from salescurve.operators.blocks import TrainingBlocks, ordinals, period_of
 from salescurve.operators.numpy_tasks import Values
 from salescurve.operators.search import SearchSpace, held_out_points
 from salescurve.sources.scratch import materialize
@@ -43,8 +43,9 @@ def power_basis_models(blocks: TrainingBlocks, space: SearchSpace) -> DataFrame:
 
     def refit(request: Values, factor: np.ndarray) -> Values:
         fit = Polynomial(_smallest_fits(factor[None], request["degree"])[0])
-        stored = Chebyshev.interpolate(fit, fit.degree(), [request["x_low"], request["x_high"]])
-        return {"coefficients": [stored.coef]}
+        low, high = period_of(request)
+        stored = Chebyshev.interpolate(fit, fit.degree(), [low, high])
+        return {"x_low": low, "x_high": high, "coefficients": [stored.coef]}
 
     choice = ["degree", "left_out_ordinal"]
     choices = blocks.solve(split_factors, factor_of, choose, "degree long, left_out_ordinal long")

@@ -35,7 +35,7 @@ def amount() -> Column:
 def raffle_purchases(
     purchases: DataFrame, prefixes: Sequence[str] = RAFFLE_TAG_PREFIXES
 ) -> DataFrame:
-    """The purchases of raffle tickets, each with the calendar day of the purchase as `sale_date`."""
+    """The purchases of raffle tickets, each with its calendar day as `sale_date`."""
     sale_date = F.col("purchased_at").cast("date")
     return purchases.where(is_raffle(prefixes)).withColumn("sale_date", sale_date)
 
@@ -71,7 +71,7 @@ def hourly_sales(raffles: DataFrame) -> DataFrame:
 
 
 def tag_audit(purchases: DataFrame, prefixes: Sequence[str] = RAFFLE_TAG_PREFIXES) -> DataFrame:
-    """All purchases by the first three characters of their tag and whether they count as raffles."""
+    """All purchases by the first three characters of their tag and whether they are raffles."""
     return purchases.groupBy(
         F.substring("tag", 1, 3).alias("prefix"),
         F.coalesce(is_raffle(prefixes), F.lit(False)).alias("kept"),

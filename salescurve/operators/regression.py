@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescurve.functions import least_squares
-from salescurve.functions.least_squares import all_but_one, factor_of
-from salescurve.operators.blocks import TrainingBlocks, centred_x, ordinals, pack, unpack
+from salescurve.functions.least_squares import all_but_one, design_matrix, factor_of
+from salescurve.operators.blocks import TrainingBlocks, centred_x, ordinals, pack, period_of, unpack
 from salescurve.operators.numpy_tasks import Values, per_group, sorted_by
 from salescurve.rules import MAX_DEGREE
 
@@ -29,11 +29,15 @@ def fit_chosen(blocks: TrainingBlocks, choices: DataFrame) -> DataFrame:
 
 
 def _fit(blocks: TrainingBlocks, carried: Sequence[str]) -> DataFrame:
-    """Models with their `coefficients`, their number of `fit_rows` and their `rmse` on those."""
+    """Models with their `coefficients`, their number of `fit_rows` and their `rmse` on those.
+
+    The terms span only the range of the points, which keeps the fit to a young campaign accurate.
+    """
 
     def summarise(block: Values) -> np.ndarray:
         kept = ordinals(block) != block.get("left_out_ordinal", -1)
-        return factor_of(_design(block, block["degree"])[kept])
+        x = centred_x(block, block["x_low"], block["x_high"])
+        return factor_of(design_matrix(x[kept], block["y"][kept], block["degree"]))
 
     def finish(request: Values, factor: np.ndarray) -> Values:
         rows = request["points"] - ("left_out_ordinal" in request)
@@ -104,8 +108,10 @@ def _other_blocks(blocks: TrainingBlocks, degree: int) -> DataFrame:
         return request | {"rest": [pack(rest) for rest in all_but_one(factors, factors[0][:0])]}
 
     factors = blocks.block_summaries(lambda block: factor_of(_design(block, degree)))
-    return per_group(factors.groupBy("request_id"), others, "request_id long, block long, rest binary")
+    ddl = "request_id long, block long, rest binary"
+    return per_group(factors.groupBy("request_id"), others, ddl)
 
 
 def _design(block: Values, degree: int) -> np.ndarray:
-    return least_squares.design_matrix(centred_x(block), block["y"], degree)
+    """A design over the whole period, where a fit is shaky unless its points pin all of it down."""
+    return design_matrix(centred_x(block, *period_of(block)), block["y"], degree)

@@ -30,7 +30,9 @@ def as_series(curves: DataFrame, feature: str, label: str) -> DataFrame:
     `days_left` to the membership tickets of the days that had any.
     """
     day = F.struct(
-        "days_left", F.col(feature).cast("double").alias("x"), F.col(label).cast("double").alias("y")
+        "days_left",
+        F.col(feature).cast("double").alias("x"),
+        F.col(label).cast("double").alias("y"),
     )
     member_day = F.when(F.col("member_tickets") != 0, F.struct("days_left", "member_tickets"))
     return curves.groupBy(*CURVE, "campaign", "close_date").agg(
@@ -69,7 +71,7 @@ def as_points(training: DataFrame) -> DataFrame:
 
 
 def training_sizes(training: DataFrame) -> DataFrame:
-    """Per request, its `training_rows`, and whether it `has_nulls` and `has_enough` for a search."""
+    """Per request, its `training_rows`, and whether it `has_nulls` and `has_enough` to search."""
     rows = F.sum(F.size("days"))
     some_x = F.slice(F.array_distinct("days.x"), 1, MIN_DISTINCT_X)
     distinct_x = F.size(F.array_distinct(F.flatten(F.collect_set(some_x))))
@@ -123,6 +125,6 @@ def validate_requests(requests: DataFrame, series: DataFrame, training: DataFram
 
 
 def rejection_reason(membership: bool) -> Column:
-    """Why a validated request gets no forecast, with or without `membership`; null if it gets one."""
+    """Why a validated request gets no forecast, with or without `membership`; else null."""
     reason = F.when(F.col("status") != "ok", F.col("status"))
     return reason.when(F.col("lacks_donor"), "lacks_donor") if membership else reason

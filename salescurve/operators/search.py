@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from salescurve import rules
 from salescurve.functions.holdouts import r_squared, split_errors, split_moments
 from salescurve.functions.shuffles import first_in_shuffles, shuffled_places
-from salescurve.operators.blocks import TrainingBlocks, centred_x, ordinals, per_point, unpack
+from salescurve.operators.blocks import (
+    TrainingBlocks,
+    centred_x,
+    ordinals,
+    per_point,
+    period_of,
+    unpack,
+)
 from salescurve.operators.numpy_tasks import Values
 from salescurve.operators.regression import fit_chosen
 
@@ -134,7 +141,11 @@ def _scored(
 
     def inputs(block: Values) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # Shifting y changes no score, and makes constant labels exactly 0.
-        return centred_x(block), block["y"] - block["y_low"], held_out_points(block, space)
+        y = block["y"] - block["y_low"]
+        return centred_x(block, *period_of(block)), y, held_out_points(block, space)
+
+    def moments_of(block: Values) -> np.ndarray:
+        return split_moments(*inputs(block), space.max_degree)
 
     def errors_of(block: Values) -> np.ndarray:
         x, y, held_out = inputs(block)
@@ -162,7 +173,7 @@ def _scored(
         }
 
     if blocks.most_blocks > 1:
-        totals = blocks.merged_summaries(lambda b: split_moments(*inputs(b), space.max_degree), _add)
+        totals = blocks.merged_summaries(moments_of, _add)
         moments = totals.select("request_id", F.col("summary").alias("moments"))
         blocks = blocks.joined(moments, ["request_id"], "left")
     ddl = (

@@ -1,15 +1,17 @@
 """Clusters of campaigns that sell at the same stage of their selling period."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescurve.session import shuffle_partitions
+from salescurve.session import side_by_side
 from salescurve.sources.scratch import materialize
 
+_SHAPES_PER_TASK = 200_000
+
 
 def cluster_shapes(vectors: DataFrame, clusters: int = 4, starts: int = 5) -> DataFrame:
     """Each campaign's `cluster_no` and its `distance` from the mean shape of that cluster.
@@ -18,14 +20,8 @@ def cluster_shapes(vectors: DataFrame, clusters: int = 4, starts: int = 5) -> Da
     several seeded k-means runs is kept, and clusters are numbered by their smallest campaign id.
     """
     final = F.element_at("vector", -1)
-    shapes = vectors.where(final > 0).select(
-        "campaign_id", "campaign", F.transform("vector", lambda value: value / final).alias("shape")
-    )
-    # K-means draws its starts partition by partition, so a fixed layout makes it repeatable.
-    partitions = shuffle_partitions(vectors.sparkSession)
-    shapes = materialize(
-        shapes.repartition(partitions, "campaign_id").sortWithinPartitions("campaign_id")
-    )
+    shape = F.transform("vector", lambda value: value / final).alias("shape")
+    shapes = materialize(vectors.where(final > 0).select("campaign_id", "campaign", shape))
     centres = F.lit(_centres(shapes, clusters, starts)).cast("array<array<double>>")
     labelled = (
         shapes.withColumn("distances", F.transform(centres, _distance_from_shape))
@@ -43,14 +39,18 @@ def _centres(shapes: DataFrame, clusters: int, starts: int) -> list[list[float]]
     few = shapes.select("shape").distinct().take(clusters + 1)
     if len(few) <= clusters:
         return [row.shape for row in few]
-    features = shapes.select(array_to_vector("shape").alias("features"))
-
-    def run(seed: int) -> KMeansModel:
-        k_means = KMeans(k=clusters, seed=seed, initSteps=clusters, tol=1e-12, maxIter=300)
-        return k_means.fit(features)
-
-    with ThreadPoolExecutor(starts) as pool:
-        best = min(pool.map(run, range(starts)), key=lambda m: round(m.summary.trainingCost, 9))
+    # K-means draws its starts partition by partition, so a fixed layout makes it repeatable.
+    features = materialize(
+        shapes.repartition(shapes.count() // _SHAPES_PER_TASK + 1, "campaign_id")
+        .sortWithinPartitions("campaign_id")
+        .select(array_to_vector("shape").alias("features"))
+    )
+    runs = [
+        KMeans(k=clusters, seed=seed, initSteps=clusters, tol=1e-9, maxIter=300)
+        for seed in range(starts)
+    ]
+    models = side_by_side(shapes.sparkSession, *(partial(run.fit, features) for run in runs))
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
     return [centre.tolist() for centre in best.clusterCenters()]
 
 

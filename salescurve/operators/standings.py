@@ -55,6 +55,6 @@ def merged(standings: DataFrame) -> DataFrame:
 
 
 def latest_points(standings: DataFrame) -> DataFrame:
-    """The latest curve point of each campaign that has a curve, that is, a sale before its close."""
+    """The latest curve point of each campaign that has had a sale before its close."""
     point = ("horizon", "days_left", "cum_base", "cum_total", "progress_total", "elapsed")
     return standings.where(F.col("horizon").isNotNull()).select("campaign_id", "campaign", *point)

@@ -11,6 +11,7 @@ from salescurve.operators.curves import build_curves, run_sales
 from salescurve.operators.feeds import unreadable_dates
 from salescurve.plans.sales import usable_catalog
 from salescurve.rules import DEFAULT_AS_OF, RUN_FEEDS
+from salescurve.session import side_by_side
 from salescurve.sources.inputs import Inputs, Location
 from salescurve.sources.outputs import Destination, outputs_at
 from salescurve.sources.schemas import CURVES
@@ -47,10 +48,13 @@ def _reported_curves(
     inputs: Inputs, destination: Destination, run: str, keep_late: bool
 ) -> DataFrame:
     lines = inputs.feed_lines(RUN_FEEDS[run])
-    validated = materialize(validate_campaigns(inputs.table("campaigns")))
     outputs = outputs_at(inputs.spark, destination)
+    validated, _ = side_by_side(
+        inputs.spark,
+        lambda: materialize(validate_campaigns(inputs.table("campaigns"))),
+        lambda: outputs.report(f"{run}_unreadable_dates", unreadable_dates(lines)),
+    )
     outputs.report(f"{run}_unusable_campaigns", validated.where(~F.col("usable")))
-    outputs.report(f"{run}_unreadable_dates", unreadable_dates(lines))
     sales = run_sales(lines, usable_rows(validated), [run])
     return build_curves(sales, keep_late).select(*CURVES.names)
 

@@ -30,7 +30,8 @@ DIGITAL_SALES_CURVES = _curves("feed = 'digital'")
 SALES_CURVES_KEEP_LATE = _curves("true", day_exists="true")
 
 DATED_CURVES = f"""
-SELECT c.*, close_date FROM ({NATIONAL_SALES_CURVES}) c JOIN ({USABLE_CAMPAIGNS}) USING (campaign_id)
+SELECT c.*, close_date
+FROM ({NATIONAL_SALES_CURVES}) c JOIN ({USABLE_CAMPAIGNS}) USING (campaign_id)
 """
 
 DAILY_RUN_RATE = f"""

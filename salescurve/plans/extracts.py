@@ -1,11 +1,14 @@
 """Extracts from the source systems, and the tables built on them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescurve.functions.measures import money
 from salescurve.operators import ledgers, purchases, source_sales
 from salescurve.operators.catalog import chosen_editions
+from salescurve.session import side_by_side
 from salescurve.sources import schemas
 from salescurve.sources.csv_files import read_csv, write_csv
 from salescurve.sources.inputs import Inputs, Location, union_all
@@ -80,12 +83,13 @@ def extract_run(
         "physical": physical_rows(inputs),
         "digital": digital_rows(inputs),
     }
-    controls = []
-    for name, rows in extracts.items():
+
+    def export(name: str) -> DataFrame:
         path = outputs.csv_path(f"{name}_extract")
-        write_csv(rows, path)
-        controls.append(_control_totals(name, read_csv(spark, path, rows.schema)))
-    return union_all(controls)
+        write_csv(extracts[name], path)
+        return _control_totals(name, read_csv(spark, path, extracts[name].schema))
+
+    return union_all(side_by_side(spark, *(partial(export, name) for name in extracts)))
 
 
 def _control_totals(name: str, written: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ GROUP BY campaign, sale_date
 """
 
 REVENUE_ROLLUP = f"""
-SELECT ['campaign_month', 'campaign', 'month', 'total'][grouping(campaign, sale_month) + 1] AS grain,
+SELECT ['campaign_month', 'campaign', 'month', 'total'][grouping(campaign, sale_month) + 1]
+           AS grain,
        campaign, sale_month,
        coalesce(sum(physical_tickets), 0)::BIGINT AS physical_tickets,
        coalesce(sum(physical_revenue), 0) AS physical_revenue,

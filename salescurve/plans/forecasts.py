@@ -91,7 +91,8 @@ def forecast_final_days_uplift(
 ) -> DataFrame:
     """Forecast tickets with membership sales and a closing push on the last two days."""
     forecast = forecaster_for(Inputs(spark, source), space=space).with_membership(uplift=amount)
-    return forecast.select("request_id", "campaign", "days_left", "forecast_date", "uplift", *_TICKETS)
+    day = ("request_id", "campaign", "days_left", "forecast_date")
+    return forecast.select(*day, "uplift", *_TICKETS)
 
 
 def forecast_bands(

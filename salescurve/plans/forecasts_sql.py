@@ -5,7 +5,8 @@ from salescurve.plans.models_sql import RUN_CURVES, TRAINING_SETS, VALIDATED_REQ
 FORECAST_DAYS = f"""
 SELECT *, (horizon - days_left) / (horizon - 1) AS elapsed,
        draw_date - (days_left - 1)::INT AS forecast_date,
-       try_cast(concat(forecast_date - DATE '1899-12-30', campaign_id) AS BIGINT) AS campaign_day_id,
+       try_cast(concat(forecast_date - DATE '1899-12-30', campaign_id) AS BIGINT)
+           AS campaign_day_id,
        if(has_members, campaign, training[-2]) AS source_campaign, NOT has_members AS from_donor
 FROM (
     SELECT *, unnest(generate_series(1, horizon)) AS days_left
@@ -59,7 +60,8 @@ FROM ({CUBIC_VALUES}) WHERE training_campaign IS NULL
 
 FORECAST_FIXED_DEGREE = f"""
 SELECT request_id, campaign_id, campaign, days_left, est_cum_tickets,
-       est_cum_tickets - lag(est_cum_tickets, 1, 0) OVER (PARTITION BY request_id ORDER BY -days_left)
+       est_cum_tickets
+           - lag(est_cum_tickets, 1, 0) OVER (PARTITION BY request_id ORDER BY -days_left)
            AS est_daily_tickets,
        forecast_date, campaign_day_id
 FROM (

@@ -84,7 +84,7 @@ class DeliveredSales:
         self._run = run
 
     def take_in(self, lines: DataFrame, catalog: DataFrame, delivery: int) -> DataFrame:
-        """Store a delivery in place of any earlier copy, and return the campaigns it has sales of."""
+        """Store a delivery in place of any earlier copy, and return the campaigns in it."""
         sales = run_sales(lines, catalog, [self._run])
         sales = materialize(sales.withColumn("delivery", F.lit(delivery).cast("long")))
         campaigns = materialize(sales.select(*_CAMPAIGN, "campaign", "delivery").distinct())

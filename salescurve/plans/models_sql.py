@@ -26,7 +26,9 @@ LEFT JOIN (
 
 TRAINING_SETS = f"""
 SELECT request_id, c.campaign, days_left, elapsed AS x, progress_base AS y
-FROM (SELECT DISTINCT request_id, run_name, campaign, unnest(training) AS name FROM forecast_requests) r
+FROM (
+    SELECT DISTINCT request_id, run_name, campaign, unnest(training) AS name FROM forecast_requests
+) r
 JOIN ({RUN_CURVES}) c ON c.run_name = r.run_name AND c.campaign = r.name
 QUALIFY c.campaign <> r.campaign
         OR days_left > min(days_left) OVER (PARTITION BY request_id, c.campaign)

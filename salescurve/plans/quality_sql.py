@@ -58,7 +58,8 @@ FEED_SOURCE_RECONCILIATION = f"""
 SELECT *, feed_tickets - source_tickets AS difference
 FROM (
     SELECT unnest(['physical', 'digital']) AS feed, campaign, sale_date,
-           unnest([coalesce(f.physical_tickets, 0), coalesce(f.digital_tickets, 0)]) AS feed_tickets,
+           unnest([coalesce(f.physical_tickets, 0), coalesce(f.digital_tickets, 0)])
+               AS feed_tickets,
            unnest([coalesce(s.physical_tickets, 0), coalesce(s.digital_tickets, 0)])
                AS source_tickets
     FROM ({DAILY_SALES_TOTALS}) f FULL JOIN ({SOURCE_DAILY_SALES}) s USING (campaign, sale_date)

@@ -56,7 +56,8 @@ def feed_days(spark: SparkSession, source: Location) -> DataFrame:
 def catalogued_days(spark: SparkSession, source: Location) -> DataFrame:
     """The accepted daily totals with their campaign's name, close date and price."""
     days = accepted_days(Inputs(spark, source))
-    return days.select("campaign_id", "sale_date", "tickets", "campaign", "close_date", "unit_price")
+    attached = ("campaign", "close_date", "unit_price")
+    return days.select("campaign_id", "sale_date", "tickets", *attached)
 
 
 def countdown_days(spark: SparkSession, source: Location) -> DataFrame:

@@ -38,8 +38,8 @@ def held_out_rows(
 
 
 def point_terms(spark: SparkSession, source: Location, degree: int = BASELINE_DEGREE) -> DataFrame:
-    """The Chebyshev terms by which a model of the given degree sees each training row."""
-    rows = forecaster_for(Inputs(spark, source)).blocks.points()
+    """The Chebyshev terms by which the search sees each training row, up to a given degree."""
+    rows = as_points(forecaster_for(Inputs(spark, source)).accepted_training)
     return rows.select(*_POINT, "x", polynomial_terms(F.col("x"), degree).alias("terms"))
 
 

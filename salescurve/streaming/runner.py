@@ -106,7 +106,8 @@ def keep_merged(
     stored with the last batch that changed them, by which a replayed batch is recognised.
     """
     spark = arriving.sparkSession
-    table = KeyedTable(spark, folder, extended(summarise(arriving).schema, batch_no=LONG), partition)
+    schema = extended(summarise(arriving).schema, batch_no=LONG)
+    table = KeyedTable(spark, folder, schema, partition)
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
         added = materialize(summarise(batch))

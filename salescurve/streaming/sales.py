@@ -91,7 +91,7 @@ def stream_unpaid_tickets(
     pace: Pace = Pace(),
     buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Keep the list of sold tickets without a payment, as tickets and receipts arrive in any order."""
+    """Keep the list of sold but unpaid tickets, as tickets and receipts arrive in any order."""
     folder = outputs_at(spark, destination).subfolder("unpaid_tickets")
     arriving = ArrivingInputs(spark, source, pace)
     states = ledgers.ticket_states(arriving.tickets(), arriving.receipts())

@@ -11,7 +11,8 @@ TODAY = date(2025, 2, 14)
 PRICE = Decimal("49.90")
 
 PRODUCTS = {1: "Sueño", 2: 'Casa, "grande"', 3: "Auto\nrojo 🚗"}
-CLOSES = [date(2023, 3, 20), date(2023, 11, 9), date(2024, 3, 15), date(2024, 9, 2), date(2025, 3, 1)]
+CLOSES = [date(2023, 3, 20), date(2023, 11, 9), date(2024, 3, 15), date(2024, 9, 2)]
+CLOSES += [TODAY + timedelta(15)]
 
 CHANNELS = ["App"] * 6 + ["Membresias"] * 3
 CHANNELS += [None, "", "membresias", "Membresías", "Membresias ", ' a,"b"\\', "two\nlines"]
@@ -69,7 +70,7 @@ def _regular() -> list[tuple[int, int, date, int]]:
 
 
 def _campaigns() -> list[tuple]:
-    rows = [(p * 100 + e, name_of(p, e), str(close), PRICE, issue) for p, e, close, issue in _regular()]
+    rows = [(p * 100 + e, name_of(p, e), str(end), PRICE, issue) for p, e, end, issue in _regular()]
     return rows + rows[:2] + ODD_CAMPAIGNS
 
 
@@ -111,7 +112,8 @@ def _feed(rng: random.Random, members_in: set[int]) -> list[tuple]:
             rush = 3 if days_left < 4 * product else 1
             for _ in range(rng.choice([0, 1, 1, 2]) * (day <= TODAY)):
                 tickets = rng.choice([1, 1, 2, 3, 5, 0, -1, None])
-                sale = line(product * 100 + edition, day, tickets and tickets * rush, rng.choice(channels))
+                channel = rng.choice(channels)
+                sale = line(product * 100 + edition, day, tickets and tickets * rush, channel)
                 rows += [sale] * rng.choice([1, 1, 1, 2])
     close = date(2024, 5, 10)
     rows += [line(901, close - timedelta(days), 4, "App") for days in (1, 0)]
@@ -194,5 +196,6 @@ def _purchases(rng: random.Random) -> list[tuple]:
         for days_left in range(30, 16, -1):
             bought = datetime.fromordinal(close.toordinal() - days_left)
             what = (product, edition, name_of(product, edition), rng.randint(1, 9), PRICE)
-            rows.append((len(rows), *what, rng.choice(CHANNELS), rng.choice([34, 1]), bought, "SOE1"))
+            where = (rng.choice(CHANNELS), rng.choice([34, 1]))
+            rows.append((len(rows), *what, *where, bought, "SOE1"))
     return rows + rows[:40]

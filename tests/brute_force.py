@@ -38,7 +38,8 @@ class Points:
         return Points(shuffled[held_out:]), Points(shuffled[:held_out])
 
     def is_shaky(self, degree: int) -> bool:
-        return len(set(self.x)) <= degree or np.linalg.cond(chebvander(2 * self.x - 1, degree)) > 1e4
+        terms = chebvander(2 * self.x - 1, degree)
+        return len(set(self.x)) <= degree or np.linalg.cond(terms) > 1e4
 
     def fit(self, degree: int) -> Chebyshev:
         return Chebyshev(np.linalg.lstsq(chebvander(2 * self.x - 1, degree), self.y)[0], [0, 1])
@@ -96,7 +97,8 @@ def forecast(
             day["degree"] = model.degree()
             day["uplift"] = uplift * (day["days_left"] <= 2)
             day["est_progress"] = model(day["elapsed"])
-            day["est_cum_tickets"] = day["est_progress"] * day["issue_size"] + members + day["uplift"]
+            added = members + day["uplift"]
+            day["est_cum_tickets"] = day["est_progress"] * day["issue_size"] + added
             day["est_daily_progress"] = day["est_progress"] - before.get("est_progress", 0)
             day["est_daily_tickets"] = day["est_cum_tickets"] - before.get("est_cum_tickets", 0)
             rows.append(before := day)

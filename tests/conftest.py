@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from salescurve.forecaster import Forecaster
 from salescurve.session import build_session
 from tests import awkward
 from tests.support import write_tables
@@ -24,7 +25,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # On tables this small, the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.driver.memory": "3g",
         },
     )
@@ -43,3 +46,23 @@ def sample_dir() -> str:
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables full of nulls, repeats and borderline cases."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def built_forecasters() -> dict:
+    return {}
+
+
+@pytest.fixture
+def shared_forecasters(monkeypatch: pytest.MonkeyPatch, built_forecasters: dict) -> None:
+    """Let jobs that would build the very same forecaster share one, which saves minutes."""
+    build = Forecaster.from_feeds
+
+    def from_feeds(lines, catalog, requests, runs, **settings) -> Forecaster:
+        inputs = tuple(rows.semanticHash() for rows in (lines, catalog, requests))
+        key = (inputs, tuple(runs), frozenset(settings.items()))
+        if key not in built_forecasters:
+            built_forecasters[key] = build(lines, catalog, requests, runs, **settings)
+        return built_forecasters[key]
+
+    monkeypatch.setattr(Forecaster, "from_feeds", from_feeds)

@@ -136,7 +136,8 @@ def _sort_key(row: Sequence) -> list:
 
 def _close(left: Any, right: Any, tolerance: float) -> bool:
     if isinstance(left, list) and isinstance(right, list):
-        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        pairs = zip(left, right)
+        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(left, float) and right is not None:
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right

@@ -11,8 +11,24 @@ from salescurve.operators import ledgers
 from salescurve.operators.final_sales import predict_final_sales
 from salescurve.operators.lookalikes import nearest_neighbours
 from salescurve.operators.shapes import cluster_shapes
-from salescurve.plans import curves, curves_sql, ledger_audits, ledger_audits_sql, peers, sales, sales_sql
-from tests.support import assert_matches_sql, assert_same_rows, frame, grouped, records, run_sql, tuples
+from salescurve.plans import (
+    curves,
+    curves_sql,
+    ledger_audits,
+    ledger_audits_sql,
+    peers,
+    sales,
+    sales_sql,
+)
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    grouped,
+    records,
+    run_sql,
+    tuples,
+)
 
 VECTORS = "campaign_id long, campaign string, close_date date, vector array<double>"
 CUTOFF = date(2024, 7, 1)
@@ -133,7 +149,7 @@ def test_clusters_are_converged_tight_and_repeatable(spark):
     vectors = made_up_curves(300)
     shapes, rows = vectors / vectors[:, -1:], as_frame(spark, vectors)
     result = cluster_shapes(rows)
-    _, labels, distances = map(np.array, zip(*tuples(result, "campaign_id", "cluster_no", "distance")))
+    _, labels, distances = np.array(tuples(result, "campaign_id", "cluster_no", "distance")).T
     assert list(dict.fromkeys(labels)) == [1, 2, 3, 4]
     means = np.array([shapes[labels == label].mean(axis=0) for label in (1, 2, 3, 4)])
     to_means = np.linalg.norm(shapes[:, None] - means, axis=2)
@@ -153,7 +169,8 @@ def test_fewer_shapes_than_clusters(spark):
 
 def test_every_campaign_that_sold_is_clustered(spark, awkward_dir):
     sold = [key for key, v in stated_vectors(awkward_dir, "progress_total").items() if v[-1] > 0]
-    found = dict(tuples(peers.curve_shape_clusters(spark, awkward_dir), "campaign_id", "cluster_no"))
+    clusters = peers.curve_shape_clusters(spark, awkward_dir)
+    found = dict(tuples(clusters, "campaign_id", "cluster_no"))
     assert (list(found), set(found.values())) == (sold, {1, 2, 3, 4})
 
 
@@ -169,7 +186,8 @@ def test_final_sales_beat_a_line_without_seeing_the_second_half(spark):
     estimates = final_estimates(spark, vectors, training=200)
     line = np.polynomial.Polynomial.fit(vectors[:200, 9], vectors[:200, -1], 1)
     actual = vectors[200:, -1]
-    assert np.linalg.norm(estimates - actual) < 0.7 * np.linalg.norm(line(vectors[200:, 9]) - actual)
+    line_error = np.linalg.norm(line(vectors[200:, 9]) - actual)
+    assert np.linalg.norm(estimates - actual) < 0.7 * line_error
     vectors[200:, 10:] = 9
     assert final_estimates(spark, vectors, training=200) == pytest.approx(estimates, abs=1e-12)
 

@@ -2,16 +2,25 @@
 
 from collections import defaultdict
 from datetime import date
-from decimal import Decimal
 
 import numpy as np
 import pytest
 
-from salescurve.plans import curves, forecasts, forecasts_sql, models, models_sql, outlooks, sales_sql
+from salescurve.plans import (
+    curves,
+    forecasts,
+    forecasts_sql,
+    models,
+    models_sql,
+    outlooks,
+    sales_sql,
+)
 from tests import brute_force
 from tests.brute_force import SMALL_SEARCH, only
 from tests.support import Record, assert_same_rows, grouped, records, run_sql, tuples, write_tables
 
+pytestmark = pytest.mark.usefixtures("shared_forecasters")
+
 
 @pytest.fixture(scope="module")
 def plain(awkward_dir) -> list[Record]:
@@ -35,9 +44,9 @@ def two_campaigns(folder, own_members: int) -> str:
     members = [(1, "2024-01-06", 3), (1, "2024-01-08", 5), (2, "2024-02-07", own_members)]
     return write_tables(
         folder,
-        campaigns=[(1, "A", "2024-01-10", Decimal(1), 100), (2, "B", "2024-02-10", Decimal(1), 200)],
+        campaigns=[(1, "A", "2024-01-10", None, 100), (2, "B", "2024-02-10", None, 200)],
         physical_feed=[(key, None, day, tickets, "Kiosk", None) for key, day, tickets in base],
-        digital_feed=[(key, None, day, tickets, "Membresias", None) for key, day, tickets in members],
+        digital_feed=[(key, None, day, sold, "Membresias", None) for key, day, sold in members],
         forecast_requests=[(1, "national", "B", 200, "11/2/2024", ["A", "B"])],
     )
 
@@ -129,8 +138,8 @@ def test_bands_interpolate_the_residuals_of_each_stage(spark, awkward_dir, plain
     for day in plain:
         errors = residuals[day["request_id"], min(int(10 * day["elapsed"]), 9)]
         low, high = (
-            day["est_cum_tickets"] + day["issue_size"] * np.percentile(errors, p) if errors else None
-            for p in (10, 90)
+            day["est_cum_tickets"] + day["issue_size"] * np.quantile(errors, q) if errors else None
+            for q in (0.1, 0.9)
         )
         expected.append({**day, "points": len(errors), "low_tickets": low, "high_tickets": high})
     assert {0, 1, 2} <= {day["points"] for day in expected}
@@ -154,7 +163,8 @@ def test_monotone_forecast_is_the_max_min_of_block_means(spark, awkward_dir):
         for day in sorted(calendars[request_id], key=lambda day: day["elapsed"]):
             day["est_progress"] = np.interp(day["elapsed"], knots, levels)
             day["est_cum_tickets"] = day["est_progress"] * day["issue_size"]
-            day["est_daily_tickets"], before = day["est_cum_tickets"] - before, day["est_cum_tickets"]
+            day["est_daily_tickets"] = day["est_cum_tickets"] - before
+            before = day["est_cum_tickets"]
             expected.append(day)
     rows = forecasts.monotone_forecast(spark, awkward_dir)
     assert_same_rows(rows, only(expected, rows.columns))
@@ -202,7 +212,8 @@ def test_monthly_revenue_counts_each_campaign_once(spark, awkward_dir, with_memb
     price = {row["campaign"]: row["unit_price"] for row in catalog}
     months = defaultdict(list)
     for day in newest(with_members, "national"):
-        months[day["forecast_date"].replace(day=1)].append((day["campaign"], day["est_daily_tickets"]))
+        month = day["forecast_date"].replace(day=1)
+        months[month].append((day["campaign"], day["est_daily_tickets"]))
     expected = [
         {
             "forecast_month": month,

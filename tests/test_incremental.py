@@ -35,7 +35,8 @@ def test_refresh_replaces_recent_days_and_forgets_cancelled_ones(spark, tmp_path
         rows = incremental.refresh_digital_extract(spark, after, tmp_path, 2, date(2025, 2, 5))
 
     load_no = "if(sale_date >= DATE '2025-02-05', 2, 1)::BIGINT AS load_no"
-    assert_matches_sql(rows, after, f"SELECT *, {load_no} FROM ({extracts_sql.DIGITAL_SALES_EXTRACT})")
+    statement = f"SELECT *, {load_no} FROM ({extracts_sql.DIGITAL_SALES_EXTRACT})"
+    assert_matches_sql(rows, after, statement)
     assert set(january.iterdir()) == files
 
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from numpy.polynomial import Chebyshev
 from pyspark.sql import functions as F
 
 from salescurve.operators.search import SearchSpace
@@ -13,6 +14,8 @@ from tests import brute_force
 from tests.brute_force import SMALL_SEARCH, Points
 from tests.support import assert_same_rows, grouped, records, run_sql
 
+pytestmark = pytest.mark.usefixtures("shared_forecasters")
+
 
 @pytest.fixture(scope="module")
 def points(awkward_dir) -> dict[int, Points]:
@@ -130,12 +133,26 @@ def test_refit_leaves_out_the_first_row_of_the_winning_shuffle(spark, awkward_di
 
 def test_baseline_coefficients(spark, awkward_dir, points):
     expected = [
-        {"request_id": key, "fit_rows": len(own.rows), "coefficients": own.fit(2).coef.tolist()}
+        {"request_id": key, "coefficients": Chebyshev.fit(own.x, own.y, 2).coef.tolist()}
         for key, own in points.items()
     ]
     assert_same_rows(fitting.baseline_models(spark, awkward_dir, degree=2), expected)
 
 
+def test_views_of_the_search(spark, awkward_dir, points):
+    leaders, winners, refitted = [], [], []
+    for request_id, own in points.items():
+        key, winner = {"request_id": request_id}, own.ranking(SMALL_SEARCH)[0]
+        kept = own.split(winner.seed, 1)[0]
+        leaders += [key | c._asdict() for c in own.ranking(SMALL_SEARCH.first_round())[:3]]
+        winners.append(key | winner._asdict())
+        model = Chebyshev.fit(kept.x, kept.y, winner.degree)
+        refitted.append(key | {"coefficients": model.coef.tolist()})
+    assert_same_rows(fitting.first_round_leaders(spark, awkward_dir, SMALL_SEARCH), leaders)
+    assert_same_rows(fitting.winners(spark, awkward_dir, SMALL_SEARCH), winners)
+    assert_same_rows(fitting.refitted_models(spark, awkward_dir, SMALL_SEARCH), refitted)
+
+
 def test_cross_validation_predicts_each_campaign_from_the_others(spark, awkward_dir, points):
     expected = []
     for request_id, own in points.items():

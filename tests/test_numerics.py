@@ -20,7 +20,8 @@ def points_of(x: np.ndarray, y: np.ndarray) -> Points:
 
 def scores_of(x: np.ndarray, y: np.ndarray, held_out: np.ndarray, degree: int) -> np.ndarray:
     centred = 2 * x - 1
-    return r_squared(split_errors(centred, y, held_out, split_moments(centred, y, held_out, degree)))
+    moments = split_moments(centred, y, held_out, degree)
+    return r_squared(split_errors(centred, y, held_out, moments))
 
 
 @pytest.mark.parametrize("rows", [6, 301, LISTED_ROWS + 1, 400**2])

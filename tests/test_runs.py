@@ -42,7 +42,8 @@ def test_both_runs_from_csv_into_one_destination(spark, awkward_dir, tmp_path):
 
     quarantined = run_sql(awkward_dir, quality_sql.FEED_QUARANTINE).drop(["sale_date", "channel"])
     assert_same_rows(report("national_quarantine"), quarantined)
-    assert tuples(report("digital_rejected_requests"), "request_id", "reason") == [(17, "null_point")]
+    rejected = report("digital_rejected_requests")
+    assert tuples(rejected, "request_id", "reason") == [(17, "null_point")]
     assert report("national_unusable_campaigns").count() == 8
 
 
@@ -52,7 +53,8 @@ def test_forecast_straight_from_the_sources(spark, awkward_dir, tmp_path):
                unnest([physical_tickets + digital_tickets - office_member_tickets,
                        office_member_tickets]),
                unnest(['other', 'Membresias'])
-        FROM ({extracts_sql.SOURCE_DAILY_SALES}) JOIN ({sales_sql.USABLE_CAMPAIGNS}) USING (campaign)
+        FROM ({extracts_sql.SOURCE_DAILY_SALES})
+        JOIN ({sales_sql.USABLE_CAMPAIGNS}) USING (campaign)
     """
     lines = zip(*(column.to_pylist() for column in run_sql(awkward_dir, statement)))
     as_feeds = awkward.tables() | {"physical_feed": lines, "digital_feed": []}

@@ -1,4 +1,4 @@
-"""What matters on a cluster: large groups are split without changing results, and plans stay lean."""
+"""What matters on a cluster: large groups are split with the same results, and plans stay lean."""
 
 import re
 from datetime import date, timedelta
@@ -84,7 +84,11 @@ def test_comparables_in_one_large_product_are_exact(spark, tmp_path):
         dated = [(close - timedelta(days_left), tickets - 1) for days_left, tickets in sold]
         lines += [(key, None, str(day), tickets) for day, tickets in dated if day <= awkward.TODAY]
     folder = write_tables(
-        tmp_path, campaigns=campaigns, raffle_editions=editions, physical_feed=lines, digital_feed=[]
+        tmp_path,
+        campaigns=campaigns,
+        raffle_editions=editions,
+        physical_feed=lines,
+        digital_feed=[],
     )
     inputs = Inputs(spark, folder)
     rows = nearest_finished(
@@ -129,7 +133,8 @@ def test_a_campaign_with_a_third_of_all_lines_is_split_for_quarantine(spark, awk
 
 def test_curves_shuffle_sales_twice_and_stay_in_the_jvm(spark, awkward_dir, capsys):
     plan = plan_of(curves.national_curves(Inputs(spark, awkward_dir)), capsys)
-    assert len(re.findall(r"Exchange hashpartitioning\([^)]*sale_date|REPARTITION_BY_COL", plan)) == 2
+    shuffles = re.findall(r"Exchange hashpartitioning\([^)]*sale_date|REPARTITION_BY_COL", plan)
+    assert len(shuffles) == 2
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
     assert not re.search("campaign_day_id|loaded_on", plan)
 

@@ -114,7 +114,8 @@ def test_extract_from_a_warehouse_table(spark, awkward_dir, tmp_path):
 @pytest.fixture(scope="module")
 def database_url(spark, awkward_dir) -> str:
     """An in-memory database inside the session's own JVM."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    no_log = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", no_log)
     url = "jdbc:derby:memory:ledgers"
     inputs = Inputs(spark, awkward_dir)
     for name in ("raffle_editions", "product_filters", "ledger_a_tickets", "ledger_a_receipts"):
@@ -124,7 +125,7 @@ def database_url(spark, awkward_dir) -> str:
 
 
 @pytest.mark.parametrize("connections", [1, 7])
-def test_a_divided_database_read_yields_each_row_once(spark, awkward_dir, database_url, connections):
+def test_a_divided_read_yields_each_row_once(spark, awkward_dir, database_url, connections):
     rows = extracts.pull_sold_tickets(spark, Database(database_url, connections=connections))
     assert_matches_sql(rows, awkward_dir, extracts_sql.PULL_SOLD_TICKETS)
 

@@ -8,13 +8,16 @@ import pytest
 from salescurve.cli import jobs
 from tests.support import assert_matches_sql
 
+pytestmark = pytest.mark.usefixtures("shared_forecasters")
+
 
 def statement_of(name: str) -> str | None:
     module = f"{jobs()[name].__module__}_sql"
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-STATED = [name for name in jobs() if statement_of(name)]
+# The streams meet their statements in `test_streaming`, under harder conditions.
+STATED = [name for name in jobs() if statement_of(name) and not name.startswith("stream_")]
 
 MAIN_JOBS = [
     "extract_run",

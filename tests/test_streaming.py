@@ -28,7 +28,9 @@ STREAMS = [
 ]
 
 
-@pytest.mark.parametrize(("job", "arriving", "statement"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
+@pytest.mark.parametrize(
+    ("job", "arriving", "statement"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS]
+)
 def test_shuffled_batches_with_a_stop_after_writing(spark, tmp_path, job, arriving, statement):
     tables, rng = awkward.tables(), random.Random(5)
     for name in arriving:
