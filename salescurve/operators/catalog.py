@@ -116,7 +116,7 @@ def derive_requests(
         F.col("issue_size").isNotNull()
         & (F.col("start_date") <= as_of)
         & (F.col("draw_date") > as_of)
-    ).select("product_id", "edition", "campaign", "issue_size", "draw_date")
+    ).select("game_id", "product_id", "edition", "campaign", "issue_size", "draw_date")
     names = kept.select(
         "product_id", F.col("edition").alias("listed_edition"), F.col("campaign").alias("name")
     )
@@ -127,3 +127,16 @@ def derive_requests(
         .groupBy(*on_sale.columns)
         .agg(F.sort_array(F.collect_list(F.struct("slot", "name")))["name"].alias("training"))
     )
+
+
+def as_requests(derived: DataFrame, run: str) -> DataFrame:
+    """Derived requests as rows of the `forecast_requests` table, identified by their `game_id`."""
+    day, month, year = (F.date_part(F.lit(part), "draw_date") for part in ("day", "month", "year"))
+    return derived.select(
+        F.col("game_id").alias("request_id"),
+        F.lit(run).alias("run_name"),
+        "campaign",
+        "issue_size",
+        F.format_string("%d/%d/%04d", day, month, year).alias("draw_date"),
+        "training",
+    )

@@ -2,7 +2,7 @@
 
 The vectors are sorted along several randomly turned Z-order curves, which keep close vectors close
 (Liao, Lopez and Leutenegger, 2001). Each order is cut into blocks of equal size, and each block is
-searched exactly. The work per campaign is fixed, however many vectors are alike or equal.
+searched exactly. No block is larger than another, however many vectors are alike or equal.
 """
 
 import math
@@ -22,18 +22,21 @@ _CELL = 2.0**-12
 
 
 def nearest_neighbours(
-    vectors: DataFrame, places: int = 5, orders: int = 12, block_size: int = 512
+    vectors: DataFrame, places: int = 5, orders: int | None = None, block_size: int = 512
 ) -> DataFrame:
     """`places` other campaigns for each, by true Euclidean `distance` and then by `peer_id`.
 
-    More `orders` or a larger `block_size` find more of the truly nearest, at proportional cost.
+    More `orders` or a larger `block_size` find more of the truly nearest, at proportional cost. By
+    default the orders grow as slowly as each one's chance of a hit shrinks: 8 for a thousand
+    campaigns, 19 for a million.
     """
     if block_size < 2 * (places + 1):
         raise ValueError("block_size must be at least twice the number of places plus one")
     vectors = materialize(vectors.select("campaign_id", "vector"))
     campaigns = max(vectors.count(), 1)
     blocks = math.ceil(campaigns / block_size)
-    keys = _z_order_keys(F.col("vector"), orders if blocks > 1 else 1)
+    orders = 1 if blocks == 1 else orders or math.ceil(6 * blocks**0.15)
+    keys = _z_order_keys(F.col("vector"), orders)
     keyed = vectors.select("*", F.posexplode(keys).alias("order_no", "key"))
     blocked = with_rank(keyed, ["order_no", "key", "campaign_id"]).select(
         "campaign_id",
@@ -65,7 +68,7 @@ def _z_order_keys(vector: Column, orders: int) -> Column:
         per_order = []
         for order_no in range(orders):
             random = np.random.RandomState(order_no)
-            turn = np.linalg.qr(random.standard_normal((points.shape[1], _DIRECTIONS))).Q
+            turn = _smooth_directions(random, points.shape[1])
             cells = np.floor(points @ turn / _CELL + random.uniform(0, 2**16, turn.shape[1]))
             bits = np.unpackbits((cells % 2**16).astype(">u2")[..., None].view(np.uint8), axis=-1)
             per_order.append(map(bytes, np.packbits(bits.mT.reshape(len(points), -1), axis=1)))
@@ -74,6 +77,12 @@ def _z_order_keys(vector: Column, orders: int) -> Column:
     return keys(vector)
 
 
+def _smooth_directions(random: np.random.RandomState, dimensions: int) -> np.ndarray:
+    """Orthonormal mixtures of random walks. Cumulative curves differ mostly along such lines."""
+    walks = np.linalg.qr(random.standard_normal((dimensions, _DIRECTIONS)).cumsum(axis=0)).Q
+    return walks @ np.linalg.qr(random.standard_normal((walks.shape[1],) * 2)).Q
+
+
 def _search_block(block: Values, places: int) -> Values:
     block = sorted_by(block, "campaign_id")
     ids, points = block["campaign_id"], np.stack(block["vector"])

@@ -11,7 +11,7 @@ from salescurve.functions import least_squares
 from salescurve.functions.least_squares import all_but_one, design_matrix, factor_of
 from salescurve.operators.blocks import TrainingBlocks, centred_x, ordinals, pack, period_of, unpack
 from salescurve.operators.numpy_tasks import Values, per_group, sorted_by
-from salescurve.rules import MAX_DEGREE
+from salescurve.rules import BASELINE_DEGREE, MAX_DEGREE
 
 
 def fit_degree(blocks: TrainingBlocks, degree: int) -> DataFrame:
@@ -23,7 +23,7 @@ def fit_degree(blocks: TrainingBlocks, degree: int) -> DataFrame:
 
 
 def fit_chosen(blocks: TrainingBlocks, choices: DataFrame) -> DataFrame:
-    """One model per row of `choices`: of its `degree`, without the point at `left_out_ordinal`."""
+    """One model per row of `choices`: of its `degree`, less any point at `left_out_ordinal`."""
     carried = [name for name in choices.columns if name != "request_id"]
     return _fit(blocks.joined(choices, ["request_id"]), carried)
 
@@ -99,6 +99,17 @@ def cross_validate(blocks: TrainingBlocks, max_degree: int = MAX_DEGREE) -> Data
     )
 
 
+def fit_cross_validated(blocks: TrainingBlocks, max_degree: int = MAX_DEGREE) -> DataFrame:
+    """One model per request, over all its points, of the degree with the least `cv_rmse`.
+
+    A request that cannot be cross-validated gets the baseline degree.
+    """
+    lowest = F.min_by("degree", F.struct(F.round("cv_rmse", 9), "degree")).alias("degree")
+    best = cross_validate(blocks, max_degree).dropna().groupBy("request_id").agg(lowest)
+    requests = blocks.rows.select("request_id").distinct()
+    return fit_chosen(blocks, requests.join(best, "request_id", "left").fillna(BASELINE_DEGREE))
+
+
 def _other_blocks(blocks: TrainingBlocks, degree: int) -> DataFrame:
     """For each block of a request that has several, the factor of all the `rest`."""
 

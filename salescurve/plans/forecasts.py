@@ -1,14 +1,21 @@
 """Day-by-day forecasts for the requests of all runs. Estimates are never rounded or clamped."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from salescurve.forecaster import Forecaster
 from salescurve.operators import estimates, evaluation, parity
+from salescurve.operators.catalog import as_requests, derive_requests
 from salescurve.operators.monotone import monotone_progress
+from salescurve.operators.regression import fit_cross_validated
 from salescurve.operators.search import SearchSpace
 from salescurve.plans.models import MODEL_TABLE, forecaster_for
-from salescurve.rules import BASELINE_DEGREE
+from salescurve.plans.sales import usable_catalog
+from salescurve.rules import BASELINE_DEGREE, DEFAULT_AS_OF, MAX_DEGREE, RUN_FEEDS
 from salescurve.sources.inputs import Inputs, Location
 from salescurve.sources.outputs import Destination, outputs_at
+from salescurve.sources.scratch import materialize
 
 _DAY = ("request_id", "campaign_id", "campaign", "days_left")
 _TICKETS = ("est_cum_tickets", "est_daily_tickets")
@@ -77,6 +84,30 @@ def forecast_fixed_degree(
     return forecast.select(*_DAY, *_TICKETS, *_DATE)
 
 
+def forecast_cross_validated(
+    spark: SparkSession, source: Location, max_degree: int = MAX_DEGREE
+) -> DataFrame:
+    """Forecast with the degree that best predicts unseen campaigns, not the luckiest holdout's."""
+    forecaster = forecaster_for(Inputs(spark, source))
+    forecast = forecaster.with_membership(fit_cross_validated(forecaster.blocks, max_degree))
+    return forecast.select(*_DAY, "degree", *_TICKETS, *_DATE)
+
+
+def forecast_editions_on_sale(
+    spark: SparkSession,
+    source: Location,
+    as_of: date = DEFAULT_AS_OF,
+    run: str = "national",
+    space: SearchSpace = SearchSpace(),
+) -> DataFrame:
+    """Forecast every edition on sale from derived requests, so that nobody has to write any."""
+    inputs = Inputs(spark, source)
+    derived = derive_requests(inputs.table("raffle_editions"), as_of)
+    lines, requests = inputs.feed_lines(RUN_FEEDS[run]), materialize(as_requests(derived, run))
+    forecaster = Forecaster.from_feeds(lines, usable_catalog(inputs), requests, [run], space=space)
+    return forecaster.with_membership().select(*_DAY, *_TICKETS, *_DATE)
+
+
 def forecast_total_progress(
     spark: SparkSession, source: Location, space: SearchSpace = SearchSpace()
 ) -> DataFrame:

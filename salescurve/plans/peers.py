@@ -20,7 +20,7 @@ def derived_requests(
     spark: SparkSession, source: Location, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """A forecast request for every edition on sale, trained on every second earlier edition."""
-    return derive_requests(Inputs(spark, source).table("raffle_editions"), as_of)
+    return derive_requests(Inputs(spark, source).table("raffle_editions"), as_of).drop("game_id")
 
 
 def pace_against_peers(spark: SparkSession, source: Location) -> DataFrame:

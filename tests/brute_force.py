@@ -66,6 +66,16 @@ class Points:
         last = min((c.round_no for c in found if c.r2 >= space.target_r2), default=math.inf)
         return sorted((c for c in found if c.round_no <= last), key=lambda c: -round(c.r2, 10))
 
+    def cv_rmse(self, degree: int) -> float | None:
+        """The error when each campaign is predicted from the others; None if any fit is shaky."""
+        errors = []
+        for name, rows in grouped(self.rows, "campaign").items():
+            others = Points([row for row in self.rows if row["campaign"] != name])
+            if others.is_shaky(degree):
+                return None
+            errors += list(Points(rows).errors(others.fit(degree)))
+        return math.sqrt(np.mean(np.square(errors)))
+
     def model(self, space: SearchSpace) -> Chebyshev:
         winner = self.ranking(space)[0]
         return self.split(winner.seed, 1)[0].fit(winner.degree)

@@ -122,13 +122,14 @@ def test_neighbours_among_many_with_a_third_equal(spark):
     vectors = made_up_curves(9000, products=9000)
     vectors[::3] = vectors[0]
     found = grouped(nearest_neighbours(as_frame(spark, vectors)), "campaign_id")
-    hits = []
+    squares, hits = np.vecdot(vectors, vectors), []
     for key, own in enumerate(vectors):
-        distances = np.linalg.norm(vectors - own, axis=1)
         chosen = [row["peer_id"] for row in found[key]]
         assert len(set(chosen) - {key}) == len(chosen) == 5
-        assert np.allclose([row["distance"] for row in found[key]], distances[chosen])
-        hits += list(distances[chosen] <= np.partition(distances, 5)[5])
+        distances = np.linalg.norm(vectors[chosen] - own, axis=1)
+        assert np.allclose([row["distance"] for row in found[key]], distances)
+        fifth = np.argpartition(squares - 2 * np.vecdot(vectors, own), 5)[5]
+        hits += list(distances <= np.linalg.norm(vectors[fifth] - own) + 1e-12)
     assert np.mean(hits) > 0.98
 
 

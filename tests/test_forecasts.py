@@ -13,9 +13,10 @@ from salescurve.plans import (
     models,
     models_sql,
     outlooks,
+    peers_sql,
     sales_sql,
 )
-from tests import brute_force
+from tests import awkward, brute_force
 from tests.brute_force import SMALL_SEARCH, only
 from tests.support import Record, assert_same_rows, grouped, records, run_sql, tuples, write_tables
 
@@ -117,6 +118,33 @@ def test_stored_models_give_the_same_forecast(spark, awkward_dir, tmp_path, with
     assert_same_rows(rows, only(with_members, rows.columns))
 
 
+def test_cross_validated_forecast_uses_the_best_degree(spark, awkward_dir, with_members):
+    fits = {}
+    for request_id, own in brute_force.training_sets(awkward_dir).items():
+        scored = [(rmse, degree) for degree in range(1, 7) if (rmse := own.cv_rmse(degree))]
+        fits[request_id] = own.fit(min(scored)[1] if scored else 3)
+    expected = []
+    for day in with_members:
+        fit = fits[day["request_id"]]
+        change = (fit(day["elapsed"]) - day["est_progress"]) * day["issue_size"]
+        estimate = {"degree": fit.degree(), "est_cum_tickets": day["est_cum_tickets"] + change}
+        expected.append({key: day[key] for key in ("request_id", "days_left")} | estimate)
+    assert_same_rows(forecasts.forecast_cross_validated(spark, awkward_dir, 6), expected)
+
+
+def test_editions_on_sale_are_forecast_as_if_requested(spark, awkward_dir, tmp_path):
+    statement = f"""
+        SELECT max(game_id), 'national', d.campaign, d.issue_size,
+               strftime(d.draw_date, '%d/%m/%Y'), training
+        FROM ({peers_sql.DERIVED_REQUESTS}) d
+        JOIN raffle_editions USING (product_id, edition, campaign) GROUP BY ALL
+    """
+    requests = [row.values() for row in records(run_sql(awkward_dir, statement))]
+    requested = write_tables(tmp_path, **awkward.tables() | {"forecast_requests": requests})
+    rows = forecasts.forecast_editions_on_sale(spark, awkward_dir, space=SMALL_SEARCH)
+    assert_same_rows(rows, only(brute_force.forecast(requested, membership=True), rows.columns))
+
+
 def test_total_progress_as_the_label(spark, awkward_dir):
     rows = forecasts.forecast_total_progress(spark, awkward_dir, SMALL_SEARCH)
     expected = brute_force.forecast(awkward_dir, membership=False, label="progress_total")

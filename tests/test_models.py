@@ -156,18 +156,12 @@ def test_views_of_the_search(spark, awkward_dir, points):
 def test_cross_validation_predicts_each_campaign_from_the_others(spark, awkward_dir, points):
     expected = []
     for request_id, own in points.items():
-        folds = [
-            (Points([row for row in own.rows if row["campaign"] != name]), Points(rows))
-            for name, rows in grouped(own.rows, "campaign").items()
+        folds = len(grouped(own.rows, "campaign"))
+        expected += [
+            {"request_id": request_id, "degree": d, "folds": folds, "cv_rmse": own.cv_rmse(d)}
+            for d in range(1, 50)
+            if folds > 1
         ]
-        for degree in range(1, 50 if len(folds) > 1 else 1):
-            rmse = None
-            if not any(others.is_shaky(degree) for others, _ in folds):
-                errors = np.concatenate([fold.errors(rest.fit(degree)) for rest, fold in folds])
-                rmse = math.sqrt(np.mean(errors**2))
-            expected.append(
-                {"request_id": request_id, "degree": degree, "folds": len(folds), "cv_rmse": rmse}
-            )
     assert_same_rows(models.degree_cross_validation(spark, awkward_dir), expected)
 
 
