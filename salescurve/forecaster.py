@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salescurve.operators import estimates
 from salescurve.operators.blocks import BLOCK_ROWS, TrainingBlocks
 from salescurve.operators.curves import build_curves, run_sales
+from salescurve.operators.feeds import prune_lines
 from salescurve.operators.regression import fit_degree
 from salescurve.operators.requests import (
     as_series,
@@ -63,8 +64,9 @@ class Forecaster:
         **settings: Any,
     ) -> Self:
         """Start from feed lines, and build curves only for the campaigns that a request names."""
-        named = catalog.join(named_campaigns(requests), "campaign", "semi")
-        return cls(build_curves(run_sales(lines, named, runs)), requests, **settings)
+        named = materialize(catalog.join(named_campaigns(requests), "campaign", "semi"))
+        sales = run_sales(prune_lines(lines, named), named, runs)
+        return cls(build_curves(sales), requests, **settings)
 
     @cached_property
     def validated(self) -> DataFrame:

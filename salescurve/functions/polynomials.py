@@ -4,6 +4,8 @@ A model is a row with Chebyshev `coefficients`, from degree 0 up, over the range
 to `x_high`.
 """
 
+import pandas as pd
+from numpy.polynomial import Chebyshev
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,17 +18,18 @@ def polynomial_terms(x: Column, degree: int) -> Column:
     return F.array(*(F.cos(k * angle) for k in range(degree + 1)))
 
 
-def model_value(x: Column) -> Column:
-    """The value at `x`, in or out of its range, of the model in the same row (Clenshaw, 1955)."""
-    u = 2 * (x - F.col("x_low")) / (F.col("x_high") - F.col("x_low")) - 1
+def model_values(xs: Column) -> Column:
+    """The values of the model in the same row at a list of x, in or out of its range.
 
-    def step(state: Column, coefficient: Column) -> Column:
-        last = coefficient + 2 * u * state["last"] - state["before"]
-        return F.struct(last.alias("last"), state["last"].alias("before"))
+    NumPy takes a whole list at once. A fold in SQL would be interpreted term by term for each x.
+    """
+
+    @F.pandas_udf("array<double>")
+    def values(xs: pd.Series, lows: pd.Series, highs: pd.Series, terms: pd.Series) -> pd.Series:
+        models = map(Chebyshev, terms, zip(lows, highs))
+        return pd.Series([model(x) for model, x in zip(models, xs)], dtype=object)
 
-    start = F.struct(F.lit(0.0).alias("last"), F.lit(0.0).alias("before"))
-    highest_first = F.reverse("coefficients")
-    return F.aggregate(highest_first, start, step, lambda end: end["last"] - u * end["before"])
+    return values(xs, *MODEL_COLUMNS)
 
 
 def r2_score(actual: Column, predicted: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salescurve.functions.measures import TICKET_MEASURES, elapsed_share, totals
 from salescurve.operators.feeds import attach_catalog, daily_totals
-from salescurve.rules import RUN_FEEDS
+from salescurve.rules import MEMBERSHIP_CHANNEL, RUN_FEEDS
 
 CURVE = ["campaign_id", "run_name"]
 CURVE_ATTRIBUTES = [*CURVE, "campaign", "close_date", "issue_size"]
@@ -32,14 +32,19 @@ def feeds_of(runs: Iterable[str]) -> list[str]:
     return sorted({feed for run in runs for feed in RUN_FEEDS[run]})
 
 
-def run_sales(lines: DataFrame, catalog: DataFrame, runs: Iterable[str]) -> DataFrame:
+def run_sales(
+    lines: DataFrame,
+    catalog: DataFrame,
+    runs: Iterable[str],
+    membership_channel: str = MEMBERSHIP_CHANNEL,
+) -> DataFrame:
     """Each feed's accepted sales per campaign and day, once for every run that counts the feed.
 
     The feeds are scanned once for all runs. The one shuffle by campaign that follows serves the
     catalog join and every step of `build_curves`.
     """
     counted_in = [F.when(F.col("feed").isin(*RUN_FEEDS[run]), run) for run in runs]
-    days = daily_totals(lines, by=["feed"]).repartition("campaign_id")
+    days = daily_totals(lines, ["feed"], membership_channel).repartition("campaign_id")
     return (
         attach_catalog(days, catalog)
         .withColumn("run_name", F.explode(F.array(*counted_in)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salescurve.functions.dates import campaign_day_key, days_before
 from salescurve.functions.measures import elapsed_share, or_zero
-from salescurve.functions.polynomials import MODEL_COLUMNS, model_value
+from salescurve.functions.polynomials import MODEL_COLUMNS, model_values
 from salescurve.rules import FINAL_DAYS
 from salescurve.session import shuffle_partitions
 
@@ -18,18 +18,24 @@ def along_forecast() -> WindowSpec:
     return Window.partitionBy("request_id").orderBy(F.desc("days_left"))
 
 
-def forecast_days(requests: DataFrame) -> DataFrame:
-    """One row per request and `days_left`, from its `horizon` down to 1, which is the draw date.
+def countdown() -> Column:
+    """The list of a request's `days_left`, from its `horizon` down to 1."""
+    return F.sequence("horizon", F.lit(1), F.lit(-1))
 
-    A curve's day 1 is instead the day before the close. Adds `elapsed`, `forecast_date` and
-    `campaign_day_id`.
+
+def forecast_days(requests: DataFrame, **per_day: Column) -> DataFrame:
+    """One row per request and day of its `countdown`, in which day 1 is the draw date.
+
+    A curve's day 1 is instead the day before the close. Adds `elapsed`, `forecast_date`,
+    `campaign_day_id`, and the day's entry of each `per_day` list.
 
     Requests are spread over tasks while they are one row each. The windows that follow then need no
     shuffle, and the number of tasks is stated because Spark cannot foresee how the rows multiply.
     """
+    lists = [values.alias(name) for name, values in {"days_left": countdown(), **per_day}.items()]
     return (
         requests.repartition(shuffle_partitions(requests.sparkSession), "request_id")
-        .withColumn("days_left", F.explode(F.sequence("horizon", F.lit(1), F.lit(-1))))
+        .select("*", F.inline(F.arrays_zip(*lists)))
         .withColumn("elapsed", elapsed_share(F.col("horizon"), F.col("days_left")))
         .withColumn("forecast_date", days_before("draw_date", F.col("days_left") - 1))
         .withColumn("campaign_day_id", campaign_day_key("forecast_date", F.col("campaign_id")))
@@ -39,8 +45,9 @@ def forecast_days(requests: DataFrame) -> DataFrame:
 def predict_progress(requests: DataFrame, models: DataFrame) -> DataFrame:
     """The `forecast_days` of the requests that have a model, with its value as `est_progress`."""
     modelled = requests.join(models.select("request_id", "degree", *MODEL_COLUMNS), "request_id")
-    days = forecast_days(modelled)
-    return days.withColumn("est_progress", model_value(F.col("elapsed"))).drop(*MODEL_COLUMNS)
+    stages = F.transform(countdown(), lambda days_left: elapsed_share(F.col("horizon"), days_left))
+    predicted = modelled.withColumn("values", model_values(stages)).drop(*MODEL_COLUMNS)
+    return forecast_days(predicted, est_progress=F.col("values")).drop("values")
 
 
 def scale_to_tickets(days: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescurve.functions.measures import or_zero
-from salescurve.functions.polynomials import MODEL_COLUMNS, model_value
+from salescurve.functions.polynomials import MODEL_COLUMNS, model_values
 from salescurve.operators.blocks import BLOCK_ROWS, TrainingBlocks
 from salescurve.operators.ranking import with_rank
 from salescurve.operators.requests import training_sizes
@@ -17,12 +17,10 @@ STAGES = 10
 
 def predict_points(training: DataFrame, models: DataFrame) -> DataFrame:
     """The points of the requests that have a model, with its columns and its `predicted` y."""
-    return (
-        training.join(models, "request_id")
-        .select(*models.columns, "campaign", F.inline("days"))
-        .withColumn("predicted", model_value(F.col("x")))
-        .drop(*MODEL_COLUMNS)
-    )
+    pairs = F.arrays_zip("days", model_values(F.col("days.x")).alias("predicted"))
+    kept = [*models.drop(*MODEL_COLUMNS).columns, "campaign"]
+    points = training.join(models, "request_id").select(*kept, F.inline(pairs))
+    return points.select(*kept, "days.*", "predicted")
 
 
 def backtest(

@@ -15,6 +15,22 @@ from salescurve.functions.measures import TICKET_MEASURES, channel_split, or_zer
 from salescurve.rules import FEEDS, MEMBERSHIP_CHANNEL
 from salescurve.sources.scratch import materialize
 
+# The most campaign ids that are broadcast, about 50 MB as a hash table.
+MAX_BROADCAST_IDS = 1_000_000
+
+
+def prune_lines(
+    lines: DataFrame, campaigns: DataFrame, limit: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """Drop the lines of other than the given campaigns as they are read, if that needs no shuffle.
+
+    With more than `limit` campaigns all lines pass, so callers must still join after totalling.
+    """
+    ids = campaigns.select("campaign_id")
+    if ids.count() > limit:
+        return lines
+    return lines.join(F.broadcast(ids), "campaign_id", "semi")
+
 
 def parse_sale_dates(lines: DataFrame) -> DataFrame:
     """Turn `sale_date` into a date, or null where its text is not readable."""
@@ -43,14 +59,16 @@ def attach_catalog(sales: DataFrame, catalog: DataFrame, on: str = "campaign_id"
     return sales.join(catalog, on).withColumn("days_left", days_between("sale_date", "close_date"))
 
 
-def campaign_days(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def campaign_days(
+    lines: DataFrame, catalog: DataFrame, membership_channel: str = MEMBERSHIP_CHANNEL
+) -> DataFrame:
     """The accepted sales per campaign and day, late days included, split by feed and membership."""
     by_feed = [
         total(F.when(F.col("feed") == feed, F.col("tickets"))).alias(f"{feed}_tickets")
         for feed in FEEDS
     ]
     days = (
-        daily_totals(lines, by=["feed"])
+        daily_totals(lines, ["feed"], membership_channel)
         .repartition("campaign_id")
         .groupBy("campaign_id", "sale_date")
         .agg(*totals("lines", *TICKET_MEASURES), *by_feed)

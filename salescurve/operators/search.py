@@ -6,6 +6,7 @@ degree. Since the luckiest holdout wins, the winning score overstates accuracy;
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -139,26 +140,6 @@ def _scored(
 ) -> DataFrame:
     """Score the candidates of the `rounds_run`, and emit those whose indexes `choose` gives."""
 
-    def inputs(block: Values) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        # Shifting y changes no score, and makes constant labels exactly 0.
-        y = block["y"] - block["y_low"]
-        return centred_x(block, *period_of(block)), y, held_out_points(block, space)
-
-    def moments_of(block: Values) -> np.ndarray:
-        return split_moments(*inputs(block), space.max_degree)
-
-    def errors_of(block: Values) -> np.ndarray:
-        x, y, held_out = inputs(block)
-        if not block["whole"]:
-            return split_errors(x, y, held_out, unpack(block["moments"]))
-        # Many searches end with the first round. The other rounds are cheapest done all at once.
-        errors = []
-        for splits in np.hsplit(held_out, [space.seeds]):
-            if splits.size and not any(space.is_reached(r_squared(done)) for done in errors):
-                moments = split_moments(x, y, splits, space.max_degree)
-                errors.append(split_errors(x, y, splits, moments))
-        return np.hstack(errors)
-
     def finish(request: Values, errors: np.ndarray) -> Values:
         scores = space.rounds_run(r_squared(errors).reshape(-1, space.seeds, space.max_degree))
         rounds, seeds, degrees = np.unravel_index(choose(scores.ravel()), scores.shape)
@@ -173,14 +154,41 @@ def _scored(
         }
 
     if blocks.most_blocks > 1:
-        totals = blocks.merged_summaries(moments_of, _add)
+        totals = blocks.merged_summaries(partial(_block_moments, space), _add)
         moments = totals.select("request_id", F.col("summary").alias("moments"))
         blocks = blocks.joined(moments, ["request_id"], "left")
     ddl = (
         "round_no long, seed long, degree long, r2 double,"
         " rounds_run long, test_rows long, left_out_ordinal long"
     )
-    return blocks.solve(errors_of, _add, finish, ddl)
+    return blocks.solve(partial(_block_errors, space), _add, finish, ddl)
+
+
+def _splits(space: SearchSpace, block: Values) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's x, y and holdouts. Shifting y changes no score, but makes constant labels 0."""
+    x, y = centred_x(block, *period_of(block)), block["y"] - block["y_low"]
+    return x, y, held_out_points(block, space)
+
+
+def _block_moments(space: SearchSpace, block: Values) -> np.ndarray:
+    return split_moments(*_splits(space, block), space.max_degree)
+
+
+def _block_errors(space: SearchSpace, block: Values) -> np.ndarray:
+    """A block's errors, under the `moments` of its request if it is one block of several."""
+    x, y, held_out = _splits(space, block)
+    if not block["whole"]:
+        return split_errors(x, y, held_out, unpack(block["moments"]))
+
+    def errors_on(splits: np.ndarray) -> np.ndarray:
+        return split_errors(x, y, splits, split_moments(x, y, splits, space.max_degree))
+
+    # Many searches end with the first round. The other rounds are cheapest done all at once.
+    first, later = np.hsplit(held_out, [space.seeds])
+    errors = errors_on(first)
+    if later.size == 0 or space.is_reached(r_squared(errors)):
+        return errors
+    return np.hstack([errors, errors_on(later)])
 
 
 def _add(*summaries: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescurve.forecaster import Forecaster
-from salescurve.functions.polynomials import model_value
+from salescurve.functions.polynomials import model_values
 from salescurve.operators import evaluation, regression, search
 from salescurve.operators.curves import feeds_of
 from salescurve.operators.requests import as_points
@@ -86,6 +86,7 @@ def fitted_models(
     )
     models = forecaster.models.join(left_out, ["request_id", "left_out_ordinal"])
     stages = {"est_start": 0.0, "est_half": 0.5, "est_final": 1.0}
+    values = model_values(F.lit(list(stages.values())))
     stored = outputs_at(spark, destination).replace_table(MODEL_TABLE, models)
     return stored.select(
         "request_id",
@@ -95,7 +96,7 @@ def fitted_models(
         "left_out_days_left",
         "fit_rows",
         "rmse",
-        *(model_value(F.lit(x)).alias(name) for name, x in stages.items()),
+        *(values[index].alias(name) for index, name in enumerate(stages)),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescurve.forecaster import Forecaster
 from salescurve.operators import forecast_reports
-from salescurve.operators.feeds import daily_totals
+from salescurve.operators.feeds import daily_totals, prune_lines
 from salescurve.operators.search import SearchSpace
 from salescurve.plans.models import forecaster_for
 from salescurve.plans.sales import usable_catalog
@@ -17,11 +17,9 @@ def forecast_vs_actual(
     """Actual national sales beside the national forecast, matched by calendar date."""
     inputs = Inputs(spark, source)
     forecaster = forecaster_for(inputs, ["national"], space=space)
-    return forecast_reports.against_actuals(
-        forecaster.with_membership(),
-        forecaster.accepted(membership=True),
-        daily_totals(inputs.feed_lines()),
-    )
+    requests = forecaster.accepted(membership=True)
+    sold = daily_totals(prune_lines(inputs.feed_lines(), requests))
+    return forecast_reports.against_actuals(forecaster.with_membership(), requests, sold)
 
 
 def sellout_outlook(

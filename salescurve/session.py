@@ -34,8 +34,9 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session is tuned to shuffle into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session is tuned to, or else one per core."""
+    tuned = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(tuned or spark.sparkContext.defaultParallelism)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from salescurve.session import shuffle_partitions
 from salescurve.sources.inputs import Inputs, ParquetFolder
 from salescurve.sources.keyed_table import KeyedTable
 from salescurve.sources.schemas import LONG, extended
@@ -67,9 +68,10 @@ def run_streams(
     Each keeps its progress in `<folder>/progress/<name>` and resumes from there.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    state_stores = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
     running = []
     try:
-        with _defaults(spark, _STATE_SETTINGS):
+        with _defaults(spark, _STATE_SETTINGS | state_stores):
             for name, writer in writers.items():
                 progress = f"{folder}/progress/{name}"
                 running.append(writer.trigger(**trigger).start(checkpointLocation=progress))

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
@@ -53,8 +54,8 @@ def built_forecasters() -> dict:
     return {}
 
 
-@pytest.fixture
-def shared_forecasters(monkeypatch: pytest.MonkeyPatch, built_forecasters: dict) -> None:
+@pytest.fixture(scope="module")
+def shared_forecasters(built_forecasters: dict) -> Iterator[None]:
     """Let jobs that would build the very same forecaster share one, which saves minutes."""
     build = Forecaster.from_feeds
 
@@ -65,4 +66,5 @@ def shared_forecasters(monkeypatch: pytest.MonkeyPatch, built_forecasters: dict)
             built_forecasters[key] = build(lines, catalog, requests, runs, **settings)
         return built_forecasters[key]
 
-    monkeypatch.setattr(Forecaster, "from_feeds", from_feeds)
+    with patch.object(Forecaster, "from_feeds", from_feeds):
+        yield

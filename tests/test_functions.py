@@ -3,11 +3,10 @@
 from datetime import date, datetime
 
 import pytest
-from numpy.polynomial import Chebyshev
 from pyspark.sql import functions as F
 
 from salescurve.functions import dates
-from salescurve.functions.polynomials import model_value, r2_score
+from salescurve.functions.polynomials import model_values, r2_score
 from tests.awkward import UNREADABLE_DATES
 from tests.support import frame, settings, tuples
 
@@ -50,12 +49,11 @@ def test_the_hour_that_summer_time_skips_stays_put(spark):
     assert tuples(rows.select(dates.hour_start(F.col("moment")))) == [(datetime(2024, 3, 10, 2),)]
 
 
-@pytest.mark.parametrize("coefficients", [[0.3], [1 / (k + 1) for k in range(50)]])
-def test_model_value(spark, coefficients):
-    rows = [(x, -1.0, 2.0, coefficients) for x in (-1.0, 0.0, 0.37, 2.0, 2.01)]
-    models = frame(spark, rows, "x double, x_low double, x_high double, coefficients array<double>")
-    for x, value in tuples(models.select("x", model_value(F.col("x")))):
-        assert value == pytest.approx(Chebyshev(coefficients, [-1, 2])(x), rel=1e-12)
+def test_model_values_inside_and_outside_the_range(spark):
+    rows = [(1, 0.0, 1.0, [0.3]), (2, -1.0, 1.0, [0.5, 0.0, 0.5]), (3, 0.0, 0.5, [1.0, 1.0])]
+    models = frame(spark, rows, "key long, x_low double, x_high double, coefficients array<double>")
+    values = tuples(models.select("key", model_values(F.lit([0.0, 0.5, 3.0]))))
+    assert values == [(1, [0.3, 0.3, 0.3]), (2, [0.0, 0.25, 9.0]), (3, [0.0, 2.0, 12.0])]
 
 
 def test_r2_is_not_a_squared_correlation(spark):

@@ -97,6 +97,14 @@ def test_comparables_in_one_large_product_are_exact(spark, tmp_path):
     assert_matches_sql(rows, folder, peers_sql.COMPARABLE_CAMPAIGNS)
 
 
+def test_lines_are_pruned_only_by_a_short_list_of_campaigns(spark, awkward_dir):
+    lines = Inputs(spark, awkward_dir).feed_lines()
+    campaigns = spark.range(101, 104).toDF("campaign_id")
+    pruned = feeds.prune_lines(lines, campaigns, limit=3)
+    assert tuples(pruned.select("campaign_id").distinct()) == tuples(campaigns)
+    assert feeds.prune_lines(lines, campaigns, limit=2) is lines
+
+
 def test_ranks_run_on_across_ranges(spark):
     rows = spark.range(5000).withColumn("hot", F.col("id") % 3 == 0)
     with settings(spark, LARGE_DATA):

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement beside it returns what DuckDB makes of that statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,8 +10,6 @@ import pytest
 from salescurve.cli import jobs
 from tests.support import assert_matches_sql
 
-pytestmark = pytest.mark.usefixtures("shared_forecasters")
-
 
 def statement_of(name: str) -> str | None:
     module = f"{jobs()[name].__module__}_sql"
@@ -28,12 +28,25 @@ MAIN_JOBS = [
     "forecast_fixed_degree",
 ]
 
+CASES = [(name, "awkward") for name in STATED] + [(name, "generated") for name in MAIN_JOBS]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir, shared_forecasters) -> Iterator[dict]:
+    """The selected cases, run a few at a time, since one alone leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "generated": sample_dir}
+
+    def compare(name: str, tables: str) -> None:
+        folder = folders[tables]
+        assert_matches_sql(jobs()[name](spark, folder), folder, statement_of(name))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(jobs()[name](spark, awkward_dir), awkward_dir, statement_of(name))
+    selected = [item for item in request.session.items if item.path == request.path]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", MAIN_JOBS)
-def test_on_generated_tables(spark, sample_dir, name):
-    assert_matches_sql(jobs()[name](spark, sample_dir), sample_dir, statement_of(name))
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job_agrees_with_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
