@@ -25,6 +25,7 @@ from salescurve.plans import (
     sales,
 )
 from salescurve.plans.steps import curve_building, estimation, extraction, fitting
+from salescurve.rules import RUN_FEEDS
 from salescurve.session import build_session
 from salescurve.sources.database import Database
 from salescurve.sources.inputs import CsvFolder, Source, Warehouse
@@ -114,6 +115,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
         f"--{name.replace('_', '-')}",
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if get_origin(annotation) is tuple else None,
+        choices=list(RUN_FEEDS) if name == "run" else None,
         required=required,
         default=default,
         help=None if required else "default: %(default)s",

@@ -92,6 +92,7 @@ class TrainingBlocks:
     def joined(self, other: DataFrame, on: Sequence[str], how: str = "inner") -> Self:
         """The same blocks with further columns, which the functions run on them can read."""
         if self.most_blocks > 1:
+            # Small and large requests take separate paths, and both read it.
             other = materialize(other)
         return replace(self, rows=self.rows.join(other, list(on), how))
 

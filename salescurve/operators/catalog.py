@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salescurve.functions.dates import year_first_date
 from salescurve.functions.measures import or_zero
+from salescurve.operators.large_groups import splittable
 
 CAMPAIGN_COLUMNS = ("campaign_id", "campaign", "close_date", "unit_price", "issue_size")
 
@@ -44,7 +45,7 @@ def validate_campaigns(campaigns: DataFrame) -> DataFrame:
     flagged = rows
     for column, flag in (("campaign_id", "shared_id"), ("campaign", "shared_name")):
         shared = rows.groupBy(column).agg((F.count("*") > 1).alias(flag)).where(flag)
-        flagged = flagged.join(shared, column, "left")
+        flagged = flagged.join(splittable(shared), column, "left")
     identified = F.col("campaign_id").isNotNull() & (or_zero(F.length("campaign")) > 0)
     faulty = F.col("shared_id") | F.col("shared_name") | F.col("bad_close_date")
     return flagged.select(

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescurve.operators.catalog import products_by_name
+from salescurve.operators.large_groups import with_rank
 from salescurve.operators.numpy_tasks import Values, per_cogroup, per_group
-from salescurve.operators.ranking import with_rank
+from salescurve.session import shuffle_partitions
 from salescurve.sources.scratch import materialize
 
 SHELF = ["product_id", "shelf"]
@@ -40,11 +41,7 @@ def nearest_finished(
     shelved = _shelve(curves, editions, as_of, shelf_size)
     finished = shelved.where(~F.col("is_open"))
     on_sale = shelved.where("is_open").withColumnRenamed("shelf", "batch")
-    visits = materialize(
-        on_sale.join(_envelopes(finished), "product_id").select(
-            "campaign", *SHELF, _least_distance().alias("bound")
-        )
-    )
+    visits = materialize(_possible_visits(on_sale, finished))
 
     def compare(chosen: DataFrame) -> DataFrame:
         return _compare(chosen.join(on_sale, ["campaign", "product_id"]), finished, places)
@@ -89,6 +86,14 @@ def _shelve(curves: DataFrame, editions: DataFrame, as_of: date, shelf_size: int
     return ranked.withColumn("shelf", F.floor(F.col("rank") / shelf_size))
 
 
+def _possible_visits(on_sale: DataFrame, finished: DataFrame) -> DataFrame:
+    """Each open campaign's `bound` for each shelf of its product, worked out batch by batch."""
+    batch = ["product_id", "batch"]
+    offers = on_sale.select(*batch).distinct().join(_envelopes(finished), "product_id")
+    spread = on_sale.repartition(shuffle_partitions(on_sale.sparkSession), *batch)
+    return spread.join(offers, batch).select("campaign", *SHELF, _least_distance().alias("bound"))
+
+
 def _envelopes(finished: DataFrame) -> DataFrame:
     """Per shelf, the `low` and `high` progress that any of its curves shows within each span."""
     edges = np.arange(_SPANS + 1) / _SPANS

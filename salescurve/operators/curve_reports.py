@@ -10,7 +10,7 @@ from salescurve.functions.dates import days_before
 from salescurve.functions.measures import or_zero
 from salescurve.operators.catalog import latest_registrations
 from salescurve.operators.curves import CURVE_ATTRIBUTES, along_curve
-from salescurve.operators.ranking import with_rank
+from salescurve.operators.large_groups import with_rank
 
 # Resampled curves have a point at every multiple of this percentage of the selling period.
 PCT_STEP = 5

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salescurve.functions.measures import or_zero
 from salescurve.functions.polynomials import MODEL_COLUMNS, model_values
 from salescurve.operators.blocks import BLOCK_ROWS, TrainingBlocks
-from salescurve.operators.ranking import with_rank
+from salescurve.operators.large_groups import splittable, with_rank
 from salescurve.operators.requests import training_sizes
 from salescurve.operators.search import SearchSpace, refit, search
 from salescurve.sources.scratch import materialize
@@ -37,7 +37,7 @@ def backtest(
         return (F.col("campaign") == F.col("test_campaign")) & (day["x"] > hide_after)
 
     divided = materialize(
-        past.join(materialize(past.groupBy("request_id").agg(latest)), "request_id").select(
+        past.join(splittable(past.groupBy("request_id").agg(latest)), "request_id").select(
             "request_id",
             "campaign",
             F.filter("days", lambda day: ~is_hidden(day)).alias("seen"),

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from salescurve.functions.dates import campaign_day_key, days_between, year_first_date
 from salescurve.functions.measures import TICKET_MEASURES, channel_split, or_zero, total, totals
+from salescurve.operators.large_groups import splittable
 from salescurve.rules import FEEDS, MEMBERSHIP_CHANNEL
-from salescurve.sources.scratch import materialize
 
 # The most campaign ids that are broadcast, about 50 MB as a hash table.
 MAX_BROADCAST_IDS = 1_000_000
@@ -84,7 +84,7 @@ def rejected_lines(lines: DataFrame, validated: DataFrame | None = None) -> Data
     reason = F.when(F.col("campaign_id").isNull(), "no_campaign_id")
     if validated is not None:
         known = validated.groupBy("campaign_id").agg(F.bool_or("usable").alias("usable"))
-        lines = lines.join(materialize(known), "campaign_id", "left")
+        lines = lines.join(splittable(known), "campaign_id", "left")
         reason = reason.when(F.col("usable").isNull(), "unknown_campaign")
         reason = reason.when(~F.col("usable"), "unusable_campaign")
     reason = reason.when(or_zero(F.length("sale_date")) == 0, "no_date")

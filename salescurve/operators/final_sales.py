@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salescurve.functions.measures import or_zero
 from salescurve.operators.catalog import products_by_name
 from salescurve.operators.curve_reports import PCT_STEP
+from salescurve.operators.large_groups import splittable
 from salescurve.sources.scratch import materialize
 
 _STAGES = {"quarter_progress": 25, "half_progress": 50, "actual_final": 100}
@@ -46,7 +47,7 @@ def predict_final_sales(
             *(F.sum(name).alias(f"{name}_sum") for name in _PRODUCT_MEANS),
         )
         means = [_product_mean(name, overall[name]) for name in _PRODUCT_MEANS]
-        examples = campaigns.join(materialize(sums), "product", "left").withColumn(
+        examples = campaigns.join(splittable(sums), "product", "left").withColumn(
             "features", array_to_vector(F.array("quarter_progress", "half_progress", *means))
         )
         ridge = LinearRegression(

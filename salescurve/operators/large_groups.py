@@ -1,4 +1,4 @@
-"""Numbering rows in sorted order without a window, for groups that may be of any size."""
+"""Ways to join and to rank when a single key may hold a large share of all rows."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -12,6 +12,16 @@ from salescurve.sources.scratch import materialize
 _ROW_BITS = 33
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined, on its own grouping key, to rows that may have a hot key.
+
+    Left in place, it would pin each key to one task: Spark splits a hot key only between two plain
+    shuffles. One more shuffle restores that, and shows Spark whether the result is small enough to
+    broadcast.
+    """
+    return aggregate.hint("rebalance")
+
+
 def with_rank(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `rank`, each row's number from 0 in the `order` of columns that together are unique.
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from salescurve.functions.dates import month_start
 from salescurve.functions.measures import money, or_zero, totals
+from salescurve.operators.large_groups import splittable
 from salescurve.rules import LEDGER_DRAW_COLUMNS, SOLD_STATUSES
-from salescurve.sources.scratch import materialize
 
 DRAW = ["ledger", "draw_no"]
 TICKET = [*DRAW, "ticket_no"]
@@ -176,7 +176,7 @@ def stray_receipts(
     tickets: DataFrame, receipts: DataFrame, statuses: Sequence[int] = SOLD_STATUSES
 ) -> DataFrame:
     """The receipt rows that belong to no sold ticket, each with the `reason`."""
-    known_draws = materialize(tickets.select(*DRAW, F.lit(True).alias("known_draw")).distinct())
+    known_draws = splittable(tickets.select(*DRAW, F.lit(True).alias("known_draw")).distinct())
     reason = (
         F.when(F.col("listed_rows") > 0, "not_sold")
         .when(F.col("known_draw"), "unknown_ticket")
@@ -190,7 +190,7 @@ def stray_receipts(
     )
     keyless = receipts.where(F.col("ticket_no").isNull() | F.col("draw_no").isNull())
     return keyless.withColumn("reason", F.lit("null_key")).unionByName(
-        receipts.join(materialize(unsold), TICKET)
+        receipts.join(splittable(unsold), TICKET)
     )
 
 
@@ -218,12 +218,12 @@ def shared_draws(
     )
 
 
-def paid_ticket_estimates(receipts: DataFrame, precision_bits: int = 13) -> DataFrame:
+def paid_ticket_estimates(receipts: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Per ledger and month, the receipts and an estimate of the tickets paid in it and up to it.
 
     Each month is one Theta sketch, which keeps the 2 ** `precision_bits` smallest ticket hashes
-    whatever the order or repetition of rows. It is exact below that size; above it, 13 bits give
-    a standard error of 1.1%. The running figure merges sketches instead of rereading receipts.
+    whatever the order or repetition of rows. It is exact below that size; above it, 14 bits give
+    a standard error of 0.8%. The running figure merges sketches instead of rereading receipts.
     """
     so_far = Window.partitionBy("ledger").orderBy("paid_month")
     ticket = F.xxhash64("draw_no", "ticket_no")

@@ -12,8 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescurve.operators.large_groups import with_rank
 from salescurve.operators.numpy_tasks import Values, per_group, sorted_by
-from salescurve.operators.ranking import with_rank
 from salescurve.sources.scratch import materialize
 
 # A Z-order interleaves 16 bits of each of this many directions; the last bit stands for `_CELL`.

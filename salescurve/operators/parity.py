@@ -19,7 +19,6 @@ from salescurve.functions.shuffles import first_in_shuffles
 from salescurve.operators.blocks import TrainingBlocks, ordinals, period_of
 from salescurve.operators.numpy_tasks import Values
 from salescurve.operators.search import SearchSpace, held_out_points
-from salescurve.sources.scratch import materialize
 
 
 def power_basis_models(blocks: TrainingBlocks, space: SearchSpace) -> DataFrame:
@@ -49,7 +48,7 @@ def power_basis_models(blocks: TrainingBlocks, space: SearchSpace) -> DataFrame:
 
     choice = ["degree", "left_out_ordinal"]
     choices = blocks.solve(split_factors, factor_of, choose, "degree long, left_out_ordinal long")
-    chosen = blocks.joined(materialize(choices.select("request_id", *choice)), ["request_id"])
+    chosen = blocks.joined(choices.select("request_id", *choice), ["request_id"])
     return chosen.solve(refit_factor, factor_of, refit, "coefficients array<double>", choice)
 
 

@@ -11,6 +11,7 @@ from salescurve.functions.dates import hour_start, month_start
 from salescurve.functions.measures import money, total, totals
 from salescurve.rules import MEMBERSHIP_CHANNEL, ONLINE_OFFICE_ID, RAFFLE_TAG_PREFIXES
 from salescurve.sources.schemas import DIGITAL_EXTRACT
+from salescurve.sources.scratch import materialize
 
 EDITION_DAY = ["product_id", "edition", "campaign", "sale_date"]
 
@@ -85,9 +86,11 @@ def tag_audit(purchases: DataFrame, prefixes: Sequence[str] = RAFFLE_TAG_PREFIXE
 def office_ranking(
     raffles: DataFrame, channel: str = MEMBERSHIP_CHANNEL, online_office_id: int = ONLINE_OFFICE_ID
 ) -> DataFrame:
-    """Each office's membership sales per month and its `place` by tickets; ties share a place."""
-    by_tickets = Window.partitionBy("sale_month").orderBy(F.desc("tickets"))
-    return (
+    """Each office's membership sales per month and its `place` by tickets; ties share a place.
+
+    The window runs over a month's distinct totals, which stay few however many offices there are.
+    """
+    offices = materialize(
         raffles.where(is_office_membership(channel, online_office_id))
         .where(F.col("purchased_at").isNotNull())
         .groupBy(month_start(F.col("purchased_at")).alias("sale_month"), "office_id")
@@ -96,8 +99,11 @@ def office_ranking(
             money(total(amount())).alias("revenue"),
             F.count_distinct("campaign").alias("campaigns"),
         )
-        .withColumn("place", F.rank().over(by_tickets).cast("long"))
     )
+    by_tickets = Window.partitionBy("sale_month").orderBy(F.desc("tickets"))
+    ahead = F.sum("count").over(by_tickets) - F.col("count")
+    places = offices.groupBy("sale_month", "tickets").count().withColumn("place", ahead + 1)
+    return offices.join(places, ["sale_month", "tickets"]).select(*offices.columns, "place")
 
 
 def amount_quantiles(raffles: DataFrame, accuracy: int = 2000) -> DataFrame:

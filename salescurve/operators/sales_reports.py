@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salescurve.functions.dates import year_first_date
 from salescurve.functions.measures import money, or_zero, total, totals
 from salescurve.operators.curves import is_before_close
+from salescurve.operators.large_groups import splittable
 from salescurve.sources.scratch import materialize
 
 
@@ -60,7 +61,7 @@ def channel_shares(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("campaign_id", "feed", "channel")
         .agg(F.count("*").alias("lines"), *totals("tickets"))
     )
-    campaigns = materialize(
+    campaigns = splittable(
         channels.groupBy("campaign_id")
         .agg(F.sum("tickets").alias("campaign_tickets"))
         .join(catalog.select("campaign_id", "campaign"), "campaign_id")

@@ -28,12 +28,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a reliable checkpoint and continue from there.
-
-    This serves results that several later steps read. It also serves an aggregate that is joined
-    to facts on its own grouping key: Spark splits a hot join key only between two plain shuffles,
-    which the checkpoint restores.
-    """
+    """Compute `rows` once into a reliable checkpoint, for several later steps to read."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))

@@ -12,7 +12,7 @@ from salescurve.operators import feeds, ledgers, parity, regression, search
 from salescurve.operators.blocks import TrainingBlocks
 from salescurve.operators.catalog import validate_campaigns
 from salescurve.operators.comparables import nearest_finished
-from salescurve.operators.ranking import with_rank
+from salescurve.operators.large_groups import with_rank
 from salescurve.plans import curves, extracts, peers_sql
 from salescurve.plans.models import forecaster_for
 from salescurve.sources.inputs import Inputs
