@@ -28,7 +28,8 @@ from salescurve.sources.scratch import materialize
 class Forecaster:
     """Forecasts any number of requests together; a faulty request never stops the others.
 
-    Each stage is computed when first needed, and checkpointed if several later ones read it.
+    The curves are read once, on construction. Each later stage is computed when first needed, and
+    checkpointed if several others read it.
 
     Args:
         curves: sales curves with a `run_name`, as `build_curves` gives them.
@@ -36,7 +37,7 @@ class Forecaster:
         feature: the curve column to use as x. Forecasts are read off at x from 0 to 1.
         label: the curve column to use as y, a share of the issue.
         space: the candidates that the model search tries.
-        block_rows: about the most training rows that one task holds at a time.
+        block_rows: the number of training rows beyond which a request is shared among tasks.
     """
 
     def __init__(

@@ -103,9 +103,15 @@ def ticket_values(
     )
     return (
         tickets.where(is_sold(statuses) & F.col("ticket_no").isNotNull())
+        .groupBy(*TICKET)
+        .agg(F.count("*").alias("copies"))
         .join(claims, DRAW)
-        .groupBy(*TICKET, "campaign")
-        .agg(F.sum("claims").alias("tickets"), money(F.sum("prices")).alias("revenue"))
+        .select(
+            *TICKET,
+            "campaign",
+            (F.col("copies") * F.col("claims")).alias("tickets"),
+            money(F.col("copies") * F.col("prices")).alias("revenue"),
+        )
     )
 
 

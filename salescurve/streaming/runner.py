@@ -114,7 +114,10 @@ def keep_merged(
     def take_in(batch: DataFrame, batch_no: int) -> None:
         added = materialize(summarise(batch))
         rows = materialize(table.rows_for(added.select(*key)))
-        if rows.where(F.col("batch_no") >= batch_no).isEmpty():
+        (last_applied,) = rows.agg(F.coalesce(F.max("batch_no"), F.lit(-1))).first()
+        if last_applied > batch_no:
+            raise RuntimeError(f"the table in {folder} is ahead of its stream's recorded progress")
+        if last_applied < batch_no:
             merged = merge(rows.drop("batch_no").unionByName(added))
             rows = merged.withColumn("batch_no", F.lit(batch_no).cast("long"))
         table.replace(added.select(*key), rows)
