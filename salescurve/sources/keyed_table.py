@@ -9,11 +9,12 @@ One job at a time may change a table.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from salescurve.sources.folders import Folder
+from salescurve.sources.schemas import TEXT, extended
 
 # The default number of hash buckets. Choose it so that rewriting one bucket stays cheap.
 BUCKETS = 16
@@ -32,8 +33,8 @@ class KeyedTable:
     """A table kept under `<folder>/rows`, where any Parquet reader finds it.
 
     Attributes:
-        partition: an expression over key columns with a bounded number of values, such as a month
-            or a `hash_bucket`. It must stay the same for the life of the table.
+        partition: a date or number, computed from key columns, with a bounded number of values,
+            such as a month or a `hash_bucket`. It must stay the same for the life of the table.
     """
 
     spark: SparkSession
@@ -43,7 +44,8 @@ class KeyedTable:
 
     def read(self, first_partition: str = "") -> DataFrame:
         """The rows, none before the first change; optionally from one partition name on."""
-        return self._current().where(F.col(_PART) >= first_partition).drop(_PART)
+        chosen = [name for name in self.partitions() if name >= first_partition]
+        return self._current(chosen).drop(_PART)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of `keys`, read from their partitions alone."""
@@ -51,10 +53,7 @@ class KeyedTable:
 
     def partitions(self) -> list[str]:
         """The names of all partitions ever written, even if they have no rows, in order."""
-        prefix = f"{_PART}="
-        names = Folder(self.spark, f"{self.folder}/rows").names()
-        written = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
-        return sorted(written.union(self._noted()))
+        return sorted(self._published().union(self._noted()))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store `rows` in place of any that have the same `key`."""
@@ -80,13 +79,13 @@ class KeyedTable:
         noted = self._noted()
         if not noted:
             return
-        staged = self._scan("staged")
+        staged = self._staged()
         writer = staged.write.partitionBy(_PART).option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.folder}/rows", mode="overwrite")
         # A dynamic overwrite passes over partitions that have no row left.
         no_rows = staged.drop(_PART).limit(0)
         for name in set(noted) - set(_distinct(staged, F.col(_PART))):
-            no_rows.write.parquet(f"{self.folder}/rows/{_PART}={name}", mode="overwrite")
+            no_rows.write.parquet(self._path_of(name), mode="overwrite")
         Folder(self.spark, self.folder).write_text("note", "")
 
     def _noted(self) -> list[str]:
@@ -94,22 +93,33 @@ class KeyedTable:
         note = Folder(self.spark, self.folder).read_text("note")
         return note.removesuffix(_END_OF_NOTE).split("\n") if note.endswith(_END_OF_NOTE) else []
 
-    def _current(self) -> DataFrame:
-        rows, noted = self._scan("rows"), self._noted()
+    def _published(self) -> set[str]:
+        names = Folder(self.spark, f"{self.folder}/rows").names()
+        return {name.partition("=")[2] for name in names if name.startswith(f"{_PART}=")}
+
+    def _current(self, partitions: list[str]) -> DataFrame:
+        """The rows of some partitions; the files of the others are not even listed."""
+        noted = self._noted()
+        settled = sorted(self._published().intersection(partitions).difference(noted))
+        base = {"basePath": f"{self.folder}/rows"} if settled else {}
+        rows = self._reader().options(**base).parquet(*map(self._path_of, settled))
         if not noted:
             return rows
-        return rows.where(~F.col(_PART).isin(noted)).unionByName(self._scan("staged"))
+        return rows.unionByName(self._staged().where(F.col(_PART).isin(partitions)))
 
     def _matching(self, keys: DataFrame, partitions: list[str], how: str) -> DataFrame:
         wanted = keys.toDF(*(f"wanted_{name}" for name in keys.columns))
         same_key = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
-        return self._current().where(F.col(_PART).isin(partitions)).join(wanted, same_key, how)
+        return self._current(partitions).join(wanted, same_key, how)
+
+    def _staged(self) -> DataFrame:
+        return self._reader().parquet(f"{self.folder}/staged")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(extended(self.schema, **{_PART: TEXT}))
 
-    def _scan(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        schema = StructType([*self.schema, StructField(_PART, StringType())])
-        existing = [path] if Folder(self.spark, path).names() else []
-        return self.spark.read.schema(schema).parquet(*existing)
+    def _path_of(self, partition: str) -> str:
+        return f"{self.folder}/rows/{_PART}={partition}"
 
     def _partition_name(self) -> Column:
         return F.coalesce(self.partition.cast("string"), F.lit("-"))
