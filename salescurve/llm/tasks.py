@@ -7,7 +7,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -53,6 +54,24 @@ def map_partitions(
     return rows.mapInArrow(apply, schema)
 
 
+class Shared[T]:
+    """A value of bounded size that is sent to each executor once.
+
+    Unlike a plain broadcast, it can hold this package's classes where executors lack the package.
+    """
+
+    def __init__(self, spark: SparkSession, value: T) -> None:
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        self._value: T | None = None
+
+    @property
+    def value(self) -> T:
+        """The value, unpacked at its first use in a task."""
+        if self._value is None:
+            self._value = cloudpickle.loads(self._pickled.value)
+        return self._value
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows that come from one file out to all cores, since it may be a single row group."""
     if len(rows.inputFiles()) != 1:

@@ -56,8 +56,9 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, in that order."""
-        sizes = self.sizes[rows]
-        return Ragged.of_sizes(self.values[ranges(self.bounds[rows], sizes)], sizes)
+        starts = self.bounds[rows]
+        sizes = self.bounds[rows + 1] - starts
+        return Ragged.of_sizes(self.values[ranges(starts, sizes)], sizes)
 
     def reduce(self, operation: np.ufunc, values: np.ndarray) -> np.ndarray:
         """Fold numbers that lie like this table's values, row by row; an empty row gives 0."""
