@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 GIVEN_NAMES = (
     "Alejandro|Alice|Ana|Andrew|Anna|Anne|Antonio|Barbara|Camille|Carlos|Carmen|Charles|Claire|"
     "Daniel|David|Elena|Elizabeth|Emily|Emma|Fatima|Francisco|François|Hans|Isabel|Jacques|James|"
-    "Jane|Javier|Jean|Jennifer|Jessica|John|José|Joseph|Juan|Julia|Jürgen|Karl|Klaus|Laura|Linda|"
-    "Louis|Lucía|Luis|Manuel|Maria|María|Marie|Mary|Matthew|Michael|Michel|Miguel|Mohammed|Monika|"
-    "Nathalie|Patricia|Paul|Pedro|Peter|Philippe|Pierre|Priya|Richard|Robert|Sabine|Sarah|Sophie|"
-    "Stefan|Susan|Thomas|Ursula|William|Wolfgang"
+    "Jane|Javier|Jean|Jennifer|Jessica|John|José|Joseph|Juan|Julia|Jürgen|Karl|Klaus|Laura|"
+    "Linda|Louis|Lucía|Luis|Manuel|Maria|María|Marie|Mary|Matthew|Michael|Michel|Miguel|"
+    "Mohammed|Monika|Nathalie|Patricia|Paul|Pedro|Peter|Philippe|Pierre|Priya|Richard|Robert|"
+    "Sabine|Sarah|Sophie|Stefan|Susan|Thomas|Ursula|William|Wolfgang"
 )
 STREET_WORDS = "Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Place|Road|Rd|Square|Street|St|Way"
 TOP_DOMAINS = "com|org|net|edu|gov|info|io|co|uk|us|ca|de|at|ch|fr|es|mx|it|nl"
@@ -194,47 +194,56 @@ KINDS = (
 )
 
 
+def by_kind(number: Column, value_of: Callable[[Kind], Column | None]) -> Column:
+    """The value for the kind with the given place in `KINDS`; null where it has none."""
+    cases = [(at, value) for at, kind in enumerate(KINDS) if (value := value_of(kind)) is not None]
+    return F.coalesce(*(F.when(number == at, value) for at, value in cases))
+
+
 def _either(holds: Column) -> Column:
-    return F.when(holds, 1).otherwise(-1)
+    return F.coalesce(2 * holds.cast("int") - 1, F.lit(0))
 
 
 def _only(holds: Column, vote: int) -> Column:
     return F.when(holds, vote).otherwise(0)
 
 
-def _after(words: str, before: Column, within: int) -> Column:
-    return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}}).{{0,{within}}}\z")
+def _announced(span: Column, words: str, within: int) -> Column:
+    return span.before.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}}).{{0,{within}}}\z")
 
 
-def _form(kind: Kind, span: Column, before: Column, after: Column) -> Column:
-    return _either(span.rlike(kind.form)) if kind.form else F.lit(0)
+def _form(span: Column) -> Column:
+    return _either(by_kind(span.kind, lambda kind: kind.form and span.text.rlike(kind.form)))
 
 
-def _checksum(kind: Kind, span: Column, before: Column, after: Column) -> Column:
-    return _either(kind.check(span)) if kind.check else F.lit(0)
+def _checksum(span: Column) -> Column:
+    return _either(span.passes)
 
 
-def _placeholder(kind: Kind, span: Column, before: Column, after: Column) -> Column:
-    return _only(span.rlike(PLACEHOLDER), -1)
+def _placeholder(span: Column) -> Column:
+    return _only(span.text.rlike(PLACEHOLDER), -1)
 
 
-def _gazetteer(kind: Kind, span: Column, before: Column, after: Column) -> Column:
-    return _only(span.rlike(kind.gazetteer), 1) if kind.gazetteer else F.lit(0)
+def _gazetteer(span: Column) -> Column:
+    listed = by_kind(span.kind, lambda kind: kind.gazetteer and span.text.rlike(kind.gazetteer))
+    return _only(listed, 1)
 
 
-def _cue(kind: Kind, span: Column, before: Column, after: Column) -> Column:
-    return _only(_after(kind.cues, before, 12), 1)
+def _cue(span: Column) -> Column:
+    return _only(by_kind(span.kind, lambda kind: _announced(span, kind.cues, 12)), 1)
 
 
-def _counter_cue(kind: Kind, span: Column, before: Column, after: Column) -> Column:
-    return _only(_after(COUNTER_CUES, before, 9), -1)
+def _counter_cue(span: Column) -> Column:
+    return _only(_announced(span, COUNTER_CUES, 9), -1)
 
 
-def _run_on(kind: Kind, span: Column, before: Column, after: Column) -> Column:
-    return _only(before.rlike(r"(?:[\p{L}\d/]|\d[.-])\z") | after.rlike(r"^(?:\w|[.-]\d)"), -1)
+def _run_on(span: Column) -> Column:
+    glued = span.before.rlike(r"(?:[\p{L}\d/]|\d[.-])\z") | span.after.rlike(r"^(?:\w|[.-]\d)")
+    return _only(glued, -1)
 
 
-# Each labeler sees the kind, the span, and the text just before and after it.
+# Each labeler sees a span's `kind`, its `text`, whether it `passes` the kind's check, and the text
+# just `before` and `after` it.
 LABELERS = {
     "form": _form,
     "checksum": _checksum,

@@ -7,15 +7,14 @@ projections: no text is shuffled and no Python runs on the executors.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import groupby
-from operator import add, attrgetter
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescurve.llm.arrays import excerpt, let, running, text_blocks
-from salescurve.llm.labelers import KINDS, LABELERS, Kind
+from salescurve.llm.labelers import KINDS, LABELERS, Kind, by_kind
 from salescurve.llm.tables import whole_text
 from salescurve.llm.weak_supervision import fit_label_model, fit_soft_logistic
 from salescurve.sources.scratch import materialize
@@ -130,64 +129,68 @@ def _with_coverage(spans: Column, body: Callable[[Column, Column], Column]) -> C
 
 def _candidates(text: Column) -> Column:
     """The spans that any kind's pattern proposes, with their `votes` and `features`."""
-    hint_of = attrgetter("hint")
-    groups = [
-        F.when(text.rlike(hint), F.concat(*(_matches(text, kind) for kind in kinds)))
-        for hint, kinds in groupby(sorted(KINDS, key=hint_of), hint_of)
-    ]
-    return F.flatten(F.array_compact(F.array(*groups)))
+    hints = sorted({kind.hint for kind in KINDS})
+
+    def search(hinted: Column) -> Column:
+        def matches(kind: Kind) -> Column:
+            found = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
+            return F.when(hinted[hints.index(kind.hint)], found)
+
+        return F.array(*map(matches, KINDS))
+
+    def locate(found: Column, number: Column) -> Column:
+        gaps = by_kind(number, lambda kind: F.split(text, kind.pattern))
+        return F.when(F.size(found) > 0, let(gaps, lambda cut: _located(number, found, cut)))
+
+    per_kind = F.transform(let(F.array(*(text.rlike(hint) for hint in hints)), search), locate)
+    return F.transform(F.flatten(F.array_compact(per_kind)), _judged)
 
 
-def _matches(text: Column, kind: Kind) -> Column:
+def _located(number: Column, found: Column, gaps: Column) -> Column:
     """Spark gives matches without their places, so these are summed from the text between them."""
 
-    def located(found: Column, gaps: Column) -> Column:
-        def describe(span: Column, at: Column, passed: Column) -> Column:
-            start = passed[at] + F.length(gaps[at])
-            reach = F.lit(_CONTEXT)
-            around = _struct(before=F.right(gaps[at], reach), after=F.left(gaps[at + 1], reach))
-            return let(around, lambda near: _candidate(kind, span, start, near.before, near.after))
-
-        steps = F.transform(found, lambda span, at: F.length(gaps[at]) + F.length(span))
-        return let(
-            let(steps, lambda lengths: running(lengths, add)),
-            lambda passed: F.transform(found, lambda span, at: describe(span, at, passed)),
+    def describe(text: Column, at: Column, passed: Column) -> Column:
+        return _struct(
+            kind=number,
+            text=text,
+            start=passed[at] + F.length(gaps[at]),
+            before=F.substring(gaps[at], -_CONTEXT, _CONTEXT),
+            after=F.substring(gaps[at + 1], 1, _CONTEXT),
+            passes=by_kind(number, lambda kind: kind.check and kind.check(text)),
         )
 
-    def of_matches(found: Column) -> Column:
-        gaps = F.when(F.size(found) > 0, F.split(text, kind.pattern))
-        return let(gaps, lambda between: located(found, between))
+    steps = F.transform(found, lambda text, at: F.length(gaps[at]) + F.length(text))
+    return let(
+        let(steps, lambda lengths: running(lengths, add)),
+        lambda passed: F.transform(found, lambda text, at: describe(text, at, passed)),
+    )
 
-    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), of_matches)
 
-
-def _candidate(kind: Kind, span: Column, start: Column, before: Column, after: Column) -> Column:
-    number = F.lit(KINDS.index(kind))
+def _judged(span: Column) -> Column:
     traits = {
-        "shape": F.regexp_replace(F.regexp_replace(span, r"\p{L}++", "a"), r"\d++", "0"),
-        "length": F.floor(2 * F.log2(F.length(span))),
-        "word before": F.lower(F.regexp_extract(before, r"(\p{L}++)\P{L}*+\z", 1)),
-        "sign after": F.left(after, F.lit(1)),
+        "shape": F.regexp_replace(F.regexp_replace(span.text, r"\p{L}++", "a"), r"\d++", "0"),
+        "length": F.floor(2 * F.log2(F.length(span.text))),
+        "word before": F.lower(F.regexp_extract(span.before, r"(\p{L}++)\P{L}*+\z", 1)),
+        "sign after": F.substring(span.after, 1, 1),
     }
     hashed = [
-        F.pmod(F.hash(number, F.lit(name), trait), F.lit(_TRAITS)) + _FIRST_TRAIT
+        F.pmod(F.hash(span.kind, F.lit(name), trait), F.lit(_TRAITS)) + _FIRST_TRAIT
         for name, trait in traits.items()
     ]
-    passes = kind.check(span) if kind.check else F.lit(True)
+    is_base = span.kind.isin([at for at, kind in enumerate(KINDS) if kind.base])
 
     def with_votes(votes: Column) -> Column:
         voted = F.transform(votes, lambda vote, at: len(KINDS) + 3 * at + vote + 1)
         return _struct(
-            start=start,
-            kind=number,
-            end=start + F.length(span),
-            valid=passes if kind.base else F.lit(None).cast("boolean"),
+            start=span.start,
+            kind=span.kind,
+            end=span.start + F.length(span.text),
+            valid=F.when(is_base, F.coalesce(span.passes, F.lit(True))),
             votes=votes,
-            features=F.concat(F.array(number), voted, F.array(*hashed)),
+            features=F.concat(F.array(span.kind), voted, F.array(*hashed)),
         )
 
-    votes = [vote(kind, span, before, after) for vote in LABELERS.values()]
-    return let(F.array(*votes), with_votes)
+    return let(F.array(*(vote(span) for vote in LABELERS.values())), with_votes)
 
 
 def _struct(**fields: Column) -> Column:
