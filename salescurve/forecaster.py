@@ -20,7 +20,7 @@ from salescurve.operators.requests import (
     rejection_reason,
     validate_requests,
 )
-from salescurve.operators.search import SearchSpace, refit, search
+from salescurve.operators.search import SearchSpace, best_models
 from salescurve.rules import RUN_FEEDS
 from salescurve.sources.scratch import materialize
 
@@ -97,8 +97,11 @@ class Forecaster:
 
     @cached_property
     def models(self) -> DataFrame:
-        """One model per accepted request: the degree that wins its search, refitted."""
-        return materialize(refit(self.blocks, search(self.blocks, self.space)))
+        """One model per accepted request: the degree that wins its search, refitted.
+
+        Each action on it searches anew, so materialize it to read it more than once.
+        """
+        return best_models(self.blocks, self.space)
 
     def models_of_degree(self, degree: int) -> DataFrame:
         """One model of the given degree per accepted request, fitted to all its rows."""

@@ -58,11 +58,15 @@ def split_errors(
 
 
 def r_squared(errors: np.ndarray) -> np.ndarray:
-    """From `split_errors`, R-squared per split and degree from 1; 1 or 0 on constant labels."""
+    """From `split_errors`, R-squared per split and degree from 1.
+
+    It is 1 or 0 on constant labels, and NaN on a single one.
+    """
     (rows, squares, spread), by_degree = errors[:3], errors[4:]
     on_constant = np.where(by_degree <= _EXACT_ERROR**2 * rows, 1, 0 * by_degree)
     with np.errstate(all="ignore"):
-        return np.where(varies(spread, squares), 1 - by_degree / spread, on_constant).T
+        scores = np.where(varies(spread, squares), 1 - by_degree / spread, on_constant)
+    return np.where(rows > 1, scores, np.nan).T
 
 
 def _orthogonal(

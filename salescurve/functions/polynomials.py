@@ -12,12 +12,6 @@ from pyspark.sql import functions as F
 MODEL_COLUMNS = ("x_low", "x_high", "coefficients")
 
 
-def polynomial_terms(x: Column, degree: int) -> Column:
-    """The Chebyshev terms 0 to `degree` of an x that lies between 0 and 1."""
-    angle = F.acos(2 * x - 1)
-    return F.array(*(F.cos(k * angle) for k in range(degree + 1)))
-
-
 def model_values(xs: Column) -> Column:
     """The values of the model in the same row at a list of x, in or out of its range.
 
@@ -30,14 +24,3 @@ def model_values(xs: Column) -> Column:
         return pd.Series([model(x) for model, x in zip(models, xs)], dtype=object)
 
     return values(xs, *MODEL_COLUMNS)
-
-
-def r2_score(actual: Column, predicted: Column) -> Column:
-    """The aggregate 1 - SSE / SST, which can be negative, unlike Spark's `regr_r2`.
-
-    Constant actual values give 1 if they are predicted to within 1e-9, and otherwise 0.
-    """
-    error = actual - predicted
-    exact = (F.max(F.abs(error)) <= 1e-9).cast("double")
-    explained = 1 - F.try_divide(F.avg(error * error), F.var_pop(actual))
-    return F.when(F.min(actual) == F.max(actual), exact).otherwise(explained)

@@ -1,8 +1,7 @@
 """Seeded shuffles of the rows 0 to n - 1, in which a task can place its own rows without the rest.
 
-Up to `LISTED_ROWS` rows the shuffle is NumPy's `RandomState` permutation, a frozen stream that
-scikit-learn also uses, so a holdout can be reproduced in a notebook. Longer shuffles are never
-listed: a Feistel network with cycle walking (Black and Rogaway, 2002) computes each place alone.
+A shuffle is never listed: a Feistel network with cycle walking (Black and Rogaway, 2002) computes
+each place alone, from the seed and the number of rows.
 """
 
 import math
@@ -10,52 +9,36 @@ from collections.abc import Sequence
 
 import numpy as np
 
-LISTED_ROWS = 100_000
 _FEISTEL_STEPS = 8
 
 
 def shuffled_places(ordinals: np.ndarray, rows: int, seeds: Sequence[int]) -> np.ndarray:
     """The places, from 0, that the rows numbered `ordinals` take; one column per seed."""
-    places = np.empty((len(ordinals), len(seeds)), dtype=np.int64)
-    random = np.random.RandomState(0)
-    for column, seed in enumerate(seeds):
-        random.seed(seed)
-        if rows <= LISTED_ROWS:
-            places[:, column] = random.permutation(rows).argsort()[ordinals]
-        else:
-            places[:, column] = _feistel(ordinals, rows, random, backwards=False)
-    return places
+    return _feistel(ordinals, rows, seeds, backwards=False)
 
 
 def first_in_shuffles(rows: int, seeds: np.ndarray) -> np.ndarray:
     """For each seed, the ordinal of the row that takes place 0."""
     distinct, index = np.unique(seeds, return_inverse=True)
-    firsts = np.empty(len(distinct), dtype=np.int64)
-    random = np.random.RandomState(0)
-    for slot, seed in enumerate(distinct):
-        random.seed(seed)
-        if rows <= LISTED_ROWS:
-            firsts[slot] = random.permutation(rows)[0]
-        else:
-            firsts[slot] = _feistel(np.zeros(1), rows, random, backwards=True)[0]
-    return firsts[index]
-
-
-def _feistel(
-    values: np.ndarray, rows: int, random: np.random.RandomState, backwards: bool
-) -> np.ndarray:
+    return _feistel(np.zeros(1), rows, distinct, backwards=True)[0, index]
+
+
+def _feistel(values: np.ndarray, rows: int, seeds: Sequence[int], backwards: bool) -> np.ndarray:
     """Permute the cells of the smallest square that holds `rows`, until all fall inside again."""
     side = math.isqrt(rows - 1) + 1
-    shifts = random.randint(side, size=(_FEISTEL_STEPS, side))
-    values = values.astype(np.int64)
-    pending = np.ones(len(values), dtype=bool)
-    while pending.any():
-        left, right = np.divmod(values[pending], side)
+    # NumPy guarantees a bit generator's raw stream, so a seed means the same in every release.
+    draws = [np.random.PCG64([seed, rows]).random_raw((_FEISTEL_STEPS, side)) for seed in seeds]
+    shifts = (np.hstack(draws) % np.uint64(side)).astype(np.int64)
+    cells = np.repeat(values.astype(np.int64), len(seeds))
+    pending = np.arange(len(cells))
+    while len(pending):
+        (left, right), own = np.divmod(cells[pending], side), pending % len(seeds) * side
         for shift in shifts[::-1] if backwards else shifts:
             if backwards:
-                left, right = (right - shift[left]) % side, left
+                left, right = (right - shift[own + left]) % side, left
             else:
-                left, right = right, (left + shift[right]) % side
-        values[pending] = left * side + right
-        pending = values >= rows
-    return values
+                left, right = right, left + shift[own + right]
+                right -= side * (right >= side)
+        cells[pending] = left * side + right
+        pending = pending[cells[pending] >= rows]
+    return cells.reshape(-1, len(seeds))

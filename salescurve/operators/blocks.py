@@ -24,7 +24,7 @@ BLOCK_ROWS = 20_000
 _POINTS_PER_TASK = 1_000_000
 
 # Summaries merged by one task.
-_MERGE_WIDTH = 16
+MERGE_WIDTH = 16
 
 _REQUEST_COLUMNS = ("request_id", "points", "x_low", "x_high")
 
@@ -96,6 +96,10 @@ class TrainingBlocks:
             other = materialize(other)
         return replace(self, rows=self.rows.join(other, list(on), how))
 
+    def only(self, whole: bool) -> Self:
+        """The blocks of the requests that are, or are not, one `whole` block."""
+        return replace(self, rows=self.rows.where(F.col("whole") == whole))
+
     def points(self) -> DataFrame:
         """One row per training point, with its `ordinal` from 0 within its request."""
         named = F.transform(
@@ -137,8 +141,7 @@ class TrainingBlocks:
         def result(row: Values, summary: np.ndarray) -> Values:
             return {name: row[name] for name in own.names} | finish(row, summary)
 
-        small = replace(self, rows=self.rows.where("whole"))
-        results = small.map(lambda block: result(block, summarise(block)), ddl)
+        results = self.only(whole=True).map(lambda block: result(block, summarise(block)), ddl)
         if self.most_blocks == 1:
             return results
         large = self.merged_summaries(summarise, merge, carried)
@@ -147,7 +150,7 @@ class TrainingBlocks:
     def block_summaries(self, summarise: Summarise, carried: Sequence[str] = ()) -> DataFrame:
         """The packed `summary` of each block of the requests that have several."""
         kept = self.rows.select(*_REQUEST_COLUMNS, *carried, "block").schema
-        return replace(self, rows=self.rows.where(~F.col("whole"))).map(
+        return self.only(whole=False).map(
             lambda block: block | {"summary": pack(summarise(block))},
             f"{kept.toDDL()}, summary binary",
         )
@@ -156,26 +159,40 @@ class TrainingBlocks:
         self, summarise: Summarise, merge: Merge, carried: Sequence[str] = ()
     ) -> DataFrame:
         """The packed `summary` of each request that has several blocks."""
-
-        def merge_group(group: Values) -> Values:
-            merged = merge(*map(unpack, sorted_by(group, "block")["summary"]))
-            first = {name: values[0] for name, values in group.items()}
-            return first | {"block": first["parent"], "summary": pack(merged)}
-
         summaries, width = self.block_summaries(summarise, carried), self.most_blocks
         while width > 1:
-            parents = summaries.withColumn("parent", F.floor(F.col("block") / _MERGE_WIDTH))
-            groups = parents.groupBy("request_id", "parent")
-            summaries = per_group(groups, merge_group, summaries.schema.toDDL())
-            width = math.ceil(width / _MERGE_WIDTH)
+            summaries, width = merge_level(summaries, merge), math.ceil(width / MERGE_WIDTH)
         return summaries
 
 
+def with_parent(summaries: DataFrame) -> DataFrame:
+    """Add the `parent` under which `MERGE_WIDTH` neighbouring blocks of a request are merged."""
+    return summaries.withColumn("parent", F.floor(F.col("block") / MERGE_WIDTH))
+
+
+def merge_level(summaries: DataFrame, merge: Merge) -> DataFrame:
+    """One step up the tree: each parent's merged `summary`, with its number as `block`."""
+
+    def merge_group(group: Values) -> Values:
+        merged = merge(*map(unpack, sorted_by(group, "block")["summary"]))
+        first = {name: values[0] for name, values in group.items()}
+        return first | {"block": first["parent"], "summary": pack(merged)}
+
+    groups = with_parent(summaries).groupBy("request_id", "parent")
+    return per_group(groups, merge_group, summaries.schema.toDDL())
+
+
 def per_point(field: str) -> Column:
     """One field of all points of a block, in order."""
     return F.flatten("curves.days")[field]
 
 
+def point_keys() -> dict[str, Column]:
+    """The `campaign` and `days_left` of all points of a block, in order."""
+    names = F.transform("curves", lambda c: F.array_repeat(c["campaign"], F.size(c["days"])))
+    return {"campaign": F.flatten(names), "days_left": per_point("days_left")}
+
+
 def period_of(request: Values) -> tuple[float, float]:
     """The range of x that covers a request's points and 0 to 1, where forecasts are read off."""
     return min(request["x_low"], 0.0), max(request["x_high"], 1.0)

@@ -8,7 +8,7 @@ from salescurve.functions.polynomials import MODEL_COLUMNS, model_values
 from salescurve.operators.blocks import BLOCK_ROWS, TrainingBlocks
 from salescurve.operators.large_groups import splittable, with_rank
 from salescurve.operators.requests import training_sizes
-from salescurve.operators.search import SearchSpace, refit, search
+from salescurve.operators.search import SearchSpace, best_models
 from salescurve.sources.scratch import materialize
 
 # The selling period is cut into this many stages, each with a band of its own.
@@ -52,7 +52,7 @@ def backtest(
     seen = seen.join(materialize(testable), "request_id", "semi")
     blocks = TrainingBlocks.arrange(seen, block_rows)
     return (
-        predict_points(unseen, refit(blocks, search(blocks, space)))
+        predict_points(unseen, best_models(blocks, space))
         .groupBy("request_id", F.col("campaign").alias("test_campaign"))
         .agg(
             F.max("points").alias("train_rows"),

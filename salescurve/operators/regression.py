@@ -1,5 +1,6 @@
 """Least-squares polynomials for all requests at once: with intercept, unweighted, unpenalised."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -9,9 +10,24 @@ from pyspark.sql import functions as F
 
 from salescurve.functions import least_squares
 from salescurve.functions.least_squares import all_but_one, design_matrix, factor_of
-from salescurve.operators.blocks import TrainingBlocks, centred_x, ordinals, pack, period_of, unpack
+from salescurve.operators.blocks import (
+    MERGE_WIDTH,
+    TrainingBlocks,
+    centred_x,
+    merge_level,
+    ordinals,
+    pack,
+    period_of,
+    point_keys,
+    unpack,
+    with_parent,
+)
 from salescurve.operators.numpy_tasks import Values, per_group, sorted_by
 from salescurve.rules import BASELINE_DEGREE, MAX_DEGREE
+from salescurve.sources.scratch import materialize
+
+# A model: the number of rows it was fitted to, its error on those, and its coefficients.
+FIT_COLUMNS = "fit_rows long, rmse double, coefficients array<double>"
 
 
 def fit_degree(blocks: TrainingBlocks, degree: int) -> DataFrame:
@@ -28,25 +44,36 @@ def fit_chosen(blocks: TrainingBlocks, choices: DataFrame) -> DataFrame:
     return _fit(blocks.joined(choices, ["request_id"]), carried)
 
 
+def fit_whole(block: Values) -> Values:
+    """The `FIT_COLUMNS` of a request that is one block, inside the task that holds it."""
+    return _model(block, _kept_factor(block))
+
+
+def design_terms(blocks: TrainingBlocks, degree: int) -> DataFrame:
+    """Each point's Chebyshev `terms` over the selling period, from degree 0 up to `degree`."""
+    return blocks.map(
+        lambda block: block | {"terms": list(_design(block, degree)[:, :-1])},
+        "request_id long, campaign string, days_left long, x double, terms array<double>",
+        **point_keys(),
+    )
+
+
 def _fit(blocks: TrainingBlocks, carried: Sequence[str]) -> DataFrame:
-    """Models with their `coefficients`, their number of `fit_rows` and their `rmse` on those.
+    return blocks.solve(_kept_factor, factor_of, _model, FIT_COLUMNS, carried)
 
-    The terms span only the range of the points, which keeps the fit to a young campaign accurate.
-    """
 
-    def summarise(block: Values) -> np.ndarray:
-        kept = ordinals(block) != block.get("left_out_ordinal", -1)
-        x = centred_x(block, block["x_low"], block["x_high"])
-        return factor_of(design_matrix(x[kept], block["y"][kept], block["degree"]))
+def _kept_factor(block: Values) -> np.ndarray:
+    """The terms span only the points' range, which keeps the fit to a young campaign accurate."""
+    kept = ordinals(block) != block.get("left_out_ordinal", -1)
+    x = centred_x(block, block["x_low"], block["x_high"])
+    return factor_of(design_matrix(x[kept], block["y"][kept], block["degree"]))
 
-    def finish(request: Values, factor: np.ndarray) -> Values:
-        rows = request["points"] - ("left_out_ordinal" in request)
-        coefficients = least_squares.coefficients_of(factor)
-        rmse = np.linalg.norm(factor @ np.append(coefficients, -1)) / np.sqrt(rows)
-        return {"fit_rows": rows, "rmse": rmse, "coefficients": [coefficients]}
 
-    ddl = "fit_rows long, rmse double, coefficients array<double>"
-    return blocks.solve(summarise, factor_of, finish, ddl, carried)
+def _model(request: Values, factor: np.ndarray) -> Values:
+    rows = request["points"] - ("left_out_ordinal" in request)
+    coefficients = least_squares.coefficients_of(factor)
+    rmse = np.linalg.norm(factor @ np.append(coefficients, -1)) / np.sqrt(rows)
+    return {"fit_rows": rows, "rmse": rmse, "coefficients": [coefficients]}
 
 
 def degree_profile(blocks: TrainingBlocks, max_degree: int = MAX_DEGREE) -> DataFrame:
@@ -84,7 +111,9 @@ def cross_validate(blocks: TrainingBlocks, max_degree: int = MAX_DEGREE) -> Data
         return block | {"folds": len(folds), "degree": np.arange(max_degree + 1), "errors": errors}
 
     if blocks.most_blocks > 1:
-        blocks = blocks.joined(_other_blocks(blocks, max_degree), ["request_id", "block"], "left")
+        factors = blocks.block_summaries(lambda block: factor_of(_design(block, max_degree)))
+        rests = _other_blocks(factors, blocks.most_blocks)
+        blocks = blocks.joined(rests, ["request_id", "block"], "left")
     scored = blocks.map(
         score_block,
         "request_id long, points long, folds long, degree long, errors double",
@@ -110,17 +139,26 @@ def fit_cross_validated(blocks: TrainingBlocks, max_degree: int = MAX_DEGREE) ->
     return fit_chosen(blocks, requests.join(best, "request_id", "left").fillna(BASELINE_DEGREE))
 
 
-def _other_blocks(blocks: TrainingBlocks, degree: int) -> DataFrame:
-    """For each block of a request that has several, the factor of all the `rest`."""
+def _other_blocks(factors: DataFrame, most_blocks: int) -> DataFrame:
+    """For each block's factor, the factor of all the `rest` of its request.
 
-    def others(request: Values) -> Values:
-        request = sorted_by(request, "block")
-        factors = [unpack(summary) for summary in request["summary"]]
-        return request | {"rest": [pack(rest) for rest in all_but_one(factors, factors[0][:0])]}
+    That is its siblings' and the rest of its parent, so no task sees more than one family.
+    """
 
-    factors = blocks.block_summaries(lambda block: factor_of(_design(block, degree)))
-    ddl = "request_id long, block long, rest binary"
-    return per_group(factors.groupBy("request_id"), others, ddl)
+    def others(family: Values) -> Values:
+        family = sorted_by(family, "block")
+        own = [unpack(summary) for summary in family["summary"]]
+        beyond = unpack(family["beyond"][0]) if "beyond" in family else own[0][:0]
+        return family | {"rest": [pack(rest) for rest in all_but_one(own, beyond)]}
+
+    key = ["request_id", "parent"]
+    if most_blocks > MERGE_WIDTH:
+        factors = materialize(factors)
+        above = _other_blocks(merge_level(factors, factor_of), math.ceil(most_blocks / MERGE_WIDTH))
+        children = with_parent(factors).join(above.toDF(*key, "beyond"), key)
+    else:
+        children = with_parent(factors)
+    return per_group(children.groupBy(key), others, "request_id long, block long, rest binary")
 
 
 def _design(block: Values, degree: int) -> np.ndarray:

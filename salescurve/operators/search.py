@@ -20,16 +20,19 @@ from salescurve.operators.blocks import (
     TrainingBlocks,
     centred_x,
     ordinals,
-    per_point,
     period_of,
+    point_keys,
     unpack,
 )
 from salescurve.operators.numpy_tasks import Values
-from salescurve.operators.regression import fit_chosen
+from salescurve.operators.regression import FIT_COLUMNS, fit_chosen, fit_whole
 
 # Scores are ranked in steps of one over this, so that rounding noise cannot break a tie.
 _SCORE_STEPS = 1e10
 
+# From all scores of a request to the indexes of those that are wanted.
+Choose = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class SearchSpace:
@@ -86,9 +89,8 @@ def shuffle_positions(blocks: TrainingBlocks, seeds: int = rules.SEEDS) -> DataF
         places = shuffled_places(ordinals(block), block["points"], range(1, seeds + 1))
         return block | {"positions": list(places.astype(np.int32) + 1)}
 
-    names = F.transform("curves", lambda c: F.array_repeat(c["campaign"], F.size(c["days"])))
     ddl = "request_id long, campaign string, days_left long, points long, positions array<int>"
-    return blocks.map(place, ddl, campaign=F.flatten(names), days_left=per_point("days_left"))
+    return blocks.map(place, ddl, **point_keys())
 
 
 def score_candidates(blocks: TrainingBlocks, space: SearchSpace) -> DataFrame:
@@ -111,22 +113,29 @@ def rank_candidates(scores: DataFrame, places: int) -> DataFrame:
 
 def search(blocks: TrainingBlocks, space: SearchSpace, places: int = 1) -> DataFrame:
     """Run the whole search and give each request's best `places` candidates."""
+    return rank_candidates(_scored(blocks, space, partial(_leaders, places)), places)
+
 
-    def leaders(scores: np.ndarray) -> np.ndarray:
-        """Only these can place, so the other candidates need not leave their task."""
-        merit = np.nan_to_num(np.rint(scores * _SCORE_STEPS), nan=-np.inf)
-        cut = min(places, len(merit))
-        close = np.flatnonzero(merit >= np.partition(merit, -cut)[-cut])
-        return close[np.argsort(-merit[close], kind="stable")[:places]]
+def best_models(blocks: TrainingBlocks, space: SearchSpace) -> DataFrame:
+    """Each request's winning degree, refitted to all its points but the first of its shuffle.
 
-    return rank_candidates(_scored(blocks, space, leaders), places)
+    A request of one block is searched and refitted by the same task.
+    """
 
+    def search_and_fit(block: Values) -> Values:
+        leaders = _candidates(space, partial(_leaders, 1), block, _block_errors(space, block))
+        chosen = block | {name: np.ravel(values)[0] for name, values in leaders.items()}
+        return chosen | fit_whole(chosen)
 
-def refit(blocks: TrainingBlocks, winners: DataFrame) -> DataFrame:
-    """Fit each winner's degree to all points but the first of its shuffle."""
-    score = F.col("r2").alias("selection_r2")
-    choices = winners.select("request_id", "seed", "degree", "left_out_ordinal", score)
-    return fit_chosen(blocks, choices)
+    request = "request_id long, points long, x_low double, x_high double"
+    choice = "seed long, degree long, left_out_ordinal long, r2 double"
+    models = blocks.only(whole=True).map(search_and_fit, f"{request}, {choice}, {FIT_COLUMNS}")
+    if blocks.most_blocks > 1:
+        large = blocks.only(whole=False)
+        winners = search(large, space)
+        choices = winners.select("request_id", "seed", "degree", "left_out_ordinal", "r2")
+        models = models.unionByName(fit_chosen(large, choices))
+    return models.where(F.col("r2").isNotNull()).withColumnRenamed("r2", "selection_r2")
 
 
 def held_out_points(block: Values, space: SearchSpace) -> np.ndarray:
@@ -135,24 +144,8 @@ def held_out_points(block: Values, space: SearchSpace) -> np.ndarray:
     return np.hstack([places < size for size in space.holdout_sizes(block["points"])])
 
 
-def _scored(
-    blocks: TrainingBlocks, space: SearchSpace, choose: Callable[[np.ndarray], np.ndarray]
-) -> DataFrame:
+def _scored(blocks: TrainingBlocks, space: SearchSpace, choose: Choose) -> DataFrame:
     """Score the candidates of the `rounds_run`, and emit those whose indexes `choose` gives."""
-
-    def finish(request: Values, errors: np.ndarray) -> Values:
-        scores = space.rounds_run(r_squared(errors).reshape(-1, space.seeds, space.max_degree))
-        rounds, seeds, degrees = np.unravel_index(choose(scores.ravel()), scores.shape)
-        return {
-            "round_no": rounds + 1,
-            "seed": seeds + 1,
-            "degree": degrees + 1,
-            "r2": scores[rounds, seeds, degrees],
-            "rounds_run": len(scores),
-            "test_rows": space.holdout_sizes(request["points"])[rounds],
-            "left_out_ordinal": first_in_shuffles(request["points"], seeds + 1),
-        }
-
     if blocks.most_blocks > 1:
         totals = blocks.merged_summaries(partial(_block_moments, space), _add)
         moments = totals.select("request_id", F.col("summary").alias("moments"))
@@ -161,9 +154,32 @@ def _scored(
         "round_no long, seed long, degree long, r2 double,"
         " rounds_run long, test_rows long, left_out_ordinal long"
     )
+    finish = partial(_candidates, space, choose)
     return blocks.solve(partial(_block_errors, space), _add, finish, ddl)
 
 
+def _candidates(space: SearchSpace, choose: Choose, request: Values, errors: np.ndarray) -> Values:
+    scores = space.rounds_run(r_squared(errors).reshape(-1, space.seeds, space.max_degree))
+    rounds, seeds, degrees = np.unravel_index(choose(scores.ravel()), scores.shape)
+    return {
+        "round_no": rounds + 1,
+        "seed": seeds + 1,
+        "degree": degrees + 1,
+        "r2": scores[rounds, seeds, degrees],
+        "rounds_run": len(scores),
+        "test_rows": space.holdout_sizes(request["points"])[rounds],
+        "left_out_ordinal": first_in_shuffles(request["points"], seeds + 1),
+    }
+
+
+def _leaders(places: int, scores: np.ndarray) -> np.ndarray:
+    """Only these can place, so the other candidates need not leave their task."""
+    merit = np.nan_to_num(np.rint(scores * _SCORE_STEPS), nan=-np.inf)
+    cut = min(places, len(merit))
+    close = np.flatnonzero(merit >= np.partition(merit, -cut)[-cut])
+    return close[np.argsort(-merit[close], kind="stable")[:places]]
+
+
 def _splits(space: SearchSpace, block: Values) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's x, y and holdouts. Shifting y changes no score, but makes constant labels 0."""
     x, y = centred_x(block, *period_of(block)), block["y"] - block["y_low"]

@@ -12,6 +12,9 @@ from salescurve.sources.scratch import materialize
 
 _SHAPES_PER_TASK = 200_000
 
+# Every step of k-means lowers its cost, so it always comes to rest and is never cut short.
+_NO_LIMIT = 2**31 - 1
+
 
 def cluster_shapes(vectors: DataFrame, clusters: int = 4, starts: int = 5) -> DataFrame:
     """Each campaign's `cluster_no` and its `distance` from the mean shape of that cluster.
@@ -46,7 +49,7 @@ def _centres(shapes: DataFrame, clusters: int, starts: int) -> list[list[float]]
         .select(array_to_vector("shape").alias("features"))
     )
     runs = [
-        KMeans(k=clusters, seed=seed, initSteps=clusters, tol=1e-9, maxIter=300)
+        KMeans(k=clusters, seed=seed, initSteps=clusters, tol=1e-9, maxIter=_NO_LIMIT)
         for seed in range(starts)
     ]
     models = side_by_side(shapes.sparkSession, *(partial(run.fit, features) for run in runs))

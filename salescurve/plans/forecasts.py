@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from salescurve.forecaster import Forecaster
-from salescurve.operators import estimates, evaluation, parity
+from salescurve.operators import estimates, evaluation
 from salescurve.operators.catalog import as_requests, derive_requests
 from salescurve.operators.monotone import monotone_progress
 from salescurve.operators.regression import fit_cross_validated
@@ -131,8 +131,9 @@ def forecast_bands(
 ) -> DataFrame:
     """A low and a high estimate around each plain forecast, from its training residuals."""
     forecaster = forecaster_for(Inputs(spark, source), space=space)
-    predicted = evaluation.predict_points(forecaster.training, forecaster.models)
-    return evaluation.with_bands(forecaster.plain(), predicted).select(
+    models = materialize(forecaster.models)
+    predicted = evaluation.predict_points(forecaster.training, models)
+    return evaluation.with_bands(forecaster.plain(models), predicted).select(
         "request_id",
         "days_left",
         "forecast_date",
@@ -150,15 +151,3 @@ def monotone_forecast(spark: SparkSession, source: Location) -> DataFrame:
     return estimates.with_daily_estimates(estimates.scale_to_tickets(days)).select(
         "request_id", "campaign", "days_left", "forecast_date", "est_progress", *_TICKETS
     )
-
-
-def legacy_forecast_parity(
-    spark: SparkSession,
-    source: Location,
-    tolerance: float = 1e-3,
-    space: SearchSpace = SearchSpace(),
-) -> DataFrame:
-    """Each forecast as single-machine arithmetic gives it, beside ours, to sign off a migration."""
-    forecaster = forecaster_for(Inputs(spark, source), space=space)
-    legacy = forecaster.with_membership(parity.power_basis_models(forecaster.blocks, space))
-    return parity.compare_forecasts(legacy, forecaster.with_membership(), tolerance)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescurve.functions.polynomials import MODEL_COLUMNS, polynomial_terms, r2_score
-from salescurve.operators import search
+from salescurve.functions.polynomials import MODEL_COLUMNS
+from salescurve.operators import regression, search
 from salescurve.operators.evaluation import predict_points
 from salescurve.operators.requests import as_points, listed_series
 from salescurve.operators.search import SearchSpace
@@ -39,8 +39,7 @@ def held_out_rows(
 
 def point_terms(spark: SparkSession, source: Location, degree: int = BASELINE_DEGREE) -> DataFrame:
     """The Chebyshev terms by which the search sees each training row, up to a given degree."""
-    rows = as_points(forecaster_for(Inputs(spark, source)).accepted_training)
-    return rows.select(*_POINT, "x", polynomial_terms(F.col("x"), degree).alias("terms"))
+    return regression.design_terms(forecaster_for(Inputs(spark, source)).blocks, degree)
 
 
 def baseline_models(
@@ -60,12 +59,18 @@ def baseline_values(
     return predicted.select(*_POINT, "x", "y", "predicted")
 
 
-def baseline_scores(
-    spark: SparkSession, source: Location, degree: int = BASELINE_DEGREE
+def holdout_scores(
+    spark: SparkSession,
+    source: Location,
+    degree: int = BASELINE_DEGREE,
+    seed: int = 1,
+    fraction: float = HOLDOUT_FRACTIONS[0],
 ) -> DataFrame:
-    """The R-squared of each request's polynomial of the given degree on its own training rows."""
-    score = r2_score(F.col("y"), F.col("predicted")).alias("r2")
-    return baseline_values(spark, source, degree).groupBy("request_id").agg(score)
+    """The R-squared, on one seed's holdout, of the polynomial fitted to a request's other rows."""
+    blocks = forecaster_for(Inputs(spark, source)).blocks
+    scores = search.score_candidates(blocks, SearchSpace((fraction,), seed, degree))
+    chosen = scores.where((F.col("seed") == seed) & (F.col("degree") == degree))
+    return chosen.select("request_id", "test_rows", "r2")
 
 
 def all_candidates(

@@ -23,10 +23,3 @@ SELECT request_id, training_campaign AS campaign, days_left, x, y, predicted FRO
 QUALIFY training_campaign IS NOT NULL
         AND bool_or(training_campaign IS NULL) OVER (PARTITION BY request_id)
 """
-
-BASELINE_SCORES = f"""
-SELECT request_id,
-       CASE WHEN min(y) < max(y) THEN 1 - avg((y - predicted) ** 2) / var_pop(y)
-            ELSE (max(abs(y - predicted)) <= 1e-9)::DOUBLE END AS r2
-FROM ({BASELINE_VALUES}) GROUP BY request_id
-"""

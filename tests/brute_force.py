@@ -8,6 +8,7 @@ from typing import NamedTuple, Self
 import numpy as np
 from numpy.polynomial.chebyshev import Chebyshev, chebvander
 
+from salescurve.functions.shuffles import shuffled_places
 from salescurve.operators.search import SearchSpace
 from salescurve.plans import forecasts_sql, models_sql
 from tests.support import Record, grouped, run_sql
@@ -34,7 +35,8 @@ class Points:
         self.x, self.y = (np.array([row[name] for row in self.rows]) for name in "xy")
 
     def split(self, seed: int, held_out: int) -> tuple[Self, Self]:
-        shuffled = [self.rows[i] for i in np.random.RandomState(seed).permutation(len(self.rows))]
+        places = shuffled_places(np.arange(len(self.rows)), len(self.rows), [seed])
+        shuffled = [self.rows[i] for i in places.ravel().argsort()]
         return Points(shuffled[held_out:]), Points(shuffled[:held_out])
 
     def is_shaky(self, degree: int) -> bool:
@@ -61,6 +63,8 @@ class Points:
         grid = product(enumerate(space.fractions, 1), range(1, space.seeds + 1))
         for (round_no, fraction), seed in grid:
             training, testing = self.split(seed, math.ceil(fraction * len(self.rows)))
+            if len(testing.rows) == 1:
+                continue
             steady = (d for d in range(1, space.max_degree + 1) if not training.is_shaky(d))
             found += [Candidate(round_no, seed, d, testing.r2(training.fit(d))) for d in steady]
         last = min((c.round_no for c in found if c.r2 >= space.target_r2), default=math.inf)

@@ -276,9 +276,3 @@ def test_implied_physical_sales(spark, awkward_dir, with_members):
         for both, online in pairs
     ]
     assert_same_rows(outlooks.implied_physical_forecast(spark, awkward_dir, SMALL_SEARCH), expected)
-
-
-def test_plain_powers_agree_at_low_degrees(spark, sample_dir):
-    rows = records(forecasts.legacy_forecast_parity(spark, sample_dir, 1e-6, SMALL_SEARCH))
-    assert rows
-    assert all(row["agrees"] and row["legacy_degree"] == row["degree"] for row in rows)

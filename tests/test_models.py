@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from salescurve.operators.search import SearchSpace
 from salescurve.plans import models, sales_sql
 from salescurve.plans.steps import fitting
-from tests import brute_force
+from tests import awkward, brute_force
 from tests.brute_force import SMALL_SEARCH, Points
-from tests.support import assert_same_rows, grouped, records, run_sql
+from tests.support import assert_same_rows, grouped, records, run_sql, tuples, write_tables
 
 pytestmark = pytest.mark.usefixtures("shared_forecasters")
 
@@ -35,14 +35,38 @@ def test_every_fault_of_a_request_is_named(spark, awkward_dir):
     assert [row["request_id"] for row in rows if row["lacks_donor"]] == [8, 19]
 
 
-def test_holdout_splits_are_the_seeded_permutations(spark, awkward_dir, points):
+def test_holdout_splits_give_each_place_once_and_are_blind_to_time(spark, awkward_dir, points):
+    splits = grouped(models.holdout_splits(spark, awkward_dir), "request_id")
+    assert splits.keys() == points.keys()
+    for request_id, own in points.items():
+        rows = splits[request_id]
+        found = {(row["campaign"], row["days_left"]): row["positions"] for row in rows}
+        positions = np.array([found[row["campaign"], row["days_left"]] for row in own.rows])
+        assert (np.sort(positions.T) == np.arange(1, len(found) + 1)).all()
+        assert len(set(map(tuple, positions.T))) == 49
+        if len(found) >= 50:
+            earliest = positions[own.x.argsort()[:50]]
+            assert 0.15 <= (earliest <= math.ceil(0.2 * len(found))).mean() <= 0.26
+
+
+def test_holdout_splits_ignore_the_id_and_the_other_requests(spark, awkward_dir, tmp_path):
+    tables = awkward.tables()
+    alone = write_tables(
+        tmp_path, **tables | {"forecast_requests": [(77, *tables["forecast_requests"][5][1:])]}
+    )
+    among_others = models.holdout_splits(spark, awkward_dir).where(F.col("request_id") == 6)
+    expected = tuples(among_others.drop("request_id"))
+    assert tuples(models.holdout_splits(spark, alone).drop("request_id")) == expected != []
+
+
+def test_one_score_is_taken_on_the_held_out_rows(spark, awkward_dir, points):
     expected = []
     for request_id, own in points.items():
-        orders = [np.random.RandomState(seed).permutation(len(own.rows)) for seed in range(1, 50)]
-        for row, positions in zip(own.rows, np.argsort(orders).T + 1):
-            key = {name: row[name] for name in ("campaign", "days_left")}
-            expected.append({"request_id": request_id, **key, "positions": positions.tolist()})
-    assert_same_rows(models.holdout_splits(spark, awkward_dir), expected)
+        training, testing = own.split(4, math.ceil(0.2 * len(own.rows)))
+        expected.append({"request_id": request_id, "r2": testing.r2(training.fit(3))})
+    among_all = models.candidate_scores(spark, awkward_dir).where("seed = 4 AND degree = 3")
+    assert_same_rows(fitting.holdout_scores(spark, awkward_dir, seed=4), expected)
+    assert_same_rows(among_all, expected)
 
 
 def test_a_holdout_has_its_exact_size(spark, awkward_dir, points):

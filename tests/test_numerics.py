@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from salescurve.functions import least_squares
 from salescurve.functions.holdouts import r_squared, split_errors, split_moments
-from salescurve.functions.shuffles import LISTED_ROWS, first_in_shuffles, shuffled_places
+from salescurve.functions.shuffles import first_in_shuffles, shuffled_places
 from tests.brute_force import Points
 
 settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
@@ -24,7 +24,7 @@ def scores_of(x: np.ndarray, y: np.ndarray, held_out: np.ndarray, degree: int) -
     return r_squared(split_errors(centred, y, held_out, moments))
 
 
-@pytest.mark.parametrize("rows", [6, 301, LISTED_ROWS + 1, 400**2])
+@pytest.mark.parametrize("rows", [6, 301, 100_001, 400**2])
 def test_a_shuffle_gives_each_place_once_however_it_is_divided(rows):
     seeds, ordinals = np.array([1, 2, 49]), np.arange(rows)
     places = shuffled_places(ordinals, rows, seeds)
@@ -33,8 +33,19 @@ def test_a_shuffle_gives_each_place_once_however_it_is_divided(rows):
     assert (first_in_shuffles(rows, seeds) == places.argmin(axis=0)).all()
 
 
+def test_short_shuffles_reach_all_orders_equally_often():
+    orders = shuffled_places(np.arange(6), 6, range(14_400))
+    _, counts = np.unique(orders, axis=1, return_counts=True)
+    assert len(counts) == 720 and counts.var() < 1.2 * counts.mean()
+
+
+def test_r2_is_not_a_squared_correlation():
+    x, held_out = np.tile([0, 0.5, 1], 2), np.arange(6) >= 3
+    assert scores_of(x, 2 * x + 10 * held_out, held_out[:, None], 1).item() == pytest.approx(-149)
+
+
 def test_long_shuffles_are_blind_to_order_and_to_each_other():
-    rows = 3 * LISTED_ROWS
+    rows = 300_000
     places = shuffled_places(np.arange(4000), rows, range(1, 50))
     assert (places[:50] < 0.2 * rows).mean() == pytest.approx(0.2, abs=0.03)
     series = np.column_stack([places[1:], places[:-1, 0], np.arange(3999)])
@@ -48,7 +59,7 @@ def test_holdout_scores_equal_direct_fits(pairs):
     for out, scores in zip(held_out.T, scores_of(x, y, held_out, 12)):
         training, testing = points_of(x[~out], y[~out]), points_of(x[out], y[out])
         for degree, score in enumerate(scores, 1):
-            if len(set(training.x)) <= degree:
+            if len(set(training.x)) <= degree or len(testing.x) == 1:
                 assert np.isnan(score)
             elif not training.is_shaky(degree):
                 assert score == pytest.approx(testing.r2(training.fit(degree)), rel=1e-6, abs=1e-6)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescurve.operators import feeds, ledgers, parity, regression, search
+from salescurve.operators import feeds, ledgers, regression, search
 from salescurve.operators.blocks import TrainingBlocks
 from salescurve.operators.catalog import validate_campaigns
 from salescurve.operators.comparables import nearest_finished
@@ -23,10 +23,9 @@ from tests.support import assert_matches_sql, assert_same_rows, settings, tuples
 FITS = {
     "splits": lambda blocks: search.shuffle_positions(blocks),
     "scores": lambda blocks: search.score_candidates(blocks, SMALL_SEARCH),
-    "models": lambda blocks: search.refit(blocks, search.search(blocks, SMALL_SEARCH)),
+    "models": lambda blocks: search.best_models(blocks, SMALL_SEARCH),
     "profile": lambda blocks: regression.degree_profile(blocks),
     "folds": lambda blocks: regression.cross_validate(blocks),
-    "powers": lambda blocks: parity.power_basis_models(blocks, search.SearchSpace((0.2,), 2, 3)),
 }
 
 # Make Spark treat a few kilobytes as it would treat gigabytes.
