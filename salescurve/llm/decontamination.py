@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescurve.llm.tables import lookup, match, text_key, texts_of, whole_text
-from salescurve.llm.tasks import Columns, map_partitions
+from salescurve.llm.tasks import Columns, Shared, map_partitions
 from salescurve.llm.words import Ragged, pad, plain_words, shingles
 from salescurve.sources.scratch import materialize
 
@@ -139,7 +139,7 @@ def _seeds(
 
     With `among`, most seeds that are not in that table stay in the task; the others all leave.
     """
-    sieve = among and texts.sparkSession.sparkContext.broadcast(_bloom_filter(among))
+    sieve = None if among is None else Shared(texts.sparkSession, _bloom_filter(among))
     keys = [name for name in texts.columns if name != "text"]
 
     def hash_all(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

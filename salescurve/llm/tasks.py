@@ -20,6 +20,9 @@ Columns = Mapping[str, Any]
 # Working arrays are some tens of times as large as their text, so this keeps them near the cache.
 _SLICE_BYTES = 1 << 19
 
+# The usual size of a Parquet row group.
+_ROW_GROUP_BYTES = 1 << 27
+
 
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], ddl: str
@@ -72,11 +75,14 @@ class Shared[T]:
         return self._value
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that come from one file out to all cores, since it may be a single row group."""
-    if len(rows.inputFiles()) != 1:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of one small file out to all cores, since Spark cannot split a row group."""
+    if len(scan.inputFiles()) != 1:
+        return scan
+    first = scan.select("_metadata.file_size").first()
+    if first is None or first.file_size > _ROW_GROUP_BYTES:
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)
 
 
 def portions(costs: np.ndarray, budget: int) -> Iterator[slice]:

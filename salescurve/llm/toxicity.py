@@ -1,6 +1,5 @@
 """Toxicity scores from a convolutional network, and a threshold of rejection for each language."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ def fit_toxicity(
     """Train on a bounded sample of the documents that `labels` (`doc_id`, `label`) marks.
 
     The sample takes whole texts from both labels in turn, up to half of `max_examples` from each,
-    for as long as they fit into `max_characters`.
+    for as long as they fit into `max_characters`, of which no one text may take over a tenth.
     """
     labels = materialize(usable_labels(labels))
     half = max_examples // 2

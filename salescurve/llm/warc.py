@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from salescurve.llm.tables import lookup
 from salescurve.llm.tasks import Columns, map_partitions
 from salescurve.llm.warc_format import digest_field, read_chunks, write_record
-from salescurve.session import shuffle_partitions
 from salescurve.sources.folders import Folder
 from salescurve.sources.scratch import materialize
 
@@ -97,7 +96,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
                     yield columns | {"archive": [archive] * len(some)}
 
     names = archives.select("archive").dropna()
-    return map_partitions(names.repartition(shuffle_partitions(names.sparkSession)), read, CHUNKS)
+    return map_partitions(names.repartitionByRange(names.count() or 1, "archive"), read, CHUNKS)
 
 
 def page_records(chunks: DataFrame) -> DataFrame:
