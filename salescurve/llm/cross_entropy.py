@@ -16,8 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescurve.llm import ngram_counts
-from salescurve.llm.ngram_counts import END, FIRST_WORD, TOKEN_BITS, ngram_keys, pack, unpack
+from salescurve.llm.ngram_counts import (
+    END,
+    FAN_OUT,
+    FIRST_WORD,
+    REQUESTS,
+    TOKEN_BITS,
+    Exchange,
+    ngram_keys,
+    pack,
+    unpack,
+)
 from salescurve.llm.tables import Workspace, texts_of
 from salescurve.llm.tasks import Columns, Shared, map_partitions
 from salescurve.llm.words import Ragged, pad, plain_words
@@ -53,6 +62,7 @@ def cross_entropy_difference(
     in_target: Column,
     models: ModelPair = ModelPair(),
     shard_entries: int = 4_000_000,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Per row: `n_tokens`, `target_loss` and `background_loss` in bits per token, and `score`.
 
@@ -62,7 +72,8 @@ def cross_entropy_difference(
 
     Tokens are the words without case or punctuation, and an end mark, so a null or empty text is
     one token. Repeated rows count as often as they occur, and ids may be null. Without any target,
-    all words are unknown. `shard_entries` bounds the n-grams that one task adds up.
+    all words are unknown. `shard_entries` bounds the n-grams that one task adds up, and
+    `fan_out` the tasks that it exchanges counts with; neither changes the result.
     """
     texts = texts_of(docs, F.coalesce(in_target, F.lit(False)).alias("in_target"))
     with Workspace(docs.sparkSession, "cross-entropy") as work:
@@ -72,21 +83,22 @@ def cross_entropy_difference(
         sums = ("target_tokens", "all_tokens", "target_docs", "all_docs")
         sizes = bundles.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in sums)).first()
         n_tokens, n_docs = sizes[:2], sizes[2:]
-        shards = max(
-            math.ceil(n_tokens[1] * models.order / shard_entries),
-            docs.sparkSession.sparkContext.defaultParallelism,
-        )
+        shards = math.ceil(n_tokens[1] * models.order / shard_entries)
+        exchange = Exchange(max(shards, docs.sparkSession.sparkContext.defaultParallelism), fan_out)
 
         def ask(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for bundle in (some[at : at + 1] for some in slices for at in range(len(some))):
                 tokens, targets = _contents(bundle)
-                keys, number = ngram_keys(tokens, models.order), bundle["bundle"][0].as_py()
-                yield ngram_counts.requests(number, keys, targets[tokens.owners], shards)
+                keys = ngram_keys(tokens, models.order).ravel()
+                in_target = np.tile(targets[tokens.owners], models.order)
+                counts = np.column_stack([in_target, np.ones_like(in_target)])
+                yield exchange.requests(bundle["bundle"][0].as_py(), keys, counts)
 
         def score(bundle: pa.Table, answered: pa.Table) -> pa.Table:
             tokens, targets = _contents(bundle)
             keys = ngram_keys(tokens, models.order)
-            totals, own = ngram_counts.totals_of(keys, answered, shards), _own_counts(keys, tokens)
+            totals = exchange.totals(keys.ravel(), answered).T.reshape(-1, *keys.shape)
+            own = _own_counts(keys, tokens)
             target, background = (
                 _losses(tokens, counts, own, counted, all_tokens, all_docs, n_types, models.prior)
                 for counts, counted, all_tokens, all_docs in zip(
@@ -97,8 +109,8 @@ def cross_entropy_difference(
             ids = bundle["doc_ids"][0].values
             return pa.table({"doc_id": ids, "n_tokens": tokens.sizes} | losses)
 
-        answers = ngram_counts.answers(map_partitions(bundles, ask, ngram_counts.REQUESTS))
-        pairs = bundles.groupBy("bundle").cogroup(answers.groupBy("bundle"))
+        answers = exchange.answers(map_partitions(bundles, ask, REQUESTS), work)
+        pairs = bundles.groupBy("bundle").cogroup(answers.groupBy("asker"))
         scored = pairs.applyInArrow(
             score, "doc_id long, n_tokens long, target_loss double, background_loss double"
         )

@@ -4,14 +4,22 @@ A bundle sends each of its distinct n-grams once, with its own counts, to the sh
 hashes to. The shard adds up all bundles' counts and answers each with the totals. So however
 frequent an n-gram is, it costs its shard one entry per bundle, and no table of counts has to fit on
 one machine. Entries travel as compressed arrays, a few bytes each.
+
+With very many shards those arrays would dwindle to single entries. No one therefore asks more than
+`FAN_OUT` others: beyond that, relays pool the requests of many bundles and ask on in the same way.
 """
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from salescurve.llm.tables import Workspace
 from salescurve.llm.tasks import Columns
 from salescurve.llm.words import Ragged, mix, pad
 
@@ -19,7 +27,10 @@ from salescurve.llm.words import Ragged, mix, pad
 TOKEN_BITS = 21
 START, END, UNKNOWN, FIRST_WORD = range(1, 5)
 
-REQUESTS = "bundle long, shard int, keys binary, counts binary"
+FAN_OUT = 2048
+
+REQUESTS = "asker long, shard long, keys binary, counts binary"
+_ANSWERS = "asker long, shard long, totals binary"
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -44,46 +55,83 @@ def ngram_keys(tokens: Ragged, order: int) -> np.ndarray:
     return np.cumsum(earlier, axis=0)
 
 
-def shard_order(keys: np.ndarray, shards: int) -> tuple[Ragged, np.ndarray]:
-    """The distinct keys by shard and ascending in each, and where each of `keys` is among them."""
-    distinct, places = np.unique(keys, return_inverse=True)
-    shard = (mix(distinct.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    moved_to = np.empty_like(order)
-    moved_to[order] = np.arange(len(order))
-    return Ragged.of_sizes(distinct[order], np.bincount(shard)), moved_to[places]
-
-
-def requests(bundle: int, keys: np.ndarray, in_target: np.ndarray, shards: int) -> Columns:
-    """One bundle's rows of `REQUESTS`: its keys, counted in target documents and in all."""
-    asked, places = shard_order(keys, shards)
-    tallies = [places[:, in_target].ravel(), places.ravel()]
-    counts = np.column_stack([np.bincount(some, minlength=len(asked.values)) for some in tallies])
-    counts, used = Ragged(counts, asked.bounds), np.flatnonzero(asked.sizes)
-    return {
-        "bundle": np.full(len(used), bundle),
-        "shard": used,
-        "keys": [pack(np.diff(asked[shard], prepend=0)) for shard in used],
-        "counts": [pack(counts[shard]) for shard in used],
-    }
-
-
-def answers(asked: DataFrame) -> DataFrame:
-    """For each request: `bundle`, `shard` and the `totals` of its keys over all bundles."""
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        keys = [np.cumsum(unpack(steps)) for steps in rows["keys"]]
-        places, _ = pd.factorize(np.concatenate(keys))
-        counts = np.concatenate([unpack(some) for some in rows["counts"]]).reshape(-1, 2)
-        totals = np.column_stack([np.bincount(places, own) for own in counts.T]).astype(np.int64)
-        places = Ragged.of_sizes(places, [len(some) for some in keys])
-        packed = pa.array([pack(totals[places[at]]) for at in range(len(rows))], pa.binary())
-        return rows.select(["bundle", "shard"]).append_column("totals", packed)
-
-    return asked.groupBy("shard").applyInArrow(add_up, "bundle long, shard int, totals binary")
-
-
-def totals_of(keys: np.ndarray, answered: pa.Table, shards: int) -> np.ndarray:
-    """The target's and the corpus's count of each of a bundle's `keys`, from its answers."""
-    totals = np.concatenate([unpack(some) for some in answered.sort_by("shard")["totals"]])
-    return totals.reshape(-1, 2).T[:, shard_order(keys, shards)[1]]
+@dataclass(frozen=True)
+class Exchange:
+    """One level of asking: its requests must finally be spread over so many `shards`."""
+
+    shards: int
+    fan_out: int = FAN_OUT
+
+    def requests(
+        self, asker: int, keys: np.ndarray, counts: np.ndarray, within: int = 0
+    ) -> Columns:
+        """The `REQUESTS` for `keys`, which may repeat, each with a row of `counts`."""
+        asked, places = self._by_shard(keys)
+        counts, used = Ragged(_sums(places, counts), asked.bounds), np.flatnonzero(asked.sizes)
+        return {
+            "asker": np.full(len(used), asker),
+            "shard": within * self.fan_out + used,
+            "keys": [pack(np.diff(asked[shard], prepend=0)) for shard in used],
+            "counts": [pack(counts[shard]) for shard in used],
+        }
+
+    def totals(self, keys: np.ndarray, answered: pa.Table) -> np.ndarray:
+        """For each of the keys that were requested, its row of counts summed over all askers."""
+        asked, places = self._by_shard(keys)
+        totals = np.concatenate([unpack(some) for some in answered.sort_by("shard")["totals"]])
+        return totals.reshape(len(asked.values), -1)[places]
+
+    def answers(self, asked: DataFrame, work: Workspace) -> DataFrame:
+        """For each request, its `asker`, its `shard` and the packed `totals`."""
+
+        def add_up(rows: pa.Table) -> pa.Table:
+            keys, counts = _opened(rows)
+            places, _ = pd.factorize(keys.values)
+            return _replies(rows, Ragged(_sums(places, counts)[places], keys.bounds))
+
+        if self.shards <= self.fan_out:
+            return asked.groupBy("shard").applyInArrow(add_up, _ANSWERS)
+        above = Exchange(math.ceil(self.shards / self.fan_out), self.fan_out)
+
+        def ask_on(relay: tuple, rows: pa.Table) -> pa.Table:
+            number, shard = (part.as_py() for part in relay)
+            keys, counts = _opened(rows)
+            return pa.table(above.requests(number, keys.values, counts, within=shard))
+
+        def pass_back(rows: pa.Table, answered: pa.Table) -> pa.Table:
+            keys, _ = _opened(rows)
+            return _replies(rows, Ragged(above.totals(keys.values, answered), keys.bounds))
+
+        relay = F.pmod(F.xxhash64("asker"), F.lit(above.shards))
+        pooled = work.store(asked.withColumn("relay", relay)).groupBy("relay", "shard")
+        answered = work.store(above.answers(pooled.applyInArrow(ask_on, REQUESTS), work))
+        by_relay = answered.groupBy("asker", F.floor(F.col("shard") / self.fan_out))
+        return pooled.cogroup(by_relay).applyInArrow(pass_back, _ANSWERS)
+
+    def _by_shard(self, keys: np.ndarray) -> tuple[Ragged, np.ndarray]:
+        """The distinct keys by shard and ascending in each, and where each key is among them."""
+        distinct, places = np.unique(keys, return_inverse=True)
+        parts = min(self.shards, self.fan_out)
+        # Each level has its own number of shards, and so its own hash.
+        shard = mix(distinct.view(np.uint64) + np.uint64(self.shards)) % np.uint64(parts)
+        order = np.argsort(shard := shard.astype(np.min_scalar_type(parts)), kind="stable")
+        moved_to = np.empty_like(order)
+        moved_to[order] = np.arange(len(order))
+        return Ragged.of_sizes(distinct[order], np.bincount(shard)), moved_to[places]
+
+
+def _sums(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.bincount(places, own) for own in counts.T]).astype(np.int64)
+
+
+def _opened(requests: pa.Table) -> tuple[Ragged, np.ndarray]:
+    """The keys of each request, and a row of counts for each key."""
+    each = [np.cumsum(unpack(steps)) for steps in requests["keys"]]
+    keys = Ragged.of_sizes(np.concatenate(each), [len(some) for some in each])
+    counts = np.concatenate([unpack(some) for some in requests["counts"]])
+    return keys, counts.reshape(len(keys.values), -1)
+
+
+def _replies(requests: pa.Table, totals: Ragged) -> pa.Table:
+    packed = pa.array([pack(totals[at]) for at in range(len(totals))], pa.binary())
+    return requests.select(["asker", "shard"]).append_column("totals", packed)

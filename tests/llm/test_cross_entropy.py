@@ -52,8 +52,8 @@ def one_by_one(rows: list[tuple], targets: set, models: ModelPair) -> list[dict]
 )
 def test_losses_equal_those_of_models_without_the_document(spark, models):
     rows = [(key, prose(key, 5 * key, WORDS[: 12 if key % 2 else 40])) for key in range(30)]
-    is_target = F.col("doc_id") % 4 == 1
-    scores = cross_entropy_difference(documents(spark, rows), is_target, models, shard_entries=300)
+    docs, is_target = documents(spark, rows).repartition(9), F.col("doc_id") % 4 == 1
+    scores = cross_entropy_difference(docs, is_target, models, shard_entries=300, fan_out=4)
     assert_same_rows(scores, one_by_one(rows, set(range(1, 30, 4)), models))
 
 
