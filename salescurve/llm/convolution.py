@@ -5,6 +5,7 @@ Filters of several widths slide over the whole text, each keeps its highest resp
 logistic layer weighs the responses.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -118,17 +119,18 @@ class Network:
         )
 
 
-def fit_network(words: Ragged, labels: np.ndarray, shape: Architecture) -> Network:
-    """Train on texts given as `word_buckets`. Without examples, every text scores near 0."""
+def fit_network(texts: Sequence[np.ndarray], labels: np.ndarray, shape: Architecture) -> Network:
+    """Train on the rows of `word_buckets`. Without examples, every text scores near 0."""
     random = np.random.default_rng(shape.seed)
-    network = _initial_network(words, labels, shape, random)
-    rows = network.embedding_rows(words)
+    network = _initial_network(*_evidence(texts, labels, shape), shape, random)
     means, squares = ([np.zeros_like(array) for array in network.weights] for _ in range(2))
     # Embeddings move slowly, since they are many enough to learn the examples by heart.
     rates = [shape.learning_rate / 10] + [shape.learning_rate] * (len(means) - 1)
     for step in range(1, shape.steps + 1 if len(labels) else 0):
         batch = random.integers(len(labels), size=shape.batch)
-        gradients = network.gradients(rows.take(batch), labels[batch])
+        chosen = [texts[at] for at in batch]
+        words = Ragged.of_sizes(np.concatenate(chosen), [len(text) for text in chosen])
+        gradients = network.gradients(network.embedding_rows(words), labels[batch])
         pace = (1 - (step - 1) / shape.steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for array, gradient, mean, square, rate in zip(
             network.weights, gradients, means, squares, rates
@@ -140,7 +142,7 @@ def fit_network(words: Ragged, labels: np.ndarray, shape: Architecture) -> Netwo
 
 
 def _initial_network(
-    words: Ragged, labels: np.ndarray, shape: Architecture, random: np.random.Generator
+    buckets: np.ndarray, evidence: np.ndarray, shape: Architecture, random: np.random.Generator
 ) -> Network:
     """Start with each bucket's evidence in the first dimension, and filters that look for it.
 
@@ -150,7 +152,6 @@ def _initial_network(
     def noise(*size: int) -> np.ndarray:
         return random.normal(0, 0.05, size).astype(np.float32)
 
-    buckets, evidence = _evidence(words, labels, shape)
     embeddings = noise(len(buckets) + 1, shape.dimensions) / 5
     embeddings[:-1, 0], embeddings[-1] = evidence / len(STEMS), 0
     kernels = [noise(width, shape.filters, shape.dimensions) for width in shape.widths]
@@ -162,14 +163,15 @@ def _initial_network(
 
 
 def _evidence(
-    words: Ragged, labels: np.ndarray, shape: Architecture
+    texts: Sequence[np.ndarray], labels: np.ndarray, shape: Architecture
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets to embed, and a cautious log ratio of how much likelier label 1 makes each."""
-    present = Ragged(words.values.ravel(), words.bounds * len(STEMS)).distinct()
-    buckets, examples = np.unique(present.values, return_counts=True)
-    marked, counts = np.unique(
-        present.values[np.repeat(labels == 1, present.sizes)], return_counts=True
-    )
+
+    def in_how_many(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        present = [np.unique(texts[at]) for at in np.flatnonzero(chosen)]
+        return np.unique(np.concatenate([np.empty(0, np.int32), *present]), return_counts=True)
+
+    (buckets, examples), (marked, counts) = in_how_many(labels >= 0), in_how_many(labels == 1)
     ones = np.zeros(len(buckets))
     ones[np.searchsorted(buckets, marked)] = counts
     zeros = examples - ones

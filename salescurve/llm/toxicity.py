@@ -45,13 +45,9 @@ def fit_toxicity(
 
     examples = examples.join(F.broadcast(chosen), "doc_id")
     table = map_texts(examples, encode, "doc_id long, label int, buckets array<int>").toArrow()
-    table = table.sort_by("doc_id")
-    buckets = table["buckets"].combine_chunks()
-    words = Ragged.of_sizes(
-        buckets.flatten().to_numpy().reshape(-1, len(STEMS)),
-        buckets.value_lengths().to_numpy() // len(STEMS),
-    )
-    return fit_network(words, table["label"].to_numpy(), shape)
+    order = table["doc_id"].to_numpy().argsort()
+    texts = [table["buckets"][at].values.to_numpy().reshape(-1, len(STEMS)) for at in order]
+    return fit_network(texts, table["label"].to_numpy()[order], shape)
 
 
 def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
