@@ -1,11 +1,14 @@
 """CSV files with a header, written and read so that any text survives unchanged."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescurve.functions.dates import year_first_date
-from salescurve.sources.schemas import require_columns
+from salescurve.sources.folders import Folder
+from salescurve.sources.schemas import column_named, require_columns
 
 # RFC 4180: a quote is doubled, a backslash is ordinary, and blanks belong to the value.
 _DIALECT = {
@@ -16,6 +19,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_HEADER_BYTES = 1 << 16
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite the folder `path` with CSV files, each with a header. Lists are written as JSON."""
@@ -27,21 +32,54 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    multiline: bool = True,
+    line_end: str | None = None,
+) -> DataFrame:
     """Read the columns of `schema` by header name from a CSV file or a folder of them.
 
     Other columns are ignored and empty text is null. A missing column fails at once. A value that
     does not fit its type fails when it is read, as does a file whose header differs from the
-    others in its folder. Values may span lines, so each file is read by one task.
+    others in its folder.
+
+    Args:
+        multiline: whether values may span lines, which makes each file one task's work. Without
+            it, Spark splits large files, and a line that ends inside quotes fails the read.
+        line_end: what ends a record in multiline files; by default what ends the first header.
+            Line breaks inside values are kept as they are.
     """
-    text = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    rows = text.csv(path)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    if multiline:
+        rows = reader.csv(path, multiLine=True, lineSep=line_end or _header_end(spark, path))
+    else:
+        header = reader.csv(path).schema
+        # No line holds a carriage return, so with that separator a line is a single value.
+        rows = _split_lines(reader.csv(path, sep="\r", quote="").toDF("line"), header)
     require_columns(rows.columns, schema, path)
     return rows.select(*(_typed(field).alias(field.name) for field in schema))
 
 
+def _header_end(spark: SparkSession, path: str) -> str:
+    beginning = Folder(spark, path).first_bytes(_HEADER_BYTES)
+    header = re.match(rb'(?:[^"\r\n]|"[^"]*")*+(\r\n|\r|\n)', beginning)
+    return header[1].decode() if header else "\n"
+
+
+def _split_lines(lines: DataFrame, header: T.StructType) -> DataFrame:
+    """Spark's own reader would silently cut a value at a line break, so quotes are counted."""
+    line = F.col("line")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    failure = F.raise_error(F.concat(F.lit("a quote is left open in the line: "), line))
+    options = {name: str(value) for name, value in _DIALECT.items()} | {"mode": "FAILFAST"}
+    closed = F.when(quotes % 2 == 1, failure).otherwise(line)
+    return lines.select(F.inline(F.array(F.from_csv(closed, header.toDDL(), options))))
+
+
 def _typed(field: T.StructField) -> Column:
-    text = F.nullif(F.col(field.name), F.lit(""))
+    text = F.nullif(column_named(field.name), F.lit(""))
     if isinstance(field.dataType, T.StringType):
         return text
     complaint = f"column {field.name} needs {field.dataType.simpleString()} but holds: "

@@ -1,5 +1,8 @@
 """Listings and small text files on whatever file system Spark writes to."""
 
+from contextlib import closing
+from itertools import chain
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +10,13 @@ class Folder:
     """A folder, which need not exist yet, reached through the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop, self._conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+        self._path = self._hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(self._conf)
+
+    def create(self) -> None:
+        """Make the folder, if it does not exist."""
+        self._files.mkdirs(self._path)
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
@@ -16,6 +24,18 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def first_bytes(self, count: int) -> bytes:
+        """How the file at this path begins, or the first data file in it, after any unpacking."""
+        matches = self._files.globStatus(self._path) or ()
+        for entry in chain.from_iterable(self._files.listStatus(at.getPath()) for at in matches):
+            path = entry.getPath()
+            if entry.isFile() and entry.getLen() and not path.getName().startswith(("_", ".")):
+                codec = self._hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(path)
+                raw = self._files.open(path)
+                with closing(codec.createInputStream(raw) if codec else raw) as stream:
+                    return bytes(stream.readNBytes(count))
+        return b""
+
     def read_text(self, name: str) -> str:
         """The contents of a file, or nothing if it does not exist."""
         path = self._path.suffix(f"/{name}")

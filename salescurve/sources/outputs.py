@@ -14,7 +14,7 @@ from salescurve.sources.scratch import materialize, new_folder
 class Outputs:
     """An output folder, holding CSV exports as `<name>.csv` and tables as `<name>.parquet`.
 
-    With a `database`, tables are also registered in the catalog as `<database>.<name>`.
+    With a `database`, tables are instead read through the catalog, as `<database>.<name>`.
     """
 
     folder: str
@@ -39,17 +39,24 @@ class Outputs:
         """Overwrite `reports/<name>.parquet`, a list of what a job had to leave out."""
         rows.write.parquet(f"{self.folder}/reports/{name}.parquet", mode="overwrite")
 
-    def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace_table(self, name: str, rows: DataFrame, computed: bool = False) -> DataFrame:
         """Create or replace a table and return it as stored.
 
         The rows are computed before the old ones are touched, so a failing job leaves them be.
+        Say so if they are `computed` already, which saves a copy.
         """
         path = self.table_path(name)
         if self.database:
-            return replace_named_table(rows, f"{self.database}.{name}", path)
-        materialize(rows).write.parquet(path, mode="overwrite")
+            return replace_named_table(rows, f"{self.database}.{name}", self.subfolder(name))
+        (rows if computed else materialize(rows)).write.parquet(path, mode="overwrite")
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def read_table(self, spark: SparkSession, name: str) -> DataFrame:
+        """A table that `replace_table` stored."""
+        if self.database:
+            return spark.table(f"{self.database}.{name}")
+        return spark.read.parquet(self.table_path(name))
+
 
 # An output folder, with or without a database; None stands for a new folder on shared storage.
 Destination = str | os.PathLike | Outputs | None
@@ -65,11 +72,32 @@ def outputs_at(spark: SparkSession, destination: Destination) -> Outputs:
 def replace_named_table(rows: DataFrame, table: str, path: str | None = None) -> DataFrame:
     """Create or replace a catalog table, in the session's default format, and return it.
 
-    The rows are computed before the old ones are touched. Without a `path` the catalog chooses one.
+    The table has two folders, `<path>.a` and `<path>.b`, by default in its database's location.
+    The rows are written once, over whatever the unused one holds, and the catalog then turns to
+    it. So a write that fails or is stopped leaves the table as it was, and hinders no later one.
     """
-    writer = materialize(rows).write.mode("overwrite")
-    (writer.option("path", path) if path else writer).saveAsTable(table)
-    return rows.sparkSession.table(table)
+    spark = rows.sparkSession
+    database, _, name = table.rpartition(".")
+    if path is None:
+        home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        path = f"{home}/{name.lower()}"
+    in_use = _location_of(spark, table)
+    spare = f"{path}.b" if in_use.endswith(".a") else f"{path}.a"
+    rows.write.save(spare, mode="overwrite")
+    if in_use.endswith((".a", ".b")) and spark.table(table).dtypes == rows.dtypes:
+        literal = spare.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE IDENTIFIER(:table) SET LOCATION '{literal}'", {"table": table})
+    else:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": table})
+        spark.catalog.createTable(table, spare, schema=rows.schema.toNullable())
+    return spark.table(table)
+
+
+def _location_of(spark: SparkSession, table: str) -> str:
+    if not spark.catalog.tableExists(table):
+        return ""
+    about = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table}).collect()
+    return {row.col_name: row.data_type for row in about}.get("Location", "")
 
 
 def load_csv_table(

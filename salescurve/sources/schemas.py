@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,15 +147,17 @@ def require_columns(found: Iterable[str], schema: T.StructType, origin: str) ->
         raise MissingColumnsError(f"{origin} lacks the columns: {', '.join(missing)}")
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, which may hold dots, blanks or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def conform(rows: DataFrame, schema: T.StructType, origin: str = "the data") -> DataFrame:
     """Exactly the declared columns, bound by name, in their declared order and types."""
     require_columns(rows.columns, schema, origin)
     found = {field.name: field.dataType for field in rows.schema}
+    if list(found.items()) == [(field.name, field.dataType) for field in schema]:
+        return rows
     return rows.select(
-        *(
-            field.name
-            if found.get(field.name) == field.dataType
-            else F.col(field.name).cast(field.dataType).alias(field.name)
-            for field in schema
-        )
+        *(column_named(field.name).cast(field.dataType).alias(field.name) for field in schema)
     )
