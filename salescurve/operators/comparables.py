@@ -2,10 +2,12 @@
 
 The answer is exact, yet a product with very many editions is never paired out. Its curves are
 sorted onto shelves of similar ones, and the envelope of a shelf bounds the distance to all of them.
-A campaign visits its most promising shelf, and then only those that could hold a better match.
+Shelves are gathered into a tree of such envelopes. A campaign follows the most promising branch to
+a first shelf, and then only the branches that could hold a better match than it found there.
 One task compares one shelf of open curves with one of finished curves, and emits only the leaders.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
@@ -29,6 +31,9 @@ _LEVEL_BANDS = 16
 # Distances are ranked in steps of one over this; the larger campaign id wins a tie.
 _DISTANCE_STEPS = 1e9
 
+# The branches of each node in the tree of envelopes.
+_FAN_OUT = 16
+
 
 def nearest_finished(
     curves: DataFrame, editions: DataFrame, as_of: date, places: int = 3, shelf_size: int = 256
@@ -41,25 +46,25 @@ def nearest_finished(
     shelved = _shelve(curves, editions, as_of, shelf_size)
     finished = shelved.where(~F.col("is_open"))
     on_sale = shelved.where("is_open").withColumnRenamed("shelf", "batch")
-    visits = materialize(_possible_visits(on_sale, finished))
+    levels = _envelope_tree(finished)
+
+    def most_promising(branches: DataFrame) -> DataFrame:
+        by_promise = Window.partitionBy("campaign").orderBy("bound", _middle_distance(), *SHELF)
+        return branches.withColumn("turn", F.row_number().over(by_promise)).where("turn = 1")
 
-    def compare(chosen: DataFrame) -> DataFrame:
-        return _compare(chosen.join(on_sale, ["campaign", "product_id"]), finished, places)
+    def within_reach(branches: DataFrame) -> DataFrame:
+        return branches.where(F.col("reach").isNull() | (F.col("bound") <= F.col("reach")))
 
-    first = visits.groupBy("campaign").agg(F.min(F.struct("bound", *SHELF)).alias("best"))
-    first = first.select("campaign", "best.*")
-    found = materialize(compare(first))
+    first = materialize(_descend(on_sale, levels, most_promising))
+    found = materialize(_compare(first, finished, places))
     reach = F.when(F.count("*") == places, F.max("distance") + 2 / _DISTANCE_STEPS).alias("reach")
-    further = (
-        visits.join(first, ["campaign", *SHELF], "anti")
-        .join(found.groupBy("campaign").agg(reach), "campaign")
-        .where(F.col("reach").isNull() | (F.col("bound") <= F.col("reach")))
-    )
+    reaching = on_sale.join(found.groupBy("campaign").agg(reach), "campaign")
+    further = _descend(reaching, levels, within_reach).join(first, ["campaign", *SHELF], "anti")
     nearest_first = Window.partitionBy("campaign").orderBy(
         F.rint(F.col("distance") * _DISTANCE_STEPS), F.desc("peer_id")
     )
     return (
-        found.unionByName(compare(further))
+        found.unionByName(_compare(materialize(further), finished, places))
         .groupBy("campaign", "peer_id", "peer")
         .agg(F.min("distance").alias("distance"))
         .withColumn("place", F.row_number().over(nearest_first))
@@ -86,12 +91,40 @@ def _shelve(curves: DataFrame, editions: DataFrame, as_of: date, shelf_size: int
     return ranked.withColumn("shelf", F.floor(F.col("rank") / shelf_size))
 
 
-def _possible_visits(on_sale: DataFrame, finished: DataFrame) -> DataFrame:
-    """Each open campaign's `bound` for each shelf of its product, worked out batch by batch."""
-    batch = ["product_id", "batch"]
-    offers = on_sale.select(*batch).distinct().join(_envelopes(finished), "product_id")
-    spread = on_sale.repartition(shuffle_partitions(on_sale.sparkSession), *batch)
-    return spread.join(offers, batch).select("campaign", *SHELF, _least_distance().alias("bound"))
+def _envelope_tree(finished: DataFrame) -> list[DataFrame]:
+    """The envelopes level by level from the top, each numbered as `shelf`, with its `parent`."""
+
+    def extreme(side: str, pick: Callable[[Column, Column], Column]) -> Column:
+        lists = F.collect_list(side)
+        return F.aggregate(lists, lists[0], lambda a, b: F.zip_with(a, b, lambda x, y: pick(x, y)))
+
+    nodes, levels = materialize(_envelopes(finished)), []
+    (widest,) = nodes.groupBy("product_id").count().agg(F.max("count")).first()
+    while (widest or 0) > _FAN_OUT:
+        levels.append(nodes.withColumn("parent", F.floor(F.col("shelf") / _FAN_OUT)))
+        families = levels[-1].groupBy("product_id", F.col("parent").alias("shelf"))
+        low, high = extreme("low", F.least), extreme("high", F.greatest)
+        nodes = materialize(families.agg(low.alias("low"), high.alias("high")))
+        widest = widest // _FAN_OUT + 1
+    return [nodes.withColumn("parent", F.lit(0)), *reversed(levels)]
+
+
+def _descend(
+    campaigns: DataFrame, levels: list[DataFrame], follow: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each open campaign at every `shelf` that it reaches by the branches that `follow` keeps.
+
+    Campaigns meet a node batch by batch, so that no node is a hot key.
+    """
+    at_node = ["product_id", "batch", "parent"]
+    reached = campaigns.withColumn("shelf", F.lit(0))
+    for level in levels:
+        above = reached.select(*campaigns.columns, F.col("shelf").alias("parent"))
+        above = above if level is levels[0] else materialize(above)
+        offers = above.select(*at_node).distinct().join(level, ["product_id", "parent"])
+        spread = above.repartition(shuffle_partitions(campaigns.sparkSession), *at_node)
+        reached = follow(spread.join(offers, at_node).withColumn("bound", _least_distance()))
+    return reached.select(*campaigns.columns, "shelf")
 
 
 def _envelopes(finished: DataFrame) -> DataFrame:
@@ -114,11 +147,18 @@ def _envelopes(finished: DataFrame) -> DataFrame:
 
 def _least_distance() -> Column:
     """The distance from an open curve to a shelf's envelope, which no curve on the shelf beats."""
+    return _distance(lambda own, low, high: F.greatest(low - own, own - high, F.lit(0.0)))
+
+
+def _middle_distance() -> Column:
+    """The distance to the middle of an envelope, which tells apart those that enclose a curve."""
+    return _distance(lambda own, low, high: own - (low + high) / 2)
+
 
+def _distance(gap: Callable[[Column, Column, Column], Column]) -> Column:
     def squared_gap(elapsed: Column, progress: Column) -> Column:
         span = (elapsed * _SPANS).cast("int")
-        gap = F.greatest(F.get("low", span) - progress, progress - F.get("high", span), F.lit(0.0))
-        return gap * gap
+        return gap(progress, F.get("low", span), F.get("high", span)) ** 2
 
     gaps = F.zip_with("elapsed", "progress", squared_gap)
     return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda a, b: a + b) / F.size("elapsed"))
