@@ -25,10 +25,10 @@ from salescurve.plans import (
     sales,
 )
 from salescurve.plans.steps import curve_building, estimation, extraction, fitting
-from salescurve.rules import RUN_FEEDS
+from salescurve.rules import RUN_FEEDS, Codes
 from salescurve.session import build_session
 from salescurve.sources.database import Database
-from salescurve.sources.inputs import CsvFolder, Source, Warehouse
+from salescurve.sources.inputs import CsvFolder, Source, SourceSystem, Warehouse
 from salescurve.sources.outputs import Outputs
 from salescurve.sources.schemas import INPUTS
 from salescurve.streaming import forecasts as live_forecasts
@@ -40,7 +40,10 @@ _JOB_MODULES = (
     *(extraction, curve_building, fitting, estimation),
 )
 
-_PLACES = "a Parquet folder, csv:FOLDER, warehouse:DATABASE or a jdbc: address"
+_PLACES = (
+    "a Parquet folder, csv:FOLDER, csv-lines:FOLDER (no value spans lines, so files can be split),"
+    " warehouse:DATABASE or a jdbc: address"
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -74,6 +77,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--jdbc-options", type=Path, metavar="FILE", help="JSON with user, password and so on"
         )
+        command.add_argument(
+            "--names", type=Path, metavar="FILE", help='JSON with the "tables" and "columns" to map'
+        )
+        _add_fields(command, Codes)
         command.add_argument("--result", metavar="FOLDER", help="a new folder for the result")
         for parameter in _own_parameters(job):
             _add_options(command, parameter)
@@ -101,18 +108,27 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         required = parameter.default is parameter.empty
         command.add_argument("--destination", required=required, metavar="FOLDER")
         command.add_argument("--database", help="also register replaced tables in this database")
+    elif parameter.name == "runs":
+        command.add_argument("--runs", type=Path, metavar="FILE", help="JSON with settings by run")
     elif dataclasses.is_dataclass(parameter.annotation):
-        for field in dataclasses.fields(parameter.annotation):
-            _add_option(command, field.name, field.type, field.default)
+        _add_fields(command, parameter.annotation)
     else:
         _add_option(command, parameter.name, parameter.annotation, parameter.default)
 
 
+def _add_fields(command: argparse.ArgumentParser, kind: type) -> None:
+    for field in dataclasses.fields(kind):
+        _add_option(command, field.name, field.type, field.default)
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
     kind = next(iter(get_args(annotation)), annotation)
-    required = default is inspect.Parameter.empty
+    flag, required = f"--{name.replace('_', '-')}", default is inspect.Parameter.empty
+    if kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        return
     command.add_argument(
-        f"--{name.replace('_', '-')}",
+        flag,
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if get_origin(annotation) is tuple else None,
         choices=list(RUN_FEEDS) if name == "run" else None,
@@ -125,24 +141,36 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
 def _argument(parameter: inspect.Parameter, options: argparse.Namespace) -> Any:
     if parameter.name == "destination":
         return options.destination and Outputs(options.destination, options.database)
+    if parameter.name == "runs":
+        return {run: runs.RunSettings(**settings) for run, settings in _json(options.runs).items()}
     if dataclasses.is_dataclass(parameter.annotation):
-        fields = dataclasses.fields(parameter.annotation)
-        return parameter.annotation(*(getattr(options, field.name) for field in fields))
+        return _filled(parameter.annotation, options)
     return getattr(options, parameter.name)
 
 
-def _location(options: argparse.Namespace) -> dict[str, str | Source]:
-    jdbc_options = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
+def _filled[T](kind: type[T], options: argparse.Namespace) -> T:
+    return kind(*(getattr(options, field.name) for field in dataclasses.fields(kind)))
+
+
+def _json(path: Path | None) -> dict[str, Any]:
+    return json.loads(path.read_text()) if path else {}
+
+
+def _location(options: argparse.Namespace) -> SourceSystem:
+    login = _json(options.jdbc_options)
     elsewhere = dict(entry.split("=", 1) for entry in options.table)
     if unknown := sorted(elsewhere.keys() - INPUTS.keys()):
         raise SystemExit(f"no such input table: {', '.join(unknown)}")
-    return {name: _source(elsewhere.get(name, options.source), jdbc_options) for name in INPUTS}
+    places = {name: _source(elsewhere.get(name, options.source), login) for name in INPUTS}
+    return SourceSystem(places, **_json(options.names), codes=_filled(Codes, options))
 
 
 def _source(place: str, jdbc_options: Mapping[str, str]) -> str | Source:
     match place.split(":", 1):
         case ["csv", folder]:
             return CsvFolder(folder)
+        case ["csv-lines", folder]:
+            return CsvFolder(folder, multiline=False)
         case ["warehouse", database]:
             return Warehouse(database)
         case ["jdbc", _]:

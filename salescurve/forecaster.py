@@ -21,7 +21,7 @@ from salescurve.operators.requests import (
     validate_requests,
 )
 from salescurve.operators.search import SearchSpace, best_models
-from salescurve.rules import RUN_FEEDS
+from salescurve.rules import MEMBERSHIP_CHANNEL, RUN_FEEDS
 from salescurve.sources.scratch import materialize
 
 
@@ -38,6 +38,7 @@ class Forecaster:
         label: the curve column to use as y, a share of the issue.
         space: the candidates that the model search tries.
         block_rows: the number of training rows beyond which a request is shared among tasks.
+        any_run: whether to accept run names beyond the scheduled ones.
     """
 
     def __init__(
@@ -48,11 +49,13 @@ class Forecaster:
         label: str = "progress_base",
         space: SearchSpace = SearchSpace(),
         block_rows: int = BLOCK_ROWS,
+        any_run: bool = False,
     ) -> None:
         self.series = materialize(as_series(curves, feature, label))
         self.requests = requests
         self.space = space
         self.block_rows = block_rows
+        self.any_run = any_run
         self.training = drop_latest_day(listed_series(requests, self.series))
 
     @classmethod
@@ -62,17 +65,18 @@ class Forecaster:
         catalog: DataFrame,
         requests: DataFrame,
         runs: Iterable[str] = tuple(RUN_FEEDS),
+        membership_channel: str = MEMBERSHIP_CHANNEL,
         **settings: Any,
     ) -> Self:
         """Start from feed lines, and build curves only for the campaigns that a request names."""
         named = materialize(catalog.join(named_campaigns(requests), "campaign", "semi"))
-        sales = run_sales(prune_lines(lines, named), named, runs)
+        sales = run_sales(prune_lines(lines, named), named, runs, membership_channel)
         return cls(build_curves(sales), requests, **settings)
 
     @cached_property
     def validated(self) -> DataFrame:
         """All requests with their status, their target's figures and their membership source."""
-        validated = validate_requests(self.requests, self.series, self.training)
+        validated = validate_requests(self.requests, self.series, self.training, self.any_run)
         return materialize(estimates.with_membership_source(validated).drop("training"))
 
     def accepted(self, membership: bool = False) -> DataFrame:
@@ -130,5 +134,4 @@ class Forecaster:
 
 
 def _in_tickets(days: DataFrame, uplift: int) -> DataFrame:
-    scaled = estimates.add_uplift(estimates.scale_to_tickets(days), uplift)
-    return estimates.with_daily_estimates(scaled)
+    return estimates.add_uplift(estimates.scale_to_tickets(days), uplift)

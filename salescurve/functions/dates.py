@@ -23,6 +23,11 @@ def day_first_date(text: Column) -> Column:
     return F.when(text.rlike(_DAY_FIRST), year_first_date(reordered))
 
 
+def day_first_text(day: Column | str) -> Column:
+    """A day written as `day_first_date` reads it."""
+    return F.format_string("%d/%d/%04d", F.dayofmonth(day), F.month(day), F.year(day))
+
+
 def days_between(earlier: Column | str, later: Column | str) -> Column:
     """Whole days from one date to another, negative if `later` comes first."""
     return F.datediff(later, earlier).cast("long")

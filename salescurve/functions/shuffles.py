@@ -24,8 +24,9 @@ def first_in_shuffles(rows: int, seeds: np.ndarray) -> np.ndarray:
 
 
 def _feistel(values: np.ndarray, rows: int, seeds: Sequence[int], backwards: bool) -> np.ndarray:
-    """Permute the cells of the smallest square that holds `rows`, until all fall inside again."""
-    side = math.isqrt(rows - 1) + 1
+    """Permute the cells of a square that just holds `rows`, until all fall inside again."""
+    # With an odd side, the network could reach only the even permutations.
+    side = math.isqrt(rows - 1) // 2 * 2 + 2
     # NumPy guarantees a bit generator's raw stream, so a seed means the same in every release.
     draws = [np.random.PCG64([seed, rows]).random_raw((_FEISTEL_STEPS, side)) for seed in seeds]
     shifts = (np.hstack(draws) % np.uint64(side)).astype(np.int64)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescurve.functions.dates import year_first_date
+from salescurve.functions.dates import day_first_text, year_first_date
 from salescurve.functions.measures import or_zero
 from salescurve.operators.large_groups import splittable
 
@@ -104,40 +104,49 @@ def _versions(catalog: DataFrame, side: str) -> DataFrame:
     )
 
 
-def derive_requests(
-    editions: DataFrame, as_of: date, steps_back: Sequence[int] = (6, 4, 2)
+def named_editions(editions: DataFrame) -> DataFrame:
+    """The latest registration of each edition among those that give it a name."""
+    return latest_registrations(editions.where(F.col("campaign").isNotNull()))
+
+
+def with_training_lists(
+    targets: DataFrame, editions: DataFrame, steps_back: Sequence[int] = (6, 4, 2)
 ) -> DataFrame:
-    """A forecast request for each edition on sale at `as_of`.
+    """Give each of some `named_editions` a `training` list.
 
-    Its `training` list names those editions of the product that lie `steps_back` below it, in
-    that order, and ends with the edition itself.
+    It names those editions of the product that lie `steps_back` below the target, in that order,
+    and ends with the target itself.
     """
-    kept = latest_registrations(editions.where(F.col("campaign").isNotNull()))
-    on_sale = kept.where(
-        F.col("issue_size").isNotNull()
-        & (F.col("start_date") <= as_of)
-        & (F.col("draw_date") > as_of)
-    ).select("game_id", "product_id", "edition", "campaign", "issue_size", "draw_date")
-    names = kept.select(
+    names = named_editions(editions).select(
         "product_id", F.col("edition").alias("listed_edition"), F.col("campaign").alias("name")
     )
     return (
-        on_sale.select("*", F.posexplode(F.lit([*steps_back, 0])).alias("slot", "step"))
+        targets.select("*", F.posexplode(F.lit([*steps_back, 0])).alias("slot", "step"))
         .withColumn("listed_edition", F.try_subtract("edition", "step"))
         .join(names, ["product_id", "listed_edition"])
-        .groupBy(*on_sale.columns)
+        .groupBy(*targets.columns)
         .agg(F.sort_array(F.collect_list(F.struct("slot", "name")))["name"].alias("training"))
     )
 
 
+def derive_requests(editions: DataFrame, as_of: date) -> DataFrame:
+    """A forecast request, with its training list, for each edition on sale at `as_of`."""
+    on_sale = named_editions(editions).where(
+        F.col("issue_size").isNotNull()
+        & (F.col("start_date") <= as_of)
+        & (F.col("draw_date") > as_of)
+    )
+    kept = ("game_id", "product_id", "edition", "campaign", "issue_size", "draw_date")
+    return with_training_lists(on_sale.select(*kept), editions)
+
+
 def as_requests(derived: DataFrame, run: str) -> DataFrame:
     """Derived requests as rows of the `forecast_requests` table, identified by their `game_id`."""
-    day, month, year = (F.date_part(F.lit(part), "draw_date") for part in ("day", "month", "year"))
     return derived.select(
         F.col("game_id").alias("request_id"),
         F.lit(run).alias("run_name"),
         "campaign",
         "issue_size",
-        F.format_string("%d/%d/%04d", day, month, year).alias("draw_date"),
+        day_first_text("draw_date").alias("draw_date"),
         "training",
     )

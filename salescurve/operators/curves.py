@@ -40,13 +40,19 @@ def run_sales(
 ) -> DataFrame:
     """Each feed's accepted sales per campaign and day, once for every run that counts the feed.
 
-    The feeds are scanned once for all runs. The one shuffle by campaign that follows serves the
-    catalog join and every step of `build_curves`.
+    The feeds are scanned once for all runs.
+    """
+    return sales_of_days(daily_totals(lines, ["feed"], membership_channel), catalog, runs)
+
+
+def sales_of_days(days: DataFrame, catalog: DataFrame, runs: Iterable[str]) -> DataFrame:
+    """`run_sales` from totals per feed, campaign id and day, of which a day may have several.
+
+    The one shuffle by campaign serves the catalog join and every step of `build_curves`.
     """
     counted_in = [F.when(F.col("feed").isin(*RUN_FEEDS[run]), run) for run in runs]
-    days = daily_totals(lines, ["feed"], membership_channel).repartition("campaign_id")
     return (
-        attach_catalog(days, catalog)
+        attach_catalog(days.repartition("campaign_id"), catalog)
         .withColumn("run_name", F.explode(F.array(*counted_in)))
         .where(F.col("run_name").isNotNull())
     )

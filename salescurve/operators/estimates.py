@@ -1,9 +1,10 @@
 """From validated requests and their models to day-by-day estimates.
 
-Every window here sees the days of one request, so its size is bounded by the calendar.
+A sale with a mistyped year can stretch a forecast over centuries, so a request's days are made and
+worked on in ranges of bounded length, none of which needs the rows of another.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescurve.functions.dates import campaign_day_key, days_before
@@ -12,66 +13,89 @@ from salescurve.functions.polynomials import MODEL_COLUMNS, model_values
 from salescurve.rules import FINAL_DAYS
 from salescurve.session import shuffle_partitions
 
+RANGE_DAYS = 4096
 
-def along_forecast() -> WindowSpec:
-    """The days of one request from the first to the draw."""
-    return Window.partitionBy("request_id").orderBy(F.desc("days_left"))
+_RANGE = ("request_id", "first_day")
 
 
-def countdown() -> Column:
-    """The list of a request's `days_left`, from its `horizon` down to 1."""
-    return F.sequence("horizon", F.lit(1), F.lit(-1))
+def day_ranges(requests: DataFrame) -> DataFrame:
+    """Each request once per range of its days, from `first_day` down to `last_day`.
 
-
-def forecast_days(requests: DataFrame, **per_day: Column) -> DataFrame:
-    """One row per request and day of its `countdown`, in which day 1 is the draw date.
-
-    A curve's day 1 is instead the day before the close. Adds `elapsed`, `forecast_date`,
-    `campaign_day_id`, and the day's entry of each `per_day` list.
-
-    Requests are spread over tasks while they are one row each. The windows that follow then need no
+    Ranges are spread over tasks while they are one row each. The window that follows then needs no
     shuffle, and the number of tasks is stated because Spark cannot foresee how the rows multiply.
     """
-    lists = [values.alias(name) for name, values in {"days_left": countdown(), **per_day}.items()]
+    first_days = F.sequence("horizon", F.lit(1), F.lit(-RANGE_DAYS))
     return (
-        requests.repartition(shuffle_partitions(requests.sparkSession), "request_id")
-        .select("*", F.inline(F.arrays_zip(*lists)))
-        .withColumn("elapsed", elapsed_share(F.col("horizon"), F.col("days_left")))
-        .withColumn("forecast_date", days_before("draw_date", F.col("days_left") - 1))
-        .withColumn("campaign_day_id", campaign_day_key("forecast_date", F.col("campaign_id")))
+        requests.withColumn("first_day", F.explode(first_days))
+        .repartition(shuffle_partitions(requests.sparkSession), *_RANGE)
+        .withColumn("last_day", F.greatest(F.col("first_day") - RANGE_DAYS + 1, F.lit(1)))
     )
 
 
+def range_stages() -> Column:
+    """The share of the period gone on the day before a range, and then on each of its days."""
+    days = F.sequence(F.col("first_day") + 1, "last_day", F.lit(-1))
+    return F.transform(days, lambda days_left: elapsed_share(F.col("horizon"), days_left))
+
+
+def forecast_days(requests: DataFrame) -> DataFrame:
+    """One row per request and `days_left`, from its `horizon` down to 1, the day of the draw.
+
+    A curve's day 1 is instead the day before the close. Adds `elapsed`, `forecast_date` and
+    `campaign_day_id`.
+    """
+    return _days(day_ranges(requests))
+
+
+def progress_days(ranges: DataFrame, progress: Column) -> DataFrame:
+    """The days of `day_ranges`, given the list of their `progress` at the `range_stages`.
+
+    Adds `est_progress`, and `est_daily_progress`, for which the first day keeps its own value.
+    """
+    values, index = F.col("values"), F.col("index")
+    before = F.when(F.col("days_left") < F.col("horizon"), values[index]).otherwise(0.0)
+    own = values[index + 1]
+    estimates = {"est_progress": own, "est_daily_progress": own - before}
+    return _days(ranges.withColumn("values", progress)).withColumns(estimates).drop("values")
+
+
 def predict_progress(requests: DataFrame, models: DataFrame) -> DataFrame:
-    """The `forecast_days` of the requests that have a model, with its value as `est_progress`."""
+    """The `progress_days` of the requests that have a model."""
     modelled = requests.join(models.select("request_id", "degree", *MODEL_COLUMNS), "request_id")
-    stages = F.transform(countdown(), lambda days_left: elapsed_share(F.col("horizon"), days_left))
-    predicted = modelled.withColumn("values", model_values(stages)).drop(*MODEL_COLUMNS)
-    return forecast_days(predicted, est_progress=F.col("values")).drop("values")
+    return progress_days(day_ranges(modelled), model_values(range_stages())).drop(*MODEL_COLUMNS)
+
+
+def _days(ranges: DataFrame) -> DataFrame:
+    days_left = F.posexplode(F.sequence("first_day", "last_day", F.lit(-1)))
+    day = days_before("draw_date", F.col("days_left") - 1)
+    return ranges.select("*", days_left.alias("index", "days_left")).withColumns(
+        {
+            "elapsed": elapsed_share(F.col("horizon"), F.col("days_left")),
+            "forecast_date": day,
+            "campaign_day_id": campaign_day_key(day, F.col("campaign_id")),
+        }
+    )
 
 
 def scale_to_tickets(days: DataFrame) -> DataFrame:
-    """Add `est_cum_tickets`, scaled by the request's issue size and neither rounded nor clamped."""
-    return days.withColumn("est_cum_tickets", F.col("est_progress") * F.col("issue_size"))
+    """Add both estimates in tickets of the request's issue, neither rounded nor clamped."""
+    return days.withColumns(
+        {
+            "est_cum_tickets": F.col("est_progress") * F.col("issue_size"),
+            "est_daily_tickets": F.col("est_daily_progress") * F.col("issue_size"),
+        }
+    )
 
 
 def add_uplift(days: DataFrame, amount: int, final_days: int = FINAL_DAYS) -> DataFrame:
-    """Raise `est_cum_tickets` by `amount` on the final days, which raises the total just once."""
+    """Raise the cumulative tickets by `amount` on the final days, and so the daily ones once."""
     uplift = F.when(F.col("days_left") <= final_days, amount).otherwise(0).cast("long")
-    raised = F.col("est_cum_tickets") + uplift
-    return days.withColumns({"uplift": uplift, "est_cum_tickets": raised})
-
-
-def with_daily_estimates(days: DataFrame) -> DataFrame:
-    """Add each day's change in progress and in tickets; the first day keeps its own value."""
-
-    def change(column: str) -> Column:
-        return F.col(column) - F.lag(column, 1, 0.0).over(along_forecast())
-
+    begins = F.col("days_left") == F.least("horizon", F.lit(final_days))
     return days.withColumns(
         {
-            "est_daily_progress": change("est_progress"),
-            "est_daily_tickets": change("est_cum_tickets"),
+            "uplift": uplift,
+            "est_cum_tickets": F.col("est_cum_tickets") + uplift,
+            "est_daily_tickets": F.col("est_daily_tickets") + F.when(begins, amount).otherwise(0),
         }
     )
 
@@ -94,9 +118,18 @@ def attach_members(requests: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def look_up_membership(days: DataFrame) -> DataFrame:
-    """Turn `members` into the unscaled `member_tickets` at the same `days_left`, or null."""
-    tickets = F.try_element_at("members", F.col("days_left"))
-    return days.withColumn("member_tickets", tickets).drop("members")
+    """Turn `members` into the unscaled `member_tickets` at the same `days_left`, or null.
+
+    The first day of a range also gets the `earlier_members` of the ranges before it.
+    """
+    first_day = F.col("first_day")
+    earlier = F.map_filter("members", lambda day, _: day.between(first_day + 1, F.col("horizon")))
+    carried = F.aggregate(F.map_values(earlier), F.lit(0).cast("long"), lambda a, b: a + b)
+    looked_up = {
+        "member_tickets": F.try_element_at("members", F.col("days_left")),
+        "earlier_members": F.when(F.col("days_left") == first_day, carried),
+    }
+    return days.withColumns(looked_up).drop("members")
 
 
 def fill_membership(days: DataFrame) -> DataFrame:
@@ -106,7 +139,8 @@ def fill_membership(days: DataFrame) -> DataFrame:
 
 def overlay_membership(days: DataFrame) -> DataFrame:
     """Add `member_tickets` to the daily estimate, and their running total to the cumulative one."""
-    members_so_far = F.sum("member_tickets").over(along_forecast())
+    along_range = Window.partitionBy(*_RANGE).orderBy(F.desc("days_left"))
+    members_so_far = F.sum(F.col("member_tickets") + or_zero("earlier_members")).over(along_range)
     return days.withColumns(
         {
             "est_daily_tickets": F.col("est_daily_tickets") + F.col("member_tickets"),

@@ -12,24 +12,15 @@ from pyspark.sql import functions as F
 
 from salescurve.functions.dates import campaign_day_key, days_between, year_first_date
 from salescurve.functions.measures import TICKET_MEASURES, channel_split, or_zero, total, totals
-from salescurve.operators.large_groups import splittable
+from salescurve.operators.large_groups import MAX_BROADCAST_KEYS, pruned, splittable
 from salescurve.rules import FEEDS, MEMBERSHIP_CHANNEL
 
-# The most campaign ids that are broadcast, about 50 MB as a hash table.
-MAX_BROADCAST_IDS = 1_000_000
-
 
 def prune_lines(
-    lines: DataFrame, campaigns: DataFrame, limit: int = MAX_BROADCAST_IDS
+    lines: DataFrame, campaigns: DataFrame, limit: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
-    """Drop the lines of other than the given campaigns as they are read, if that needs no shuffle.
-
-    With more than `limit` campaigns all lines pass, so callers must still join after totalling.
-    """
-    ids = campaigns.select("campaign_id")
-    if ids.count() > limit:
-        return lines
-    return lines.join(F.broadcast(ids), "campaign_id", "semi")
+    """The lines `pruned` to those of the given campaigns."""
+    return pruned(campaigns.select("campaign_id"), lines, limit=limit)[0]
 
 
 def parse_sale_dates(lines: DataFrame) -> DataFrame:
@@ -93,18 +84,23 @@ def rejected_lines(lines: DataFrame, validated: DataFrame | None = None) -> Data
     return lines.select(*kept, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def unreadable_dates(lines: DataFrame) -> DataFrame:
-    """Count the lines per feed and `sale_date` text that is null or not readable."""
-    # Parsing an aggregate keeps the test after the grouping, where it runs once per distinct text.
-    unreadable = year_first_date(F.when(F.count("*") > 0, F.col("sale_date"))).isNull()
+def totals_by_date_text(
+    lines: DataFrame, membership_channel: str = MEMBERSHIP_CHANNEL
+) -> DataFrame:
+    """Count all `lines` and total the ticket measures per feed, campaign id and date as written."""
     return (
-        lines.groupBy("feed", "sale_date")
-        .agg(F.count("*").alias("lines"), unreadable.alias("unreadable"))
-        .where("unreadable")
-        .drop("unreadable")
+        lines.withColumns(channel_split(membership_channel))
+        .groupBy("feed", "campaign_id", "sale_date")
+        .agg(F.count("*").alias("lines"), *totals(*TICKET_MEASURES))
     )
 
 
+def unreadable_dates(by_text: DataFrame) -> DataFrame:
+    """From `totals_by_date_text`, the lines per feed and `sale_date` that is null or unreadable."""
+    unreadable = by_text.where(year_first_date(F.col("sale_date")).isNull())
+    return unreadable.groupBy("feed", "sale_date").agg(*totals("lines"))
+
+
 def wrong_day_keys(lines: DataFrame) -> DataFrame:
     """Count the dated lines whose `campaign_day_id` is missing or is not their `expected_key`."""
     matches = F.col("campaign_day_id") == F.col("expected_key")

@@ -11,6 +11,19 @@ from salescurve.sources.scratch import materialize
 # `monotonically_increasing_id` keeps a row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
+# The most keys that are broadcast, about 50 MB as a hash table.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def pruned(keys: DataFrame, *tables: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> list[DataFrame]:
+    """Drop the rows that match no row of `keys` as they are read, if that needs no shuffle.
+
+    With more than `limit` keys all rows pass, so callers must still join after totalling.
+    """
+    if keys.count() > limit:
+        return list(tables)
+    return [rows.join(F.broadcast(keys), keys.columns, "semi") for rows in tables]
+
 
 def splittable(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate to be joined, on its own grouping key, to rows that may have a hot key.

@@ -1,8 +1,8 @@
 """Paper tickets and their payments.
 
-`tickets` and `receipts` hold both ledgers, told apart by `ledger`. They meet on the whole ticket
-key, which spreads even the largest draw over all tasks. Repeated rows are counted before a join
-and the counts multiplied after it, so repeats never multiply the rows in flight.
+`tickets` and `receipts` hold both ledgers, told apart by `ledger`, and `sold` holds the ticket rows
+whose status means sold. They meet on the whole ticket key, which spreads even the largest draw over
+all tasks. Repeated ticket rows are counted before a join, so they never multiply the receipts.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salescurve.functions.dates import month_start
 from salescurve.functions.measures import money, or_zero, totals
-from salescurve.operators.large_groups import splittable
+from salescurve.operators.large_groups import pruned, splittable
 from salescurve.rules import LEDGER_DRAW_COLUMNS, SOLD_STATUSES
 
 DRAW = ["ledger", "draw_no"]
@@ -34,78 +34,95 @@ def draw_claims(editions: DataFrame) -> DataFrame:
     return editions.select(F.inline(F.array(*draws)), "*").where(F.col("draw_no").isNotNull())
 
 
-def claimed_tickets(
-    tickets: DataFrame, editions: DataFrame, statuses: Sequence[int] = SOLD_STATUSES
-) -> DataFrame:
-    """The sold ticket rows of the editions' draws, each once however many editions claim it."""
-    return tickets.where(is_sold(statuses)).join(draw_claims(editions), DRAW, "semi")
+def claimed_tickets(sold: DataFrame, claims: DataFrame) -> DataFrame:
+    """The sold ticket rows of the claimed draws, each once however many editions claim it."""
+    return sold.join(claims, DRAW, "semi")
 
 
-def receipt_pairings(
-    tickets: DataFrame, receipts: DataFrame, statuses: Sequence[int] = SOLD_STATUSES
-) -> DataFrame:
-    """Count the `pairings` of sold tickets with their receipts per draw, medium and receipt time.
+def within_claims(claims: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Ledger tables `pruned` to the claimed draws before any of their rows is shuffled."""
+    return pruned(claims.select(*DRAW), *tables)
+
+
+def pairing_terms(sold: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Terms that add up to the `pairings` of sold tickets per draw, medium and receipt time.
 
     A ticket with k receipts counts k times, and one with none counts once under a null time. A row
-    without a ticket number counts 0.
+    without a ticket number counts among the `lines` alone.
 
-    Paid and unpaid tickets are found by separate joins. Spark can split a ticket with very many
-    receipts over several tasks in an inner join, but not on the optional side of an outer one.
+    Spark can split a ticket with very many receipts over several tasks in an inner join, but not
+    in an outer one. So every ticket is first counted under the null time, and the inner join that
+    counts it under its receipts' times also takes it off there again.
     """
-    sold = tickets.where(is_sold(statuses) & F.col("draw_no").isNotNull())
-    unnumbered = sold.where(F.col("ticket_no").isNull()).select(*TICKET, "medium_id")
-    # With the null keys set aside, both joins read one and the same shuffle of the tickets.
-    numbered = _never_broadcast(
-        sold.where(F.col("ticket_no").isNotNull())
-        .groupBy(*TICKET, "medium_id")
-        .agg(F.count("*").alias("pairings"))
-    )
-    payments = receipts.select(*TICKET).distinct().withColumn("paid", F.lit(True))
-    paid = numbered.join(receipts, TICKET)
-    unpaid = numbered.join(payments, TICKET, "left").where(F.col("paid").isNull())
+    listed = sold.groupBy(*DRAW, "medium_id").agg(
+        F.count("ticket_no").alias("pairings"), F.count("*").alias("lines")
+    )
+    by_ticket, by_time = [*TICKET, "medium_id"], [*DRAW, "medium_id", "registered_at"]
+    copies = _never_broadcast(sold.groupBy(by_ticket).agg(F.count("*").alias("copies")))
+    term = F.when(F.grouping("ticket_no") == 1, F.sum("copies")).otherwise(-F.max("copies"))
+    paid = (
+        copies.join(receipts, TICKET)
+        .groupingSets([by_time, by_ticket], *by_time, "ticket_no")
+        .agg(term.alias("pairings"), term.alias("lines"))
+    )
+    return paid.drop("ticket_no").unionByName(listed, allowMissingColumns=True)
+
+
+def receipt_pairings(terms: DataFrame) -> DataFrame:
+    """`pairing_terms` added up, so that each draw, medium and receipt time has one."""
     return (
-        paid.unionByName(unpaid, allowMissingColumns=True)
-        .unionByName(unnumbered, allowMissingColumns=True)
+        terms.where(F.col("draw_no").isNotNull())
         .groupBy(*DRAW, "medium_id", "registered_at")
-        .agg(*totals("pairings"))
+        .agg(*totals("pairings", "lines"))
+        .where(F.col("lines") > 0)
     )
 
 
-def physical_sales(
-    editions: DataFrame,
-    tickets: DataFrame,
-    receipts: DataFrame,
-    statuses: Sequence[int] = SOLD_STATUSES,
-) -> DataFrame:
+def physical_sales(claims: DataFrame, terms: DataFrame) -> DataFrame:
     """`tickets` and `revenue` per ledger, product, campaign, price, medium and receipt time.
 
     Tickets carry no product, so a draw counts in full for every edition that claims it.
     """
     offer = ["product_id", "campaign", "unit_price"]
-    claims = draw_claims(editions).groupBy(*DRAW, *offer).agg(F.count("*").alias("claims"))
     return (
-        receipt_pairings(tickets, receipts, statuses)
-        .join(claims, DRAW)
+        terms.join(claims.groupBy(*DRAW, *offer).agg(F.count("*").alias("claims")), DRAW)
         .groupBy("ledger", *offer, "medium_id", "registered_at")
-        .agg(F.sum(F.col("pairings") * F.col("claims")).alias("tickets"))
+        .agg(F.sum(F.col("pairings") * F.col("claims")).alias("tickets"), *totals("lines"))
+        .where(F.col("lines") > 0)
+        .drop("lines")
         .withColumn("revenue", money(F.col("tickets") * F.col("unit_price")))
     )
 
 
-def ticket_values(
-    editions: DataFrame, tickets: DataFrame, statuses: Sequence[int] = SOLD_STATUSES
-) -> DataFrame:
+def draw_totals(claims: DataFrame, sold: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per claimed draw, its `claims`, its sold `ticket_rows`, and what it adds to the extract."""
+    rows = sold.groupBy(*DRAW).agg(F.count("*").alias("ticket_rows"))
+    pairings = or_zero("pairings")
+    return (
+        claims.groupBy(*DRAW)
+        .agg(F.count("*").alias("claims"), *totals("unit_price"))
+        .join(rows, DRAW, "left")
+        .join(terms.groupBy(*DRAW).agg(*totals("pairings")), DRAW, "left")
+        .select(
+            *DRAW,
+            "claims",
+            or_zero("ticket_rows").alias("ticket_rows"),
+            (pairings * F.col("claims")).alias("tickets"),
+            money(pairings * F.col("unit_price")).alias("revenue"),
+        )
+    )
+
+
+def ticket_values(claims: DataFrame, sold: DataFrame) -> DataFrame:
     """The `tickets` and `revenue` that one receipt for a sold ticket adds to each campaign."""
-    claims = (
-        draw_claims(editions)
-        .groupBy(*DRAW, "campaign")
-        .agg(F.count("*").alias("claims"), F.sum("unit_price").alias("prices"))
+    by_campaign = claims.groupBy(*DRAW, "campaign").agg(
+        F.count("*").alias("claims"), F.sum("unit_price").alias("prices")
     )
+    (claimed,) = within_claims(claims, sold.where(F.col("ticket_no").isNotNull()))
     return (
-        tickets.where(is_sold(statuses) & F.col("ticket_no").isNotNull())
-        .groupBy(*TICKET)
+        claimed.groupBy(*TICKET)
         .agg(F.count("*").alias("copies"))
-        .join(claims, DRAW)
+        .join(by_campaign, DRAW)
         .select(
             *TICKET,
             "campaign",
@@ -200,13 +217,10 @@ def stray_receipts(
     )
 
 
-def shared_draws(
-    editions: DataFrame, tickets: DataFrame, statuses: Sequence[int] = SOLD_STATUSES
-) -> DataFrame:
+def shared_draws(claims: DataFrame, sold: DataFrame) -> DataFrame:
     """The draws that several editions claim, and the `surplus` of tickets counted for that."""
     contested = (
-        draw_claims(editions)
-        .groupBy(*DRAW)
+        claims.groupBy(*DRAW)
         .agg(
             F.count("*").alias("claims"),
             F.count_distinct("product_id").alias("products"),
@@ -214,11 +228,9 @@ def shared_draws(
         )
         .where(F.col("claims") > 1)
     )
-    sold = (
-        tickets.where(is_sold(statuses)).groupBy(*DRAW).agg(F.count("ticket_no").alias("sold_rows"))
-    )
+    counted = sold.groupBy(*DRAW).agg(F.count("ticket_no").alias("sold_rows"))
     return (
-        contested.join(sold, DRAW, "left")
+        contested.join(counted, DRAW, "left")
         .withColumn("sold_rows", or_zero("sold_rows"))
         .withColumn("surplus", F.col("sold_rows") * (F.col("claims") - 1))
     )

@@ -1,16 +1,17 @@
 """A forecast that never falls: isotonic regression for all requests at once."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescurve.operators.estimates import forecast_days
+from salescurve.operators.estimates import day_ranges, progress_days, range_stages
 from salescurve.operators.numpy_tasks import Values, per_group, sorted_by
 from salescurve.operators.requests import as_points
 
 
 def monotone_progress(requests: DataFrame, training: DataFrame) -> DataFrame:
-    """The requests' `forecast_days`, with the best non-decreasing fit there as `est_progress`.
+    """The requests' `progress_days` under the best fit that never falls.
 
     Spark first totals the points per distinct x. As x is a ratio of two day counts, the calendar
     bounds what one task receives, however many campaigns a request lists.
@@ -18,25 +19,24 @@ def monotone_progress(requests: DataFrame, training: DataFrame) -> DataFrame:
 
     def fit(request: Values) -> Values:
         request = sorted_by(request, "x")
-        horizon = request["horizon"][0]
         levels = _pool_adjacent_violators(request["y_total"], request["weight"])
-        on_days = np.interp(np.arange(horizon) / (horizon - 1), request["x"], levels)
-        return {
-            "request_id": request["request_id"][0],
-            "days_left": np.arange(horizon, 0, -1),
-            # Interpolation may overshoot a level in its last digit.
-            "est_progress": np.maximum.accumulate(on_days),
-        }
+        return {"request_id": request["request_id"][0], "knots": [request["x"]], "levels": [levels]}
+
+    @F.pandas_udf("array<double>")
+    def interpolate(stages: pd.Series, knots: pd.Series, levels: pd.Series) -> pd.Series:
+        # Interpolation may overshoot a level in its last digit.
+        rising = map(np.maximum.accumulate, map(np.interp, stages, knots, levels))
+        return pd.Series(list(rising), dtype=object)
 
     pooled = (
         as_points(training)
         .groupBy("request_id", "x")
         .agg(F.sum("y").alias("y_total"), F.count("*").alias("weight"))
-        .join(requests.select("request_id", "horizon"), "request_id")
     )
-    ddl = "request_id long, days_left long, est_progress double"
-    fitted = per_group(pooled.groupBy("request_id"), fit, ddl)
-    return forecast_days(requests).join(fitted, ["request_id", "days_left"])
+    ddl = "request_id long, knots array<double>, levels array<double>"
+    fitted = requests.join(per_group(pooled.groupBy("request_id"), fit, ddl), "request_id")
+    progress = interpolate(range_stages(), "knots", "levels")
+    return progress_days(day_ranges(fitted), progress).drop("knots", "levels")
 
 
 def _pool_adjacent_violators(totals: np.ndarray, weights: np.ndarray) -> np.ndarray:

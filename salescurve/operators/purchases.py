@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salescurve.functions.dates import hour_start, month_start
 from salescurve.functions.measures import money, total, totals
-from salescurve.rules import MEMBERSHIP_CHANNEL, ONLINE_OFFICE_ID, RAFFLE_TAG_PREFIXES
+from salescurve.rules import RAFFLE_TAG_PREFIXES, Codes
 from salescurve.sources.schemas import DIGITAL_EXTRACT
 from salescurve.sources.scratch import materialize
 
@@ -21,11 +21,10 @@ def is_raffle(prefixes: Sequence[str] = RAFFLE_TAG_PREFIXES) -> Column:
     return reduce(operator.or_, (F.col("tag").startswith(code) for code in prefixes), F.lit(False))
 
 
-def is_office_membership(
-    channel: str = MEMBERSHIP_CHANNEL, online_office_id: int = ONLINE_OFFICE_ID
-) -> Column:
+def is_office_membership(codes: Codes = Codes()) -> Column:
     """Whether a purchase is a membership sale credited to a known office other than the shop."""
-    return (F.col("channel") == channel) & (F.col("office_id") != online_office_id)
+    is_member = F.col("channel") == codes.membership_channel
+    return is_member & (F.col("office_id") != codes.online_office_id)
 
 
 def amount() -> Column:
@@ -41,11 +40,9 @@ def raffle_purchases(
     return purchases.where(is_raffle(prefixes)).withColumn("sale_date", sale_date)
 
 
-def digital_sales(
-    raffles: DataFrame, channel: str = MEMBERSHIP_CHANNEL, online_office_id: int = ONLINE_OFFICE_ID
-) -> DataFrame:
+def digital_sales(raffles: DataFrame, codes: Codes = Codes()) -> DataFrame:
     """Total `raffle_purchases` per edition and day. A sum without any term is null, not 0."""
-    office_tickets = F.when(is_office_membership(channel, online_office_id), F.col("tickets"))
+    office_tickets = F.when(is_office_membership(codes), F.col("tickets"))
     return (
         raffles.groupBy(*EDITION_DAY)
         .agg(
@@ -83,15 +80,13 @@ def tag_audit(purchases: DataFrame, prefixes: Sequence[str] = RAFFLE_TAG_PREFIXE
     )
 
 
-def office_ranking(
-    raffles: DataFrame, channel: str = MEMBERSHIP_CHANNEL, online_office_id: int = ONLINE_OFFICE_ID
-) -> DataFrame:
+def office_ranking(raffles: DataFrame, codes: Codes = Codes()) -> DataFrame:
     """Each office's membership sales per month and its `place` by tickets; ties share a place.
 
     The window runs over a month's distinct totals, which stay few however many offices there are.
     """
     offices = materialize(
-        raffles.where(is_office_membership(channel, online_office_id))
+        raffles.where(is_office_membership(codes))
         .where(F.col("purchased_at").isNotNull())
         .groupBy(month_start(F.col("purchased_at")).alias("sale_month"), "office_id")
         .agg(

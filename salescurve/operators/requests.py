@@ -24,10 +24,10 @@ def named_campaigns(requests: DataFrame) -> DataFrame:
 
 
 def as_series(curves: DataFrame, feature: str, label: str) -> DataFrame:
-    """One row per curve, with its tickets `sold_so_far` and two collections.
+    """One row per curve, with its `curve_issue`, its tickets `sold_so_far` and three collections.
 
-    `days` lists its `days_left`, `x` and `y` from the earliest day on, and `members` maps
-    `days_left` to the membership tickets of the days that had any.
+    `days` lists its `days_left`, `x` and `y` from the earliest day on. `sold` maps `days_left` to
+    the day's tickets, and `members` to the membership tickets of the days that had any.
     """
     day = F.struct(
         "days_left",
@@ -38,7 +38,9 @@ def as_series(curves: DataFrame, feature: str, label: str) -> DataFrame:
     return curves.groupBy(*CURVE, "campaign", "close_date").agg(
         F.sort_array(F.collect_list(day), asc=False).alias("days"),
         F.map_from_entries(F.collect_list(member_day)).alias("members"),
+        F.map_from_entries(F.collect_list(F.struct("days_left", "tickets"))).alias("sold"),
         F.sum("tickets").alias("sold_so_far"),
+        F.max("issue_size").alias("curve_issue"),
     )
 
 
@@ -83,11 +85,14 @@ def training_sizes(training: DataFrame) -> DataFrame:
     )
 
 
-def validate_requests(requests: DataFrame, series: DataFrame, training: DataFrame) -> DataFrame:
+def validate_requests(
+    requests: DataFrame, series: DataFrame, training: DataFrame, any_run: bool = False
+) -> DataFrame:
     """Each request with its parsed `draw_date`, its target's figures and a `status`.
 
     The status is 'ok' or the first fault found. `lacks_donor` rules out only forecasts with
-    membership sales: the target has none and the list is too short to borrow them from.
+    membership sales: the target has none and the list is too short to borrow them from. With
+    `any_run`, a run is whatever set of curves bears its name.
     """
     targets = series.select(
         "run_name",
@@ -100,7 +105,7 @@ def validate_requests(requests: DataFrame, series: DataFrame, training: DataFram
         (F.size("members") > 0).alias("has_members"),
     )
     status = (
-        F.when(~F.col("run_name").isin(*RUN_FEEDS), "unknown_run")
+        F.when(~(F.col("run_name").isin(*RUN_FEEDS) | any_run), "unknown_run")
         .when(F.col("draw_date").isNull(), "bad_draw_date")
         .when(F.col("target_rows") < 2, "short_target")
         .when(F.col("has_nulls"), "null_point")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from salescurve.operators import curve_reports
 from salescurve.operators.catalog import usable_rows, validate_campaigns
-from salescurve.operators.curves import build_curves, run_sales
-from salescurve.operators.feeds import unreadable_dates
+from salescurve.operators.curves import build_curves, run_sales, sales_of_days
+from salescurve.operators.feeds import parse_sale_dates, totals_by_date_text, unreadable_dates
 from salescurve.plans.sales import usable_catalog
 from salescurve.rules import DEFAULT_AS_OF, RUN_FEEDS
 from salescurve.session import side_by_side
@@ -20,7 +20,8 @@ from salescurve.sources.scratch import materialize
 
 def national_curves(inputs: Inputs) -> DataFrame:
     """The curves over both feeds, with all the columns that `build_curves` gives."""
-    return build_curves(run_sales(inputs.feed_lines(), usable_catalog(inputs), ["national"]))
+    lines, channel = inputs.feed_lines(), inputs.codes.membership_channel
+    return build_curves(run_sales(lines, usable_catalog(inputs), ["national"], channel))
 
 
 def national_sales_curves(
@@ -47,15 +48,19 @@ def sales_curves_keep_late(
 def _reported_curves(
     inputs: Inputs, destination: Destination, run: str, keep_late: bool
 ) -> DataFrame:
-    lines = inputs.feed_lines(RUN_FEEDS[run])
-    outputs = outputs_at(inputs.spark, destination)
-    validated, _ = side_by_side(
+    lines, outputs = inputs.feed_lines(RUN_FEEDS[run]), outputs_at(inputs.spark, destination)
+    validated, by_text = side_by_side(
         inputs.spark,
         lambda: materialize(validate_campaigns(inputs.table("campaigns"))),
-        lambda: outputs.report(f"{run}_unreadable_dates", unreadable_dates(lines)),
+        lambda: materialize(totals_by_date_text(lines, inputs.codes.membership_channel)),
     )
-    outputs.report(f"{run}_unusable_campaigns", validated.where(~F.col("usable")))
-    sales = run_sales(lines, usable_rows(validated), [run])
+    side_by_side(
+        inputs.spark,
+        lambda: outputs.report(f"{run}_unusable_campaigns", validated.where(~F.col("usable"))),
+        lambda: outputs.report(f"{run}_unreadable_dates", unreadable_dates(by_text)),
+    )
+    days = parse_sale_dates(by_text).dropna(subset=["campaign_id", "sale_date"])
+    sales = sales_of_days(days, usable_rows(validated), [run])
     return build_curves(sales, keep_late).select(*CURVES.names)
 
 

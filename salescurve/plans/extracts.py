@@ -12,7 +12,8 @@ from salescurve.session import side_by_side
 from salescurve.sources import schemas
 from salescurve.sources.csv_files import read_csv, write_csv
 from salescurve.sources.inputs import Inputs, Location, union_all
-from salescurve.sources.outputs import Destination, outputs_at
+from salescurve.sources.outputs import Destination, Outputs, outputs_at
+from salescurve.sources.scratch import materialize
 
 
 def extracted_editions(inputs: Inputs) -> DataFrame:
@@ -20,25 +21,45 @@ def extracted_editions(inputs: Inputs) -> DataFrame:
     return chosen_editions(inputs.table("raffle_editions"), inputs.table("product_filters"))
 
 
+def claimed_draws(inputs: Inputs) -> DataFrame:
+    """Each extracted edition once per ledger in which it has a draw."""
+    return ledgers.draw_claims(extracted_editions(inputs))
+
+
 def catalog_rows(inputs: Inputs) -> DataFrame:
     """The rows of the catalog extract."""
     return schemas.conform(extracted_editions(inputs), schemas.CATALOG_EXTRACT)
 
 
+def paper_sales(inputs: Inputs, by_day: bool = False) -> DataFrame:
+    """The physical sales of the claimed draws; `by_day` cuts the receipts' times to midnight."""
+    claims = claimed_draws(inputs)
+    ledger_rows = inputs.sold_tickets(claims), inputs.receipts(claims)
+    sold, receipts = ledgers.within_claims(claims, *ledger_rows)
+    if by_day:
+        midnight = F.col("registered_at").cast("date").cast("timestamp_ntz")
+        receipts = receipts.withColumn("registered_at", midnight)
+    return ledgers.physical_sales(claims, ledgers.pairing_terms(sold, receipts))
+
+
 def physical_rows(inputs: Inputs) -> DataFrame:
     """The rows of the physical extract."""
-    sales = ledgers.physical_sales(extracted_editions(inputs), inputs.tickets(), inputs.receipts())
-    return schemas.conform(sales, schemas.PHYSICAL_EXTRACT)
+    return schemas.conform(paper_sales(inputs), schemas.PHYSICAL_EXTRACT)
+
+
+def raffles(inputs: Inputs) -> DataFrame:
+    """The online purchases of raffle tickets, each with its `sale_date`."""
+    return purchases.raffle_purchases(inputs.table("purchases"), inputs.codes.tag_prefixes)
 
 
 def digital_rows(inputs: Inputs) -> DataFrame:
     """The rows of the digital extract."""
-    return purchases.digital_sales(purchases.raffle_purchases(inputs.table("purchases")))
+    return purchases.digital_sales(raffles(inputs), inputs.codes)
 
 
 def source_days(inputs: Inputs) -> DataFrame:
     """The physical and digital extracts combined per campaign name and day."""
-    return source_sales.combine_extracts(physical_rows(inputs), digital_rows(inputs))
+    return source_sales.combine_extracts(paper_sales(inputs, by_day=True), digital_rows(inputs))
 
 
 def catalog_extract(
@@ -83,13 +104,54 @@ def extract_run(
         "physical": physical_rows(inputs),
         "digital": digital_rows(inputs),
     }
+    _export(spark, outputs, **extracts)
+    return union_all(
+        _control_totals(name, read_csv(spark, outputs.csv_path(f"{name}_extract"), rows.schema))
+        for name, rows in extracts.items()
+    )
+
+
+def extract_daily_sales(
+    spark: SparkSession, source: Location, destination: Destination = None
+) -> DataFrame:
+    """Write all three extracts and return the written sales per campaign and day.
+
+    A missing table or column fails the job before the first write.
+    """
+    inputs = Inputs(spark, source)
+    catalog, sales = catalog_rows(inputs), (physical_rows(inputs), digital_rows(inputs))
+    physical, digital = side_by_side(spark, *(partial(materialize, rows) for rows in sales))
+    outputs = outputs_at(spark, destination)
+    _export(spark, outputs, catalog=catalog, physical=physical, digital=digital)
+    return source_sales.combine_extracts(physical, digital)
+
+
+def extract_ledgers(
+    spark: SparkSession, source: Location, destination: Destination = None
+) -> DataFrame:
+    """Write the catalog and physical extracts, and return control totals per claimed draw.
+
+    A database is read once, and hands over only the sold tickets and the receipts of those draws.
+    """
+    inputs = Inputs(spark, source)
+    editions = materialize(extracted_editions(inputs))
+    claims = ledgers.draw_claims(editions)
+    ledger_rows = inputs.sold_tickets(claims), inputs.receipts(claims)
+    sold, receipts = ledgers.within_claims(claims, *ledger_rows)
+    pairings = materialize(ledgers.receipt_pairings(ledgers.pairing_terms(sold, receipts)))
+    sales = ledgers.physical_sales(claims, pairings)
+    _export(
+        spark,
+        outputs_at(spark, destination),
+        catalog=schemas.conform(editions, schemas.CATALOG_EXTRACT),
+        physical=schemas.conform(sales, schemas.PHYSICAL_EXTRACT),
+    )
+    return ledgers.draw_totals(claims, sold, pairings)
 
-    def export(name: str) -> DataFrame:
-        path = outputs.csv_path(f"{name}_extract")
-        write_csv(extracts[name], path)
-        return _control_totals(name, read_csv(spark, path, extracts[name].schema))
 
-    return union_all(side_by_side(spark, *(partial(export, name) for name in extracts)))
+def _export(spark: SparkSession, outputs: Outputs, **extracts: DataFrame) -> None:
+    paths = (outputs.csv_path(f"{name}_extract") for name in extracts)
+    side_by_side(spark, *(partial(write_csv, *pair) for pair in zip(extracts.values(), paths)))
 
 
 def _control_totals(name: str, written: DataFrame) -> DataFrame:
@@ -110,12 +172,12 @@ def pull_sold_tickets(
 ) -> DataFrame:
     """Copy one ledger's sold tickets of the chosen editions into a table, each source row once.
 
-    With a `Database` source, the status filter runs in the database and the read is parallel.
+    A database is read in parallel, and itself filters by status and by draw.
     """
     inputs = Inputs(spark, source)
-    tickets = inputs.table(f"ledger_{ledger}_tickets")
-    labelled = tickets.withColumn("ledger", F.lit(ledger))
-    sold = ledgers.claimed_tickets(labelled, extracted_editions(inputs)).select(*tickets.columns)
+    claims = materialize(claimed_draws(inputs).select(*ledgers.DRAW))
+    claimed = ledgers.claimed_tickets(inputs.sold_tickets(claims, [ledger]), claims)
+    sold = claimed.select(*schemas.INPUTS[f"ledger_{ledger}_tickets"].names)
     return outputs_at(spark, destination).replace_table(f"sold_tickets_{ledger}", sold)
 
 

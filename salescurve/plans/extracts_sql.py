@@ -95,3 +95,20 @@ SELECT ['campaign_month', 'campaign', 'month', 'total'][grouping(campaign, sale_
 FROM (SELECT *, date_trunc('month', sale_date)::DATE AS sale_month FROM ({SOURCE_DAILY_SALES}))
 GROUP BY CUBE (campaign, sale_month)
 """
+
+EXTRACT_DAILY_SALES = SOURCE_DAILY_SALES
+
+EXTRACT_LEDGERS = f"""
+SELECT ledger, draw_no, claims, coalesce(ticket_rows, 0) AS ticket_rows,
+       coalesce(tickets, 0) AS tickets, coalesce(revenue, 0) AS revenue
+FROM (SELECT ledger, draw_no, count(*) AS claims FROM ({DRAW_CLAIMS}) GROUP BY ALL)
+LEFT JOIN (SELECT ledger, draw_no, count(*) AS ticket_rows FROM ({SOLD_TICKET_ROWS}) GROUP BY ALL)
+    USING (ledger, draw_no)
+LEFT JOIN (
+    SELECT ledger, draw_no, count(*) AS tickets, sum(unit_price) AS revenue
+    FROM ({DRAW_CLAIMS})
+    JOIN ({SOLD_TICKET_ROWS}) USING (ledger, draw_no)
+    LEFT JOIN ({RECEIPTS}) USING (ledger, draw_no, ticket_no)
+    WHERE ticket_no IS NOT NULL GROUP BY ALL
+) USING (ledger, draw_no)
+"""

@@ -1,18 +1,21 @@
 """Day-by-day forecasts for the requests of all runs. Estimates are never rounded or clamped."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescurve.forecaster import Forecaster
-from salescurve.operators import estimates, evaluation
+from salescurve.operators import estimates, evaluation, replays
 from salescurve.operators.catalog import as_requests, derive_requests
+from salescurve.operators.continuations import anchored, members_to_come
 from salescurve.operators.monotone import monotone_progress
 from salescurve.operators.regression import fit_cross_validated
 from salescurve.operators.search import SearchSpace
+from salescurve.plans.curves import national_curves
 from salescurve.plans.models import MODEL_TABLE, forecaster_for
-from salescurve.plans.sales import usable_catalog
-from salescurve.rules import BASELINE_DEGREE, DEFAULT_AS_OF, MAX_DEGREE, RUN_FEEDS
+from salescurve.rules import BASELINE_DEGREE, DEFAULT_AS_OF, MAX_DEGREE
 from salescurve.sources.inputs import Inputs, Location
 from salescurve.sources.outputs import Destination, outputs_at
 from salescurve.sources.scratch import materialize
@@ -45,10 +48,10 @@ def forecast_plain(
 ) -> DataFrame:
     """Forecast progress and tickets without membership sales, and report rejected requests."""
     forecaster = forecaster_for(Inputs(spark, source), feature=feature, label=label, space=space)
-    outputs_at(spark, destination).report("plain_rejected_requests", forecaster.rejected())
-    return forecaster.plain().select(
-        *_DAY, "elapsed", "est_progress", *_TICKETS, "est_daily_progress", *_DATE
-    )
+    outputs, rejected = outputs_at(spark, destination), forecaster.rejected()
+    report = partial(outputs.report, "plain_rejected_requests", rejected)
+    days, _ = side_by_side(spark, forecaster.plain, report)
+    return days.select(*_DAY, "elapsed", "est_progress", *_TICKETS, "est_daily_progress", *_DATE)
 
 
 def forecast_membership(
@@ -61,16 +64,17 @@ def forecast_membership(
 ) -> DataFrame:
     """Forecast tickets with membership sales on top, and report rejected requests."""
     forecaster = forecaster_for(Inputs(spark, source), feature=feature, label=label, space=space)
-    rejected = forecaster.rejected(membership=True)
-    outputs_at(spark, destination).report("membership_rejected_requests", rejected)
-    return forecaster.with_membership().select(*_DAY, *_TICKETS, *_DATE)
+    outputs, rejected = outputs_at(spark, destination), forecaster.rejected(membership=True)
+    report = partial(outputs.report, "membership_rejected_requests", rejected)
+    days, _ = side_by_side(spark, forecaster.with_membership, report)
+    return days.select(*_DAY, *_TICKETS, *_DATE)
 
 
 def forecast_from_stored_models(
     spark: SparkSession, source: Location, destination: Destination
 ) -> DataFrame:
     """Forecast tickets with membership sales from the models that `fitted_models` stored."""
-    models = spark.read.parquet(outputs_at(spark, destination).table_path(MODEL_TABLE))
+    models = outputs_at(spark, destination).read_table(spark, MODEL_TABLE)
     forecast = forecaster_for(Inputs(spark, source)).with_membership(models)
     return forecast.select(*_DAY, *_TICKETS, *_DATE)
 
@@ -103,8 +107,7 @@ def forecast_editions_on_sale(
     """Forecast every edition on sale from derived requests, so that nobody has to write any."""
     inputs = Inputs(spark, source)
     derived = derive_requests(inputs.table("raffle_editions"), as_of)
-    lines, requests = inputs.feed_lines(RUN_FEEDS[run]), materialize(as_requests(derived, run))
-    forecaster = Forecaster.from_feeds(lines, usable_catalog(inputs), requests, [run], space=space)
+    forecaster = forecaster_for(inputs, [run], materialize(as_requests(derived, run)), space=space)
     return forecaster.with_membership().select(*_DAY, *_TICKETS, *_DATE)
 
 
@@ -148,6 +151,51 @@ def monotone_forecast(spark: SparkSession, source: Location) -> DataFrame:
     """Forecast without membership sales from a curve that never falls."""
     forecaster = forecaster_for(Inputs(spark, source))
     days = monotone_progress(forecaster.accepted(), forecaster.accepted_training)
-    return estimates.with_daily_estimates(estimates.scale_to_tickets(days)).select(
+    return estimates.scale_to_tickets(days).select(
         "request_id", "campaign", "days_left", "forecast_date", "est_progress", *_TICKETS
     )
+
+
+def anchored_forecast(
+    spark: SparkSession, source: Location, space: SearchSpace = SearchSpace()
+) -> DataFrame:
+    """Continue each forecast from the target's actual sales, whose level the model ignores."""
+    forecaster = forecaster_for(Inputs(spark, source), space=space)
+    days = anchored(forecaster.with_membership(), forecaster.accepted(), forecaster.series)
+    return days.select(*_DAY, *_DATE, "is_actual", "model_cum_tickets", *_TICKETS)
+
+
+def membership_outlook(spark: SparkSession, source: Location) -> DataFrame:
+    """The membership tickets still to come, as the campaigns that a request trains on suggest."""
+    forecaster = forecaster_for(Inputs(spark, source))
+    days = members_to_come(forecaster.accepted(), forecaster.training, forecaster.series)
+    members = ("member_so_far", "est_daily_member_tickets", "est_cum_member_tickets")
+    return days.select("request_id", "campaign", "days_left", "forecast_date", "peers", *members)
+
+
+def forecast_method_comparison(
+    spark: SparkSession,
+    source: Location,
+    as_of: date = DEFAULT_AS_OF,
+    percentages: tuple[int, ...] = (25, 50, 75),
+    space: SearchSpace = SearchSpace(),
+) -> DataFrame:
+    """Replay finished editions at shares of their period, and rank the methods by final error."""
+    inputs = Inputs(spark, source)
+    curves = materialize(national_curves(inputs))
+    requests = replays.replay_requests(curves, inputs.table("raffle_editions"), as_of, percentages)
+    visible = replays.visible_curves(curves, requests)
+    with_peers = visible.where(F.col("campaign") != F.col("target"))
+    requests = materialize(requests.join(with_peers, "run_name", "semi"))
+    forecaster = Forecaster(visible, requests, space=space, any_run=True)
+    searched = forecaster.with_membership(materialize(forecaster.models))
+    validated = fit_cross_validated(forecaster.blocks, space.max_degree)
+    methods = {
+        "searched": searched,
+        "anchored": anchored(searched, forecaster.accepted(), forecaster.series),
+        "cross_validated": forecaster.with_membership(validated),
+        "cubic": forecaster.with_membership(forecaster.models_of_degree(BASELINE_DEGREE)),
+    }
+    replay = ("product_id", "edition", "campaign", "pct", "method", "degree")
+    outcome = ("sold_so_far", "actual_final", "est_final", "error", "place")
+    return replays.rank_methods(requests, methods).select(*replay, *outcome)

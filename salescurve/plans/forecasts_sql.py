@@ -71,3 +71,30 @@ FROM (
     FROM ({MEMBERSHIP_DAYS}) JOIN ({CUBIC_DAYS}) USING (request_id, days_left)
 )
 """
+
+MEMBERSHIP_OUTLOOK = f"""
+WITH curves AS (
+    SELECT *, max(days_left) OVER (PARTITION BY run_name, campaign) AS first_day,
+           sum(member_tickets) OVER (PARTITION BY run_name, campaign)::BIGINT AS member_so_far
+    FROM ({RUN_CURVES})
+), listed AS (SELECT DISTINCT request_id, campaign AS peer FROM ({TRAINING_SETS})
+), gains AS (
+    SELECT d.request_id, d.campaign, d.days_left, forecast_date, count(DISTINCT peer) AS peers,
+           own.member_so_far,
+           d.issue_size * coalesce(sum(c.member_tickets / c.issue_size), 0) / nullif(peers, 0)
+               AS est_daily_member_tickets
+    FROM ({FORECAST_DAYS}) d
+    JOIN (SELECT DISTINCT run_name, campaign, member_so_far FROM curves) own
+        USING (run_name, campaign)
+    LEFT JOIN listed ON listed.request_id = d.request_id AND peer <> d.campaign
+    LEFT JOIN curves c ON c.run_name = d.run_name AND c.campaign = peer
+        AND (first_day - c.days_left) * (horizon - 1) - (horizon - d.days_left) * (first_day - 1)
+            BETWEEN 2 - first_day AND 0
+    WHERE d.days_left < latest_day
+    GROUP BY d.request_id, d.campaign, d.days_left, forecast_date, own.member_so_far, d.issue_size
+)
+SELECT *, member_so_far
+          + sum(est_daily_member_tickets) OVER (PARTITION BY request_id ORDER BY -days_left)
+              AS est_cum_member_tickets
+FROM gains
+"""

@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescurve.forecaster import Forecaster
 from salescurve.functions.dates import month_start
 from salescurve.operators.curves import CURVE, build_curves, run_sales
 from salescurve.operators.purchases import digital_sales, raffle_purchases
 from salescurve.operators.search import SearchSpace
+from salescurve.plans.models import forecaster_for
 from salescurve.plans.sales import usable_catalog
-from salescurve.rules import RUN_FEEDS
+from salescurve.rules import RUN_FEEDS, Codes
 from salescurve.sources.inputs import Inputs, Location
 from salescurve.sources.keyed_table import KeyedTable
 from salescurve.sources.outputs import Destination, outputs_at
@@ -36,7 +36,8 @@ _CAMPAIGN = ("campaign_id", "close_date")
 class StoredDigitalExtract:
     """The digital extract as a table whose recent days can be recomputed on their own."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, codes: Codes = Codes()) -> None:
+        self._codes = codes
         schema = extended(DIGITAL_EXTRACT, load_no=LONG)
         self._table = KeyedTable(spark, folder, schema, month_start(F.col("sale_date")))
 
@@ -53,7 +54,7 @@ class StoredDigitalExtract:
             purchases = purchases.where(F.col("purchased_at") >= start)
             stored = self._table.read(first_partition=first_day.replace(day=1).isoformat())
             stored = stored.where(F.col("sale_date") >= first_day)
-        rows = digital_sales(raffle_purchases(purchases))
+        rows = digital_sales(raffle_purchases(purchases, self._codes.tag_prefixes), self._codes)
         rows = materialize(rows.withColumn("load_no", F.lit(load_no).cast("long")))
         days = rows.select("sale_date").union(stored.select("sale_date")).distinct()
         self._table.replace(materialize(days), rows)
@@ -79,15 +80,22 @@ class DeliveredSales:
         delivery=LONG,
     )
 
-    def __init__(self, spark: SparkSession, folder: str, run: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, run: str, codes: Codes = Codes()) -> None:
         self._table = KeyedTable(spark, folder, self._SCHEMA, month_start(F.col("close_date")))
-        self._run = run
+        self._run, self._codes = run, codes
 
     def take_in(self, lines: DataFrame, catalog: DataFrame, delivery: int) -> DataFrame:
-        """Store a delivery in place of any earlier copy, and return the campaigns in it."""
-        sales = run_sales(lines, catalog, [self._run])
+        """Store a delivery in place of any earlier copy, and return the campaigns in any copy.
+
+        Those are noted first and for good, so that a correction that is stopped halfway and run
+        again still knows the campaigns that it no longer holds.
+        """
+        sales = run_sales(lines, catalog, [self._run], self._codes.membership_channel)
         sales = materialize(sales.withColumn("delivery", F.lit(delivery).cast("long")))
-        campaigns = materialize(sales.select(*_CAMPAIGN, "campaign", "delivery").distinct())
+        held = sales.select(*_CAMPAIGN, "campaign", "delivery").distinct()
+        notes = f"{self._table.folder}/campaigns/{delivery}"
+        held.write.parquet(notes, mode="append")
+        campaigns = self._table.spark.read.schema(held.schema).parquet(notes)
         self._table.replace(campaigns.select(*_CAMPAIGN, "delivery"), sales)
         return campaigns
 
@@ -99,10 +107,10 @@ class DeliveredSales:
 class StoredCurves:
     """National curves that take in one feed delivery at a time, without the earlier ones' lines."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, codes: Codes = Codes()) -> None:
         schema = extended(CURVES, last_delivery=LONG, close_date=DATE)
         self._curves = KeyedTable(spark, folder, schema, month_start(F.col("close_date")))
-        self._sales = DeliveredSales(spark, f"{folder}/sales", "national")
+        self._sales = DeliveredSales(spark, f"{folder}/sales", "national", codes)
 
     def read(self) -> DataFrame:
         """The curves, each with the `last_delivery` that held a sale of its campaign."""
@@ -157,8 +165,9 @@ def refresh_digital_extract(
     first_day: date | None = None,
 ) -> DataFrame:
     """Recompute the stored digital extract from a first day on, leaving older days as they are."""
-    extract = StoredDigitalExtract(spark, outputs_at(spark, destination).subfolder("digital_days"))
-    extract.load(Inputs(spark, source).table("purchases"), load_no, first_day)
+    inputs, outputs = Inputs(spark, source), outputs_at(spark, destination)
+    extract = StoredDigitalExtract(spark, outputs.subfolder("digital_days"), inputs.codes)
+    extract.load(inputs.table("purchases"), load_no, first_day)
     return extract.read()
 
 
@@ -166,8 +175,8 @@ def merge_feed_delivery(
     spark: SparkSession, source: Location, destination: Destination, delivery: int
 ) -> DataFrame:
     """Merge the feeds at the source, as one numbered delivery, into the stored national curves."""
-    inputs = Inputs(spark, source)
-    curves = StoredCurves(spark, outputs_at(spark, destination).subfolder("national_curves"))
+    inputs, outputs = Inputs(spark, source), outputs_at(spark, destination)
+    curves = StoredCurves(spark, outputs.subfolder("national_curves"), inputs.codes)
     curves.merge(inputs.feed_lines(), usable_catalog(inputs), delivery)
     return curves.read()
 
@@ -191,6 +200,5 @@ def forecast_as_of(
 ) -> DataFrame:
     """A run's forecast from the feed lines not known to have been loaded after `run_date`."""
     known = F.col("loaded_on").isNull() | (F.col("loaded_on") <= run_date)
-    lines, requests = inputs.feed_lines(RUN_FEEDS[run]).where(known), inputs.requests([run])
-    forecaster = Forecaster.from_feeds(lines, usable_catalog(inputs), requests, [run], space=space)
-    return forecaster.with_membership()
+    lines = inputs.feed_lines(RUN_FEEDS[run]).where(known)
+    return forecaster_for(inputs, [run], lines=lines, space=space).with_membership()

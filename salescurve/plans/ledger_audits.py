@@ -3,32 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salescurve.operators import ledgers
-from salescurve.plans.extracts import extracted_editions
+from salescurve.plans.extracts import claimed_draws
 from salescurve.sources.inputs import Inputs, Location
 
 
+def ticket_states(inputs: Inputs) -> DataFrame:
+    """All that both ledgers say about each fully numbered ticket."""
+    return ledgers.ticket_states(inputs.tickets(), inputs.receipts(), inputs.codes.sold_statuses)
+
+
 def ticket_receipt_coverage(spark: SparkSession, source: Location) -> DataFrame:
     """Each draw's sold tickets with no, one or several receipts."""
-    inputs = Inputs(spark, source)
-    return ledgers.receipt_coverage(ledgers.ticket_states(inputs.tickets(), inputs.receipts()))
+    return ledgers.receipt_coverage(ticket_states(Inputs(spark, source)))
 
 
 def unmatched_receipts(spark: SparkSession, source: Location) -> DataFrame:
     """The payments that belong to no sold ticket of their ledger, each with the reason."""
     inputs = Inputs(spark, source)
-    return ledgers.stray_receipts(inputs.tickets(), inputs.receipts())
+    return ledgers.stray_receipts(inputs.tickets(), inputs.receipts(), inputs.codes.sold_statuses)
 
 
 def shared_draw_tickets(spark: SparkSession, source: Location) -> DataFrame:
     """The draws that several extracted editions claim, and the tickets counted again for that."""
     inputs = Inputs(spark, source)
-    return ledgers.shared_draws(extracted_editions(inputs), inputs.tickets())
+    claims = claimed_draws(inputs)
+    return ledgers.shared_draws(claims, inputs.sold_tickets(claims))
 
 
 def first_payment_sales(spark: SparkSession, source: Location) -> DataFrame:
     """Daily physical sales per draw with every sold ticket once, on the day it was first paid."""
-    inputs = Inputs(spark, source)
-    return ledgers.first_payments(ledgers.ticket_states(inputs.tickets(), inputs.receipts()))
+    return ledgers.first_payments(ticket_states(Inputs(spark, source)))
 
 
 def approx_paid_tickets(spark: SparkSession, source: Location) -> DataFrame:

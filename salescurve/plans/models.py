@@ -21,12 +21,23 @@ MODEL_TABLE = "models"
 
 
 def forecaster_for(
-    inputs: Inputs, runs: Collection[str] | None = None, **settings: Any
+    inputs: Inputs,
+    runs: Collection[str] | None = None,
+    requests: DataFrame | None = None,
+    lines: DataFrame | None = None,
+    **settings: Any,
 ) -> Forecaster:
-    """A `Forecaster` over the feeds, for all requests or for those of some `runs`."""
-    requests, runs = inputs.requests(runs), runs or tuple(RUN_FEEDS)
-    lines = inputs.feed_lines(feeds_of(runs))
-    return Forecaster.from_feeds(lines, usable_catalog(inputs), requests, runs, **settings)
+    """A `Forecaster` for all `runs` or some, over the inputs' own requests and lines by default."""
+    requests = inputs.requests(runs) if requests is None else requests
+    runs = runs or tuple(RUN_FEEDS)
+    return Forecaster.from_feeds(
+        inputs.feed_lines(feeds_of(runs)) if lines is None else lines,
+        usable_catalog(inputs),
+        requests,
+        runs,
+        membership_channel=inputs.codes.membership_channel,
+        **settings,
+    )
 
 
 def request_validation(spark: SparkSession, source: Location) -> DataFrame:

@@ -48,4 +48,5 @@ def feed_source_reconciliation(spark: SparkSession, source: Location) -> DataFra
 
 def purchase_tag_audit(spark: SparkSession, source: Location) -> DataFrame:
     """The online business under each tag prefix, so that products left unlisted get noticed."""
-    return purchases.tag_audit(Inputs(spark, source).table("purchases"))
+    inputs = Inputs(spark, source)
+    return purchases.tag_audit(inputs.table("purchases"), inputs.codes.tag_prefixes)

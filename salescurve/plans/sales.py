@@ -1,9 +1,13 @@
 """Tables and reports of actual sales."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salescurve.operators import feeds, purchases, sales_reports
+from salescurve.operators import feeds, monitoring, purchases, sales_reports
 from salescurve.operators.catalog import usable_rows, validate_campaigns
+from salescurve.plans.extracts import raffles
+from salescurve.rules import DEFAULT_LOAD_DATE
 from salescurve.sources.inputs import Inputs, Location
 from salescurve.sources.outputs import Destination, outputs_at
 
@@ -15,7 +19,8 @@ def usable_catalog(inputs: Inputs) -> DataFrame:
 
 def accepted_days(inputs: Inputs) -> DataFrame:
     """The accepted sales of both feeds per campaign and day."""
-    return feeds.campaign_days(inputs.feed_lines(), usable_catalog(inputs))
+    channel = inputs.codes.membership_channel
+    return feeds.campaign_days(inputs.feed_lines(), usable_catalog(inputs), channel)
 
 
 def ingest_feeds(
@@ -51,7 +56,7 @@ def campaign_sales_summary(spark: SparkSession, source: Location) -> DataFrame:
     """One line per campaign: selling dates, tickets, list revenue, share sold and best day."""
     inputs = Inputs(spark, source)
     catalog = usable_catalog(inputs)
-    days = feeds.campaign_days(inputs.feed_lines(), catalog)
+    days = feeds.campaign_days(inputs.feed_lines(), catalog, inputs.codes.membership_channel)
     return sales_reports.campaign_summaries(days, catalog)
 
 
@@ -63,11 +68,27 @@ def channel_mix(spark: SparkSession, source: Location) -> DataFrame:
 
 def office_membership_sales(spark: SparkSession, source: Location) -> DataFrame:
     """The offices ranked by the online membership tickets credited to them each month."""
-    raffles = purchases.raffle_purchases(Inputs(spark, source).table("purchases"))
-    return purchases.office_ranking(raffles)
+    inputs = Inputs(spark, source)
+    return purchases.office_ranking(raffles(inputs), inputs.codes)
 
 
 def approx_purchase_quantiles(spark: SparkSession, source: Location) -> DataFrame:
     """An estimate of typical and large online purchase amounts per channel and month."""
-    raffles = purchases.raffle_purchases(Inputs(spark, source).table("purchases"))
-    return purchases.amount_quantiles(raffles)
+    return purchases.amount_quantiles(raffles(Inputs(spark, source)))
+
+
+def sales_nowcast(
+    spark: SparkSession, source: Location, as_of: date = DEFAULT_LOAD_DATE, settled_age: int = 90
+) -> DataFrame:
+    """What recent days really sold, counting the lines that have yet to reach the feeds."""
+    inputs = Inputs(spark, source)
+    return monitoring.nowcast(inputs.feed_lines(), usable_catalog(inputs), as_of, settled_age)
+
+
+def daily_sales_anomalies(
+    spark: SparkSession, source: Location, window: int = 28, threshold: float = 5.0
+) -> DataFrame:
+    """The campaign days whose sales jump or collapse, to be checked before a model learns them."""
+    flagged = monitoring.anomalies(accepted_days(Inputs(spark, source)), window, threshold)
+    day = ("campaign_id", "campaign", "sale_date", "days_left", "base_tickets")
+    return flagged.select(*day, "usual_tickets", "spread", "score", "direction")

@@ -112,3 +112,43 @@ SELECT channel, date_trunc('month', sale_date)::DATE AS sale_month,
 FROM ({RAFFLE_PURCHASES})
 WHERE tickets * ticket_price IS NOT NULL AND sale_date IS NOT NULL GROUP BY ALL
 """
+
+SALES_NOWCAST = f"""
+WITH known AS (
+    SELECT *, loaded_on - sale_date AS delay, DATE '2025-02-15' - sale_date AS age
+    FROM ({ACCEPTED_SALES}) WHERE loaded_on <= DATE '2025-02-15'
+), recent AS (
+    SELECT feed, campaign_id, campaign, sale_date, age, sum(tickets)::BIGINT AS reported_tickets
+    FROM known WHERE age BETWEEN 0 AND 89 GROUP BY ALL
+), shares AS (
+    SELECT feed, ages.range AS age, sum(tickets) FILTER (delay <= ages.range) AS arrived,
+           if(arrived > 0 AND sum(tickets) > 0, arrived / sum(tickets), NULL) AS completeness
+    FROM known, range(90) ages WHERE known.age >= 90 GROUP BY feed, ages.range
+)
+SELECT recent.*, completeness, reported_tickets / completeness AS est_tickets
+FROM recent LEFT JOIN shares USING (feed, age)
+"""
+
+DAILY_SALES_ANOMALIES = f"""
+WITH days AS (SELECT * FROM ({DAILY_SALES_TOTALS}) WHERE days_left >= 1
+), calendar AS (
+    SELECT campaign_id, campaign, max(sale_date + days_left::INT) AS close_date,
+           unnest(generate_series(min(days_left), max(days_left))) AS day
+    FROM days GROUP BY campaign_id, campaign
+), series AS (
+    SELECT c.campaign_id, c.campaign, close_date - day::INT AS sale_date, day AS days_left,
+           coalesce(base_tickets, 0) AS base_tickets
+    FROM calendar c LEFT JOIN days d ON d.campaign_id = c.campaign_id AND days_left = day
+), judged AS (
+    SELECT *, median(base_tickets::DOUBLE) OVER w AS usual_tickets,
+           mad(base_tickets::DOUBLE) OVER w AS spread
+    FROM series
+    WINDOW w AS (
+        PARTITION BY campaign_id ORDER BY sale_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING
+    )
+    QUALIFY count(*) OVER w = 28
+)
+SELECT *, (base_tickets - usual_tickets) / greatest(spread, 1) AS score,
+       if(score > 0, 'spike', 'drop') AS direction
+FROM judged WHERE abs(score) > 5
+"""

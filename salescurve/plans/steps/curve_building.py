@@ -44,13 +44,15 @@ def line_keys(spark: SparkSession, source: Location) -> DataFrame:
 
 def split_lines(spark: SparkSession, source: Location) -> DataFrame:
     """Each line's tickets as base or membership tickets."""
-    lines = all_lines(spark, source).withColumns(channel_split())
+    inputs = Inputs(spark, source)
+    lines = inputs.feed_lines().withColumns(channel_split(inputs.codes.membership_channel))
     return lines.select("feed", "campaign_id", "channel", *TICKET_MEASURES)
 
 
 def feed_days(spark: SparkSession, source: Location) -> DataFrame:
     """The lines totalled per campaign id and day, before the catalog is consulted."""
-    return feeds.daily_totals(all_lines(spark, source))
+    inputs = Inputs(spark, source)
+    return feeds.daily_totals(inputs.feed_lines(), (), inputs.codes.membership_channel)
 
 
 def catalogued_days(spark: SparkSession, source: Location) -> DataFrame:
@@ -113,5 +115,6 @@ def sorted_curves(spark: SparkSession, source: Location) -> DataFrame:
 def run_curves(spark: SparkSession, source: Location) -> DataFrame:
     """The curves of all runs, built from one scan of the feeds."""
     inputs = Inputs(spark, source)
-    sales = curves.run_sales(inputs.feed_lines(), usable_catalog(inputs), RUN_FEEDS)
+    lines, channel = inputs.feed_lines(), inputs.codes.membership_channel
+    sales = curves.run_sales(lines, usable_catalog(inputs), RUN_FEEDS, channel)
     return curves.build_curves(sales).select("run_name", *CURVES.names)

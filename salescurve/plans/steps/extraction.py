@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salescurve.operators import ledgers, purchases
-from salescurve.plans.extracts import catalog_rows, digital_rows, extracted_editions
+from salescurve.plans.extracts import (
+    catalog_rows,
+    claimed_draws,
+    digital_rows,
+    extracted_editions,
+    paper_sales,
+    raffles,
+)
 from salescurve.sources.csv_files import read_csv, write_csv
 from salescurve.sources.inputs import Inputs, Location
 from salescurve.sources.outputs import Destination, outputs_at
@@ -22,36 +29,37 @@ def all_tickets(spark: SparkSession, source: Location) -> DataFrame:
 
 def sold_ticket_rows(spark: SparkSession, source: Location) -> DataFrame:
     """The ticket rows whose status means sold."""
-    return all_tickets(spark, source).where(ledgers.is_sold())
+    return Inputs(spark, source).sold_tickets()
 
 
 def campaign_tickets(spark: SparkSession, source: Location) -> DataFrame:
     """Each sold ticket under every campaign that claims its draw, with what it is worth there."""
     inputs = Inputs(spark, source)
-    return ledgers.ticket_values(extracted_editions(inputs), inputs.tickets())
+    claims = claimed_draws(inputs)
+    return ledgers.ticket_values(claims, inputs.sold_tickets(claims))
 
 
 def ticket_receipts(spark: SparkSession, source: Location) -> DataFrame:
     """The pairings of sold tickets with their receipts, or with none, per draw, medium and time."""
     inputs = Inputs(spark, source)
-    return ledgers.receipt_pairings(inputs.tickets(), inputs.receipts())
+    terms = ledgers.pairing_terms(inputs.sold_tickets(), inputs.receipts())
+    return ledgers.receipt_pairings(terms).drop("lines")
 
 
 def ticket_revenue(spark: SparkSession, source: Location) -> DataFrame:
     """The physical extract with the ledger, product and price that keep its rows apart."""
-    inputs = Inputs(spark, source)
-    return ledgers.physical_sales(extracted_editions(inputs), inputs.tickets(), inputs.receipts())
+    return paper_sales(Inputs(spark, source))
 
 
 def raffle_purchases(spark: SparkSession, source: Location) -> DataFrame:
     """The purchases whose tag marks them as raffle tickets."""
-    return Inputs(spark, source).table("purchases").where(purchases.is_raffle())
+    inputs = Inputs(spark, source)
+    return inputs.table("purchases").where(purchases.is_raffle(inputs.codes.tag_prefixes))
 
 
 def purchase_dates(spark: SparkSession, source: Location) -> DataFrame:
     """The day on which each raffle purchase counts."""
-    raffles = purchases.raffle_purchases(Inputs(spark, source).table("purchases"))
-    return raffles.select("purchase_id", "purchased_at", "sale_date")
+    return raffles(Inputs(spark, source)).select("purchase_id", "purchased_at", "sale_date")
 
 
 def purchase_totals(spark: SparkSession, source: Location) -> DataFrame:

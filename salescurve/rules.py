@@ -1,5 +1,6 @@
 """Business constants. The operators that use one take it as a parameter with this default."""
 
+from dataclasses import dataclass
 from datetime import date
 
 # The channel, spelled exactly, through which members receive their tickets.
@@ -38,6 +39,18 @@ RUN_FEEDS = {"national": FEEDS, "digital": ("digital",)}
 LEDGER_DRAW_COLUMNS = {"a": "alt_edition", "b": "edition"}
 
 # Reporting dates used when a caller names none: the day that separates finished campaigns from
-# those on sale, and the close date before which campaigns train the final sales model.
+# those on sale, the day on which its sales reach the feeds, and the close date before which
+# campaigns train the final sales model.
 DEFAULT_AS_OF = date(2025, 2, 14)
+DEFAULT_LOAD_DATE = date(2025, 2, 15)
 DEFAULT_TRAINING_CUTOFF = date(2024, 7, 1)
+
+
+@dataclass(frozen=True)
+class Codes:
+    """What the values in a source system's tables mean."""
+
+    sold_statuses: tuple[int, ...] = SOLD_STATUSES
+    tag_prefixes: tuple[str, ...] = RAFFLE_TAG_PREFIXES
+    membership_channel: str = MEMBERSHIP_CHANNEL
+    online_office_id: int = ONLINE_OFFICE_ID

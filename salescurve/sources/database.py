@@ -1,60 +1,119 @@
 """Input tables in a relational database, read in parallel over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from salescurve.sources.schemas import conform, require_columns
+from salescurve.sources.scratch import materialize
+
+# The longest `IN` list that all common databases accept.
+_KEYS_PER_STATEMENT = 1000
+
+# Remainders by a prime keep numbers that advance in even steps from landing in one share.
+_PRIME = 1009
+
+_NO_ROW = "1 = 0"
 
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC source. The caller supplies every connection setting.
 
+    A table is read in shares by the remainders of its `split_columns`. Unlike ranges, these stay
+    even although ticket numbers start again in every draw.
+
     Attributes:
         url: the JDBC address.
         options: further options of Spark's JDBC reader, such as `user` and `password`.
-        tables: the database's name for an input table, where it differs from ours. A view or a
-            parenthesised query can rename columns too.
-        split_columns: the integer column by whose ranges a table is read. The default is the
-            table's first; in the ledgers that is `ticket_no`, which divides even one huge draw.
-        connections: the number of ranges, and so the most connections open per table.
+        split_columns: by the database's table name, the numeric columns that divide it. The
+            default is the first two that are read.
+        connections: the number of shares, and the most connections open per table.
+        keys_per_read: the most keys that `read_matching` holds at a time.
         quote: the character with which the database quotes column names.
+        remainder: how the database writes a remainder, such as `({} % {})`.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    tables: Mapping[str, str] = field(default_factory=dict)
-    split_columns: Mapping[str, str] = field(default_factory=dict)
+    split_columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
     connections: int = 8
+    keys_per_read: int = 100_000
     quote: str = '"'
+    remainder: str = "MOD({}, {})"
 
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        """Read a table with filters and column choices pushed to the database.
+        """Read each row once, with filters and column choices pushed to the database."""
+        return _Table(self, spark, name, schema).read(["1 = 1"])
 
-        The outer ranges are open-ended and the first takes the nulls, so each row is read once.
+    def read_matching(
+        self,
+        spark: SparkSession,
+        name: str,
+        schema: StructType,
+        keys: DataFrame,
+        allowed: Mapping[str, Collection[int]],
+    ) -> DataFrame:
+        """Fetch, once and for all, the rows that match a row of `keys` and have `allowed` values.
+
+        `keys` has one integer column, named as in the table. The database does the filtering: it is
+        sent the keys as lists, `keys_per_read` at a time, so no other row leaves it.
         """
-        table = self.tables.get(name, name)
-        column = self.split_columns.get(name, schema.names[0])
-        reader = self._reader(spark).option("dbtable", table)
-        found = reader.load().columns
-        require_columns(found, schema, table)
-        # The database works out the bounds, so it needs the column under its exact, quoted name.
-        column = next(own for own in found if own.lower() == column.lower())
-        quoted = f"{self.quote}{column}{self.quote}"
-        bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
-        lowest, highest = self._reader(spark).option("query", bounds).load().first()
-        if lowest is not None:
-            reader = reader.options(
-                partitionColumn=column,
-                lowerBound=int(lowest),
-                upperBound=int(highest),
-                numPartitions=self.connections,
-            )
-        return conform(reader.load(), schema, table)
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        options = {"fetchsize": 10_000, "preferTimestampNTZ": True, **self.options, "url": self.url}
-        return spark.read.format("jdbc").options(**options)
+        table, (key,) = _Table(self, spark, name, schema), keys.columns
+        fixed = [table.among(column, values) for column, values in allowed.items()]
+        wanted = keys.toDF("key").where(F.col("key").isNotNull()).distinct().orderBy("key")
+        parts = []
+        for some in batched((row.key for row in wanted.toLocalIterator()), self.keys_per_read):
+            lists = (table.among(key, listed) for listed in batched(some, _KEYS_PER_STATEMENT))
+            parts.append(materialize(table.read(" AND ".join([own, *fixed]) for own in lists)))
+        return reduce(DataFrame.union, parts or [materialize(table.read([_NO_ROW]))])
+
+
+class _Table:
+    """One table of a database, and the conditions by which it is read."""
+
+    def __init__(
+        self, database: Database, spark: SparkSession, name: str, schema: StructType
+    ) -> None:
+        self._database, self._spark, self._name, self._schema = database, spark, name, schema
+        self._fields = {column.name.lower(): column for column in self._load(None).schema}
+        require_columns(self._fields, schema, name)
+
+    def among(self, column: str, values: Collection[int]) -> str:
+        """The condition that a column holds one of the values."""
+        listed = ", ".join(str(int(value)) for value in values)
+        return f"{self._quoted(column)} IN ({listed})" if values else _NO_ROW
+
+    def read(self, conditions: Iterable[str]) -> DataFrame:
+        """The rows that meet one of the conditions, which must exclude one another."""
+        parts = [f"{condition} AND {share}" for condition in conditions for share in self._shares()]
+        rows = conform(self._load(parts), self._schema, self._name)
+        return rows.coalesce(self._database.connections)
+
+    def _shares(self) -> list[str]:
+        """Conditions that each row meets one of, whether its numbers are null or negative."""
+        remainder, count = self._database.remainder.format, self._database.connections
+        fields = (self._fields[name.lower()] for name in self._schema.names)
+        numeric = [column.name for column in fields if isinstance(column.dataType, NumericType)]
+        columns = self._database.split_columns.get(self._name, numeric[:2])
+        if count == 1 or not columns:
+            return ["1 = 1"]
+        terms = (f"COALESCE(ABS({remainder(self._quoted(own), _PRIME)}), 0)" for own in columns)
+        share = remainder(f"({' + '.join(terms)})", count)
+        others = [str(number) for number in range(1, count)]
+        return [f"{share} NOT IN ({', '.join(others)})", *(f"{share} = {own}" for own in others)]
+
+    def _quoted(self, column: str) -> str:
+        quote = self._database.quote
+        return quote + self._fields[column.lower()].name.replace(quote, 2 * quote) + quote
+
+    def _load(self, conditions: list[str] | None) -> DataFrame:
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self._database.options}
+        properties = {key: str(value) for key, value in options.items()}
+        url = self._database.url
+        return self._spark.read.jdbc(url, self._name, predicates=conditions, properties=properties)

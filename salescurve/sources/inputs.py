@@ -1,18 +1,21 @@
 """Where the input tables live, and how the jobs read them."""
 
 import os
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from functools import reduce
-from typing import Protocol
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from salescurve.rules import FEEDS, LEDGER_DRAW_COLUMNS
+from salescurve.rules import FEEDS, LEDGER_DRAW_COLUMNS, Codes
+from salescurve.session import side_by_side
 from salescurve.sources.csv_files import read_csv
+from salescurve.sources.database import Database
 from salescurve.sources.schemas import INPUTS, conform
+from salescurve.sources.scratch import materialize
 
 
 class Source(Protocol):
@@ -35,12 +38,17 @@ class ParquetFolder:
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """Tables stored as `<path>/<name>.csv`, each a file or a folder of files, with headers."""
+    """Tables stored as `<path>/<name>.csv`, each a file or a folder of files, with headers.
+
+    Set `multiline` to false if no value spans lines, so that large files are read in parallel.
+    """
 
     path: str
+    multiline: bool = True
+    line_end: str | None = None
 
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        return read_csv(spark, f"{self.path}/{name}.csv", schema)
+        return read_csv(spark, f"{self.path}/{name}.csv", schema, self.multiline, self.line_end)
 
 
 @dataclass(frozen=True)
@@ -55,7 +63,51 @@ class Warehouse:
 
 
 # The path of a Parquet folder, one source for all tables, or one of either per table name.
-Location = str | os.PathLike | Source | Mapping[str, str | Source]
+Places = str | os.PathLike | Source | Mapping[str, str | Source]
+
+
+@dataclass(frozen=True)
+class SourceSystem:
+    """Input tables that have names and codes of their own. Every job accepts one as its source.
+
+    Attributes:
+        places: where the tables are.
+        tables: the system's name for each input table that it calls otherwise.
+        columns: by input table, the system's name for each column that it calls otherwise.
+        codes: the statuses, tags, channel and office that the system uses.
+    """
+
+    places: Places
+    tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    codes: Codes = Codes()
+
+    def __post_init__(self) -> None:
+        unknown = sorted({*self.tables, *self.columns} - INPUTS.keys()) or [
+            f"{table}.{column}"
+            for table, renamed in self.columns.items()
+            for column in renamed
+            if column not in INPUTS[table].names
+        ]
+        if unknown:
+            raise ValueError(f"no such input table or column: {', '.join(unknown)}")
+
+    def table_name(self, name: str) -> str:
+        """What the system calls an input table."""
+        return self.tables.get(name, name)
+
+    def column_name(self, table: str, name: str) -> str:
+        """What the system calls a column of an input table."""
+        return self.columns.get(table, {}).get(name, name)
+
+    def schema(self, table: str) -> StructType:
+        """An input table's declared schema under the system's column names."""
+        return StructType(
+            [StructField(self.column_name(table, own.name), own.dataType) for own in INPUTS[table]]
+        )
+
+
+Location = Places | SourceSystem
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -70,14 +122,33 @@ class Inputs:
     spark: SparkSession
     location: Location
 
+    @property
+    def system(self) -> SourceSystem:
+        """The location with its names and codes, which by default are the library's own."""
+        location = self.location
+        return location if isinstance(location, SourceSystem) else SourceSystem(location)
+
+    @property
+    def codes(self) -> Codes:
+        """What the values in the tables mean."""
+        return self.system.codes
+
+    def with_channel(self, channel: str | None) -> Self:
+        """The same inputs under another membership channel, if one is given."""
+        codes = self.codes if channel is None else replace(self.codes, membership_channel=channel)
+        return replace(self, location=replace(self.system, codes=codes))
+
     def source_of(self, name: str) -> Source:
         """The source that holds one input table."""
-        source = self.location[name] if isinstance(self.location, Mapping) else self.location
+        places = self.system.places
+        source = places[name] if isinstance(places, Mapping) else places
         return ParquetFolder(os.fspath(source)) if isinstance(source, str | os.PathLike) else source
 
     def table(self, name: str) -> DataFrame:
         """One input table under its declared schema."""
-        return self.source_of(name).read(self.spark, name, INPUTS[name])
+        system = self.system
+        rows = self.source_of(name).read(self.spark, system.table_name(name), system.schema(name))
+        return rows.toDF(*INPUTS[name].names)
 
     def feed_lines(self, feeds: Iterable[str] = FEEDS) -> DataFrame:
         """The lines of the given feeds, labelled by `feed`, with one `channel` column."""
@@ -88,6 +159,12 @@ class Inputs:
             for feed in feeds
         )
 
+    def parsed_feed_lines(self, feeds: Collection[str] = FEEDS) -> DataFrame:
+        """The same lines for several readers; what must be parsed or fetched is so only once."""
+        sources = [self.source_of(f"{feed}_feed") for feed in feeds]
+        costly = any(isinstance(source, CsvFolder | Database) for source in sources)
+        return materialize(self.feed_lines(feeds)) if costly else self.feed_lines(feeds)
+
     def requests(self, runs: Iterable[str] | None = None) -> DataFrame:
         """The forecast requests of the given runs, or else all of them."""
         requests = self.table("forecast_requests")
@@ -95,14 +172,45 @@ class Inputs:
 
     def tickets(self) -> DataFrame:
         """The paper tickets of both ledgers, labelled by `ledger`."""
-        return self._both_ledgers("tickets")
-
-    def receipts(self) -> DataFrame:
-        """The payments booked in both ledgers, labelled by `ledger`."""
-        return self._both_ledgers("receipts")
-
-    def _both_ledgers(self, kind: str) -> DataFrame:
-        return union_all(
-            self.table(f"ledger_{ledger}_{kind}").select(F.lit(ledger).alias("ledger"), "*")
-            for ledger in LEDGER_DRAW_COLUMNS
+        return self._ledger_rows("tickets", LEDGER_DRAW_COLUMNS, None)
+
+    def sold_tickets(
+        self, draws: DataFrame | None = None, ledgers: Iterable[str] = LEDGER_DRAW_COLUMNS
+    ) -> DataFrame:
+        """The ticket rows whose status means sold.
+
+        Given `draws` (`ledger`, `draw_no`), a database hands over no other draw's rows. Files may.
+        """
+        statuses = self.codes.sold_statuses
+        rows = self._ledger_rows("tickets", ledgers, draws, status=statuses)
+        return rows.where(F.col("status").isin(*statuses))
+
+    def receipts(self, draws: DataFrame | None = None) -> DataFrame:
+        """The payments booked in both ledgers, labelled by `ledger`; `draws` as for tickets."""
+        return self._ledger_rows("receipts", LEDGER_DRAW_COLUMNS, draws)
+
+    def _ledger_rows(
+        self, kind: str, ledgers: Iterable[str], draws: DataFrame | None, **allowed: Collection[int]
+    ) -> DataFrame:
+        def labelled(ledger: str) -> DataFrame:
+            name = f"ledger_{ledger}_{kind}"
+            if draws is not None and isinstance(self.source_of(name), Database):
+                rows = self._matching(name, draws.where(F.col("ledger") == ledger), allowed)
+            else:
+                rows = self.table(name)
+            return rows.select(F.lit(ledger).alias("ledger"), "*")
+
+        return union_all(side_by_side(self.spark, *(partial(labelled, own) for own in ledgers)))
+
+    def _matching(
+        self, name: str, draws: DataFrame, allowed: Mapping[str, Collection[int]]
+    ) -> DataFrame:
+        system, theirs = self.system, partial(self.system.column_name, name)
+        rows = self.source_of(name).read_matching(
+            self.spark,
+            system.table_name(name),
+            system.schema(name),
+            draws.select("draw_no").toDF(theirs("draw_no")),
+            {theirs(column): values for column, values in allowed.items()},
         )
+        return rows.toDF(*INPUTS[name].names)

@@ -16,25 +16,17 @@ from pyspark.sql.types import StructType
 from salescurve.sources.folders import Folder
 from salescurve.sources.schemas import TEXT, extended
 
-# The default number of hash buckets. Choose it so that rewriting one bucket stays cheap.
-BUCKETS = 16
-
 _PART = "part"
 _END_OF_NOTE = "\n."
 
 
-def hash_bucket(*columns: str, buckets: int) -> Column:
-    """A partition expression for keys that have no date to be grouped by."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets))
-
-
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
     """A table kept under `<folder>/rows`, where any Parquet reader finds it.
 
     Attributes:
-        partition: a date or number, computed from key columns, with a bounded number of values,
-            such as a month or a `hash_bucket`. It must stay the same for the life of the table.
+        partition: computed from key columns so that rows which change together lie together, such
+            as a month or a range of numbers. It must stay the same for the life of the table.
     """
 
     spark: SparkSession
@@ -83,9 +75,12 @@ class KeyedTable:
         writer = staged.write.partitionBy(_PART).option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.folder}/rows", mode="overwrite")
         # A dynamic overwrite passes over partitions that have no row left.
-        no_rows = staged.drop(_PART).limit(0)
+        no_rows, published = staged.drop(_PART).limit(0), self._published()
         for name in set(noted) - set(_distinct(staged, F.col(_PART))):
-            no_rows.write.parquet(self._path_of(name), mode="overwrite")
+            if name in published:
+                no_rows.write.parquet(self._path_of(name), mode="overwrite")
+            else:
+                Folder(self.spark, self._path_of(name)).create()
         Folder(self.spark, self.folder).write_text("note", "")
 
     def _noted(self) -> list[str]:

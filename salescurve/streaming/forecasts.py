@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescurve.forecaster import Forecaster
-from salescurve.functions.dates import month_start
+from salescurve.functions.dates import day_first_date, month_start
 from salescurve.operators import standings
 from salescurve.operators.curves import build_curves
 from salescurve.operators.feeds import attach_catalog, daily_totals
@@ -18,9 +18,9 @@ from salescurve.plans.incremental import DeliveredSales
 from salescurve.plans.sales import usable_catalog
 from salescurve.rules import RUN_FEEDS
 from salescurve.sources.inputs import Inputs, Location
-from salescurve.sources.keyed_table import BUCKETS, KeyedTable, hash_bucket
+from salescurve.sources.keyed_table import KeyedTable
 from salescurve.sources.outputs import Destination, outputs_at
-from salescurve.sources.schemas import REQUEST_FORECAST
+from salescurve.sources.schemas import DATE, REQUEST_FORECAST, extended
 from salescurve.sources.scratch import materialize
 from salescurve.streaming.runner import ArrivingInputs, Pace, keep_merged, run_streams
 
@@ -29,10 +29,15 @@ def stream_campaign_progress(
     spark: SparkSession, source: Location, destination: Destination = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each campaign's latest point on its national curve current, in any order of arrival."""
-    catalog = materialize(usable_catalog(Inputs(spark, source)))
+    standing = Inputs(spark, source)
+    catalog, channel = materialize(usable_catalog(standing)), standing.codes.membership_channel
+
+    def summarise(lines: DataFrame) -> DataFrame:
+        return standings.of_days(attach_catalog(daily_totals(lines, (), channel), catalog))
+
     stored = keep_merged(
         ArrivingInputs(spark, source, pace).feed_lines(),
-        summarise=lambda lines: standings.of_days(attach_catalog(daily_totals(lines), catalog)),
+        summarise=summarise,
         merge=standings.merged,
         key=["campaign_id", "close_date"],
         partition=month_start(F.col("close_date")),
@@ -47,19 +52,21 @@ def stream_forecast_refresh(
     source: Location,
     destination: Destination = None,
     pace: Pace = Pace(),
-    buckets: int = BUCKETS,
     run: str = "digital",
     space: SearchSpace = SearchSpace(),
 ) -> DataFrame:
     """Keep a run's forecast current, refitting only requests that name a campaign with new sales.
 
-    A request that new sales make invalid loses its rows.
+    A request that new sales make invalid loses its rows. The table is divided by month of the
+    draw, so the forecasts of finished campaigns are left alone.
     """
     folder = outputs_at(spark, destination).subfolder(f"{run}_forecast_live")
     standing = Inputs(spark, source)
     catalog, requests = materialize(usable_catalog(standing)), standing.requests([run])
-    sales = DeliveredSales(spark, f"{folder}/sales", run)
-    table = KeyedTable(spark, folder, REQUEST_FORECAST, hash_bucket("request_id", buckets=buckets))
+    sales = DeliveredSales(spark, f"{folder}/sales", run, standing.codes)
+    drawn = F.col("draw_date")
+    schema = extended(REQUEST_FORECAST, draw_date=DATE)
+    table = KeyedTable(spark, folder, schema, month_start(drawn))
 
     def refresh(lines: DataFrame, batch_no: int) -> None:
         changed = sales.take_in(lines, catalog, batch_no)
@@ -69,8 +76,9 @@ def stream_forecast_refresh(
             return
         needed = materialize(catalog.join(named_campaigns(stale), "campaign", "semi"))
         forecaster = Forecaster(build_curves(sales.of(needed)), stale, space=space)
-        table.replace(stale.select("request_id"), forecaster.with_membership())
+        keys = stale.select("request_id", day_first_date(drawn).alias("draw_date"))
+        table.replace(keys, forecaster.with_membership())
 
     arriving = ArrivingInputs(spark, source, pace).feed_lines(RUN_FEEDS[run])
     run_streams(spark, {"table": arriving.writeStream.foreachBatch(refresh)}, folder, pace)
-    return table.read()
+    return table.read().drop("draw_date")

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salescurve.session import shuffle_partitions
 from salescurve.sources.inputs import Inputs, ParquetFolder
 from salescurve.sources.keyed_table import KeyedTable
-from salescurve.sources.schemas import LONG, extended
+from salescurve.sources.schemas import INPUTS, LONG, conform, extended
 from salescurve.sources.scratch import materialize
 
 _STATE_SETTINGS = {
@@ -30,10 +29,13 @@ class Pace:
         files_per_batch: the most files of one table in a batch; by default all that are new.
         interval: keep running and look for new files this often, such as "5 minutes". By default
             the job returns once it has caught up, and its next run resumes from there.
+        state_partitions: the number of stores for a stream's state, which its first run fixes for
+            good; by default `spark.sql.shuffle.partitions`.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -46,12 +48,15 @@ class ArrivingInputs(Inputs):
         source = self.source_of(name)
         if not isinstance(source, ParquetFolder):
             raise ValueError(f"{name} can be streamed only from a Parquet folder")
-        # A declared schema alone would read a missing column as nulls; the batch read rejects it.
-        reader = self.spark.readStream.schema(super().table(name).schema)
+        stored = self.system.table_name(name)
+        # A declared schema would read a missing column as nulls, so the files' own is conformed.
+        found = self.spark.read.parquet(f"{source.path}/{stored}.parquet").schema
+        reader = self.spark.readStream.schema(found)
         if self.pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{source.path}/{{{name}}}.parquet")
+        rows = reader.parquet(f"{source.path}/{{{stored}}}.parquet")
+        return conform(rows, self.system.schema(name), stored).toDF(*INPUTS[name].names)
 
 
 def on_changes(result: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
@@ -68,10 +73,12 @@ def run_streams(
     Each keeps its progress in `<folder>/progress/<name>` and resumes from there.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    state_stores = {"spark.sql.shuffle.partitions": str(shuffle_partitions(spark))}
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+    if pace.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     running = []
     try:
-        with _defaults(spark, _STATE_SETTINGS | state_stores):
+        with _meanwhile(spark, settings):
             for name, writer in writers.items():
                 progress = f"{folder}/progress/{name}"
                 running.append(writer.trigger(**trigger).start(checkpointLocation=progress))
@@ -108,7 +115,8 @@ def keep_merged(
     stored with the last batch that changed them, by which a replayed batch is recognised.
     """
     spark = arriving.sparkSession
-    schema = extended(summarise(arriving).schema, batch_no=LONG)
+    nothing = spark.read.schema(arriving.schema).parquet()
+    schema = extended(summarise(nothing).schema, batch_no=LONG)
     table = KeyedTable(spark, folder, schema, partition)
 
     def take_in(batch: DataFrame, batch_no: int) -> None:
@@ -127,13 +135,16 @@ def keep_merged(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session leaves open; a query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _meanwhile(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block; a query copies them when it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from salescurve.functions.dates import month_start
 from salescurve.operators import feeds, ledgers, purchases
-from salescurve.plans.extracts import extracted_editions
+from salescurve.plans.extracts import claimed_draws, digital_rows, raffles
+from salescurve.plans.ledger_audits import ticket_states
 from salescurve.sources.inputs import Inputs, Location
-from salescurve.sources.keyed_table import BUCKETS, KeyedTable, hash_bucket
+from salescurve.sources.keyed_table import KeyedTable
 from salescurve.sources.outputs import Destination, outputs_at
-from salescurve.sources.scratch import materialize
 from salescurve.streaming.runner import (
     ArrivingInputs,
     Pace,
@@ -22,6 +22,7 @@ from salescurve.streaming.runner import (
     on_changes,
     run_streams,
 )
+from salescurve.streaming.standing_tickets import StandingTickets
 
 
 def stream_daily_sales(
@@ -32,8 +33,9 @@ def stream_daily_sales(
     Lines without an id or a readable date are appended to `quarantine` beside the table.
     """
     folder = outputs_at(spark, destination).subfolder("daily_sales")
-    lines = ArrivingInputs(spark, source, pace).feed_lines()
-    days = feeds.daily_totals(lines)
+    arriving = ArrivingInputs(spark, source, pace)
+    lines = arriving.feed_lines()
+    days = feeds.daily_totals(lines, (), arriving.codes.membership_channel)
     table = KeyedTable(spark, folder, days.schema, month_start(F.col("sale_date")))
     quarantine = feeds.rejected_lines(lines).writeStream.format("parquet")
     writers = {
@@ -49,8 +51,7 @@ def stream_digital_sales(
 ) -> DataFrame:
     """Keep the digital sales extract current from the stream of online purchases."""
     folder = outputs_at(spark, destination).subfolder("digital_sales")
-    arriving = ArrivingInputs(spark, source, pace).table("purchases")
-    days = purchases.digital_sales(purchases.raffle_purchases(arriving))
+    days = digital_rows(ArrivingInputs(spark, source, pace))
     return keep_upserted(days, purchases.EDITION_DAY, month_start(F.col("sale_date")), folder, pace)
 
 
@@ -59,8 +60,7 @@ def stream_hourly_purchases(
 ) -> DataFrame:
     """Keep hourly online sales current, counting a purchase that is delivered again only once."""
     folder = outputs_at(spark, destination).subfolder("hourly_purchases")
-    arriving = ArrivingInputs(spark, source, pace).table("purchases")
-    hours = purchases.hourly_sales(purchases.raffle_purchases(arriving))
+    hours = purchases.hourly_sales(raffles(ArrivingInputs(spark, source, pace)))
     return keep_upserted(hours, ["hour_start"], month_start(F.col("hour_start")), folder, pace)
 
 
@@ -71,15 +71,21 @@ def stream_physical_sales(
 
     Tickets and editions are read once, when the job starts.
     """
+    folder = outputs_at(spark, destination).subfolder("physical_sales")
     standing = Inputs(spark, source)
-    values = materialize(ledgers.ticket_values(extracted_editions(standing), standing.tickets()))
+    claims = claimed_draws(standing)
+    tickets = StandingTickets(claims, standing.sold_tickets(claims), f"{folder}/tickets")
+
+    def summarise(receipts: DataFrame) -> DataFrame:
+        return ledgers.paid_days(ledgers.valued_receipts(receipts, tickets.for_receipts(receipts)))
+
     return keep_merged(
         ArrivingInputs(spark, source, pace).receipts(),
-        summarise=lambda receipts: ledgers.paid_days(ledgers.valued_receipts(receipts, values)),
+        summarise=summarise,
         merge=ledgers.paid_days,
         key=ledgers.CAMPAIGN_DAY,
         partition=month_start(F.col("sale_date")),
-        folder=outputs_at(spark, destination).subfolder("physical_sales"),
+        folder=folder,
         pace=pace,
     )
 
@@ -89,14 +95,16 @@ def stream_unpaid_tickets(
     source: Location,
     destination: Destination = None,
     pace: Pace = Pace(),
-    buckets: int = BUCKETS,
+    draws_per_partition: int = 4,
 ) -> DataFrame:
-    """Keep the list of sold but unpaid tickets, as tickets and receipts arrive in any order."""
+    """Keep the list of sold but unpaid tickets, as tickets and receipts arrive in any order.
+
+    The table is divided by ranges of draw numbers, and a batch rewrites only those it changes.
+    """
     folder = outputs_at(spark, destination).subfolder("unpaid_tickets")
-    arriving = ArrivingInputs(spark, source, pace)
-    states = ledgers.ticket_states(arriving.tickets(), arriving.receipts())
+    states = ticket_states(ArrivingInputs(spark, source, pace))
     sold = states.select(*ledgers.TICKET, "sold_rows", "receipts").where(F.col("sold_rows") > 0)
-    by_draw = hash_bucket(*ledgers.DRAW, buckets=buckets)
+    by_draw = F.concat("ledger", F.floor(F.col("draw_no") / draws_per_partition))
     table = KeyedTable(spark, folder, sold.drop("receipts").schema, by_draw)
 
     def apply(changes: DataFrame) -> None:

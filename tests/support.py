@@ -115,10 +115,10 @@ def stop_at(owner: type, method: str, call: int) -> Iterator[None]:
     """Raise `Stopped` in place of the given call, counted from 1, to a method."""
     original, calls = getattr(owner, method), count(1)
 
-    def stopping(*arguments: Any) -> Any:
+    def stopping(*arguments: Any, **options: Any) -> Any:
         if next(calls) == call:
             raise Stopped
-        return original(*arguments)
+        return original(*arguments, **options)
 
     with patch.object(owner, method, stopping):
         yield

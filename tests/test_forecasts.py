@@ -1,13 +1,14 @@
 """The forecasts and their reports against a request-by-request calculation."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
 from salescurve.plans import (
     curves,
+    curves_sql,
     forecasts,
     forecasts_sql,
     models,
@@ -276,3 +277,71 @@ def test_implied_physical_sales(spark, awkward_dir, with_members):
         for both, online in pairs
     ]
     assert_same_rows(outlooks.implied_physical_forecast(spark, awkward_dir, SMALL_SEARCH), expected)
+
+
+def test_anchored_forecast_worked_out_by_hand(spark, tmp_path):
+    rows = forecasts.anchored_forecast(spark, two_campaigns(tmp_path, own_members=0), SMALL_SEARCH)
+    names = ("days_left", "is_actual", "model_cum_tickets", "est_cum_tickets", "est_daily_tickets")
+    expected = [(5, True, 20, 20, 20), (4, True, 43, 40, 20), (3, True, 63, 47, 7)]
+    expected += [(2, False, 88, 72, 25), (1, False, 108, 92, 20)]
+    assert_same_rows(rows, [dict(zip(names, day)) for day in expected])
+
+
+def test_anchored_forecast_carries_totals_over_days_without_sales(spark, awkward_dir, with_members):
+    sales, expected = records(run_sql(awkward_dir, models_sql.RUN_CURVES)), []
+    for days in grouped(with_members, "request_id").values():
+        own = [row for row in sales if all(row[k] == days[0][k] for k in ("run_name", "campaign"))]
+        sold, total = {row["days_left"]: row["tickets"] for row in own}, 0.0
+        for day in days:
+            is_actual = day["days_left"] >= min(sold)
+            daily = float(sold.get(day["days_left"], 0)) if is_actual else day["est_daily_tickets"]
+            total += daily
+            model = {"is_actual": is_actual, "model_cum_tickets": day["est_cum_tickets"]}
+            expected.append(day | model | {"est_cum_tickets": total, "est_daily_tickets": daily})
+    rows = forecasts.anchored_forecast(spark, awkward_dir, SMALL_SEARCH)
+    assert_same_rows(rows, only(expected, rows.columns))
+
+
+def test_a_replay_equals_the_forecasts_made_without_the_later_sales(spark, awkward_dir, tmp_path):
+    rows = records(forecasts.forecast_method_comparison(spark, awkward_dir, space=SMALL_SEARCH))
+    replayed = {(row["product_id"], row["edition"]) for row in rows}
+    assert replayed == {(1, 3), (1, 4), (1, 7), (2, 3), (2, 4), (3, 3), (3, 4), (3, 8)}
+
+    name, close, tables = awkward.name_of(2, 4), awkward.CLOSES[3], awkward.tables()
+    curve = grouped(run_sql(awkward_dir, curves_sql.NATIONAL_SALES_CURVES), "campaign")[name]
+    latest = min((row for row in curve if row["elapsed"] <= 0.5), key=lambda row: row["days_left"])
+    last_day = close - timedelta(latest["days_left"])
+
+    def is_known(line: tuple) -> bool:
+        return line[0] != 204 or date(*map(int, line[2].split("-"))) <= last_day
+
+    then = {feed: filter(is_known, tables[feed]) for feed in ("physical_feed", "digital_feed")}
+    request = (1, "national", name, latest["issue_size"], "2/9/2024", [awkward.name_of(2, 2), name])
+    folder = write_tables(tmp_path, **tables | then | {"forecast_requests": [request]})
+    days, points = brute_force.forecast(folder, True), brute_force.training_sets(folder)[1]
+    final, at_anchor = days[-1], days[-latest["days_left"]]["est_cum_tickets"]
+    _, validated = min((rmse, degree) for degree in range(1, 8) if (rmse := points.cv_rmse(degree)))
+
+    def of_degree(degree: int) -> tuple[int, float]:
+        change = (points.fit(degree)(1) - final["est_progress"]) * final["issue_size"]
+        return degree, final["est_cum_tickets"] + change
+
+    estimates = {
+        "searched": (final["degree"], final["est_cum_tickets"]),
+        "anchored": (final["degree"], final["est_cum_tickets"] - at_anchor + latest["cum_total"]),
+        "cross_validated": of_degree(validated),
+        "cubic": of_degree(3),
+    }
+    actual = sum(row["tickets"] for row in curve)
+    misses = [abs(estimate - actual) for _, estimate in estimates.values()]
+    expected = [
+        {
+            "method": method,
+            "degree": degree,
+            "sold_so_far": latest["cum_total"],
+            "error": estimate - actual,
+            "place": 1 + sum(miss < abs(estimate - actual) - 0.001 for miss in misses),
+        }
+        for method, (degree, estimate) in estimates.items()
+    ]
+    assert_same_rows([row for row in rows if (row["campaign"], row["pct"]) == (name, 50)], expected)

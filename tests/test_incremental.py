@@ -69,6 +69,24 @@ def test_deliveries_merge_into_the_full_curves(spark, awkward_dir, tmp_path):
     assert marks == {(key, 2 if key in in_second else 1) for key, _ in marks}
 
 
+def test_a_corrected_delivery_takes_back_the_campaigns_it_no_longer_holds(spark, tmp_path):
+    def merge(name: str, number: int, *campaign_ids: int):
+        source = write_tables(
+            tmp_path / name,
+            campaigns=[(key, f"c{key}", f"2024-{key}-20", None, 10) for key in (1, 2, 3)],
+            physical_feed=[(key, None, "2024-1-1", number) for key in campaign_ids],
+            digital_feed=[],
+        )
+        return incremental.merge_feed_delivery(spark, source, tmp_path, number)
+
+    merge("first", 1, 1, 2)
+    merge("second", 2, 1, 2, 3)
+    with stop_at(KeyedTable, "replace", call=2), pytest.raises(Stopped):
+        merge("corrected", 2, 1)
+    rows = merge("corrected again", 2, 1)
+    assert tuples(rows, "campaign", "cum_total", "last_delivery") == [("c1", 3, 2), ("c2", 1, 1)]
+
+
 def test_a_recorded_run_sees_only_the_lines_loaded_by_then(spark, awkward_dir, tmp_path):
     run_date, tables = date(2025, 2, 8), awkward.tables()
     known = [line for line in tables["digital_feed"] if line[5] is None or line[5] <= run_date]

@@ -1,5 +1,6 @@
 """The scheduled runs, from input files to published tables."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from salescurve import cli
 from salescurve.plans import extracts_sql, quality_sql, runs, sales_sql
 from salescurve.sources.csv_files import read_csv, write_csv
-from salescurve.sources.inputs import CsvFolder, Inputs
+from salescurve.sources.inputs import CsvFolder, Inputs, SourceSystem
 from salescurve.sources.outputs import Outputs
-from salescurve.sources.schemas import INPUTS, PUBLISHED_FORECAST
+from salescurve.sources.schemas import INPUTS, PUBLISHED_FORECAST, MissingColumnsError
 from tests import awkward, brute_force
 from tests.brute_force import SMALL_SEARCH, only
 from tests.support import Stopped, assert_same_rows, grouped, run_sql, stop_at, tuples, write_tables
@@ -47,6 +48,43 @@ def test_both_runs_from_csv_into_one_destination(spark, awkward_dir, tmp_path):
     assert report("national_unusable_campaigns").count() == 8
 
 
+def test_runs_with_foreign_names_and_settings_of_their_own(spark, awkward_dir, tmp_path):
+    feed = Inputs(spark, awkward_dir).table("physical_feed").replace("Membresias", "Club")
+    columns = {"sale_date": "Fecha de venta", "tickets": "no. boletos"}
+    write_csv(feed.withColumnsRenamed(columns), f"{tmp_path}/ventas.csv")
+    files = {
+        "names": {"tables": {"physical_feed": "ventas"}, "columns": {"physical_feed": columns}},
+        "runs": {
+            "national": {"channel": "Club", "uplift": 9},
+            "digital": {"label": "progress_total", "membership": False},
+        },
+    }
+    digital = Inputs(spark, awkward_dir).table("digital_feed").replace("Membresias", "Club")
+    digital.write.parquet(f"{tmp_path}/digital_feed.parquet")
+    options = "--fractions 0.2 0.14 0.22 --seeds 5 --max-degree 7 --target-r2 0.98".split()
+    options += ["--table", f"physical_feed=csv:{tmp_path}", "--table", f"digital_feed={tmp_path}"]
+    for name, contents in files.items():
+        (tmp_path / name).write_text(json.dumps(contents))
+        options += [f"--{name}", str(tmp_path / name)]
+    cli.main(["forecast_runs", "--source", awkward_dir, *options, "--result", f"{tmp_path}/result"])
+
+    national = grouped(brute_force.forecast(awkward_dir, True, uplift=9), "run_name")["national"]
+    online = grouped(brute_force.forecast(awkward_dir, False, "progress_total"), "run_name")
+    rows = spark.read.parquet(f"{tmp_path}/result")
+    assert_same_rows(rows, only(national + online["digital"], rows.columns))
+
+
+def test_faulty_settings_fail_before_anything_is_written(spark, awkward_dir, tmp_path):
+    with pytest.raises(ValueError, match="curves have no progress"):
+        runs.RunSettings(label="progress")
+    with pytest.raises(ValueError, match="campaigns.name"):
+        SourceSystem(awkward_dir, columns={"campaigns": {"name": "campaign"}})
+    source = SourceSystem(awkward_dir, columns={"digital_feed": {"tickets": "boletos"}})
+    with pytest.raises(MissingColumnsError, match="boletos"):
+        runs.forecast_runs(spark, source, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_forecast_straight_from_the_sources(spark, awkward_dir, tmp_path):
     statement = f"""
         SELECT campaign_id, NULL, sale_date::VARCHAR,

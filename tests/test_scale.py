@@ -1,6 +1,7 @@
 """What matters on a cluster: large groups are split with the same results, and plans stay lean."""
 
 import re
+from collections.abc import Iterator
 from datetime import date, timedelta
 
 import numpy as np
@@ -8,12 +9,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescurve.operators import feeds, ledgers, regression, search
+from salescurve.operators import comparables, estimates, feeds, ledgers, regression, search
 from salescurve.operators.blocks import TrainingBlocks
 from salescurve.operators.catalog import validate_campaigns
 from salescurve.operators.comparables import nearest_finished
 from salescurve.operators.large_groups import with_rank
-from salescurve.plans import curves, extracts, peers_sql
+from salescurve.plans import curves, extracts, forecasts, forecasts_sql, peers_sql
 from salescurve.plans.models import forecaster_for
 from salescurve.sources.inputs import Inputs
 from tests import awkward
@@ -69,7 +70,8 @@ def test_a_forecast_ignores_row_order_partitioning_and_other_requests(spark, awk
     assert alone == estimates(awkward_dir) != []
 
 
-def test_comparables_in_one_large_product_are_exact(spark, tmp_path):
+def test_comparables_in_one_large_product_are_exact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(comparables, "_FAN_OUT", 3)
     random = np.random.default_rng(4)
     campaigns, editions, lines = [], [], []
     for key in range(90):
@@ -122,7 +124,7 @@ def test_a_ticket_with_a_third_of_all_receipts_is_split(spark, capsys):
     )
     tickets = tickets.withColumns({"medium_id": F.col("ticket_no") % 2, "status": F.lit(1)})
     with settings(spark, LARGE_DATA):
-        total = ledgers.receipt_pairings(tickets, receipts).agg(F.sum("pairings"))
+        total = ledgers.pairing_terms(tickets, receipts).agg(F.sum("pairings"))
         assert total.collect()[0][0] == 60_001
     assert "skew=true" in plan_of(total, capsys)
 
@@ -151,3 +153,38 @@ def test_extract_filters_reach_the_scans(spark, awkward_dir, capsys):
     assert re.search(r"PushedFilters: \[[^\n]*StringStartsWith\(tag,EPE\)", plan)
     assert re.search(r"PushedFilters: \[[^\n]*In\(status", plan)
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop|purchase_id", plan)
+
+
+def test_ledgers_are_pruned_as_they_are_read_and_receipts_are_read_once(spark, awkward_dir, capsys):
+    with settings(spark, LARGE_DATA):
+        plan = plan_of(extracts.physical_rows(Inputs(spark, awkward_dir)), capsys).splitlines()
+    scans = [at for at, line in enumerate(plan) if re.search(r"FileScan.*/ledger_", line)]
+    assert sum("_receipts.parquet" in plan[at] for at in scans) == 2
+    for at in scans:
+        above = ancestors(plan, at)
+        assert "LeftSemi" in next(line for line in above if re.search("Exchange|Join", line))
+
+
+def ancestors(plan: list[str], at: int) -> Iterator[str]:
+    depth = re.search(r"\w", plan[at]).start()
+    for line in reversed(plan[:at]):
+        if (own := re.search(r"\w", line).start()) < depth:
+            depth = own
+            yield line
+
+
+def test_forecasts_cut_into_short_ranges_are_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(estimates, "RANGE_DAYS", 7)
+    rows = forecasts.forecast_fixed_degree(spark, awkward_dir)
+    assert_matches_sql(rows, awkward_dir, forecasts_sql.FORECAST_FIXED_DEGREE)
+
+
+def test_a_sale_in_year_one_gives_a_whole_forecast_over_many_tasks(spark, tmp_path):
+    tables = awkward.tables()
+    tables["physical_feed"].append((105, None, "0001-01-01", 3, "Membresias"))
+    rows = forecasts.forecast_fixed_degree(spark, write_tables(tmp_path, **tables), degree=1)
+    rows = rows.where("request_id = 1").withColumn("task", F.spark_partition_id())
+    own = rows.drop("forecast_date").toArrow().to_pandas().sort_values("days_left", ascending=False)
+    assert own.days_left.tolist() == list(range((awkward.CLOSES[-1] - date.min).days, 0, -1))
+    assert np.allclose(own.est_daily_tickets.cumsum(), own.est_cum_tickets)
+    assert own.task.value_counts().max() < len(own) / 2

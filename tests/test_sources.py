@@ -1,17 +1,20 @@
 """Round trips through files, catalog tables and a database."""
 
+import gzip
 import random
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from salescurve.plans import extracts, extracts_sql
 from salescurve.sources.csv_files import read_csv, write_csv
 from salescurve.sources.database import Database
-from salescurve.sources.inputs import Inputs, Warehouse
+from salescurve.sources.inputs import Inputs, SourceSystem, Warehouse
 from salescurve.sources.outputs import Outputs, load_csv_table
 from salescurve.sources.schemas import (
     DATE,
@@ -25,7 +28,7 @@ from salescurve.sources.schemas import (
     schema_of,
 )
 from salescurve.sources.scratch import shared_folder
-from tests.support import assert_matches_sql, frame, tuples
+from tests.support import assert_matches_sql, frame, settings, tuples
 
 SALE = schema_of(name=TEXT, tickets=LONG, revenue=MONEY, day=DATE)
 
@@ -74,11 +77,39 @@ def test_csv_columns_bind_by_name(spark, tmp_path):
     assert tuples(rows) == [(None, 2, Decimal("1.50"), date(2024, 3, 1))]
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+@pytest.mark.parametrize("end", ["\r\n", "\n", "\r"])
+def test_line_breaks_in_values_survive_any_record_end(spark, tmp_path, end):
+    text = end.join(["a,b", '1,"x\r\ny"', '2,"x\ny"', '3,"x\ry"', "4,plain", ""])
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
+    for path in (csv_file(tmp_path, text), f"{tmp_path}/packed.csv.gz"):
+        rows = read_csv(spark, path, schema_of(a=LONG, b=TEXT))
+        assert tuples(rows) == [(1, "x\r\ny"), (2, "x\ny"), (3, "x\ry"), (4, "plain")]
+
+
+def test_a_file_of_single_lines_is_read_in_parts(spark, tmp_path):
+    lines = "".join(f'{key}," ""#{key}"",\\ ",\r\n' for key in range(3000))
+    schema = schema_of(c=TEXT, a=LONG, b=TEXT)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        rows = read_csv(spark, csv_file(tmp_path, f'a,"b",c\r\n{lines}'), schema, multiline=False)
+        assert rows.rdd.getNumPartitions() > 4
+        assert tuples(rows) == [(None, key, f' "#{key}",\\ ') for key in range(3000)]
+
+
+@pytest.mark.parametrize(
+    ("faulty", "complaint"), [('x,"y\nz,w"\n', "left open"), ("x,y,z\n", "MALFORMED")]
+)
+def test_single_lines_must_be_whole_records(spark, tmp_path, faulty, complaint):
+    path = csv_file(tmp_path, f"a,b\n{faulty}")
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, path, schema_of(a=TEXT), multiline=False).collect()
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path, multiline):
     csv_file(tmp_path, "a,b\n1,2\n", "first.csv")
     csv_file(tmp_path, "b,a\n2,1\n", "second.csv")
     with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), schema_of(a=LONG, b=LONG)).collect()
+        read_csv(spark, str(tmp_path), schema_of(a=LONG, b=LONG), multiline).collect()
 
 
 @pytest.mark.parametrize(
@@ -98,6 +129,17 @@ def test_a_faulty_load_leaves_the_table_as_it_was(spark, tmp_path, faulty, compl
     assert tuples(spark.table("loaded_sales")) == [("a", 1, Decimal("2.50"), date(2024, 1, 1))]
 
 
+def test_loads_succeed_over_what_stopped_loads_left(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE stopped LOCATION '{tmp_path}/home'")
+    for folder in ("sales", "sales.a", "sales.b"):
+        (tmp_path / "home" / folder / "_temporary").mkdir(parents=True)
+        csv_file(tmp_path / "home" / folder, "cut off", "part-0.parquet")
+    for tickets in (1, 2, 3):
+        path = csv_file(tmp_path, f"name,tickets,revenue,day\na,{tickets},,2024-1-1\n")
+        load_csv_table(spark, path, "day", SALE, "stopped.sales")
+        assert tuples(spark.table("stopped.sales")) == [("a", tickets, None, date(2024, 1, 1))]
+
+
 def test_the_date_column_must_be_declared_a_date(spark):
     with pytest.raises(ValueError, match="name as a date"):
         load_csv_table(spark, "unread.csv", "name", SALE, "unwritten")
@@ -130,13 +172,33 @@ def test_a_divided_read_yields_each_row_once(spark, awkward_dir, database_url, c
     assert_matches_sql(rows, awkward_dir, extracts_sql.PULL_SOLD_TICKETS)
 
 
+def test_shares_are_even_although_one_draw_is_huge(spark, database_url):
+    rows = [(8 * number, 1, 1, 1) for number in range(4000)]
+    rows += [(number, draw, 1, 1) for draw in range(-200, 200) for number in (None, -(2**63), 1, 2)]
+    frame(spark, rows, INPUTS["ledger_b_tickets"]).write.jdbc(database_url, "ledger_b_tickets")
+    read = Inputs(spark, Database(database_url)).table("ledger_b_tickets")
+    assert Counter(tuples(read)) == Counter(rows)
+    (largest,) = tuples(read.groupBy(F.spark_partition_id()).count(), "count")[-1]
+    assert largest < 1.2 * len(rows) / 8
+
+
+def test_the_database_hands_over_only_the_wanted_rows(spark, awkward_dir, database_url):
+    table = "ledger_a_tickets"
+    draws = frame(spark, [(11,), (25,), (25,), (77,), (500,), (None,)], "draw_no long")
+    database = Database(database_url, keys_per_read=3)
+    rows = database.read_matching(spark, table, INPUTS[table], draws, {"status": (1, 6)})
+    wanted = f"FROM {table} WHERE draw_no IN (11, 25, 77) AND status IN (1, 6)"
+    assert_matches_sql(rows, awkward_dir, wanted)
+    assert database.read_matching(spark, table, INPUTS[table], draws.limit(0), {}).isEmpty()
+
+
 def test_database_times_do_not_shift(spark, awkward_dir, database_url):
     rows = Inputs(spark, Database(database_url)).table("ledger_a_receipts")
     assert_matches_sql(rows, awkward_dir, "FROM ledger_a_receipts")
 
 
 def test_an_empty_database_table_under_another_name(spark, database_url):
-    source = Database(database_url, tables={"ledger_b_tickets": "no_tickets"})
+    source = SourceSystem(Database(database_url), tables={"ledger_b_tickets": "no_tickets"})
     assert tuples(Inputs(spark, source).table("ledger_b_tickets")) == []
 
 

@@ -1,15 +1,19 @@
 """Streams end in the same table whatever the order of arrival, the batches and the restarts."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from salescurve.plans.extracts import claimed_draws
 from salescurve.sources.folders import Folder
+from salescurve.sources.inputs import Inputs
 from salescurve.sources.keyed_table import KeyedTable
 from salescurve.streaming import forecasts, forecasts_sql, sales, sales_sql
 from salescurve.streaming.runner import Pace
+from salescurve.streaming.standing_tickets import StandingTickets
 from tests import awkward, brute_force
 from tests.brute_force import SMALL_SEARCH, only
 from tests.support import assert_matches_sql, assert_same_rows, stop_at, tuples, write_tables
@@ -55,6 +59,42 @@ def test_lines_are_quarantined_once(spark, tmp_path):
     assert tuples(quarantine, "reason") == [("bad_date",)] * 2 + [("no_campaign_id",)] * 2
 
 
+def finished_and_open_draw(folder: Path) -> str:
+    drawn = {1: date(2023, 5, 1), 9: date(2025, 3, 1)}
+    return write_tables(
+        folder,
+        raffle_editions=[(no, 1, no, no, f"c{no}", 9, None, None, on) for no, on in drawn.items()],
+        product_filters=[(1, 1)],
+        ledger_a_tickets=[(ticket, draw, 1, 1) for ticket in (1, 2, 3) for draw in drawn],
+        ledger_a_receipts=[(3, 9, None)],
+        ledger_b_tickets=[],
+        ledger_b_receipts=[],
+    )
+
+
+def test_a_payment_leaves_the_unpaid_tickets_of_finished_draws_alone(spark, tmp_path):
+    source, pace = finished_and_open_draw(tmp_path / "in"), Pace(state_partitions=2)
+    sales.stream_unpaid_tickets(spark, source, tmp_path, pace)
+    (finished,) = Path(tmp_path, "unpaid_tickets/rows/part=a0").glob("*.parquet")
+    # While this file is unreadable, any batch that touches it fails.
+    contents = finished.read_bytes()
+    finished.write_bytes(bytes(len(contents)))
+    write_tables(tmp_path / "in", ledger_a_receipts=[(1, 9, None)])
+    unpaid = sales.stream_unpaid_tickets(spark, source, tmp_path, pace)
+    assert finished.read_bytes() == bytes(len(contents))
+    finished.write_bytes(contents)
+    assert tuples(unpaid, "draw_no", "ticket_no") == [(1, 1), (1, 2), (1, 3), (9, 2)]
+    assert len(list(Path(tmp_path, "unpaid_tickets/progress/table/state/0").glob("[0-9]*"))) == 2
+
+
+def test_receipts_read_only_the_standing_tickets_of_their_draws(spark, tmp_path):
+    inputs = Inputs(spark, finished_and_open_draw(tmp_path / "in"))
+    tickets = StandingTickets(claimed_draws(inputs), inputs.sold_tickets(), f"{tmp_path}/values")
+    (finished,) = Path(tmp_path, "values/draw_month=202305").glob("*.parquet")
+    finished.write_bytes(bytes(finished.stat().st_size))
+    assert tuples(tickets.for_receipts(inputs.receipts()), "draw_no") == [(9,)] * 3
+
+
 def test_only_affected_requests_are_refitted(spark, tmp_path, monkeypatch):
     def refresh() -> set[int]:
         rows = forecasts.stream_forecast_refresh(spark, source, tmp_path, space=SMALL_SEARCH)
@@ -71,7 +111,7 @@ def test_only_affected_requests_are_refitted(spark, tmp_path, monkeypatch):
     replaced, replace = set(), KeyedTable.replace
 
     def noting_requests(table, keys, rows):
-        replaced.update(tuples(keys) if keys.columns == ["request_id"] else [])
+        replaced.update(tuples(keys, "request_id") if "request_id" in keys.columns else [])
         replace(table, keys, rows)
 
     monkeypatch.setattr(KeyedTable, "replace", noting_requests)
