@@ -26,6 +26,17 @@ class _Member(NamedTuple):
     parity: np.ndarray
 
 
+def mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several components: the `largest`, its size `settled`, and the `strays`."""
+    shares = members.groupBy("bucket", "component").count()
+    buckets = shares.groupBy("bucket").agg(
+        F.max_by("component", "count").alias("largest"),
+        F.max("count").alias("settled"),
+        (F.sum("count") - F.max("count")).alias("strays"),
+    )
+    return buckets.where(F.col("strays") > 0)
+
+
 def open_pairs(
     members: DataFrame,
     sets: DataFrame,
@@ -43,15 +54,8 @@ def open_pairs(
     The largest component of a bucket is never compared with itself, so a huge group of copies
     costs its size times the number of strays in its bucket, spread over many tasks.
     """
-    shares = members.groupBy("bucket", "component").count()
-    mixed = shares.groupBy("bucket").agg(
-        F.max_by("component", "count").alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / block_rows).alias("stray_blocks"),
-        F.ceil(F.max("count") / block_rows).alias("settled_blocks"),
-    )
-    mixed = work.store(mixed.where(F.col("stray_blocks") > 0))
-
-    strays, settled, block = F.col("stray_blocks"), F.col("settled_blocks"), F.col("block")
+    mixed, block = work.store(mixed_buckets(members)), F.col("block")
+    strays, settled = (F.ceil(F.col(name) / block_rows) for name in ("strays", "settled"))
     is_stray, salt = F.col("component") != F.col("largest"), F.xxhash64("doc_id", "bucket")
     placed = members.join(lookup(mixed), "bucket").join(sets, "doc_id")
     placed = placed.withColumn(

@@ -4,10 +4,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescurve.llm.bucket_tiles import open_pairs
+from salescurve.llm.bucket_tiles import mixed_buckets, open_pairs
 from salescurve.llm.components import stars
 from salescurve.llm.sketches import Similarity, band_keys, parity_bitmaps, shingle_sets
 from salescurve.llm.tables import Workspace, lookup, match, text_key, texts_of
@@ -18,6 +18,9 @@ from salescurve.sources.scratch import materialize
 # How many partners a document tries at first, and by what factor that grows while more are left.
 _QUOTA_STEP = 8
 
+# A bucket is crowded if the documents outside its largest component fill more blocks than this.
+_CROWDED_BLOCKS = 8
+
 
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 512
@@ -27,7 +30,9 @@ def near_duplicate_groups(
     1. Documents with equal shingle sets are folded into one.
     2. Those that agree on a band of their sketches share a bucket, and each is verified against
        the first of the bucket, which settles an ordinary group of copies in linear time.
-    3. Buckets that still hold several components are searched in tiles of about `block_rows`
+    3. A bucket that is still crowded, mostly because unlike documents share a passage, is replaced
+       by buckets of its documents' rarest shingles, which loses no link.
+    4. Buckets that still hold several components are searched in tiles of about `block_rows`
        squared, until no possible link between two components is left untried.
 
     Every link is confirmed on the full sets. A null or wordless text has no shingles and no links.
@@ -38,7 +43,9 @@ def near_duplicate_groups(
     with Workspace(docs.sparkSession, "near-duplicates") as work:
         sketches = work.store(_sketches(texts, similarity))
         documents = _with_originals(sketches, work)
-        members = work.store(_shared_buckets(documents, work))
+        originals = documents.where("original = doc_id AND n_shingles > 0")
+        entries = originals.select("doc_id", F.explode("bands").alias("bucket"))
+        members = work.store(_shared_buckets(entries, work))
         suspects = work.store(sketches.join(members, "doc_id", "semi").select("doc_id", "text_key"))
         sets = work.store(_with_bitmaps(match(texts, suspects, "semi"), similarity))
         roots = _components(members, sets, similarity, block_rows, work)
@@ -97,10 +104,8 @@ def _with_originals(sketches: DataFrame, work: Workspace) -> DataFrame:
     return documents.withColumn("original", F.coalesce("original", "doc_id"))
 
 
-def _shared_buckets(documents: DataFrame, work: Workspace) -> DataFrame:
+def _shared_buckets(entries: DataFrame, work: Workspace) -> DataFrame:
     """`bucket`, its `first` id and each `doc_id` in it; buckets of the same members count once."""
-    originals = documents.where((F.col("original") == F.col("doc_id")) & (F.col("n_shingles") > 0))
-    entries = originals.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.min("doc_id").alias("first"),
         F.count("*").alias("size"),
@@ -127,11 +132,15 @@ def _components(
     verified = partial(_verified, texts=sets.select("doc_id", "text"), similarity=similarity)
     to_first = members.select("doc_id", F.col("first").alias("partner"))
     roots = stars(work.store(verified(to_first)), work)
+    mixed = mixed_buckets(_labelled(members, roots))
+    crowded = work.store(mixed.where(F.col("strays") > _CROWDED_BLOCKS * block_rows))
+    if not crowded.isEmpty():
+        crowd = sets.join(members.join(lookup(crowded), "bucket", "semi"), "doc_id", "semi")
+        finer = _shared_buckets(_rarest_shingles(crowd, similarity, work), work)
+        members = work.store(members.join(lookup(crowded), "bucket", "anti").unionByName(finer))
     quota = _QUOTA_STEP
     while True:
-        labelled = members.join(lookup(roots), F.col("doc_id") == F.col("high"), "left").select(
-            "bucket", "doc_id", F.coalesce("low", "doc_id").alias("component")
-        )
+        labelled = _labelled(members, roots)
         pairs = open_pairs(labelled, sets.drop("text"), similarity, quota, block_rows, work)
         deepest = pairs.agg(F.max("rank")).first()[0] or 0
         if deepest and not (links := work.store(verified(pairs))).isEmpty():
@@ -141,6 +150,30 @@ def _components(
         quota *= _QUOTA_STEP
 
 
+def _labelled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = members.join(lookup(roots), F.col("doc_id") == F.col("high"), "left")
+    return rooted.select("bucket", "doc_id", F.coalesce("low", "doc_id").alias("component"))
+
+
+def _rarest_shingles(crowd: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """As `bucket`, one more of each document's rarest shingles than a linked one could lack.
+
+    Two linked documents then have one of these in common: the rarest that they share at all.
+    """
+    sets = map_texts(
+        crowd.select("doc_id", "n_shingles", "text"),
+        lambda rows: {"shingles": shingle_sets(rows["text"], similarity.shingle_words)},
+        "doc_id long, n_shingles long, shingles array<long>",
+    )
+    entries = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("bucket"))
+    shared = work.store(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket")
+    ranked = entries.join(lookup(shared), "bucket")
+    ranked = ranked.withColumn("rank", F.row_number().over(commonest_first).cast("long"))
+    rarest = ranked.where(100 * F.col("rank") >= similarity.percent * F.col("n_shingles"))
+    return work.store(rarest.select("doc_id", "bucket"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of `doc_id` and `partner` whose full sets are linked, as `high` and `low`."""
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from salescurve.llm import near_duplicates, queries
+from salescurve.llm.bucket_tiles import open_pairs
 from salescurve.llm.components import stars
 from salescurve.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from salescurve.llm.sketches import Similarity, fold, parity_bitmaps, similarity_sketches
@@ -62,6 +63,21 @@ def test_small_tiles_and_quotas_lose_no_link(spark, monkeypatch):
     assert tuples(groups, *COLUMNS) == all_pairs(rows, 85)
 
 
+def test_a_passage_that_all_share_leaves_no_large_bucket(spark, monkeypatch):
+    passage, largest = prose(0, 150), []
+    rows = [(key, f"{prose(key, 40)} {passage}") for key in range(1, 200)]
+    rows += [(1000 + key, replaced(text, [0, 20, 60][: 1 + key % 3])) for key, text in rows[::7]]
+
+    def noting_sizes(members, *arguments):
+        largest.append(max(tuples(members.groupBy("bucket").count(), "count"))[0])
+        return open_pairs(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "open_pairs", noting_sizes)
+    groups = near_duplicate_groups(documents(spark, rows), block_rows=1)
+    assert tuples(groups, *COLUMNS) == all_pairs(rows, 80)
+    assert max(largest) <= 10
+
+
 def test_the_threshold_itself_links_and_odd_rows_are_defined(spark):
     first, second = prose(1, 104).split(), prose(2, 104).split()
     rows = list(enumerate(map(" ".join, [first, first[:84], second, second[:83]]))) + ODD_ROWS
