@@ -6,7 +6,7 @@ known least Jaccard similarity with it, and the group has enough bands to meet i
 """
 
 import math
-from collections import defaultdict
+from collections import OrderedDict, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -51,10 +51,11 @@ class Containment:
 
 
 class Match(NamedTuple):
-    """One licence wording in a text, from `first_word` to `last_word`, counted from 0."""
+    """So many `shingles` of a wording, from `first_word` to `last_word`, counted from 0."""
 
     license: str
     containment: float
+    shingles: int
     first_word: int
     last_word: int
 
@@ -67,9 +68,9 @@ def scan_licenses(
     """Per row: `doc_id`, the sorted `licenses` found, and their `matches` in the order of the text.
 
     `templates` are pairs of a licence and a wording, by default those of common licences. Where
-    matches share words, only the best stays: the most complete, then the longest, then the first by
-    name. So one notice is not also taken for its sister licences. A null or empty text has no
-    matches, and every row is scanned, also with a null or repeated id.
+    matches share words, only the best stays: the most complete, then the least scattered, the
+    longest and the first by name. So one notice is not also taken for its sister licences. A null
+    or empty text has no matches, and every row is scanned, also with a null or repeated id.
     """
     chosen = standard_templates() if templates is None else templates
     index = Shared(docs.sparkSession, TemplateIndex(chosen, rule))
@@ -77,8 +78,8 @@ def scan_licenses(
     def scan(rows: pa.RecordBatch) -> Columns:
         return {"matches": index.value.scan(rows["text"])}
 
-    match = "struct<license: string, containment: double, first_word: long, last_word: long>"
-    found = map_texts(texts_of(docs), scan, f"doc_id long, matches array<{match}>")
+    match = "license string, containment double, shingles long, first_word long, last_word long"
+    found = map_texts(texts_of(docs), scan, f"doc_id long, matches array<struct<{match}>>")
     licenses = F.array_sort(F.array_distinct("matches.license"))
     return found.select("doc_id", licenses.alias("licenses"), "matches")
 
@@ -120,8 +121,13 @@ class TemplateIndex:
 
 def best_apart(matches: Iterable[Match]) -> list[Match]:
     """The matches that share no word with a better one that stays, in the order of the text."""
+
+    def best_first(match: Match) -> tuple:
+        scatter = match.last_word - match.first_word - match.shingles
+        return -match.containment, scatter, -match.shingles, match
+
     kept, taken = [], set()
-    for match in sorted(matches, key=lambda m: (-m.containment, m.first_word - m.last_word, m)):
+    for match in sorted(matches, key=best_first):
         if taken.isdisjoint(words := range(match.first_word, match.last_word + 1)):
             taken.update(words)
             kept.append(match)
@@ -150,11 +156,12 @@ class _LengthGroup:
             places = np.flatnonzero(_among(windows[window], wording))
             if len(places) < self._needed[template]:
                 continue
-            if (shared := len(set(windows[window][places].tolist()))) >= self._needed[template]:
+            found = windows[window][places].tolist()
+            if (shared := len(set(found))) >= self._needed[template]:
                 places += starts[window] - sequences.bounds[texts[window]]
-                first, last = int(places[0]), int(places[-1]) + self._rule.shingle_words - 1
-                name = str(self._names[template])
-                yield texts[window], Match(name, shared / len(wording), first, last)
+                first, last = _tightest(places.tolist(), found)
+                name, last = str(self._names[template]), last + self._rule.shingle_words - 1
+                yield texts[window], Match(name, shared / len(wording), shared, first, last)
 
     def _windows(self, sequences: Ragged, familiar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text and start of each window worth sketching.
@@ -187,6 +194,17 @@ class _LengthGroup:
             yield some.start, sum(np.split(mix(least), self._rule.band_rows, axis=1))
 
 
+def _tightest(places: list[int], values: list[int]) -> tuple[int, int]:
+    """The first and last place of the shortest run that holds every distinct value."""
+    distinct, latest, runs = len(set(values)), OrderedDict(), []
+    for place, value in zip(places, values):
+        latest[value] = place
+        latest.move_to_end(value)
+        if len(latest) == distinct:
+            runs.append((next(iter(latest.values())), place))
+    return min(runs, key=lambda run: run[1] - run[0])
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (np.uint64(64) - _SIEVE_BITS)).view(np.int64)
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import permutations
 
 import pyarrow as pa
 import pytest
@@ -49,6 +50,14 @@ def test_no_standard_wording_is_taken_for_a_sister_licence():
     assert [[match.license for match in some] for some in found] == [[key] for key, _ in templates]
 
 
+def test_notices_side_by_side_are_both_found():
+    pairs = list(permutations(NOTICES, 2)) * 8
+    texts = [" ".join([prose(at, at // 20), *pair]) for at, pair in enumerate(pairs)]
+    index = TemplateIndex(standard_templates(), Containment())
+    for pair, found in zip(pairs, index.scan(pa.array(texts))):
+        assert [match.license for match in found] == [NOTICES[notice] for notice in pair]
+
+
 def test_generated_documents(spark, sample_dir):
     expected = [
         (key, ",".join(sorted(name for notice, name in NOTICES.items() if notice in text)))
@@ -62,7 +71,7 @@ def test_odd_rows_and_tied_templates(spark):
     templates = [("B", "free for all to use"), ("A", "Free, for all to use!")]
     docs = documents(spark, [(1, f"{prose(1, 130_000)} FREE for all\nto use"), *ODD_ROWS])
     found = scan_licenses(docs, templates).collect()
-    assert [tuple(match) for row in found for match in row.matches] == [("A", 1, 130_000, 130_004)]
+    assert [match for row in found for match in row.matches] == [("A", 1, 3, 130_000, 130_004)]
     assert Counter(row.doc_id for row in found) == Counter([1, *(key for key, _ in ODD_ROWS)])
     assert scan_licenses(docs.limit(0)).collect() == []
 
