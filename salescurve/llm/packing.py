@@ -58,7 +58,7 @@ def pack_documents(
         rows = rows.append_column("sequence_id", pa.array(bins * shards + shard[0].as_py()))
         return rows.append_column("offset", pa.array(offsets))
 
-    dealt = pieces.drop("ids").withColumn("shard", F.pmod(F.xxhash64(*_PIECE), F.lit(shards)))
+    dealt = pieces.drop("ids").withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
     schema = dealt.schema.toNullable().add("sequence_id", "long").add("offset", "long")
     placed = dealt.groupBy("shard").applyInArrow(pack, schema)
     if with_ids:

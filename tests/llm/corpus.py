@@ -1,15 +1,19 @@
 """Small made-up corpora, and the odd rows that every operator has to cope with."""
 
+import os
 import random
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import product
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescurve.llm.tables import BROADCAST_ROWS
 
+needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no TOKENIZER_DIR")
+
 WORDS = ["".join(letters) for letters in product("bdfgklmnprst", "aeiou", "lmnrst", "aeiou")]
 
 # Names that the operators use for columns of their own.

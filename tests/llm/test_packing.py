@@ -15,9 +15,11 @@ from tokenizers import Tokenizer
 from salescurve.llm import queries
 from salescurve.llm.packing import best_fit, pack_documents, sequences
 from salescurve.llm.token_ids import WordwiseEncoder
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, needs_tokenizer, prose
 from tests.support import grouped, tuples
 
+pytestmark = needs_tokenizer
+
 PIECE = ("doc_id", "piece", "start", "length", "ids_crc32")
 FRAGMENTS = [*"  \n\t\x1c\x85  　'’s7.é文🙂\x00", "the", "'ll", "<|endoftext|>"]
 

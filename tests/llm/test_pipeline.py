@@ -5,9 +5,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, documents, prose, replaced
+from tests.llm.corpus import ODD_ROWS, documents, needs_tokenizer, prose, replaced
 from tests.support import tuples
 
+pytestmark = needs_tokenizer
+
 
 def write_tables(spark, folder, docs, toxic: dict[int, int], items: list[str]) -> None:
     docs.write.parquet(f"{folder}/documents.parquet")
