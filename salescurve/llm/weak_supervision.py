@@ -43,7 +43,7 @@ def fit_label_model(
         shares = _rate(*by_kind, _PRIOR_SHARE)
         better = LabelModel(accuracies.clip(0.5, 0.99), shares.clip(*_SHARE_RANGE))
         moved = np.append(better.accuracies - model.accuracies, better.shares - model.shares)
-        if abs(moved).max() < 1e-7:
+        if abs(moved).max() < 1e-5:
             return better
         model = better
 
