@@ -1,6 +1,7 @@
 """The model jobs against one direct solve per request and candidate."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -112,13 +113,13 @@ def test_all_candidates_of_a_full_first_round(spark, sample_dir):
 
 
 def test_selection_stops_at_the_first_good_round(spark, awkward_dir, points):
-    expected = []
+    space, expected = replace(SMALL_SEARCH, target_r2=0.95), []
     for request_id, own in points.items():
-        ranking = own.ranking(SMALL_SEARCH)
+        ranking = own.ranking(space)
         shared = {"request_id": request_id, "rounds_run": max(c.round_no for c in ranking)}
         expected += [{**shared, "place": i, **c._asdict()} for i, c in enumerate(ranking[:3], 1)]
     assert {row["rounds_run"] for row in expected} == {1, 2, 3}
-    assert_same_rows(models.model_selection(spark, awkward_dir, SMALL_SEARCH), expected)
+    assert_same_rows(models.model_selection(spark, awkward_dir, space), expected)
 
 
 def test_all_candidates_cover_the_rounds_run(spark, awkward_dir, points):
@@ -170,8 +171,9 @@ def test_views_of_the_search(spark, awkward_dir, points):
         kept = own.split(winner.seed, 1)[0]
         leaders += [key | c._asdict() for c in own.ranking(SMALL_SEARCH.first_round())[:3]]
         winners.append(key | winner._asdict())
-        model = Chebyshev.fit(kept.x, kept.y, winner.degree)
-        refitted.append(key | {"coefficients": model.coef.tolist()})
+        span = {"x_low": own.x.min(), "x_high": own.x.max()}
+        model = Chebyshev.fit(kept.x, kept.y, winner.degree, list(span.values()))
+        refitted.append(key | span | {"coefficients": model.coef.tolist()})
     assert_same_rows(fitting.first_round_leaders(spark, awkward_dir, SMALL_SEARCH), leaders)
     assert_same_rows(fitting.winners(spark, awkward_dir, SMALL_SEARCH), winners)
     assert_same_rows(fitting.refitted_models(spark, awkward_dir, SMALL_SEARCH), refitted)
