@@ -45,7 +45,7 @@ class Kind:
 
     `pattern` proposes candidates, in texts that match the cheap `hint`. A candidate is well formed
     if it matches `form`, listed if it matches `gazetteer`, and announced by one of `cues` before
-    it. Of a `base` kind, exactly the candidates that pass `check` are personal data.
+    it. A candidate that fails `check` is never personal data; of a `base` kind, all others are.
     """
 
     name: str
@@ -89,6 +89,7 @@ def _is_iban(span: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), extend) == 1
 
 
+_CARD_CUES = "card|visa|mastercard|amex|karte|kreditkarte|carte|tarjeta"
 _MAIL_CUES = "e-?mail|mailto|contact|write|reach|correo|courriel"
 _PHONE_CUES = "tel|phone|telephone|call|mobile|cell|fax|telefon|teléfono|téléphone"
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
@@ -117,7 +118,7 @@ KINDS = (
         "card",
         hint=r"\d",
         pattern=r"\d(?:[ -]?\d){11,}+",
-        cues="card|visa|mastercard|amex|karte|kreditkarte|carte|tarjeta",
+        cues=_CARD_CUES,
         form=r"^(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))$",
         gazetteer=f"^(?:{CARD_NETWORKS})",
         check=_is_card,
@@ -133,6 +134,23 @@ KINDS = (
         check=_is_phone,
         base=True,
     ),
+    # Where two numbers stand side by side, the base patterns read them as one and reject it.
+    Kind(
+        "card_number",
+        hint=r"\d",
+        pattern=r"\d(?<!\d\d)(?:\d{12,18}+|\d{3}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)",
+        cues=_CARD_CUES,
+        gazetteer=f"^(?:{CARD_NETWORKS})",
+        check=_is_card,
+    ),
+    Kind(
+        "phone_number",
+        hint=r"\d",
+        pattern=r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\) ?|\d{1,4}[ .-]?)\d{3,4}[ .-]?\d{3,4}(?!\d)",
+        cues=_PHONE_CUES,
+        gazetteer=rf"^\+(?:{CALLING_CODES})",
+        check=_is_phone,
+    ),
     Kind(
         "spelled_email",
         hint=r"[\[(][Aa][Tt][\])]",
@@ -147,7 +165,7 @@ KINDS = (
     Kind(
         "local_phone",
         hint=r"\d",
-        pattern=r"(?<![\d+])(?:\(\d{2,5}\) ?|\d{2,5}[ ./-])\d{2,8}+(?:[ .-]\d{2,8}+){0,3}+",
+        pattern=r"(?<![\d+])(?:\(\d{2,5}\) ?|\d{2,5}[ ./-])\d{2,8}+(?:[ .-]\d{2,8}+\b){0,3}+",
         cues=_PHONE_CUES,
         form=r"^(?:(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])\d{3}[.-]\d{4}|\(?0[1-9].{8,})$",
         check=lambda span: F.length(_digits(span)).between(9, 11),

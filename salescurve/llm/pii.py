@@ -185,7 +185,7 @@ def _judged(span: Column) -> Column:
             start=span.start,
             kind=span.kind,
             end=span.start + F.length(span.text),
-            valid=F.when(is_base, F.coalesce(span.passes, F.lit(True))),
+            valid=F.when(~span.passes, False).when(is_base, True),
             votes=votes,
             features=F.concat(F.array(span.kind), voted, F.array(*hashed)),
         )

@@ -21,6 +21,7 @@ REDACTIONS = {
     f"{CARD} not 4111 1111 1111 1112": "<CARD> not 4111 1111 1111 1112",
     "ring +1 (202) 555-0147": "ring <PHONE>",
     "both +1 192.168.100.200 kinds": "both <PHONE> kinds",
+    "+1 (202) 555-0147 4111111111111111 192.0.2.17": "<PHONE_NUMBER> <CARD_NUMBER> <IP>",
     "please call (202) 555-0199 today": "please call <LOCAL_PHONE> today",
     "reach bob [at] example [dot] org": "reach <SPELLED_EMAIL>",
     "her ssn is 219-09-9999.": "her ssn is <SSN>.",
