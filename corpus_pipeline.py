@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder that holds
 the `labels` and `benchmark` tables. All but the last return the columns that they were given. A
-null text passes the filters unchanged and is packed as an empty one, and no documents in means no
+null or empty text passes the filters unchanged and is packed as one token. A row without an id is
+judged on its text, but is nobody's duplicate; of repeated rows, one stays. No documents in means no
 rows out.
 """
 

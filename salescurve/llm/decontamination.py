@@ -109,7 +109,7 @@ def flag_contaminated(
         shared_passages(docs, benchmark, overlap)
         .groupBy(F.col("doc_id").alias("found_id"))
         .agg(
-            F.count_distinct("item_id").alias("n_items"),
+            F.count_distinct(F.struct("item_id")).alias("n_items"),
             F.min_by(passage, F.struct(-F.col("shared_words"), passage)).alias("largest"),
         )
     )
