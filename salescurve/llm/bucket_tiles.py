@@ -27,41 +27,59 @@ class _Member(NamedTuple):
 
 
 def mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets with several components: the `largest`, its size `settled`, and the `strays`."""
+    """The buckets of several components: the `largest`, the `askers` outside it and the rest."""
     shares = members.groupBy("bucket", "component").count()
     buckets = shares.groupBy("bucket").agg(
         F.max_by("component", "count").alias("largest"),
-        F.max("count").alias("settled"),
-        (F.sum("count") - F.max("count")).alias("strays"),
+        (F.sum("count") - F.max("count")).alias("askers"),
+        F.max("count").alias("others"),
     )
-    return buckets.where(F.col("strays") > 0)
+    return buckets.where(F.col("askers") > 0)
+
+
+def first_search(members: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The members of the `mixed` buckets; those outside the largest component are `asking`."""
+    asking = F.col("component") != F.col("largest")
+    return members.join(lookup(mixed), "bucket").withColumn("asking", asking)
+
+
+def further_search(members: DataFrame, unfinished: DataFrame, work: Workspace) -> DataFrame:
+    """The `unfinished` documents as `asking`, with the members that they could still join."""
+    marks = unfinished.select("doc_id", F.lit(True).alias("asking"))
+    marked = work.store(members.join(lookup(marks), "doc_id", "left").fillna(False))
+    asking, component = F.col("asking"), F.col("component")
+    least, greatest = (pick(F.when(asking, component)) for pick in (F.min, F.max))
+    buckets = marked.groupBy("bucket").agg(
+        F.count_if(asking).alias("askers"),
+        F.count_if(~asking).alias("others"),
+        F.when(least == greatest, least).alias("common"),
+    )
+    asked_in = marked.join(lookup(work.store(buckets.where(F.col("askers") > 0))), "bucket")
+    return asked_in.where(asking | ~component.eqNullSafe(F.col("common")))
 
 
 def open_pairs(
-    members: DataFrame,
+    search: DataFrame,
     sets: DataFrame,
     similarity: Similarity,
     quota: int,
     block_rows: int,
     work: Workspace,
 ) -> DataFrame:
-    """`doc_id`, `partner` and `rank` of each document's `quota` likeliest untried links.
+    """`doc_id`, `partner` and `rank` of each asking document's `quota` likeliest untried links.
 
-    `members` holds `bucket`, `doc_id` and `component`; `sets` holds `n_shingles` and `parity`.
-    A partner shares a bucket, lies in another component and is not ruled out by the bitmaps,
-    which rule out no true link. If no rank reaches `quota`, the list is complete.
+    A partner shares a bucket, lies in another component and is not ruled out by the `parity`
+    bitmaps in `sets`, which rule out no true link. A list shorter than `quota` is complete.
 
-    The largest component of a bucket is never compared with itself, so a huge group of copies
-    costs its size times the number of strays in its bucket, spread over many tasks.
+    Members that do not ask are never compared with each other, so a huge group of copies costs
+    its size times the number of askers in its bucket, spread over many tasks.
     """
-    mixed, block = work.store(mixed_buckets(members)), F.col("block")
-    strays, settled = (F.ceil(F.col(name) / block_rows) for name in ("strays", "settled"))
-    is_stray, salt = F.col("component") != F.col("largest"), F.xxhash64("doc_id", "bucket")
-    placed = members.join(lookup(mixed), "bucket").join(sets, "doc_id")
-    placed = placed.withColumn(
-        "block", F.when(is_stray, F.pmod(salt, strays)).otherwise(strays + F.pmod(salt, settled))
+    askers, others = (F.ceil(F.col(name) / block_rows) for name in ("askers", "others"))
+    asking, block, salt = F.col("asking"), F.col("block"), F.xxhash64("doc_id", "bucket")
+    placed = search.join(sets, "doc_id").withColumn(
+        "block", F.when(asking, F.pmod(salt, askers)).otherwise(askers + F.pmod(salt, others))
     )
-    met = F.sequence(F.lit(0), F.when(is_stray, strays + settled).otherwise(strays) - 1)
+    met = F.sequence(F.lit(0), F.when(asking, askers + others).otherwise(askers) - 1)
     tiles = placed.withColumn("met", F.explode(met)).select(
         "bucket",
         F.least(block, "met").alias("row_block"),

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescurve.llm.bucket_tiles import mixed_buckets, open_pairs
+from salescurve.llm.bucket_tiles import first_search, further_search, mixed_buckets, open_pairs
 from salescurve.llm.components import stars
 from salescurve.llm.sketches import Similarity, band_keys, parity_bitmaps, shingle_sets
 from salescurve.llm.tables import Workspace, lookup, match, text_key, texts_of
@@ -16,7 +16,7 @@ from salescurve.llm.words import mix
 from salescurve.sources.scratch import materialize
 
 # How many partners a document tries at first, and by what factor that grows while more are left.
-_QUOTA_STEP = 8
+_FIRST_QUOTA, _QUOTA_GROWTH = 8, 256
 
 # A bucket is crowded if the documents outside its largest component fill more blocks than this.
 _CROWDED_BLOCKS = 8
@@ -132,22 +132,25 @@ def _components(
     verified = partial(_verified, texts=sets.select("doc_id", "text"), similarity=similarity)
     to_first = members.select("doc_id", F.col("first").alias("partner"))
     roots = stars(work.store(verified(to_first)), work)
-    mixed = mixed_buckets(_labelled(members, roots))
-    crowded = work.store(mixed.where(F.col("strays") > _CROWDED_BLOCKS * block_rows))
-    if not crowded.isEmpty():
+    members = work.store(_labelled(members, roots))
+    mixed = work.store(mixed_buckets(members))
+    if not (crowded := mixed.where(F.col("askers") > _CROWDED_BLOCKS * block_rows)).isEmpty():
         crowd = sets.join(members.join(lookup(crowded), "bucket", "semi"), "doc_id", "semi")
-        finer = _shared_buckets(_rarest_shingles(crowd, similarity, work), work)
+        finer = _labelled(_shared_buckets(_rarest_shingles(crowd, similarity, work), work), roots)
         members = work.store(members.join(lookup(crowded), "bucket", "anti").unionByName(finer))
-    quota = _QUOTA_STEP
+        mixed = work.store(mixed_buckets(members))
+
+    search, quota = first_search(members, mixed), _FIRST_QUOTA
     while True:
-        labelled = _labelled(members, roots)
-        pairs = open_pairs(labelled, sets.drop("text"), similarity, quota, block_rows, work)
+        pairs = open_pairs(search, sets.drop("text"), similarity, quota, block_rows, work)
         deepest = pairs.agg(F.max("rank")).first()[0] or 0
         if deepest and not (links := work.store(verified(pairs))).isEmpty():
             roots = stars(roots.union(links), work)
         if deepest < quota:
             return roots
-        quota *= _QUOTA_STEP
+        unfinished = pairs.where(F.col("rank") == quota)
+        search = further_search(_labelled(members, roots), unfinished, work)
+        quota *= _QUOTA_GROWTH
 
 
 def _labelled(members: DataFrame, roots: DataFrame) -> DataFrame:

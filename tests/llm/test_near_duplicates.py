@@ -56,7 +56,8 @@ def test_generated_documents(spark, sample_dir):
 
 
 def test_small_tiles_and_quotas_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_QUOTA_STEP", 2)
+    monkeypatch.setattr(near_duplicates, "_FIRST_QUOTA", 1)
+    monkeypatch.setattr(near_duplicates, "_QUOTA_GROWTH", 4)
     rows = borderline_rows()
     with without_broadcasts(spark):
         groups = near_duplicate_groups(documents(spark, rows), Similarity(85), block_rows=8)
