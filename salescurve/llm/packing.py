@@ -24,8 +24,8 @@ from salescurve.sources.scratch import materialize
 
 _PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
-# Slices that are encoded together, about 32 MB: the more text, the fewer of its words are new.
-_SLICES_PER_VOCABULARY = 64
+# Slices that are encoded together, about 16 MB: the more text, the fewer of its words are new.
+_SLICES_PER_VOCABULARY = 32
 
 
 def pack_documents(

@@ -20,6 +20,9 @@ Columns = Mapping[str, Any]
 # Working arrays are some tens of times as large as their text, so this keeps them near the cache.
 _SLICE_BYTES = 1 << 19
 
+# Spark's default batches are so large that their buffers take hundreds of megabytes per executor.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
 # The usual size of a Parquet row group.
 _ROW_GROUP_BYTES = 1 << 27
 
@@ -44,8 +47,11 @@ def map_partitions(
 ) -> DataFrame:
     """The rows that `function` yields for each partition, which it is given in slices.
 
-    A slice holds whole rows, so its size exceeds the usual one by one row at most.
+    A slice holds whole rows, so its size exceeds the usual one by one row at most. Unless the
+    session has chosen a size for its Arrow batches, they are set to a few slices.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(ddl).toNullable()
     fields = to_arrow_schema(schema)
 
