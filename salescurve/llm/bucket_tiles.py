@@ -37,6 +37,12 @@ def mixed_buckets(members: DataFrame) -> DataFrame:
     return buckets.where(F.col("askers") > 0)
 
 
+def comparisons(mixed: DataFrame) -> float:
+    """About how many pairs of bitmaps a search of the `mixed_buckets` compares."""
+    askers = F.col("askers").cast("double")
+    return mixed.agg(F.sum(askers * (askers / 2 + F.col("others")))).first()[0] or 0.0
+
+
 def first_search(members: DataFrame, mixed: DataFrame) -> DataFrame:
     """The members of the `mixed` buckets; those outside the largest component are `asking`."""
     asking = F.col("component") != F.col("largest")

@@ -7,7 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescurve.llm.bucket_tiles import first_search, further_search, mixed_buckets, open_pairs
+from salescurve.llm.bucket_tiles import (
+    comparisons,
+    first_search,
+    further_search,
+    mixed_buckets,
+    open_pairs,
+)
 from salescurve.llm.components import stars
 from salescurve.llm.sketches import Similarity, band_keys, parity_bitmaps, shingle_sets
 from salescurve.llm.tables import Workspace, lookup, match, text_key, texts_of
@@ -30,8 +36,8 @@ def near_duplicate_groups(
     1. Documents with equal shingle sets are folded into one.
     2. Those that agree on a band of their sketches share a bucket, and each is verified against
        the first of the bucket, which settles an ordinary group of copies in linear time.
-    3. A bucket that is still crowded, mostly because unlike documents share a passage, is replaced
-       by buckets of its documents' rarest shingles, which loses no link.
+    3. Buckets that are still crowded, mostly because unlike documents share a passage, give way to
+       buckets of their documents' rarest shingles if that saves work; it loses no link.
     4. Buckets that still hold several components are searched in tiles of about `block_rows`
        squared, until no possible link between two components is left untried.
 
@@ -137,8 +143,9 @@ def _components(
     if not (crowded := mixed.where(F.col("askers") > _CROWDED_BLOCKS * block_rows)).isEmpty():
         crowd = sets.join(members.join(lookup(crowded), "bucket", "semi"), "doc_id", "semi")
         finer = _labelled(_shared_buckets(_rarest_shingles(crowd, similarity, work), work), roots)
-        members = work.store(members.join(lookup(crowded), "bucket", "anti").unionByName(finer))
-        mixed = work.store(mixed_buckets(members))
+        thinned = work.store(members.join(lookup(crowded), "bucket", "anti").unionByName(finer))
+        choices = [(members, mixed), (thinned, work.store(mixed_buckets(thinned)))]
+        members, mixed = min(choices, key=lambda choice: comparisons(choice[1]))
 
     search, quota = first_search(members, mixed), _FIRST_QUOTA
     while True:
