@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from operator import add
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescurve.llm.arrays import excerpt, let, running, text_blocks
@@ -40,8 +40,9 @@ def fit_span_classifier(docs: DataFrame, max_patterns: int = 20_000) -> SpanClas
 
     Reliabilities come from the votes on every span, tallied by pattern: at most 3 to the power of
     the labelers per kind. The classifier also sees each span's shape and neighbouring words, and
-    is fitted on at most `max_patterns` distinct examples, chosen by hash. Without any candidate in
-    `docs`, it accepts none.
+    is fitted on at most `max_patterns` distinct examples. They are drawn from all patterns in turn,
+    at most a twentieth from each, so that a common kind cannot crowd out a rare one. Without any
+    candidate in `docs`, the classifier accepts none.
     """
     spans = docs.select(F.inline(_candidates(whole_text())))
     patterns = materialize(spans.groupBy("kind", "votes", "features").count())
@@ -50,7 +51,10 @@ def fit_span_classifier(docs: DataFrame, max_patterns: int = 20_000) -> SpanClas
     kinds, votes, counts = _arrays(tallies, 3)
     model = fit_label_model(kinds, votes.reshape(-1, len(LABELERS)), counts, len(KINDS))
 
-    examples = patterns.orderBy(F.xxhash64("features"), "features").limit(max_patterns).collect()
+    alike = Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features"))
+    in_turns = patterns.withColumn("turn", F.row_number().over(alike))
+    in_turns = in_turns.where(F.col("turn") <= -(-max_patterns // 20)).orderBy("turn", "features")
+    examples = in_turns.limit(max_patterns).collect()
     kinds, votes, features, counts = _arrays(examples, 4)
     targets = model.posterior(kinds, votes.reshape(-1, len(LABELERS)))
     weights = fit_soft_logistic(features, targets, np.sqrt(counts), _FIRST_TRAIT + _TRAITS)
