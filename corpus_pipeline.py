@@ -7,6 +7,8 @@ judged on its text, but is nobody's duplicate; of repeated rows, one stays. No d
 rows out.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from salescurve.llm.pii import redact_personal_data
 from salescurve.llm.queries import default_tokenizer, table, training_labels
 from salescurve.llm.tasks import spread
 from salescurve.llm.toxicity import drop_toxic
+from salescurve.sources.folders import Folder
 from salescurve.sources.scratch import new_folder
 
 
@@ -57,15 +60,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, destination: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to `documents`, and return what the last one wrote.
 
     Each stage's result is written to `<destination>/<stage>` and read again as the next one's
     input. Without a destination, a new folder under `spark.checkpoint.dir` is used.
+
+    The destination must be empty, unless the run is to `resume` a stopped one over the same tables.
+    It then starts at the first unfinished stage. Nothing is overwritten: a stage whose folder is
+    taken writes to `<stage>.1`, `<stage>.2` and so on, and the last of these counts.
     """
     destination = destination or new_folder(spark, "corpus")
+    if not resume and Folder(spark, destination).names():
+        raise FileExistsError(f"{destination} is not empty; resume its run or choose another")
     docs = spread(table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{destination}/{name}")
-        docs = spark.read.parquet(f"{destination}/{name}")
+        latest, unused = _stage_folders(spark, destination, name)
+        resume = resume and "_SUCCESS" in Folder(spark, latest).names()
+        if not resume:
+            stage(spark, docs, sf_dir).write.parquet(unused)
+        docs = spark.read.parquet(latest if resume else unused)
     return docs
+
+
+def _stage_folders(spark: SparkSession, destination: str, stage: str) -> tuple[str, str]:
+    """The folders of a stage's latest attempt and of its next; the same before the first."""
+    taken, latest = Folder(spark, destination).names(), stage
+    for attempt in count():
+        name = f"{stage}.{attempt}" if attempt else stage
+        if name not in taken:
+            return f"{destination}/{latest}", f"{destination}/{name}"
+        latest = name
