@@ -1,11 +1,13 @@
 """The token ids of many texts under a byte-level BPE tokenizer, merging each distinct word once."""
 
 import json
+import re
 from collections.abc import Iterator, Sequence
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from salescurve.llm.words import Ragged, well_formed
@@ -15,6 +17,15 @@ _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3
 
 _WORDS_PER_CALL = 256
 
+# How byte-level BPE splits a text before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Latin, Cyrillic, punctuation and Han characters, on whose classes Unicode versions agree.
+_SETTLED = r"\x00-ɏЀ-џ‐-‧一-龥�"
+
+# A vocabulary spells printable bytes as themselves, and the others in turn from U+0100.
+_UNPRINTABLE = dict(enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 0x100))
+
 
 def check_byte_level(definition: str) -> None:
     """Raise unless the tokenizer starts a new token at each blank that stands before a word."""
@@ -30,7 +41,8 @@ class WordwiseEncoder:
     """Gives the ids that the tokenizer gives, several times faster on large amounts of text.
 
     No token reaches across the start of a blank that stands before a word, so texts can be cut
-    there and the pieces encoded apart.
+    there and the pieces encoded apart. Where the vocabulary allows it, `tiktoken` merges pieces
+    that hold only common characters and no added token, as it is faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -38,8 +50,11 @@ class WordwiseEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._added = []
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
+            self._added.append(token.content)
+        self._by_rank = _rank_encoding(json.loads(definition)["model"])
 
     def encode(self, arrays: Sequence[pa.Array]) -> Iterator[Ragged]:
         """For each array of texts without nulls, the ids of each text."""
@@ -57,14 +72,31 @@ class WordwiseEncoder:
         must_lead = ~np.isin(offsets, _word_starts(data))
         must_lead[::_WORDS_PER_CALL] = True
         runs = (str(data[a:b], "utf-8") for a, b in pairwise(offsets[must_lead].tolist()))
-        encodings = (
-            encoding
-            for some in batched(runs, _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+        ids = np.fromiter(chain.from_iterable(map(self._encode_run, runs)), "<u4")
         return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right"))
 
+    def _encode_run(self, run: str) -> list[int]:
+        unusual = re.search(f"[^{_SETTLED}]", run) or any(token in run for token in self._added)
+        if unusual or self._by_rank is None:
+            return self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
+        return self._by_rank.encode_ordinary(run)
+
+
+def _rank_encoding(model: dict) -> tiktoken.Encoding | None:
+    """The model with ids as merge ranks; None unless its ids rise in the order of its merges."""
+    vocabulary = model["vocab"]
+    merged = ["".join(merge).replace(" ", "") for merge in model.get("merges", ())]
+    singles = [token for token in vocabulary if len(token) == 1]
+    if len(singles) != 256 or not merged or not vocabulary.keys() >= set(merged):
+        return None
+    if any(vocabulary[earlier] >= vocabulary[later] for earlier, later in pairwise(merged)):
+        return None
+    ranks = {
+        token.translate(_UNPRINTABLE).encode("latin-1"): vocabulary[token]
+        for token in singles + merged
+    }
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, without copying them, and the index of each text's first word."""

@@ -109,3 +109,11 @@ def test_no_documents_give_no_pieces(spark):
 def test_a_tokenizer_that_alters_text_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         pack_documents(documents(spark, []), queries.default_tokenizer().with_stem("word_bpe_49k"))
+
+
+def test_every_common_character_splits_as_in_the_tokenizer(tokenizer, encoder):
+    codes = [*range(0x250), *range(0x400, 0x460), *range(0x2010, 0x2028), 0x4E00, 0x9FA5, 0xFFFD]
+    texts = ["a{0}b 1{0}2 !{0}? {0}{0}  {0}'s".format(chr(code)) for code in codes]
+    (ids,) = encoder.encode([pa.array(texts)])
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids[at].tolist() for at in range(len(texts))] == expected
