@@ -21,7 +21,7 @@ from salescurve.llm.ngram_counts import (
     FAN_OUT,
     FIRST_WORD,
     REQUESTS,
-    TOKEN_BITS,
+    UNKNOWN,
     Exchange,
     ngram_keys,
     pack,
@@ -35,26 +35,28 @@ from salescurve.sources.scratch import materialize
 # Slices of text, about 4 MB in all, whose documents are counted and scored together.
 _SLICES_PER_BUNDLE = 8
 
+_BUNDLES = (
+    "doc_ids array<long>, targets array<boolean>, sizes binary, tokens binary, pending array<long>,"
+    " target_tokens long, all_tokens long, target_docs long, all_docs long"
+)
+
 
 @dataclass(frozen=True)
 class ModelPair:
     """What the two models have in common.
 
-    The vocabulary holds the words that the target uses `min_count` times and with `min_share` of
-    its words, so there are at most 1 / `min_share`; all others are one unknown word. Each order
-    is smoothed with the next lower one, which weighs as much as `prior` observations of a context.
+    The vocabulary holds every word that the target uses at least `min_count` times; all others
+    are one unknown word. Each order is smoothed with the next lower one, which weighs as much as
+    `prior` observations of a context.
     """
 
     order: int = 2
     min_count: int = 2
-    min_share: float = 1e-6
     prior: float = 100.0
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order * TOKEN_BITS < 64:
+        if not 1 <= self.order <= 3:
             raise ValueError("the order must be 1, 2 or 3")
-        if self.min_share * (2**TOKEN_BITS - FIRST_WORD) < 1:
-            raise ValueError("min_share admits more words than there are token ids")
 
 
 def cross_entropy_difference(
@@ -63,6 +65,7 @@ def cross_entropy_difference(
     models: ModelPair = ModelPair(),
     shard_entries: int = 4_000_000,
     fan_out: int = FAN_OUT,
+    head_words: int = 100_000,
 ) -> DataFrame:
     """Per row: `n_tokens`, `target_loss` and `background_loss` in bits per token, and `score`.
 
@@ -72,14 +75,19 @@ def cross_entropy_difference(
 
     Tokens are the words without case or punctuation, and an end mark, so a null or empty text is
     one token. Repeated rows count as often as they occur, and ids may be null. Without any target,
-    all words are unknown. `shard_entries` bounds the n-grams that one task adds up, and
-    `fan_out` the tasks that it exchanges counts with; neither changes the result.
+    all words are unknown. `shard_entries` bounds the n-grams that one task adds up, `fan_out` the
+    tasks that it exchanges counts with, and `head_words` the frequent words that are broadcast,
+    while the rest of the vocabulary is joined. None of them changes the result.
     """
     texts = texts_of(docs, F.coalesce(in_target, F.lit(False)).alias("in_target"))
     with Workspace(docs.sparkSession, "cross-entropy") as work:
         vocabulary = _vocabulary(texts.where("in_target").select("text"), models, work)
-        n_types = len(vocabulary) + 2
-        bundles = work.store(_bundles(texts, vocabulary))
+        head, tail, n_words = _split(vocabulary, head_words)
+        n_types, n_ids = n_words + 2, n_words + FIRST_WORD
+        has_tail = n_words > len(head)
+        bundles = work.store(_bundles(texts, head, has_tail))
+        if has_tail:
+            bundles = work.store(_resolved(bundles, tail, FIRST_WORD + len(head), work))
         sums = ("target_tokens", "all_tokens", "target_docs", "all_docs")
         sizes = bundles.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in sums)).first()
         n_tokens, n_docs = sizes[:2], sizes[2:]
@@ -89,14 +97,14 @@ def cross_entropy_difference(
         def ask(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for bundle in (some[at : at + 1] for some in slices for at in range(len(some))):
                 tokens, targets = _contents(bundle)
-                keys = ngram_keys(tokens, models.order).ravel()
+                keys = ngram_keys(tokens, models.order, n_ids).ravel()
                 in_target = np.tile(targets[tokens.owners], models.order)
                 counts = np.column_stack([in_target, np.ones_like(in_target)])
                 yield exchange.requests(bundle["bundle"][0].as_py(), keys, counts)
 
         def score(bundle: pa.Table, answered: pa.Table) -> pa.Table:
             tokens, targets = _contents(bundle)
-            keys = ngram_keys(tokens, models.order)
+            keys = ngram_keys(tokens, models.order, n_ids)
             totals = exchange.totals(keys.ravel(), answered).T.reshape(-1, *keys.shape)
             own = _own_counts(keys, tokens)
             target, background = (
@@ -117,52 +125,110 @@ def cross_entropy_difference(
         return materialize(scored.withColumn("score", scored.target_loss - scored.background_loss))
 
 
-def _vocabulary(target: DataFrame, models: ModelPair, work: Workspace) -> np.ndarray:
+def _vocabulary(target: DataFrame, models: ModelPair, work: Workspace) -> DataFrame:
+    """The hash of each `word` of the vocabulary, and its `uses` in the target."""
+
     def tally(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for many in batched(slices, 4 * _SLICES_PER_BUNDLE):
             hashes = np.concatenate([plain_words(rows["text"]).hashes().values for rows in many])
             yield dict(zip(("word", "uses"), np.unique(hashes, return_counts=True)))
 
     tallies = map_partitions(target, tally, "word long, uses long")
-    words = work.store(tallies.groupBy("word").agg(F.sum("uses").alias("uses")))
-    least = max(models.min_count, models.min_share * (words.agg(F.sum("uses")).first()[0] or 0))
-    return np.sort(words.where(F.col("uses") >= least).select("word").toArrow()["word"].to_numpy())
+    words = tallies.groupBy("word").agg(F.sum("uses").alias("uses"))
+    return work.store(words.where(F.col("uses") >= models.min_count))
+
 
+def _split(vocabulary: DataFrame, head_words: int) -> tuple[np.ndarray, DataFrame, int]:
+    """Up to `head_words` words from the most frequent down, the others, and the number of all."""
+    # A target of n words has fewer than sqrt(2n) different frequencies.
+    frequencies = sorted(vocabulary.groupBy("uses").count().collect(), reverse=True)
+    n_words = most_in_tail = 0
+    for uses, words in frequencies:
+        n_words += words
+        if n_words > head_words:
+            most_in_tail = max(most_in_tail, uses)
+    frequent = F.col("uses") > most_in_tail
+    head = vocabulary.where(frequent).toArrow()
+    head = head.sort_by([("uses", "descending"), ("word", "ascending")])
+    return head["word"].to_numpy(), vocabulary.where(~frequent), n_words
 
-def _bundles(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    known = Shared(texts.sparkSession, pd.Index(vocabulary))
 
-    def encode(texts: pa.Array) -> Ragged:
-        words = plain_words(texts).hashes()
+def _bundles(texts: DataFrame, head: np.ndarray, has_tail: bool) -> DataFrame:
+    """The documents as token ids, many to a row.
+
+    If the vocabulary has a tail, a bundle lists its words outside the `head` as `pending`, and
+    gives them provisional ids that follow the head's in that order.
+    """
+    known = Shared(texts.sparkSession, pd.Index(head))
+
+    def encode(words: Ragged) -> tuple[Ragged, np.ndarray]:
+        hashes = words.values.view(np.int64)
         # A word that is not found has index -1, which gives the id of the unknown word.
-        ids = known.value.get_indexer(words.values.view(np.int64)) + FIRST_WORD
-        return pad(Ragged(ids, words.bounds), 0, 1, END)
+        ids, pending = known.value.get_indexer(hashes) + FIRST_WORD, hashes[:0]
+        if has_tail:
+            missing = ids == UNKNOWN
+            places, pending = pd.factorize(hashes[missing])
+            ids[missing] = FIRST_WORD + len(known.value) + places
+        return pad(Ragged(ids, words.bounds), 0, 1, END), pending
 
     def bundle_up(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for many in batched(slices, _SLICES_PER_BUNDLE):
-            rows, tokens = pa.Table.from_batches(many), [encode(some["text"]) for some in many]
-            sizes = np.concatenate([some.sizes for some in tokens])
-            targets = rows["in_target"].to_numpy()
+            rows = pa.Table.from_batches(many)
+            words = [plain_words(some["text"]).hashes() for some in many]
+            hashes = np.concatenate([some.values for some in words])
+            lengths = np.concatenate([some.sizes for some in words])
+            tokens, pending = encode(Ragged.of_sizes(hashes, lengths))
+            sizes, targets = tokens.sizes, rows["in_target"].to_numpy()
             yield {
                 "doc_ids": [rows["doc_id"].to_pylist()],
                 "targets": [targets],
                 "sizes": [pack(sizes)],
-                "tokens": [pack(np.concatenate([some.values for some in tokens]))],
+                "tokens": [pack(tokens.values)],
+                "pending": [pending],
                 "target_tokens": [sizes[targets].sum()],
                 "all_tokens": [sizes.sum()],
                 "target_docs": [targets.sum()],
                 "all_docs": [len(rows)],
             }
 
-    bundles = map_partitions(
-        texts,
-        bundle_up,
-        "doc_ids array<long>, targets array<boolean>, sizes binary, tokens binary,"
-        " target_tokens long, all_tokens long, target_docs long, all_docs long",
-    )
+    bundles = map_partitions(texts, bundle_up, _BUNDLES)
     return bundles.withColumn("bundle", F.monotonically_increasing_id())
 
 
+def _resolved(bundles: DataFrame, tail: DataFrame, first: int, work: Workspace) -> DataFrame:
+    """The bundles with each provisional id, from `first` up, replaced by that of its word.
+
+    A bundle asks for a word once, so a word that is frequent outside the target is no hot key.
+    """
+
+    def resolve(bundle: pa.Table, found: pa.Table) -> pa.Table:
+        tokens = unpack(bundle["tokens"][0])
+        ids = np.arange(tokens.max() + 1)
+        ids[first:] = UNKNOWN
+        ids[first + found["place"].to_numpy()] = found["id"].to_numpy()
+        packed = pa.array([pack(ids[tokens])], bundle["tokens"].type)
+        return bundle.set_column(bundle.column_names.index("tokens"), "tokens", packed)
+
+    pending = F.posexplode("pending").alias("place", "word")
+    asked = bundles.select(F.col("bundle").alias("asker"), pending)
+    found = asked.join(_numbered(tail, first, work), "word").drop("word")
+    rest = bundles.drop("pending")
+    return rest.groupBy("bundle").cogroup(found.groupBy("asker")).applyInArrow(resolve, rest.schema)
+
+
+def _numbered(words: DataFrame, first: int, work: Workspace) -> DataFrame:
+    """Each `word` with an `id` of its own, from `first` up without gaps."""
+    part, serial = F.spark_partition_id(), F.monotonically_increasing_id()
+    placed = work.store(words.select("word", part.alias("part"), serial.alias("serial")))
+    shifts = []
+    for number, least, size in placed.groupBy("part").agg(F.min("serial"), F.count("*")).collect():
+        shifts.append({"part": number, "shift": first - least})
+        first += size
+    by_part = F.broadcast(words.sparkSession.createDataFrame(pa.Table.from_pylist(shifts)))
+    ids = F.col("serial") + F.col("shift")
+    return placed.join(by_part, "part").select("word", ids.alias("id"))
+
+
 def _contents(bundle: pa.Table | pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
     """The tokens of a bundle's documents, and which documents belong to the target."""
     tokens = Ragged.of_sizes(unpack(bundle["tokens"][0]), unpack(bundle["sizes"][0]))

@@ -23,8 +23,7 @@ from salescurve.llm.tables import Workspace
 from salescurve.llm.tasks import Columns
 from salescurve.llm.words import Ragged, mix, pad
 
-# Token ids have this many bits, so that up to three of them make one exact key. No id is 0.
-TOKEN_BITS = 21
+# No token id is 0, so that n-grams of different lengths have different keys.
 START, END, UNKNOWN, FIRST_WORD = range(1, 5)
 
 FAN_OUT = 2048
@@ -47,12 +46,22 @@ def unpack(packed: pa.Scalar) -> np.ndarray:
     return planes.reshape(width, -1).T.ravel().view(f"<u{width}").astype(np.int64)
 
 
-def ngram_keys(tokens: Ragged, order: int) -> np.ndarray:
-    """For each length up to `order`, the key of the n-gram that ends at each token."""
+def ngram_keys(tokens: Ragged, order: int, n_ids: int) -> np.ndarray:
+    """For each length up to `order`, the key of the n-gram that ends at each token.
+
+    A key has the n-gram's ids, which lie below `n_ids`, as its digits. Where that would take more
+    than 63 bits (trigrams of two million words, bigrams of three billion) it is a hash of 63 bits.
+    """
     padded = pad(tokens, order - 1, 0, START)
     inside = np.arange(len(tokens.values)) + (order - 1) * (tokens.owners + 1)
-    earlier = [padded.values[inside - back] << TOKEN_BITS * back for back in range(order)]
-    return np.cumsum(earlier, axis=0)
+    keys = np.stack([padded.values[inside - back] for back in range(order)])
+    for back in range(1, order):
+        if n_ids ** (back + 1) <= 2**63:
+            keys[back] = keys[back] * n_ids**back + keys[back - 1]
+        else:
+            shorter, earliest = keys[back - 1 : back + 1].view(np.uint64)
+            keys[back] = mix(mix(shorter) + earliest) >> np.uint64(1)
+    return keys
 
 
 @dataclass(frozen=True)

@@ -4,12 +4,15 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from salescurve.llm import queries
 from salescurve.llm.cross_entropy import ModelPair, cross_entropy_difference
-from tests.llm.corpus import ODD_ROWS, WORDS, documents, prose
+from salescurve.llm.ngram_counts import FIRST_WORD, START, ngram_keys
+from salescurve.llm.words import Ragged
+from tests.llm.corpus import ODD_ROWS, WORDS, documents, prose, without_broadcasts
 from tests.support import assert_same_rows, tuples
 
 
@@ -17,8 +20,7 @@ def one_by_one(rows: list[tuple], targets: set, models: ModelPair) -> list[dict]
     words = [re.findall(r"[\w🙂]+", (text or "").lower()) for _, text in rows]
     in_target = [key in targets for key, _ in rows]
     uses = Counter(word for own, chosen in zip(words, in_target) if chosen for word in own)
-    least = max(models.min_count, models.min_share * uses.total())
-    vocabulary = {word for word, count in uses.items() if count >= least}
+    vocabulary = {word for word, count in uses.items() if count >= models.min_count}
     grams = []
     for own in words:
         tokens = ["<s>"] * (models.order - 1) + [w if w in vocabulary else "?" for w in own] + ["."]
@@ -48,7 +50,7 @@ def one_by_one(rows: list[tuple], targets: set, models: ModelPair) -> list[dict]
 
 
 @pytest.mark.parametrize(
-    "models", [ModelPair(order=1), ModelPair(order=3, min_share=0.08, prior=3.0)], ids=str
+    "models", [ModelPair(order=1), ModelPair(order=3, min_count=48, prior=3.0)], ids=str
 )
 def test_losses_equal_those_of_models_without_the_document(spark, models):
     rows = [(key, prose(key, 5 * key, WORDS[: 12 if key % 2 else 40])) for key in range(30)]
@@ -57,6 +59,38 @@ def test_losses_equal_those_of_models_without_the_document(spark, models):
     assert_same_rows(scores, one_by_one(rows, set(range(1, 30, 4)), models))
 
 
+def test_a_word_used_twice_is_known_however_large_the_target(spark):
+    rows = [(1, "a " * 2_100_000), (2, "rare once"), (3, "rare"), (4, "rare"), (5, "unseen")]
+    scores = cross_entropy_difference(documents(spark, rows), F.col("doc_id") <= 3)
+    assert_same_rows(scores, one_by_one(rows, {1, 2, 3}, ModelPair()))
+
+
+@pytest.mark.parametrize("head_words", [0, 20])
+def test_joined_words_count_like_broadcast_ones(spark, head_words):
+    rows = [(key, prose(key, 9 * key, WORDS[: 200 if key % 2 else 400])) for key in range(20)]
+    docs = documents(spark, rows).union(documents(spark, [(None, None)]))
+    models, is_target = ModelPair(order=3), F.col("doc_id") % 2 == 1
+    # The tail must lie in several partitions for its numbering to be put to the test.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        with without_broadcasts(spark):
+            scores = cross_entropy_difference(docs, is_target, models, head_words=head_words)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert_same_rows(scores, one_by_one([*rows, (None, None)], set(range(1, 20, 2)), models))
+
+
+@pytest.mark.parametrize("n_ids", [2**21, 2**22, 2**40])
+def test_keys_tell_ngrams_apart_in_a_vocabulary_of_any_size(n_ids):
+    some = [FIRST_WORD, FIRST_WORD + 1, n_ids // 2 + FIRST_WORD, n_ids - 2, n_ids - 1]
+    ids = np.random.default_rng(1).choice(some, 2000)
+    keys = ngram_keys(Ragged.of_sizes(ids, [len(ids)]), 3, n_ids).ravel()
+    padded = [START, START, *ids]
+    grams = [tuple(padded[at + 2 - back : at + 3]) for back in range(3) for at in range(len(ids))]
+    assert len(set(keys)) == len(set(grams)) == len(set(zip(keys, grams)))
+    assert keys.min() > 0
+
+
 def test_documents_in_the_style_of_the_target_score_lowest(spark):
     styles = [WORDS[:20] * 9 + WORDS[20:40], WORDS[:20] + WORDS[20:40] * 9]
     docs = documents(spark, [(key, prose(key, 200, styles[key % 2])) for key in range(60)])
