@@ -4,10 +4,12 @@ A spaced seed is a mask such as `##.#` that hashes the words under each `#` and
 Both sides are hashed at every word, equal hashes are joined, and the words around each hit decide.
 """
 
-from collections.abc import Iterator
+import logging
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -15,51 +17,87 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescurve.llm.tables import lookup, match, text_key, texts_of, whole_text
-from salescurve.llm.tasks import Columns, Shared, map_partitions
+from salescurve.llm.tasks import Columns, Shared, map_partitions, map_texts
 from salescurve.llm.words import Ragged, pad, plain_words, shingles
 from salescurve.sources.scratch import materialize
 
 # The Bloom filter of benchmark seeds is broadcast, so it has at most this many 64-bit words.
 _MOST_FILTER_WORDS = 1 << 22
 
+# The masks from which short items get theirs; the more words one reads, the fewer hits are chance.
+_SHORT_MASKS = sorted(
+    {"".join(("#", *signs)).rstrip(".") for signs in product("#.", repeat=7)},
+    key=lambda mask: (-mask.count("#"), len(mask), mask),
+)
+
+
+def _places(mask: str) -> list[int]:
+    """The positions that a mask reads."""
+    return [at for at, sign in enumerate(mask) if sign == "#"]
+
 
 @dataclass(frozen=True)
 class Overlap:
     """What counts as shared: `words` aligned words, of which at most `substitutions` differ.
 
     The masks must be such that one of them fits between the substitutions wherever these fall,
-    so no overlap is missed. A benchmark item too short for an overlap counts if it occurs whole
-    and is as long as the first mask, which has no gaps; shorter items prove nothing.
+    so no overlap is missed. The first has no gaps.
+
+    A benchmark item of fewer than `words` words is compared as a whole, by a mask of its own. From
+    the length of the first mask up it has its rounded share of the substitutions; below that
+    it must be copied exactly. Items of fewer than `shortest` words occur in innocent texts, so
+    they are reported instead of searched; `shortest=1` searches even single words.
     """
 
     words: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("#######", "###.#..###", "##..###.#.#")
+    shortest: int = 4
 
     def __post_init__(self) -> None:
         if "." in self.masks[0] or any(mask != mask.strip(".") for mask in self.masks):
             raise ValueError("masks must begin and end with #, and the first must have no gaps")
         if not max(map(len, self.masks)) <= self.words <= 31:
             raise ValueError("an overlap must be as long as every mask, and at most 31 words")
-        placements = [
-            {start + place for place in places}
-            for places in self.places
-            for start in range(self.words - places[-1])
-        ]
-        for replaced in combinations(range(self.words), self.substitutions):
-            if not any(placement.isdisjoint(replaced) for placement in placements):
-                raise ValueError(f"no mask avoids substitutions at words {replaced}")
-
-    @property
-    def places(self) -> list[list[int]]:
-        """For each mask, the positions that it reads."""
-        return [[at for at, sign in enumerate(mask) if sign == "#"] for mask in self.masks]
+        if not 1 <= self.shortest <= self.words:
+            raise ValueError("shortest must lie between 1 and the words of an overlap")
+        if (replaced := self._unavoided(self.masks, self.words)) is not None:
+            raise ValueError(f"no mask avoids substitutions at words {replaced}")
 
     @property
     def lead(self) -> int:
         """How many words before a seed's first an overlap around that seed can begin."""
         return self.words - min(map(len, self.masks))
 
+    def needed(self, length: int) -> int:
+        """How many of an item's `length` aligned words, at most `words`, must be equal."""
+        if length < len(self.masks[0]):
+            return length
+        return length - round(self.substitutions * length / self.words)
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """Masks that miss no overlap with an item of so many words."""
+        if length >= self.words:
+            return self.masks
+        return (next(mask for mask in _SHORT_MASKS if self._unavoided([mask], length) is None),)
+
+    def _unavoided(self, masks: Sequence[str], length: int) -> tuple[int, ...] | None:
+        """Allowed substitutions among `length` words between which no mask fits, if any exist."""
+        placements = [
+            {start + place for place in _places(mask)}
+            for mask in masks
+            for start in range(min(length - len(mask), self.lead) + 1)
+        ]
+        for replaced in combinations(range(length), length - self.needed(length)):
+            if not any(placement.isdisjoint(replaced) for placement in placements):
+                return replaced
+        return None
+
+
+def unsearched_items(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """`item_id` and `n_words` of the rows of `benchmark` that are too short to be searched."""
+    return _lengths(benchmark).where(F.col("n_words") < overlap.shortest)
+
 
 def shared_passages(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
@@ -69,17 +107,29 @@ def shared_passages(
     `shared_words` counts the document's words that equal the item's within overlaps, from
     `first_word` to `last_word` (counted from 0). Case and punctuation are ignored. Where items
     share a passage word for word, it is credited to the least `item_id`. Null and empty texts
-    overlap nothing, and repeated rows give one result.
+    overlap nothing, and repeated rows give one result. If there are `unsearched_items`, a warning
+    with their number is logged.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    needed = F.least("n_words", F.lit(overlap.words - overlap.substitutions))
+    length = F.least("n_words", F.lit(overlap.words))
+    masks, unsearched = defaultdict(list), 0
+    for n_words, n_items in _lengths(benchmark).groupBy(length).count().collect():
+        if n_words < overlap.shortest:
+            unsearched += n_items
+            continue
+        for mask in overlap.masks_for(n_words):
+            masks[mask].append(n_words)
+    if unsearched:
+        message = "%d benchmark items have fewer than %d words and are not searched"
+        logging.getLogger(__name__).warning(message, unsearched, overlap.shortest)
+
+    needed = F.lit([overlap.needed(n_words) for n_words in range(overlap.words + 1)])[length]
     known = materialize(
-        _seeds(items, "item_id long", overlap)
+        _seeds(_items(benchmark), "item_id long", overlap, masks)
         .groupBy("seed", F.col("context").alias("item_context"), needed.alias("needed"))
         .agg(F.min("item_id").alias("item_id"))
     )
     texts = texts_of(docs, text_key())
-    seeds = _seeds(texts, "doc_id long, text_key long", overlap, among=known)
+    seeds = _seeds(texts, "doc_id long, text_key long", overlap, masks, among=known)
     hits = seeds.join(lookup(known), "seed").withColumn("equal", _equal_words(overlap))
     hits = hits.withColumn("shared", _within_overlaps(overlap))
     offsets = F.sequence(F.lit(0), F.lit(overlap.lead + overlap.words - 1))
@@ -132,11 +182,29 @@ def drop_contaminated(
     return match(docs, materialize(shared_passages(docs, benchmark, overlap)), "anti")
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
+
+
+def _lengths(benchmark: DataFrame) -> DataFrame:
+    def count_words(rows: pa.RecordBatch) -> Columns:
+        return {"n_words": np.diff(plain_words(rows["text"]).bounds)}
+
+    return map_texts(_items(benchmark), count_words, "item_id long, n_words long")
+
+
 def _seeds(
-    texts: DataFrame, key_ddl: str, overlap: Overlap, among: DataFrame | None = None
+    texts: DataFrame,
+    key_ddl: str,
+    overlap: Overlap,
+    masks: Mapping[str, list[int]],
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Each `seed` of each text with its `position` and the 32-bit hashes of its `context`.
 
+    `masks` gives the item lengths, up to that of an overlap, that each mask serves. Without
+    `among` the texts are items, and each is hashed by its own masks only.
+
     With `among`, most seeds that are not in that table stay in the task; the others all leave.
     """
     sieve = None if among is None else Shared(texts.sparkSession, _bloom_filter(among))
@@ -148,9 +216,12 @@ def _seeds(
             # Words are odd and the two sides' fillers differ, so nothing matches beyond a text.
             short = Ragged(words.values.astype(np.int32) | 1, words.bounds)
             padded = pad(short, overlap.lead, overlap.words, filler=2 if sieve else 0)
-            for places in overlap.places:
-                seeds = shingles(words, places)
-                passed = _may_hold(sieve.value, seeds.values) if sieve else seeds.values >= 0
+            for mask, lengths in masks.items():
+                seeds = shingles(words, _places(mask))
+                if sieve:
+                    passed = _may_hold(sieve.value, seeds.values)
+                else:
+                    passed = np.isin(np.minimum(words.sizes, overlap.words), lengths)[seeds.owners]
                 at = np.flatnonzero(passed)
                 owners = np.searchsorted(seeds.bounds, at, "right") - 1
                 positions = at - seeds.bounds[owners]

@@ -52,7 +52,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document shares 11 of 13 consecutive words with a benchmark item."""
+    """Whether each document shares 11 of 13 consecutive words with a benchmark item.
+
+    A shorter item is compared whole: 2 words may differ among 10 to 12, 1 among 7 to 9, and none
+    among 4 to 6. The number of still shorter items, which are not searched, is logged.
+    """
     return flag_contaminated(_documents(spark, folder), table(spark, folder, "benchmark"))
 
 

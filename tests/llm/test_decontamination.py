@@ -12,10 +12,14 @@ from salescurve.llm.decontamination import (
     drop_contaminated,
     flag_contaminated,
     shared_passages,
+    unsearched_items,
 )
 from tests.llm.corpus import ODD_ROWS, WORDS, documents, prose, replaced, without_broadcasts
 from tests.support import tuples
 
+# The equal words that an item shorter than an overlap needs, by its length.
+NEEDED = {4: 4, 5: 5, 6: 6, 7: 6, 8: 7, 9: 8, 10: 8, 11: 9, 12: 10}
+
 
 def benchmark(spark, rows):
     return spark.createDataFrame(list(rows), "item_id long, text string")
@@ -25,11 +29,11 @@ def all_windows(texts: list[str], items: list[str]) -> list[tuple]:
     shared = defaultdict(set)
     for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
         ours, theirs = text.split(), dict(enumerate(item.split()))
-        for shift in range(-len(ours), len(theirs)) if len(theirs) >= 7 else ():
+        for shift in range(-len(ours), len(theirs)) if len(theirs) >= 4 else ():
             equal = [at for at, word in enumerate(ours) if theirs.get(at + shift) == word]
             for start in equal:
                 window = [at for at in equal if start <= at < start + 13]
-                if len(window) >= min(11, len(theirs)):
+                if len(window) >= NEEDED.get(len(theirs), 11):
                     shared[doc_id, item_id].update(window)
     return sorted((*key, len(words), min(words), max(words)) for key, words in shared.items())
 
@@ -59,6 +63,29 @@ def test_two_substitutions_anywhere_are_caught_and_three_are_not(spark):
     assert [flag for _, flag in flags] == [True] * len(caught) + [False] * len(missed)
 
 
+def test_short_items_are_caught_with_their_substitutions_and_no_more(spark):
+    items = {length: prose(length, length) for length in NEEDED}
+    texts, expected = [], []
+    for length, item in items.items():
+        for count in range(length - NEEDED[length] + 2):
+            for places in combinations(range(length), count):
+                if length - count >= NEEDED[length]:
+                    expected.append((len(texts), length, length - count))
+                around = prose(99, 15 * (len(texts) % 2))
+                texts.append(f"{around} {replaced(item, places)} {around}")
+    found = shared_passages(documents(spark, enumerate(texts)), benchmark(spark, items.items()))
+    assert tuples(found, "doc_id", "item_id", "shared_words") == expected
+
+
+def test_items_too_short_to_search_are_reported(spark, caplog):
+    known = benchmark(spark, [(1, None), (2, prose(2, 1)), (3, prose(3, 3)), (4, prose(4, 4))])
+    docs = documents(spark, [(key, prose(key, 20)) for key in (2, 3, 4)])
+    assert tuples(shared_passages(docs, known), "doc_id") == [(4,)]
+    assert "3 benchmark items have fewer than 4 words" in caplog.text
+    assert tuples(unsearched_items(known)) == [(1, 0), (2, 1), (3, 3)]
+    assert tuples(shared_passages(docs, known, Overlap(shortest=1)), "doc_id") == [(2,), (3,), (4,)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask avoids"):
         Overlap(masks=("#######",))
