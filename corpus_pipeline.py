@@ -47,8 +47,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in sequences of 2,048 tokens; one row per piece."""
-    return pack_documents(docs, default_tokenizer())
+    """Place every document in sequences of 2,048 tokens; one row per piece, with its token `ids`.
+
+    `salescurve.llm.packing.sequences` joins these rows into one per sequence.
+    """
+    return pack_documents(docs, default_tokenizer(), with_ids=True)
 
 
 STAGES = [

@@ -3,8 +3,11 @@
 from collections import Counter
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from salescurve.llm.packing import sequences
+from salescurve.llm.queries import default_tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, needs_tokenizer, prose, replaced
 from tests.support import tuples
 
@@ -47,6 +50,21 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert tuples(pieces.where("piece = 0"), "doc_id") == tuples(written, "doc_id")
 
 
+def test_the_last_stage_writes_the_tokens_of_its_sequences(spark, tmp_path):
+    rows = [(1, prose(1, 3000)), (2, prose(2, 40)), (3, "")]
+    _, last = corpus_pipeline.STAGES[-1]
+    last(spark, documents(spark, rows), str(tmp_path)).write.parquet(f"{tmp_path}/out")
+    pieces = spark.read.parquet(f"{tmp_path}/out")
+
+    packed = dict(tuples(sequences(pieces), "sequence_id", "ids"))
+    found = {key: [] for key, _ in rows}
+    places = tuples(pieces, "doc_id", "piece", "sequence_id", "offset", "length")
+    for key, _, sequence, offset, length in places:
+        found[key] += packed[sequence][offset : offset + length]
+    encode = Tokenizer.from_file(str(default_tokenizer())).encode
+    assert found == {key: [*encode(text, add_special_tokens=False).ids, 0] for key, text in rows}
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path, documents(spark, []), {}, [])
     assert tuples(corpus_pipeline.run(spark, str(tmp_path))) == []
