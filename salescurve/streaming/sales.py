@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from salescurve.functions.dates import month_start
 from salescurve.operators import feeds, ledgers, purchases
 from salescurve.plans.extracts import claimed_draws, digital_rows, raffles
-from salescurve.plans.ledger_audits import ticket_states
 from salescurve.sources.inputs import Inputs, Location
 from salescurve.sources.keyed_table import KeyedTable
 from salescurve.sources.outputs import Destination, outputs_at
@@ -96,19 +95,23 @@ def stream_unpaid_tickets(
     destination: Destination = None,
     pace: Pace = Pace(),
     draws_per_partition: int = 4,
+    partitions_per_ledger: int = 64,
 ) -> DataFrame:
     """Keep the list of sold but unpaid tickets, as tickets and receipts arrive in any order.
 
-    The table is divided by ranges of draw numbers, and a batch rewrites only those it changes.
+    Ranges of `draws_per_partition` draw numbers are dealt in turn to a ledger's partitions, so new
+    draws add no folders to list and publish. A batch rewrites only the partitions that it changes.
     """
     folder = outputs_at(spark, destination).subfolder("unpaid_tickets")
-    states = ticket_states(ArrivingInputs(spark, source, pace))
-    sold = states.select(*ledgers.TICKET, "sold_rows", "receipts").where(F.col("sold_rows") > 0)
-    by_draw = F.concat("ledger", F.floor(F.col("draw_no") / draws_per_partition))
-    table = KeyedTable(spark, folder, sold.drop("receipts").schema, by_draw)
+    arriving = ArrivingInputs(spark, source, pace)
+    booklets = ledgers.booklet_states(arriving.sold_tickets(), arriving.receipts())
+    draw_range = F.floor(F.col("draw_no") / draws_per_partition)
+    by_draw = F.concat("ledger", F.pmod(draw_range, partitions_per_ledger))
+    table = KeyedTable(spark, folder, ledgers.unpaid_tickets(booklets).schema, by_draw)
 
     def apply(changes: DataFrame) -> None:
-        table.replace(changes.select(*ledgers.TICKET), changes.where(F.col("receipts") == 0))
+        table.replace(changes.select(*ledgers.BOOKLET), ledgers.unpaid_tickets(changes))
 
-    run_streams(spark, {"table": on_changes(sold, apply)}, folder, pace)
-    return table.read()
+    any_sold = booklets.where(F.array_max("sold") > 0)
+    run_streams(spark, {"table": on_changes(any_sold, apply)}, folder, pace)
+    return table.read().drop("booklet")

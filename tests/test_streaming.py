@@ -87,6 +87,23 @@ def test_a_payment_leaves_the_unpaid_tickets_of_finished_draws_alone(spark, tmp_
     assert len(list(Path(tmp_path, "unpaid_tickets/progress/table/state/0").glob("[0-9]*"))) == 2
 
 
+def test_unpaid_tickets_need_no_folder_per_draw_and_no_state_per_ticket(spark, tmp_path):
+    numbers = [-(2**63), *range(-16, 32), 2**63 - 1]
+    tickets = [(number, draw, 1, 1) for draw in range(-400, 400, 4) for number in numbers]
+    source = write_tables(
+        tmp_path / "in",
+        ledger_a_tickets=tickets + tickets[::7],
+        ledger_a_receipts=[ticket[:2] for ticket in tickets[::3]],
+        ledger_b_tickets=[],
+        ledger_b_receipts=[ticket[:2] for ticket in tickets[:9]],
+    )
+    unpaid = sales.stream_unpaid_tickets(spark, source, tmp_path)
+    assert_matches_sql(unpaid, source, sales_sql.STREAM_UNPAID_TICKETS)
+    assert len(list(Path(tmp_path, "unpaid_tickets/rows").glob("part=*"))) == 64
+    state = spark.read.format("statestore").load(f"{tmp_path}/unpaid_tickets/progress/table")
+    assert state.count() < len(tickets) / 8
+
+
 def test_receipts_read_only_the_standing_tickets_of_their_draws(spark, tmp_path):
     inputs = Inputs(spark, finished_and_open_draw(tmp_path / "in"))
     tickets = StandingTickets(claimed_draws(inputs), inputs.sold_tickets(), f"{tmp_path}/values")
