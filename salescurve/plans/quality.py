@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salescurve.operators import catalog, feeds, purchases, source_sales
-from salescurve.plans.extracts import source_days
+from salescurve.operators.large_groups import tasks_for
+from salescurve.plans.extracts import sized_source_days
 from salescurve.plans.sales import accepted_days
 from salescurve.sources.inputs import Inputs, Location
 from salescurve.sources.outputs import Destination, outputs_at
@@ -43,7 +44,9 @@ def feed_load_profile(spark: SparkSession, source: Location) -> DataFrame:
 def feed_source_reconciliation(spark: SparkSession, source: Location) -> DataFrame:
     """The campaign days on which a feed disagrees with the extract from its source system."""
     inputs = Inputs(spark, source)
-    return source_sales.feed_differences(accepted_days(inputs), source_days(inputs))
+    source_days, source_tasks = sized_source_days(inputs)
+    tasks = max(source_tasks, tasks_for(inputs.feed_lines()))
+    return source_sales.feed_differences(accepted_days(inputs), source_days, tasks)
 
 
 def purchase_tag_audit(spark: SparkSession, source: Location) -> DataFrame:
