@@ -1,6 +1,7 @@
 """What matters on a cluster: large groups are split with the same results, and plans stay lean."""
 
 import re
+import sys
 from collections.abc import Iterator
 from datetime import date, timedelta
 
@@ -14,6 +15,7 @@ from salescurve.operators.blocks import TrainingBlocks
 from salescurve.operators.catalog import validate_campaigns
 from salescurve.operators.comparables import nearest_finished
 from salescurve.operators.large_groups import with_rank
+from salescurve.operators.numpy_tasks import per_row
 from salescurve.plans import curves, extracts, forecasts, forecasts_sql, peers_sql
 from salescurve.plans.models import forecaster_for
 from salescurve.sources.inputs import Inputs
@@ -106,6 +108,16 @@ def test_lines_are_pruned_only_by_a_short_list_of_campaigns(spark, awkward_dir):
     assert feeds.prune_lines(lines, campaigns, limit=2) is lines
 
 
+def test_a_task_unpacks_only_a_few_of_its_rows_at_a_time(spark):
+    def objects_held(rows: int) -> int:
+        names = F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda n: F.concat_ws("-", "id", n))
+        lists = spark.range(0, rows, 1, 1).select(names.alias("names"))
+        held = per_row(lists, lambda _: {"objects": sys.getallocatedblocks()}, "objects long")
+        return held.agg(F.max("objects")).first()[0]
+
+    assert objects_held(2000) - objects_held(20) < 1_000_000
+
+
 def test_ranks_run_on_across_ranges(spark):
     rows = spark.range(5000).withColumn("hot", F.col("id") % 3 == 0)
     with settings(spark, LARGE_DATA):
