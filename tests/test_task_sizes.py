@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescurve.operators import large_groups, ledgers
-from salescurve.plans import quality, quality_sql
+from salescurve.plans import extracts, extracts_sql, quality, quality_sql
 from tests.support import assert_matches_sql, frame, tuples
 
 
@@ -42,3 +42,9 @@ def test_a_ticket_with_too_many_receipts_for_a_task_is_paired_apart(spark):
     pairings = ledgers.receipt_pairings(ledgers.pairing_terms(sold, receipts, 4), 4)
     expected = [(1, 300, 300), (2, 1, 1), (None, 2, 3)]
     assert tuples(pairings, "registered_at", "pairings", "lines") == expected
+
+
+def test_revenue_is_rolled_up_in_tasks_sized_by_rows(spark, awkward_dir, capsys):
+    rows = extracts.revenue_rollup(spark, awkward_dir)
+    assert {"ticket_no", "sale_date", "campaign"} <= stated_tasks(rows, capsys).keys()
+    assert_matches_sql(rows, awkward_dir, extracts_sql.REVENUE_ROLLUP)
