@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salescurve.operators import ledgers, purchases
+from salescurve.operators.large_groups import tasks_for
 from salescurve.plans.extracts import (
     catalog_rows,
     claimed_draws,
@@ -42,8 +43,10 @@ def campaign_tickets(spark: SparkSession, source: Location) -> DataFrame:
 def ticket_receipts(spark: SparkSession, source: Location) -> DataFrame:
     """The pairings of sold tickets with their receipts, or with none, per draw, medium and time."""
     inputs = Inputs(spark, source)
-    terms = ledgers.pairing_terms(inputs.sold_tickets(), inputs.receipts())
-    return ledgers.receipt_pairings(terms).drop("lines")
+    sold, receipts = inputs.sold_tickets(), inputs.receipts()
+    tasks = tasks_for(sold, receipts)
+    terms = ledgers.pairing_terms(sold, receipts, tasks)
+    return ledgers.receipt_pairings(terms, tasks).drop("lines")
 
 
 def ticket_revenue(spark: SparkSession, source: Location) -> DataFrame:

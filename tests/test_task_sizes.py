@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salescurve.operators import large_groups, ledgers
 from salescurve.plans import extracts, extracts_sql, quality, quality_sql
+from salescurve.sources.inputs import Inputs
 from tests.support import assert_matches_sql, frame, tuples
 
 
@@ -48,3 +49,17 @@ def test_revenue_is_rolled_up_in_tasks_sized_by_rows(spark, awkward_dir, capsys)
     rows = extracts.revenue_rollup(spark, awkward_dir)
     assert {"ticket_no", "sale_date", "campaign"} <= stated_tasks(rows, capsys).keys()
     assert_matches_sql(rows, awkward_dir, extracts_sql.REVENUE_ROLLUP)
+
+
+@pytest.mark.parametrize(
+    ("extract", "statement"),
+    [
+        (extracts.source_days, extracts_sql.SOURCE_DAILY_SALES),
+        (extracts.physical_rows, extracts_sql.PHYSICAL_SALES_EXTRACT),
+    ],
+    ids=["by_day", "by_time"],
+)
+def test_sales_are_extracted_in_tasks_sized_by_rows(spark, awkward_dir, capsys, extract, statement):
+    rows = extract(Inputs(spark, awkward_dir))
+    assert {"ticket_no", "registered_at"} <= stated_tasks(rows, capsys).keys()
+    assert_matches_sql(rows, awkward_dir, statement)
