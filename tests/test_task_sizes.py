@@ -1,14 +1,16 @@
 """More rows make more tasks rather than larger ones, and the results stay the same."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescurve.operators import large_groups, ledgers
-from salescurve.plans import extracts, extracts_sql, quality, quality_sql
+from salescurve.plans import extracts, extracts_sql, quality, quality_sql, runs
 from salescurve.sources.inputs import Inputs
+from tests.brute_force import SMALL_SEARCH
 from tests.support import assert_matches_sql, frame, tuples
 
 
@@ -63,3 +65,12 @@ def test_sales_are_extracted_in_tasks_sized_by_rows(spark, awkward_dir, capsys,
     rows = extract(Inputs(spark, awkward_dir))
     assert {"ticket_no", "registered_at"} <= stated_tasks(rows, capsys).keys()
     assert_matches_sql(rows, awkward_dir, statement)
+
+
+def test_source_forecasts_build_curves_in_tasks_sized_by_rows(spark, awkward_dir, capsys):
+    with patch.object(runs, "Forecaster", wraps=runs.Forecaster) as built:
+        rows = runs.source_to_forecast(spark, awkward_dir, space=SMALL_SEARCH)
+    assert {"campaign", "campaign_id"} <= stated_tasks(built.call_args.args[0], capsys).keys()
+    with patch.object(large_groups, "ROWS_PER_TASK", 10**9):
+        in_one = runs.source_to_forecast(spark, awkward_dir, space=SMALL_SEARCH)
+    assert tuples(rows) == tuples(in_one) != []
