@@ -9,6 +9,7 @@ from salescurve.operators import curve_reports
 from salescurve.operators.catalog import usable_rows, validate_campaigns
 from salescurve.operators.curves import build_curves, run_sales, sales_of_days
 from salescurve.operators.feeds import parse_sale_dates, totals_by_date_text, unreadable_dates
+from salescurve.operators.large_groups import tasks_for
 from salescurve.plans.sales import usable_catalog
 from salescurve.rules import DEFAULT_AS_OF, RUN_FEEDS
 from salescurve.session import side_by_side
@@ -60,7 +61,7 @@ def _reported_curves(
         lambda: outputs.report(f"{run}_unreadable_dates", unreadable_dates(by_text)),
     )
     days = parse_sale_dates(by_text).dropna(subset=["campaign_id", "sale_date"])
-    sales = sales_of_days(days, usable_rows(validated), [run])
+    sales = sales_of_days(days, usable_rows(validated), [run], tasks_for(by_text))
     return build_curves(sales, keep_late).select(*CURVES.names)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salescurve.operators import large_groups, ledgers
 from salescurve.plans import extracts, extracts_sql, quality, quality_sql, runs
+from salescurve.plans.steps import curve_building, curve_building_sql
 from salescurve.sources.inputs import Inputs
 from tests.brute_force import SMALL_SEARCH
 from tests.support import assert_matches_sql, frame, tuples
@@ -74,3 +75,10 @@ def test_source_forecasts_build_curves_in_tasks_sized_by_rows(spark, awkward_dir
     with patch.object(large_groups, "ROWS_PER_TASK", 10**9):
         in_one = runs.source_to_forecast(spark, awkward_dir, space=SMALL_SEARCH)
     assert tuples(rows) == tuples(in_one) != []
+
+
+def test_curves_are_built_in_tasks_sized_by_rows(spark, awkward_dir):
+    rows = curve_building.run_curves(spark, awkward_dir)
+    lines = Inputs(spark, awkward_dir).feed_lines().count()
+    assert rows.rdd.getNumPartitions() >= lines / large_groups.ROWS_PER_TASK > 4
+    assert_matches_sql(rows, awkward_dir, curve_building_sql.RUN_CURVES)
