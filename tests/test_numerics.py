@@ -1,11 +1,13 @@
 """The NumPy helpers that run inside tasks."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salescurve.functions import least_squares
+from salescurve.functions import least_squares, shuffles
 from salescurve.functions.holdouts import r_squared, split_errors, split_moments
 from salescurve.functions.shuffles import first_in_shuffles, shuffled_places
 from tests.brute_force import Points
@@ -88,3 +90,20 @@ def test_all_but_one_leaves_each_part_out():
     for index, factor in enumerate(least_squares.all_but_one(parts[1:], parts[0]), 1):
         others = np.concatenate(parts[:index] + parts[index + 1 :])
         assert factor.T @ factor == pytest.approx(others.T @ others)
+
+
+def test_a_fit_that_is_steady_throughout_is_decomposed_once():
+    x = np.linspace(-1, 1, 400)
+    factor = least_squares.factor_of(least_squares.design_matrix(x, x, 49))
+    with patch.object(np.linalg, "svd", wraps=np.linalg.svd) as svd:
+        assert least_squares.first_shaky_degree(factor) == 50
+    assert svd.call_count == 1
+
+
+def test_requests_of_one_size_share_their_shuffles():
+    seeds = [901, 902]
+    expected = shuffles._feistel(np.arange(300), 300, seeds, backwards=False)
+    with patch.object(shuffles, "_feistel", wraps=shuffles._feistel) as network:
+        for own in (np.arange(300), np.arange(40, 90)):
+            assert (shuffled_places(own, 300, seeds) == expected[own]).all()
+    assert network.call_count == 1
